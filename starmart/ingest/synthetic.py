@@ -1,0 +1,123 @@
+"""Made-up inputs and planted defects, for demonstrations, load tests and rehearsing the quality gate.
+
+Every draw is a hash of a row's id and the seed, so a result is the same however the work is
+partitioned or retried.
+"""
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.functions.dates import utc_midnight
+from starmart.functions.money import AMOUNT
+from starmart.model.dimensions import key_tables
+from starmart.operators.joins import lookup
+from starmart.sources.inputs import TRANSACTION_COLUMNS, Tables
+
+DEFAULT_SEED = 7
+REFUND_SHARE = 0.06
+LOWEST_CENTS, HIGHEST_CENTS = 100, 90_000
+# The share of transactions that gets each defect, and the values that are planted.
+DEFECT_RATES = {"unknown_merchant": 0.008, "negative_non_refund": 0.006, "far_future_date": 0.006}
+UNKNOWN_MERCHANT_ID = 999
+FAR_FUTURE_DATE = "2099-01-01"
+
+_REGIONS = ("Central", "East", "North", "South", "West")
+_SEGMENTS = ("Business", "Personal", "Premium", "Student")
+_CATEGORIES = ("Dining", "Energy", "Fashion", "Food", "Media", "Motoring", "Travel")
+_FIRST_OPENING, _OPENING_DAYS = date(2018, 1, 1), 2_501
+
+
+def demo_inputs(
+    spark: SparkSession, rows: int = 250_000, accounts: int = 5_000, merchants: int = 8, seed: int = DEFAULT_SEED
+) -> Tables:
+    """The three inputs of a build, with defects in about 2% of the feed."""
+    lists = {"accounts": generate_accounts(spark, accounts, seed), "merchants": generate_merchants(spark, merchants)}
+    feed = plant_defects(generate_feed(lists, rows, seed=seed), lists["merchants"], seed)
+    return {**lists, "txn_feed": feed.drop("defect")}
+
+
+def generate_accounts(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """An account list with evenly drawn regions, segments and opening days."""
+    return spark.range(1, count + 1).select(
+        F.format_string("AC%06d", "id").alias("account_id"),
+        _pick(_REGIONS, _draw("id", seed, "region", len(_REGIONS))).alias("region"),
+        _pick(_SEGMENTS, _draw("id", seed, "segment", len(_SEGMENTS))).alias("segment"),
+        _draw_day(seed, "opened_on", _FIRST_OPENING, _OPENING_DAYS).cast("string").alias("opened_on"),
+    )
+
+
+def generate_merchants(spark: SparkSession, count: int) -> DataFrame:
+    """A merchant list that takes the categories in turn."""
+    return spark.range(1, count + 1).select(
+        F.col("id").alias("merchant_id"),
+        F.format_string("Merchant %d", "id").alias("merchant_name"),
+        _pick(_CATEGORIES, F.col("id") % len(_CATEGORIES)).alias("category"),
+    )
+
+
+def generate_feed(
+    lists: Tables, rows: int, first_day: date = date(2024, 1, 1), days: int = 365, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A faultless feed spread evenly over the days and the `accounts` and `merchants` of `lists`."""
+    dimensions = key_tables(lists)
+    day = _draw_day(seed, "txn_date", first_day, days)
+    cents = _draw("id", seed, "amount", HIGHEST_CENTS - LOWEST_CENTS + 1) + LOWEST_CENTS
+    sizes = {name: dimensions[f"dim_{name}"].count() for name in ("merchant", "account")}
+    feed = drawn = lists["accounts"].sparkSession.range(1, rows + 1 if all(sizes.values()) else 1).select(
+        F.format_string("T%09d", "id").alias("transaction_id"),
+        *((_draw("id", seed, name, max(size, 1)) + 1).alias(f"{name}_key") for name, size in sizes.items()),
+        day.cast("string").alias("txn_date"),
+        (cents.cast(AMOUNT) / 100).cast(AMOUNT).alias("amount"),
+        (_draw_fraction("id", seed, "is_refund") < REFUND_SHARE).alias("is_refund"),
+        utc_midnight(F.date_add(day, 1)).alias("received_at"),
+    )
+    for name in sizes:
+        feed = lookup(feed, dimensions[f"dim_{name}"], [f"{name}_key"], keys_like=drawn)
+    return feed.select(*TRANSACTION_COLUMNS, "received_at")
+
+
+def plant_defects(
+    feed: DataFrame, merchants: DataFrame, seed: int = DEFAULT_SEED, rates: Mapping[str, float] = DEFECT_RATES
+) -> DataFrame:
+    """Give some transactions one known defect each, named in `defect`. Repeats of an id share theirs."""
+    luck = _draw_fraction("transaction_id", seed, "defect")
+    defect = F.coalesce(*(F.when(luck < limit, name) for name, limit in zip(rates, accumulate(rates.values()))))
+    damage = {
+        "merchant_id": ("unknown_merchant", F.lit(_unlisted_id(merchants))),
+        "amount": ("negative_non_refund", -F.col("amount")),
+        "is_refund": ("negative_non_refund", F.lit(False)),
+        "txn_date": ("far_future_date", F.lit(FAR_FUTURE_DATE)),
+    }
+    return feed.withColumn("defect", defect).withColumns(
+        {column: F.when(F.col("defect") == name, value).otherwise(F.col(column)) for column, (name, value) in damage.items()}
+    )
+
+
+def _unlisted_id(merchants: DataFrame) -> int:
+    """The first merchant id from `UNKNOWN_MERCHANT_ID` upwards that is free."""
+    taken = merchants.select("merchant_id").filter(F.col("merchant_id") >= UNKNOWN_MERCHANT_ID)
+    if taken.filter(F.col("merchant_id") == UNKNOWN_MERCHANT_ID).isEmpty():
+        return UNKNOWN_MERCHANT_ID
+    following = taken.select(F.try_add("merchant_id", F.lit(1)).alias("merchant_id"))
+    return following.join(taken, "merchant_id", "left_anti").agg(F.min("merchant_id")).first()[0]
+
+
+def _draw(row_id: str, seed: int, purpose: str, choices: int) -> Column:
+    """A whole number below `choices`, independent for each `purpose`."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), row_id), F.lit(choices))
+
+
+def _draw_fraction(row_id: str, seed: int, purpose: str) -> Column:
+    return _draw(row_id, seed, purpose, 2**53) / 2**53
+
+
+def _draw_day(seed: int, purpose: str, first_day: date, days: int) -> Column:
+    return F.date_add(F.lit(first_day), _draw("id", seed, purpose, days).cast("int"))
+
+
+def _pick(labels: Sequence[str], index: Column) -> Column:
+    return F.get(F.lit(list(labels)), index.cast("int"))

@@ -1,0 +1,13 @@
+"""A handful of Python values as a table, without starting Python workers."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of the given rows, such as a job's summary, with a DDL `schema`."""
+    row_type = f"struct<{schema}>"
+    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<{row_type}>")))
