@@ -30,23 +30,23 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     as variants, which remember their kind. The typed parse rounds amounts without floating point.
     """
     payload = F.col("payload")
+    variants = ", ".join(f"{name} variant" for name in TRANSACTION_COLUMNS)
     records = messages.withColumns(
         {
-            "_members": F.from_json(payload, "map<string, variant>", _STRICT),
-            "_typed": F.from_json(payload, TRANSACTION_SCHEMA, _STRICT),
+            "_members": F.from_json(payload, f"{variants}, unread string", {"columnNameOfCorruptRecord": "unread"}),
+            "_typed": F.from_json(payload, TRANSACTION_SCHEMA),
         }
     )
-    values = {name: F.col("_typed")[name] for name in TRANSACTION_COLUMNS}
-    checks = [values["transaction_id"].isNotNull()]
+    members, values = F.col("_members"), {name: F.col("_typed")[name] for name in TRANSACTION_COLUMNS}
+    checks = [members["unread"].isNull(), values["transaction_id"].isNotNull()]
     for name, allowed in _KINDS.items():
-        kind = F.coalesce(F.schema_of_variant(F.try_element_at("_members", F.lit(name))), F.lit("VOID"))
+        kind = F.coalesce(F.schema_of_variant(members[name]), F.lit("VOID"))
         checks.append((kind == "VOID") | (kind.rlike(f"^({allowed})") & values[name].isNotNull()))
-    shaped = F.col("_members").isNotNull() & _is_one_value(payload)
-    return with_verdict(records, shaped, reduce(and_, checks), values).drop("_members", "_typed")
+    return with_verdict(records, _is_one_object(payload), reduce(and_, checks), values).drop("_members", "_typed")
 
 
-def _is_one_value(payload: Column) -> Column:
-    """Spark ignores whatever follows a JSON value. No such tail fits both inside an array and inside an object."""
+def _is_one_object(payload: Column) -> Column:
+    """Spark ignores whatever follows a JSON value, but no such tail fits both in an array and in an object."""
     in_array = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
-    in_object = F.json_object_keys(F.concat(F.lit('{"value":'), payload, F.lit("}")))
-    return (in_array == 1) & (F.array_size(in_object) == 1)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), payload, F.lit("}")), "map<string, string>", _STRICT)
+    return payload.rlike(r"^\s*\{") & (in_array == 1) & (F.size(in_object) == 1)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import utc_midnight
 from starmart.functions.money import AMOUNT
 from starmart.model.dimensions import key_tables
-from starmart.operators.joins import lookup
+from starmart.operators.joins import Lookup, lookup_all
 from starmart.sources.inputs import TRANSACTION_COLUMNS, Tables
 
 DEFAULT_SEED = 7
+DEMO_ROWS = 250_000
 REFUND_SHARE = 0.06
 LOWEST_CENTS, HIGHEST_CENTS = 100, 90_000
 # The share of transactions that gets each defect, and the values that are planted.
@@ -32,7 +33,7 @@ _FIRST_OPENING, _OPENING_DAYS = date(2018, 1, 1), 2_501
 
 
 def demo_inputs(
-    spark: SparkSession, rows: int = 250_000, accounts: int = 5_000, merchants: int = 8, seed: int = DEFAULT_SEED
+    spark: SparkSession, rows: int = DEMO_ROWS, accounts: int = 5_000, merchants: int = 8, seed: int = DEFAULT_SEED
 ) -> Tables:
     """The three inputs of a build, with defects in about 2% of the feed."""
     lists = {"accounts": generate_accounts(spark, accounts, seed), "merchants": generate_merchants(spark, merchants)}
@@ -67,7 +68,8 @@ def generate_feed(
     day = _draw_day(seed, "txn_date", first_day, days)
     cents = _draw("id", seed, "amount", HIGHEST_CENTS - LOWEST_CENTS + 1) + LOWEST_CENTS
     sizes = {name: dimensions[f"dim_{name}"].count() for name in ("merchant", "account")}
-    feed = drawn = lists["accounts"].sparkSession.range(1, rows + 1 if all(sizes.values()) else 1).select(
+    ids = lists["accounts"].sparkSession.range(1, rows + 1 if all(sizes.values()) else 1)
+    drawn = ids.select(
         F.format_string("T%09d", "id").alias("transaction_id"),
         *((_draw("id", seed, name, max(size, 1)) + 1).alias(f"{name}_key") for name, size in sizes.items()),
         day.cast("string").alias("txn_date"),
@@ -75,8 +77,7 @@ def generate_feed(
         (_draw_fraction("id", seed, "is_refund") < REFUND_SHARE).alias("is_refund"),
         utc_midnight(F.date_add(day, 1)).alias("received_at"),
     )
-    for name in sizes:
-        feed = lookup(feed, dimensions[f"dim_{name}"], [f"{name}_key"], keys_like=drawn)
+    feed = lookup_all(drawn, [Lookup(dimensions[f"dim_{name}"], [f"{name}_key"]) for name in sizes])
     return feed.select(*TRANSACTION_COLUMNS, "received_at")
 
 

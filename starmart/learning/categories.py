@@ -7,7 +7,7 @@ from starmart.functions.money import IS_PURCHASE
 from starmart.model.star import Star
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows
-from starmart.sources.scratch import checkpoint
+from starmart.sources.scratch import materialize
 
 _TRAITS = ("price_level", "price_spread", "refund_share", "weekend_share")
 # Every category's spread in a trait starts from this variance, as if seen on one more merchant.
@@ -21,7 +21,7 @@ def suggest_categories(star: Star, min_purchases: int = 10) -> DataFrame:
     merchant's own contribution can be subtracted again: each merchant is judged by a model of all
     the others, without any refitting.
     """
-    merchants = checkpoint(_traits(star, min_purchases))
+    merchants = materialize(_traits(star, min_purchases))
     sums = merchants.dropna(subset="category").groupBy(F.col("category").alias("label")).agg(
         F.count("*").alias("members"),
         *(F.sum(trait).alias(f"{trait}_sum") for trait in _TRAITS),

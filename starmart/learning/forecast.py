@@ -12,6 +12,8 @@ from starmart.sources.scratch import checkpoint
 
 # Pulls each calendar effect towards none; it outweighs the data only for a few dozen transactions.
 _RIDGE = 25.0
+# In a shorter history, a month's effect cannot be told from the trend.
+_SEASONAL_DAYS = 450
 _NEWTON_STEPS = 25
 
 
@@ -33,8 +35,10 @@ def backtest(star: Star, horizon: int = 28) -> DataFrame:
         days = np.arange(first_day, last_day + 1)
         months = days.astype("datetime64[D]").astype("datetime64[M]")
         day_of_month = days - months.astype("datetime64[D]").astype(int)
-        effects = [np.eye(12)[months.astype(int) % 12], np.eye(7)[days % 7], np.eye(31)[day_of_month]]
-        design = np.column_stack([np.ones(len(days)), (days - days.mean()) / max(len(days), 365), *effects])
+        effects = [np.eye(7)[days % 7], np.eye(31)[day_of_month]]
+        if len(days) - horizon >= _SEASONAL_DAYS:
+            effects.append(np.eye(12)[months.astype(int) % 12])
+        design = np.column_stack([np.ones(len(days)), np.linspace(-1, 1, len(days)), *effects])
         past, future = design[:-horizon], design[-horizon:]
         volume = np.bincount(history["day"] - first_day, history["rows"], minlength=len(past))
 

@@ -1,11 +1,14 @@
 """Amounts that do not fit: plausible ranges per category, and scores for single transactions."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.money import IS_PURCHASE
-from starmart.model.star import DIMENSIONS, Star
-from starmart.operators.joins import lookup
+from starmart.model.star import Star
+from starmart.operators.concurrency import concurrently
+from starmart.operators.joins import Lookup, lookup, lookup_all
 from starmart.quality.rules import NEGATIVE_NON_REFUND
 from starmart.sources.scratch import materialize
 
@@ -76,21 +79,29 @@ def anomaly_scores(star: Star, threshold: float = 3.0) -> DataFrame:
     other rows of that account and merchant. `anomaly_score` is the geometric mean of their sizes, so
     it is high only if the amount is unusual for both. A row without an amount has no score.
     """
-    size = F.log1p(F.abs("amount"))
-    attributes = ("transaction_id", "account_id", "merchant_id", "date", "amount", "is_refund")
-    clean = star.rows(*attributes, matched=DIMENSIONS, where=~NEGATIVE_NON_REFUND.broken).select(*attributes)
-    scored = clean = materialize(clean)
-    mean, variance = clean.agg(F.avg(size), F.var_pop(size)).first()
-    offset = size - F.lit(mean or 0.0)
-    for name in ("merchant", "account"):
-        moments = clean.groupBy(f"{name}_id").agg(
-            F.struct(F.count(offset).alias("rows"), F.sum(offset).alias("sum"), F.sum(offset * offset).alias("squares")).alias(name)
-        )
-        scored = lookup(scored, materialize(moments), [f"{name}_id"], keys_like=clean)
-        scored = scored.withColumn(f"{name}_z", _z_among_others(offset, F.col(name), variance or 0.0))
+    size, signed_right = F.log1p(F.abs("amount")), ~NEGATIVE_NON_REFUND.broken
+    history = star.rows(where=signed_right)
+    mean, variance = (figure or 0.0 for figure in history.agg(F.avg(size), F.var_pop(size)).first())
+    offset = size - mean
+    moments = F.struct(F.count(offset).alias("rows"), F.sum(offset).alias("sum"), F.sum(offset**2).alias("squares"))
+
+    def baselines(name: str) -> Lookup:
+        """Only listed members get a baseline, so this one join also leaves the orphans out."""
+        per_member = star.describe(history.groupBy(f"{name}_ref").agg(moments.alias(name)), name, f"{name}_id")
+        return Lookup(materialize(per_member), [f"{name}_ref"], "inner")
+
+    members = ("merchant", "account")
+    lookups = concurrently(history.sparkSession, *(partial(baselines, name) for name in members))
+    days = Lookup(star.dimension("date").select("date_ref", "date"), ["date_ref"], "inner", table_rows=len(star.calendar))
+    scored = lookup_all(history, [days, *lookups]).withColumns(
+        {f"{name}_z": _z_among_others(offset, F.col(name), variance) for name in members}
+    )
     score = F.sqrt(F.abs(F.col("account_z") * F.col("merchant_z")))
-    flagged = F.coalesce(score > threshold, F.lit(False))
-    return scored.select(*attributes, "account_z", "merchant_z", score.alias("anomaly_score"), flagged.alias("is_anomaly"))
+    return scored.select(
+        *("transaction_id", "account_id", "merchant_id", "date", "amount", "is_refund", "account_z", "merchant_z"),
+        score.alias("anomaly_score"),
+        F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
+    )
 
 
 def _z_among_others(offset: Column, moments: Column, overall_variance: float) -> Column:

@@ -2,19 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.model.star import Star
-from starmart.operators.joins import lookup
+from starmart.operators.joins import Lookup, lookup_all
 from starmart.sources.scratch import materialize
 
 # Refunds mostly follow their purchase within weeks; these cut the days since a like charge into bands.
 _DELAY_BANDS = (7, 30, 45, 90)
 # A group's refund share is blended with the wider group's as if that were this many of its own rows.
 _PRIOR_ROWS = 20
-# From coarse to fine; each grouping refines the estimate of the one before.
-_GROUPINGS = (("delay",), ("delay", "sign"), ("delay", "sign", "category"))
+# Strongest first; each further feature refines the estimate from the ones before it.
+_FEATURES = ("delay", "sign", "category")
 
 
 def refund_probabilities(star: Star, holdout: timedelta = timedelta(days=180)) -> DataFrame:
@@ -27,36 +27,39 @@ def refund_probabilities(star: Star, holdout: timedelta = timedelta(days=180)) -
     newest = star.fact.agg(F.unix_micros(F.max("received_at"))).first()[0] or 0
     cutoff = newest - holdout // timedelta(microseconds=1)
     trains = (F.unix_micros("received_at") <= cutoff) & F.col("is_refund").isNotNull()
-    rows = materialize(_with_features(star))
-
-    tallies = (F.count("*").alias("rows"), F.count_if("is_refund").alias("refunds"))
-    cells = materialize(rows.filter(trains).groupBy(*_GROUPINGS[-1]).agg(*tallies))
-    sums = (F.sum("rows").alias("rows"), F.sum("refunds").alias("refunds"))
-    overall = cells.agg(*sums).first()
-    scored = unscored = rows.filter(~trains).withColumn(
-        "refund_probability", F.lit(((overall.refunds or 0) + 1) / ((overall.rows or 0) + 2))
-    )
-    blended = (F.zeroifnull("refunds") + _PRIOR_ROWS * F.col("refund_probability")) / (F.zeroifnull("rows") + _PRIOR_ROWS)
-    for grouping in _GROUPINGS:
-        shares = lookup(scored, cells.groupBy(*grouping).agg(*sums), grouping, nulls_match=True, keys_like=unscored)
-        scored = shares.withColumn("refund_probability", blended).drop("rows", "refunds")
-    never_certain = F.least(F.greatest("refund_probability", F.lit(1e-6)), F.lit(1 - 1e-6))
-    return scored.select("transaction_id", "received_at", "amount", "is_refund", never_certain.alias("refund_probability"))
-
-
-def _with_features(star: Star) -> DataFrame:
-    """A like charge has the same account, merchant and absolute amount, on an earlier day."""
-    charge = F.xxhash64("account_ref", "merchant_ref", F.abs("amount")).alias("charge")
-    charge_days = star.fact.select(charge, "txn_day")
-    days_since = F.datediff("txn_day", F.lag("txn_day").over(Window.partitionBy("charge").orderBy("txn_day")))
-    repeats = materialize(charge_days.distinct().withColumn("days_since", days_since).dropna(subset="days_since"))
-    rows = lookup(star.rows("category").select("*", charge), repeats, ["charge", "txn_day"], keys_like=charge_days)
-    return rows.select(
-        "transaction_id",
-        "received_at",
-        "amount",
-        "is_refund",
-        "category",
-        F.signum("amount").cast("int").alias("sign"),
-        sum((F.col("days_since") > days).cast("int") for days in _DELAY_BANDS).alias("delay"),
+    repeats = _repeated_charges(star)
+    training = _with_features(star, trains, repeats)
+    cells = materialize(training.groupBy(*_FEATURES).agg(F.count("*").alias("rows"), F.count_if("is_refund").alias("refunds")))
+
+    rows, refunds = (count or 0 for count in cells.agg(F.sum("rows"), F.sum("refunds")).first())
+    estimate, lookups = F.lit((refunds + 1) / (rows + 2)), []
+    for depth in range(1, len(_FEATURES) + 1):
+        counts = cells.groupBy(*_FEATURES[:depth]).agg(*(F.sum(name).alias(f"{name}_{depth}") for name in ("rows", "refunds")))
+        lookups.append(Lookup(counts, _FEATURES[:depth], nulls_match=True))
+        estimate = (F.zeroifnull(f"refunds_{depth}") + _PRIOR_ROWS * estimate) / (F.zeroifnull(f"rows_{depth}") + _PRIOR_ROWS)
+    never_certain = F.least(F.greatest(estimate, F.lit(1e-6)), F.lit(1 - 1e-6)).alias("refund_probability")
+    scored = lookup_all(_with_features(star, ~trains, repeats), lookups)
+    return scored.select("transaction_id", "received_at", "amount", "is_refund", never_certain)
+
+
+def _charge() -> Column:
+    """Like charges have the same account, merchant and absolute amount; a hash keeps the shuffle narrow."""
+    return F.xxhash64("account_ref", "merchant_ref", F.abs("amount"))
+
+
+def _repeated_charges(star: Star) -> DataFrame:
+    """Each day on which a charge recurs, with the days since it last occurred."""
+    days = star.fact.select(_charge().alias("charge"), "txn_day").distinct()
+    previous = F.lag("txn_day").over(Window.partitionBy("charge").orderBy("txn_day"))
+    return materialize(days.withColumn("days_since", F.datediff("txn_day", previous)).dropna(subset="days_since"))
+
+
+def _with_features(star: Star, where: Column, repeats: DataFrame) -> DataFrame:
+    categories = Lookup(star.dimension("merchant").select("merchant_ref", "category"), ["merchant_ref"])
+    rows = star.rows(where=where).withColumn("charge", _charge())
+    return lookup_all(rows, [categories, Lookup(repeats, ["charge", "txn_day"])]).withColumns(
+        {
+            "delay": sum((F.col("days_since") > days).cast("int") for days in _DELAY_BANDS),
+            "sign": F.signum("amount").cast("int"),
+        }
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, parse_day
 from starmart.functions.money import signed_amount
-from starmart.operators.joins import lookup
+from starmart.operators.joins import Lookup, lookup_all
 from starmart.sources.inputs import Tables
 
 FACT = "fact_transaction"
@@ -30,11 +30,11 @@ def fact_rows(feed: DataFrame, dimensions: Tables, *extra: str | Column, keys_li
 
     `keys_like` names a cheaper table than `feed` in which to look for hot ids.
     """
-    rows = feed
-    for name in ("merchant", "account"):
-        keys = dimensions[f"dim_{name}"].select(f"{name}_id", f"{name}_key")
-        rows = lookup(rows, keys, [f"{name}_id"], keys_like=feed if keys_like is None else keys_like)
-    return with_row_values(rows).select(*FACT_COLUMNS, *extra)
+    keys = [
+        Lookup(dimensions[f"dim_{name}"].select(f"{name}_id", f"{name}_key"), [f"{name}_id"])
+        for name in ("merchant", "account")
+    ]
+    return with_row_values(lookup_all(feed, keys, keys_like)).select(*FACT_COLUMNS, *extra)
 
 
 def orphan_account_id() -> Column:

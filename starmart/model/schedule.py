@@ -24,24 +24,16 @@ class Schedule:
         self._bucket_seconds = min(SECONDS_PER_DAY, 1 + span // max(self.slot_count, 1))
         self._bucket_count = 1 + span // self._bucket_seconds
 
-    def assign(self, rows: DataFrame, instant: str, keys_like: DataFrame | None = None) -> DataFrame:
+    def assign(self, rows: DataFrame, instant: str) -> DataFrame:
         """Add the slot of the earliest run at or after each row's `instant`; later rows are dropped.
 
         Time is cut into buckets that hold about one run each, which makes this an equi-join.
-        `keys_like` names a cheaper table than `rows` in which to look for crowded buckets.
         """
         previous = self.slots.select((F.col("slot") + 1).alias("slot"), F.col("run_at").alias("_after"))
         covered = F.sequence(self._bucket(F.col("_after")), self._bucket(F.col("run_at")))
         intervals = self.slots.join(previous, "slot", "left").withColumn("_bucket", F.explode(covered))
-        bucket = self._bucket(F.col(instant))
-        nearby = lookup(
-            rows.withColumn("_bucket", bucket),
-            intervals,
-            ["_bucket"],
-            "inner",
-            table_rows=self._bucket_count + self.slot_count,
-            keys_like=None if keys_like is None else keys_like.withColumn("_bucket", bucket),
-        )
+        bucketed = rows.withColumn("_bucket", self._bucket(F.col(instant)))
+        nearby = lookup(bucketed, intervals, ["_bucket"], "inner", table_rows=self._bucket_count + self.slot_count)
         inside = (F.col(instant) <= F.col("run_at")) & (F.col("_after").isNull() | (F.col(instant) > F.col("_after")))
         return nearby.filter(inside).select(*rows.columns, *self.slots.columns)
 

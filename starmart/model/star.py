@@ -27,7 +27,7 @@ from starmart.functions.expressions import Expression, as_column, names_in
 from starmart.model.calendar import DATE_COLUMNS, Calendar
 from starmart.model.dimensions import typed_accounts
 from starmart.model.fact import FACT, with_row_values
-from starmart.operators.joins import lookup
+from starmart.operators.joins import Lookup, lookup_all
 from starmart.sources.inputs import Inputs, Tables, columns_of
 
 # Smallest first, so that cheap joins thin the rows out before one that may shuffle.
@@ -39,6 +39,8 @@ class Star(ABC):
 
     def __init__(self, tables: Tables):
         self.tables = tables
+        # A stream cannot be sampled, so its hot keys are taken from these earlier fact rows.
+        self._history: DataFrame | None = None
 
     @property
     @abstractmethod
@@ -60,43 +62,33 @@ class Star(ABC):
         Rows without a member in one of the `matched` dimensions are dropped; for any other
         dimension they stay, with null attributes. `where` tests fact columns before any join.
         """
-        fact = self.fact if where is None else self.fact.filter(as_column(where))
-        return self._join_dimensions(fact, names_in(*uses), matched, self._typical_rows)
+        return self.attach(self.fact if where is None else self.fact.filter(as_column(where)), *uses, matched=matched)
 
     def attach(self, rows: DataFrame, *uses: Expression, matched: Collection[str] = ()) -> DataFrame:
         """Like `rows`, for any table derived from the fact that still has its `_ref` columns."""
-        return self._join_dimensions(rows, names_in(*uses), matched, rows)
-
-    def describe(self, rows: DataFrame, name: str, *attributes: str, how: str = "inner") -> DataFrame:
-        """Add a dimension's attributes to an aggregate that has few rows per `<name>_ref`."""
-        return rows.join(self.dimension(name).select(f"{name}_ref", *attributes), f"{name}_ref", how)
+        missing = names_in(*uses) - set(rows.columns)
+        lookups, flags = [], {}
+        for name in DIMENSIONS:
+            wanted = [column for column in self._attributes(name) if column.lower() in missing] if missing else []
+            missing -= {column.lower() for column in wanted}
+            if wanted or name in matched:
+                members = self.dimension(name).select(f"{name}_ref", *wanted)
+                how = "inner" if name in matched else "left"
+                lookups.append(Lookup(members, [f"{name}_ref"], how, table_rows=self._known_length(name)))
+            if f"{name}_listed" in wanted:
+                flags[f"{name}_listed"] = F.col(f"{name}_listed").isNotNull()
+        described = lookup_all(rows, lookups, self._history)
+        return described.withColumns(flags) if flags else described
 
-    @property
-    def _typical_rows(self) -> DataFrame:
-        """Where to look for hot keys."""
-        return self.fact
+    def describe(self, rows: DataFrame, name: str, *attributes: str) -> DataFrame:
+        """Add attributes to an aggregate with few rows per `<name>_ref`, dropping those of no member."""
+        return rows.join(self.dimension(name).select(f"{name}_ref", *attributes), f"{name}_ref")
 
     def _attributes(self, name: str) -> Collection[str]:
         return self.dimension(name).columns
 
-    def _join_dimensions(self, rows: DataFrame, used: set[str], matched: Collection[str], typical: DataFrame) -> DataFrame:
-        missing = used - set(rows.columns)
-        for name in DIMENSIONS:
-            wanted = [column for column in self._attributes(name) if column.lower() in missing] if missing else []
-            if not wanted and name not in matched:
-                continue
-            missing -= {column.lower() for column in wanted}
-            rows = lookup(
-                rows,
-                self.dimension(name).select(f"{name}_ref", *wanted),
-                [f"{name}_ref"],
-                "inner" if name in matched else "left",
-                table_rows=len(self.calendar) if name == "date" else None,
-                keys_like=typical,
-            )
-            if f"{name}_listed" in wanted:
-                rows = rows.withColumn(f"{name}_listed", F.col(f"{name}_listed").isNotNull())
-        return rows
+    def _known_length(self, name: str) -> int | None:
+        return len(self.calendar) if name == "date" else None
 
 
 class FeedStar(Star):
@@ -109,7 +101,6 @@ class FeedStar(Star):
     def __init__(self, inputs: Tables, calendar: Calendar | None = None):
         super().__init__(inputs)
         self._calendar = calendar
-        self._history: FeedStar | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "FeedStar":
@@ -119,7 +110,7 @@ class FeedStar(Star):
     def over(self, feed: DataFrame) -> "FeedStar":
         """Other rows, such as a sample, corrections or a stream, against the same lists and calendar."""
         star = FeedStar(ChainMap({"txn_feed": feed}, self.tables), self.calendar)
-        star._history = self if feed.isStreaming else None
+        star._history = self.fact if feed.isStreaming else None
         return star
 
     @cached_property
@@ -137,10 +128,6 @@ class FeedStar(Star):
         members = self.tables[f"{name}s"].withColumns({f"{name}_ref": F.col(f"{name}_id"), f"{name}_listed": F.lit(True)})
         return typed_accounts(members) if name == "account" else members
 
-    @property
-    def _typical_rows(self) -> DataFrame:
-        return (self._history or self).fact
-
     def _attributes(self, name: str) -> Collection[str]:
         return DATE_COLUMNS if name == "date" else [*columns_of(self.tables, f"{name}s"), f"{name}_listed"]
 

@@ -1,87 +1,70 @@
 """Joins from many rows to one, for tables of any size and keys of any skew."""
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import fits_broadcast, hot_key_pieces, row_spread
+
 # A table of narrow, fixed-width rows is a few megabytes at this length.
 SMALL_TABLE_ROWS = 100_000
-SAMPLE_FRACTION = 0.01
-# A hot key is cut into pieces of at most this share of an average shuffle partition.
-PIECE_SHARE = 0.25
-# Fewer sampled rows than this say nothing about a key.
-MIN_SAMPLED_ROWS = 10
 
-_SALT = "_salt"
+_SPREAD, _SALT = "_spread", "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+@dataclass(frozen=True, eq=False)
+class Lookup:
+    """A join to a `table` in which no key is frequent.
 
+    Attributes:
+        how: "left", "inner", "left_semi" or "left_anti".
+        nulls_match: treat null keys as equal.
+        table_rows: a known bound on the length of a table with narrow, fixed-width rows.
+    """
 
-def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join on grouping columns, where null is a group like any other. Keeps the left keys."""
-    twins = {name: f"_right_{name}" for name in on}
-    same = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+    table: DataFrame
+    on: Sequence[str]
+    how: str = "left"
+    nulls_match: bool = False
+    table_rows: int | None = None
 
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return (self.table_rows is not None and self.table_rows <= SMALL_TABLE_ROWS) or fits_broadcast(self.table)
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    nulls_match: bool = False,
-    table_rows: int | None = None,
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """Join `rows`, in which a key may be very frequent, to a `table` in which none is.
+
+def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame | None = None) -> DataFrame:
+    """Join `rows`, in which a key may be very frequent, to several tables in turn.
 
     A table that is checked to be small is broadcast. Otherwise both sides are shuffled, with each
     hot key of `rows` (null included) spread over several tasks and its table row copied to each.
-
-    Args:
-        how: "left", "inner", "left_semi" or "left_anti".
-        nulls_match: treat null keys as equal.
-        table_rows: a known bound on the length of a narrow table, in place of the size check.
-        keys_like: a cheaper (or, for a stream, a static) table in which to look for the hot keys.
+    `keys_like` is a cheaper (or, for a stream, a static) table in which to look for the hot keys.
     """
-    join = join_groups if nulls_match else DataFrame.join
-    if (table_rows is not None and table_rows <= SMALL_TABLE_ROWS) or fits_broadcast(table):
-        return join(rows, F.broadcast(table), list(on), how)
-
-    fingerprint = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    pieces = _pieces_per_key(rows if keys_like is None else keys_like, fingerprint)
-    if pieces is None:
-        return join(rows, table, list(on), how)
-    # The input partition parts even identical rows and, unlike a random salt, is the same on a retry.
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join(spread, copies, [*on, _SALT], how).drop(_SALT)
+    large = [step for step in lookups if not step.is_small()]
+    found = hot_key_pieces(rows if keys_like is None else keys_like, [step.on for step in large])
+    pieces = {step: count for step, count in zip(large, found) if count is not None}
+    if pieces:
+        rows = rows.withColumn(_SPREAD, row_spread(rows))
+    for step in lookups:
+        join = join_groups if step.nulls_match else DataFrame.join
+        if step in pieces:
+            spread = rows.withColumn(_SALT, (F.col(_SPREAD) % pieces[step]).cast("int"))
+            copies = step.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces[step] - 1)))
+            rows = join(spread, copies, [*step.on, _SALT], step.how).drop(_SALT)
+        else:
+            rows = join(rows, step.table if step in large else F.broadcast(step.table), list(step.on), step.how)
+    return rows.drop(_SPREAD) if pieces else rows
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", **options) -> DataFrame:
+    """`lookup_all` for a single table; `options` are those of `Lookup`."""
+    return lookup_all(rows, [Lookup(table, on, how, **options)])
 
 
-def _pieces_per_key(rows: DataFrame, fingerprint: Column) -> Column | None:
-    """Into how many pieces each key must be cut, or None if no key is hot.
-
-    The sample only steers the balance; the join's result does not depend on it. Hot keys are at
-    most a small multiple of the shuffle partitions, however large the table.
-    """
-    slots = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / PIECE_SHARE)
-    sampled = rows.select(fingerprint.alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count"), "key").take(slots + 1))
-    sampled_rows = counts.pop(None, 0)
-
-    tiers = defaultdict(list)
-    for key, count in counts.items():
-        needed = count * slots / sampled_rows
-        if needed > 1 and count >= MIN_SAMPLED_ROWS:
-            tiers[2 ** math.ceil(math.log2(needed))].append(key)
-    if not tiers:
-        return None
-    return F.coalesce(*(F.when(fingerprint.isin(keys), pieces) for pieces, keys in tiers.items()), F.lit(1))
+def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join on grouping columns, where null is a group like any other. Keeps the left keys."""
+    twins = {name: f"_right_{name}" for name in on}
+    same = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ordering import BLOCK, in_blocks
+from starmart.operators.skew import hot_key_pieces, row_spread
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -18,13 +19,16 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
     """Keep every row and set `flag` on exactly one per key, the first in `order`, even among copies.
 
-    A heat is held among the key's rows from each input partition, and only the winners meet.
+    The rows of a hot key first compete in several heats, and only the winners of those meet.
     """
-    heat = Window.partitionBy(*keys, "_heat").orderBy(*order)
+    (heats,) = hot_key_pieces(rows, [keys])
+    if heats is None:
+        return rows.withColumn(flag, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1)
+    place = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order))
     return (
-        rows.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(F.row_number().over(heat) > 1, F.col("_heat")))
-        .withColumn(flag, F.col("_heat").isNull() & (F.row_number().over(heat) == 1))
+        rows.withColumn("_heat", row_spread(rows) % heats)
+        .withColumn("_heat", F.when(place > 1, F.col("_heat")))
+        .withColumn(flag, F.col("_heat").isNull() & (place == 1))
         .drop("_heat")
     )
 

@@ -48,7 +48,7 @@ def record_runs(warehouse: Warehouse, star: FeedStar, runs: DataFrame) -> None:
 
 def _seen_by_slot_and_year(star: FeedStar, schedule: Schedule) -> DataFrame:
     arrivals = (
-        schedule.assign(star.rows(*tests_of(_FIXED_RULES)), "received_at", keys_like=star.fact)
+        schedule.assign(star.rows(*tests_of(_FIXED_RULES)), "received_at")
         .groupBy("slot", F.year("txn_day").alias("year"))
         .agg(F.count("*").alias("fact_rows"), *(F.count_if(rule.broken).alias(rule.name) for rule in _FIXED_RULES))
     )

@@ -11,8 +11,8 @@ from starmart.sources.inputs import Tables
 from starmart.sources.scratch import checkpoint
 
 FREQUENT_SHARE = 0.005
-# Partial sketches are merged in this many groups first, so that no task merges them all.
-_MERGE_GROUPS = 256
+# The tasks' sketches are merged in this many groups, so that no single task merges them all.
+_SKETCH_GROUPS = 256
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,35 +41,29 @@ def _profile_column(rows: DataFrame, column: str) -> DataFrame:
 def dominant_ids(feed: DataFrame, members: Tables, share: float = FREQUENT_SHARE) -> DataFrame:
     """The account and merchant ids on about `share` of the feed or more, and whether each is listed.
 
-    One pass fills frequent-items sketches, so no ids are shuffled. A count is off by less than a
-    tenth of `share` of the feed: every id at `share` is found, and none under 0.8 times it.
+    One pass fills frequent-items sketches of a fixed size, so the feed's ids are not shuffled. A count
+    is off by under a tenth of `share`: every id at `share` is found, and none under 0.8 times it.
     `members` maps "account" and "merchant" to a table of the known ids.
     """
-    tracked, reported = round(50 / share), round(1.3 / share)
-    partial = feed.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k_accumulate({name}_id, {tracked})").alias(name) for name in members),
-    )
+    tracked, reported = round(50 / share), round(20 / share)
     leaders = checkpoint(
-        partial.agg(
-            F.sum("rows").alias("rows"),
-            *(
-                F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {reported})").alias(name)
-                for name in members
-            ),
+        feed.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+            *(F.expr(f"approx_top_k({name}_id, {reported}, {tracked})").alias(name) for name in members)
         )
     )
+    least_count = 0.9 * share * feed.count()
     per_dimension = []
     for name, known in members.items():
-        frequent = leaders.select("rows", F.inline(name)).dropna().filter(F.col("count") >= 0.9 * share * F.col("rows"))
-        candidates = F.broadcast(frequent.select("item"))
-        listed = known.select(F.col(f"{name}_id").alias("item")).join(candidates, "item", "left_semi")
+        counts = leaders.select(F.inline(name)).dropna().groupBy("item").agg(F.sum("count").alias("estimated_count"))
+        frequent = counts.filter(F.col("estimated_count") >= least_count)
+        # Hardly more than 1 / share ids can be this frequent, so they can be broadcast.
+        listed = known.select(F.col(f"{name}_id").alias("item")).join(F.broadcast(frequent), "item", "left_semi")
         per_dimension.append(
             frequent.join(listed.withColumn("listed", F.lit(True)), "item", "left").select(
                 F.lit(name).alias("dimension"),
                 F.col("item").cast("string").alias("source_id"),
                 F.col("listed").isNotNull().alias("is_listed"),
-                F.col("count").alias("estimated_count"),
+                "estimated_count",
             )
         )
     return reduce(DataFrame.unionByName, per_dimension)

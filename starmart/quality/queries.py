@@ -6,11 +6,13 @@ Queries that store a table do so in a warehouse of their own that lasts as long
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.build import STAGING, model_tables
+from starmart.model.fact import FACT
 from starmart.model.star import FeedStar
 from starmart.quality import constraints, history, investigation, patterns, profiling, repairs, sampling
 from starmart.quality.rules import BEFORE_ACCOUNT_OPENED, REPEATED_TRANSACTION_ID, STANDARD_RULES
 from starmart.quality.validation import EXCEPTIONS, exception_table, validate
 from starmart.sources.inputs import TRANSACTION_COLUMNS, Inputs, Tables
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
 
 
@@ -71,7 +73,8 @@ def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keys of the built fact that their dimension lacks."""
-    return constraints.audit_foreign_keys(model_tables(Inputs(spark, sf_dir)))
+    model = model_tables(Inputs(spark, sf_dir))
+    return constraints.audit_foreign_keys({**model, FACT: materialize(model[FACT].select(*constraints.FOREIGN_KEYS))})
 
 
 def check_types(spark: SparkSession, sf_dir: str) -> DataFrame:

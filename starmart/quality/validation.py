@@ -1,6 +1,5 @@
 """Validating a built model: the exception table, and the summary that alerting reads."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -10,7 +9,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model.fact import FACT
 from starmart.model.star import Star, TableStar
 from starmart.operators.concurrency import concurrently
 from starmart.quality.rules import STANDARD_RULES, Rule, find_exceptions
@@ -24,8 +22,8 @@ class TableStore(Protocol):
     def __getitem__(self, name: str) -> DataFrame:
         """Read a table."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace some tables in full."""
 
 
 @dataclass(frozen=True)
@@ -57,7 +55,7 @@ class Summary:
         return self.total_exceptions == 0
 
     def as_dict(self) -> dict:
-        """The summary as plain values."""
+        """The summary as plain values, ready for JSON."""
         return {
             "passed": self.passed,
             "total_fact_rows": self.total_fact_rows,
@@ -66,10 +64,6 @@ class Summary:
             "by_rule": dict(self.by_rule),
         }
 
-    def to_json(self) -> str:
-        """The summary as one line of JSON."""
-        return json.dumps(self.as_dict())
-
 
 def exception_table(star: Star, rules: Sequence[Rule] = STANDARD_RULES, detected_at: datetime | None = None) -> DataFrame:
     """Every exception with one detection time for the whole run, by default the present."""
@@ -84,6 +78,7 @@ def validate(
 ) -> Summary:
     """Check the model as stored, or another `star`, and replace the exception table, even by an empty one."""
     star = star or TableStar(store)
-    exceptions = store.replace(EXCEPTIONS, exception_table(star, rules, detected_at))
+    store.replace_all({EXCEPTIONS: exception_table(star, rules, detected_at)})
+    exceptions = store[EXCEPTIONS]
     fact_rows, hits = concurrently(exceptions.sparkSession, star.fact.count, exceptions.groupBy("rule").count().collect)
     return Summary(fact_rows, {rule.name: 0 for rule in rules} | dict(hits))

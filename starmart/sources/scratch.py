@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.sources.files import Folder
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks inside its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="starmart-")
     if context.getCheckpointDir() is None:

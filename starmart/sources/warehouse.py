@@ -12,12 +12,14 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.concurrency import concurrently
 from starmart.operators.joins import join_groups
 from starmart.operators.literals import literal_rows
 from starmart.sources.files import Folder
@@ -99,6 +101,7 @@ class Release(Tables):
         self.number = number
         self.tables = tables
         self.notes = notes
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read_parts(name, self.tables[name]["parts"])
@@ -133,6 +136,10 @@ class Release(Tables):
         self.drop(name)
         return self.append(name, rows, parted_by)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them side by side."""
+        concurrently(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
+
     def drop(self, name: str) -> None:
         """Leave a table, if there is one, out of this release."""
         self.tables.pop(name, None)
@@ -202,5 +209,9 @@ class Release(Tables):
         schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
         if not folders:
             return literal_rows(self.spark, [], schema)
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(*columns)
+        # Written folders never change, so their files need listing only once.
+        key = (schema, *sorted(folders))
+        if key not in self._scans:
+            paths = [f"{self.root}/{folder}" for folder in folders]
+            self._scans[key] = self.spark.read.schema(schema).parquet(*paths).select(*columns)
+        return self._scans[key]

@@ -3,8 +3,8 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from starmart.sources.files import Folder
 from starmart.sources.inputs import SCHEMAS, Inputs
 from starmart.sources.scratch import scratch_folder
 
@@ -21,14 +21,12 @@ def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
     """A stored input table as a stream of about `batches` batches, for a backfill or a rehearsal.
 
     The table's own files are streamed where they lie. Only a table of too few files is first
-    copied, unchanged, into one set of files per stretch of arrival time.
+    copied, unchanged, into smaller ones.
     """
-    folder, files = inputs.path(table), len(inputs[table].inputFiles())
-    if files < max(batches, 2):
+    rows, folder, enough = inputs[table], inputs.path(table), 2 * batches
+    files = len(rows.inputFiles())
+    if files < enough:
         folder = f"{scratch_folder(inputs.spark, 'replay')}/{table}"
-        arrival = F.unix_seconds("received_at")
-        first, last = inputs[table].agg(F.min(arrival), F.max(arrival)).first()
-        stretch = F.width_bucket(arrival, F.lit(first or 0), F.lit((last or 0) + 1), batches)
-        inputs[table].withColumn("stretch", stretch).write.partitionBy("stretch").parquet(folder)
-        files = len(inputs.spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    return arriving(inputs.spark, folder, table, max(math.ceil(files / batches), 1))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough)).parquet(folder)
+        files = len(Folder(inputs.spark, folder).names())
+    return arriving(inputs.spark, folder, table, math.ceil(files / batches))
