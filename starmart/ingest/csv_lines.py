@@ -50,6 +50,5 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace the staging and quarantine tables by the given lines. No line can stop the load."""
     with warehouse.update() as draft:
-        draft.drop(CSV_INTAKE.staging)
-        draft.drop(CSV_INTAKE.quarantine)
+        draft.drop(CSV_INTAKE.staging, CSV_INTAKE.quarantine)
         CSV_INTAKE.append(draft, parse_lines(lines))

@@ -61,7 +61,12 @@ def generate_merchants(spark: SparkSession, count: int) -> DataFrame:
 
 
 def generate_feed(
-    lists: Tables, rows: int, first_day: date = date(2024, 1, 1), days: int = 365, seed: int = DEFAULT_SEED
+    lists: Tables,
+    rows: int,
+    first_day: date = date(2024, 1, 1),
+    days: int = 365,
+    refund_share: float = REFUND_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A faultless feed spread evenly over the days and the `accounts` and `merchants` of `lists`."""
     dimensions = key_tables(lists)
@@ -74,7 +79,7 @@ def generate_feed(
         *((_draw("id", seed, name, max(size, 1)) + 1).alias(f"{name}_key") for name, size in sizes.items()),
         day.cast("string").alias("txn_date"),
         (cents.cast(AMOUNT) / 100).cast(AMOUNT).alias("amount"),
-        (_draw_fraction("id", seed, "is_refund") < REFUND_SHARE).alias("is_refund"),
+        (_draw_fraction("id", seed, "is_refund") < refund_share).alias("is_refund"),
         utc_midnight(F.date_add(day, 1)).alias("received_at"),
     )
     feed = lookup_all(drawn, [Lookup(dimensions[f"dim_{name}"], [f"{name}_key"]) for name in sizes])
@@ -93,9 +98,11 @@ def plant_defects(
         "is_refund": ("negative_non_refund", F.lit(False)),
         "txn_date": ("far_future_date", F.lit(FAR_FUTURE_DATE)),
     }
-    return feed.withColumn("defect", defect).withColumns(
-        {column: F.when(F.col("defect") == name, value).otherwise(F.col(column)) for column, (name, value) in damage.items()}
-    )
+    damaged = {
+        column: F.when(F.col("defect") == name, value).otherwise(F.col(column))
+        for column, (name, value) in damage.items()
+    }
+    return feed.withColumn("defect", defect).withColumns(damaged)
 
 
 def _unlisted_id(merchants: DataFrame) -> int:

@@ -1,6 +1,9 @@
 """Grouping accounts by the mix of categories they buy from."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+from operator import itemgetter
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -8,11 +11,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import IS_PURCHASE
 from starmart.model.star import Star
+from starmart.operators.concurrency import concurrently
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows
 from starmart.sources.scratch import checkpoint
 
-_ATTEMPTS = 5
+_STARTS = 3
 
 
 def cluster_accounts(star: Star, clusters: int = 5, seed: int = 7) -> DataFrame:
@@ -38,7 +42,9 @@ def _profiles(star: Star) -> DataFrame:
     purchases = star.rows("category", matched=("merchant",), where=IS_PURCHASE)
     counts = lookup(purchases, categories, ["category"], "inner").groupBy("account_ref", "axis").count()
     per_account = counts.groupBy("account_ref").agg(
-        F.sum("count").alias("purchase_count"), F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("mix")
+        F.sum("count").alias("purchase_count"),
+        # At most one entry per category, however many purchases the account has.
+        F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("mix"),
     )
     axes = F.sequence(F.lit(1).cast("long"), F.lit(categories.count()))
     shares = F.transform(axes, lambda axis: F.zeroifnull(F.try_element_at("mix", axis)) / F.col("purchase_count"))
@@ -47,10 +53,13 @@ def _profiles(star: Star) -> DataFrame:
 
 
 def _k_means(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """An unlucky start can leave a cluster empty, in which case another is tried."""
-    for attempt in range(_ATTEMPTS):
-        k_means = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + clusters * attempt, maxIter=100, tol=1e-3)
+    """The tightest of several fits, since one unlucky start can merge two groups or leave a cluster empty."""
+
+    def fit(start: int) -> tuple[tuple[int, float], KMeansModel]:
+        k_means = KMeans(k=clusters, seed=seed + start, initSteps=clusters, maxIter=100, tol=1e-3)
         model = k_means.setPredictionCol("cluster").fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(profiles)
+        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        return (unused, model.summary.trainingCost), model
+
+    fits = concurrently(profiles.sparkSession, *(partial(fit, start) for start in range(_STARTS)))
+    return min(fits, key=itemgetter(0))[1].transform(profiles)

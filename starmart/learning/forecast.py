@@ -1,5 +1,7 @@
 """Forecasting each category's daily net revenue."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,19 +12,19 @@ from starmart.model.star import Star
 from starmart.operators.joins import join_groups
 from starmart.sources.scratch import checkpoint
 
-# Pulls each calendar effect towards none; it outweighs the data only for a few dozen transactions.
-_RIDGE = 25.0
+# Each calendar effect is pulled towards none, as if by this many transactions that showed none.
+_PRIOR_ROWS = 25
 # In a shorter history, a month's effect cannot be told from the trend.
 _SEASONAL_DAYS = 450
-_NEWTON_STEPS = 25
+_FITTING_PASSES = 20
 
 
 def backtest(star: Star, horizon: int = 28) -> DataFrame:
     """Hold out the last `horizon` days, forecast them from the days before, and show both side by side.
 
     Revenue is forecast as volume times the category's mean net amount per row, because a few huge
-    amounts drown the calendar pattern in revenue itself. Volume is a Poisson regression on trend,
-    month, day of the week and day of the month. One model is fitted per category, on one row per day.
+    amounts drown the calendar pattern in revenue itself. Volume is a trend times factors for the
+    month, the day of the week and the day of the month. Each category's model sees one row per day.
     """
     daily = checkpoint(
         star.rows("category", "date", matched=("date",))
@@ -30,32 +32,44 @@ def backtest(star: Star, horizon: int = 28) -> DataFrame:
         .agg(F.count("*").alias("rows"), or_zero(total("signed_amount")).alias("net"))
     )
     first_day, last_day = (day or 0 for day in daily.agg(F.min("day"), F.max("day")).first())
+    training = daily.filter(F.col("day") <= last_day - horizon).withColumn("net", F.col("net").cast("double"))
+    forecasts = training.groupBy("category").applyInPandas(
+        _forecaster(first_day, last_day, horizon), "category string, day int, forecast_net double"
+    )
+    return join_groups(forecasts, daily, ["category", "day"], "left").select(
+        "category",
+        F.date_from_unix_date("day").alias("date"),
+        or_zero(F.col("net")).alias("actual_net"),
+        "forecast_net",
+    )
+
+
+def _forecaster(first_day: int, last_day: int, horizon: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A Poisson regression, fitted by correcting one kind of factor at a time."""
 
     def forecast(history: pd.DataFrame) -> pd.DataFrame:
         days = np.arange(first_day, last_day + 1)
+        past = slice(len(days) - horizon)
+        volume = np.bincount(history["day"] - first_day, history["rows"], minlength=past.stop)
         months = days.astype("datetime64[D]").astype("datetime64[M]")
-        day_of_month = days - months.astype("datetime64[D]").astype(int)
-        effects = [np.eye(7)[days % 7], np.eye(31)[day_of_month]]
-        if len(days) - horizon >= _SEASONAL_DAYS:
-            effects.append(np.eye(12)[months.astype(int) % 12])
-        design = np.column_stack([np.ones(len(days)), np.linspace(-1, 1, len(days)), *effects])
-        past, future = design[:-horizon], design[-horizon:]
-        volume = np.bincount(history["day"] - first_day, history["rows"], minlength=len(past))
-
-        penalty = np.diag([0.0] + [_RIDGE] * (design.shape[1] - 1))
-        weights = np.zeros(design.shape[1])
-        weights[0] = np.log(volume.mean())
-        for _ in range(_NEWTON_STEPS):
-            expected = np.exp(past @ weights)
-            step = np.linalg.solve((past.T * expected) @ past + penalty, past.T @ (volume - expected) - penalty @ weights)
-            weights += step / max(np.abs(step).max(), 1.0)
-            if np.abs(step).max() < 1e-6:
-                break
-        net = np.exp(future @ weights) * history["net"].sum() / volume.sum()
+        effects = [days % 7, days - months.astype("datetime64[D]").astype(int)]
+        if past.stop >= _SEASONAL_DAYS:
+            effects.append(months.astype(int) % 12)
+
+        time, expected = np.linspace(-1, 1, len(days)), np.full(len(days), volume.mean())
+        slope, factors = 0.0, np.ones((len(effects), 31))
+        for _ in range(_FITTING_PASSES):
+            pull = time[past] @ (volume - expected[past]) - _PRIOR_ROWS * slope
+            step = np.clip(pull / (time[past] ** 2 @ expected[past] + _PRIOR_ROWS), -0.25, 0.25)
+            slope += step
+            expected *= np.exp(step * time)
+            expected *= volume.sum() / expected[past].sum()
+            for effect, factor in zip(effects, factors):
+                expected /= factor[effect]
+                seen, fitted = (np.bincount(effect[past], rows, len(factor)) for rows in (volume, expected[past]))
+                factor[:] = (seen + _PRIOR_ROWS) / (fitted + _PRIOR_ROWS)
+                expected *= factor[effect]
+        net = expected[-horizon:] * history["net"].sum() / volume.sum()
         return pd.DataFrame({"category": history["category"].iloc[0], "day": days[-horizon:], "forecast_net": net})
 
-    training = daily.filter(F.col("day") <= last_day - horizon).withColumn("net", F.col("net").cast("double"))
-    forecasts = training.groupBy("category").applyInPandas(forecast, "category string, day int, forecast_net double")
-    return join_groups(forecasts, daily, ["category", "day"], "left").select(
-        "category", F.date_from_unix_date("day").alias("date"), or_zero(F.col("net")).alias("actual_net"), "forecast_net"
-    )
+    return forecast

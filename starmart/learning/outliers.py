@@ -32,40 +32,41 @@ def plausible_ranges(star: Star, deviations: float = 3.0) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .withColumn("log", F.log("amount"))
     )
-    limits = materialize(
-        counts.groupBy("category").agg(
-            F.sum("copies").alias("purchase_count"),
-            # Measuring from the commonest amount keeps a tiny variance from cancelling out.
-            F.max_by("log", F.struct("copies", "log")).alias("origin"),
-            F.sum("copies").alias("kept"),
-            F.lit(0).alias("rounds"),
-            F.lit(0.0).alias("mean"),
-            F.lit(float("inf")).alias("reach"),
-        )
+    limits = counts.groupBy("category").agg(
+        F.sum("copies").alias("purchase_count"),
+        # Measuring from the commonest amount keeps a tiny variance from cancelling out.
+        F.max_by("log", "copies").alias("origin"),
+        F.lit(0).alias("rounds"),
+        *_what_is_kept(),
+        F.lit(0.0).alias("mean"),
+        F.lit(float("inf")).alias("reach"),
+        F.lit(True).alias("has_outliers"),
     )
     while True:
         progress = Observation()
-        limits = materialize(_trim(counts, limits, deviations).observe(progress, F.count_if("has_outliers").alias("open")))
-        if not progress.get["open"]:
+        trimmed = _trim(counts, limits.filter("has_outliers"), deviations).union(limits.filter("NOT has_outliers"))
+        limits = materialize(trimmed.observe(progress, F.count_if("has_outliers").alias("unsettled")))
+        if not progress.get["unsettled"]:
             outliers = (F.col("purchase_count") - F.col("kept")).alias("outlier_count")
             return limits.select("category", "purchase_count", outliers, "rounds", "lowest_kept", "highest_kept")
 
 
+def _what_is_kept() -> list[Column]:
+    return [F.sum("copies").alias("kept"), F.min("amount").alias("lowest_kept"), F.max("amount").alias("highest_kept")]
+
+
 def _trim(counts: DataFrame, limits: DataFrame, deviations: float) -> DataFrame:
     """Remove what lies beyond each category's limits, and work out the limits of what is left."""
     offset, copies = F.col("log") - F.col("origin"), F.col("copies")
-    stays = F.abs(offset - F.col("mean")) <= F.col("reach")
-    if "lowest_kept" in limits.columns:
-        stays &= F.col("amount").between(F.col("lowest_kept"), F.col("highest_kept"))
+    not_yet_removed = F.col("amount").between(F.col("lowest_kept"), F.col("highest_kept"))
+    stays = not_yet_removed & (F.abs(offset - F.col("mean")) <= F.col("reach"))
     mean = F.sum(copies * offset) / F.sum(copies)
     variance = F.sum(copies * offset * offset) / F.sum(copies) - mean * mean
     reach = deviations * F.sqrt(F.greatest(variance, F.lit(0.0))) + _TOLERANCE
     remaining = lookup(counts, limits, ["category"], "inner", nulls_match=True).filter(stays)
     return remaining.groupBy("category", "purchase_count", "origin").agg(
         (F.max("rounds") + (F.sum(copies) < F.max("kept")).cast("int")).alias("rounds"),
-        F.sum(copies).alias("kept"),
-        F.min("amount").alias("lowest_kept"),
-        F.max("amount").alias("highest_kept"),
+        *_what_is_kept(),
         mean.alias("mean"),
         reach.alias("reach"),
         (F.greatest(F.max(offset) - mean, mean - F.min(offset)) > reach).alias("has_outliers"),
@@ -92,16 +93,13 @@ def anomaly_scores(star: Star, threshold: float = 3.0) -> DataFrame:
 
     members = ("merchant", "account")
     lookups = concurrently(history.sparkSession, *(partial(baselines, name) for name in members))
-    days = Lookup(star.dimension("date").select("date_ref", "date"), ["date_ref"], "inner", table_rows=len(star.calendar))
-    scored = lookup_all(history, [days, *lookups]).withColumns(
+    scored = lookup_all(history, [star.lookup("date", "date", how="inner"), *lookups]).withColumns(
         {f"{name}_z": _z_among_others(offset, F.col(name), variance) for name in members}
     )
     score = F.sqrt(F.abs(F.col("account_z") * F.col("merchant_z")))
-    return scored.select(
-        *("transaction_id", "account_id", "merchant_id", "date", "amount", "is_refund", "account_z", "merchant_z"),
-        score.alias("anomaly_score"),
-        F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
-    )
+    shown = ("transaction_id", "account_id", "merchant_id", "date", "amount", "is_refund", "account_z", "merchant_z")
+    flagged = F.coalesce(score > threshold, F.lit(False))
+    return scored.select(*shown, score.alias("anomaly_score"), flagged.alias("is_anomaly"))
 
 
 def _z_among_others(offset: Column, moments: Column, overall_variance: float) -> Column:

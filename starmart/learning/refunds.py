@@ -28,15 +28,17 @@ def refund_probabilities(star: Star, holdout: timedelta = timedelta(days=180)) -
     cutoff = newest - holdout // timedelta(microseconds=1)
     trains = (F.unix_micros("received_at") <= cutoff) & F.col("is_refund").isNotNull()
     repeats = _repeated_charges(star)
-    training = _with_features(star, trains, repeats)
-    cells = materialize(training.groupBy(*_FEATURES).agg(F.count("*").alias("rows"), F.count_if("is_refund").alias("refunds")))
+    training = _with_features(star, trains, repeats).groupBy(*_FEATURES)
+    cells = materialize(training.agg(F.count("*").alias("rows"), F.count_if("is_refund").alias("refunds")))
 
-    rows, refunds = (count or 0 for count in cells.agg(F.sum("rows"), F.sum("refunds")).first())
+    sums = F.struct(F.sum("rows").alias("rows"), F.sum("refunds").alias("refunds"))
+    rows, refunds = (count or 0 for count in cells.agg(sums).first()[0])
     estimate, lookups = F.lit((refunds + 1) / (rows + 2)), []
     for depth in range(1, len(_FEATURES) + 1):
-        counts = cells.groupBy(*_FEATURES[:depth]).agg(*(F.sum(name).alias(f"{name}_{depth}") for name in ("rows", "refunds")))
-        lookups.append(Lookup(counts, _FEATURES[:depth], nulls_match=True))
-        estimate = (F.zeroifnull(f"refunds_{depth}") + _PRIOR_ROWS * estimate) / (F.zeroifnull(f"rows_{depth}") + _PRIOR_ROWS)
+        features, group = _FEATURES[:depth], f"group_{depth}"
+        lookups.append(Lookup(cells.groupBy(*features).agg(sums.alias(group)), features, nulls_match=True))
+        rows, refunds = F.zeroifnull(f"{group}.rows"), F.zeroifnull(f"{group}.refunds")
+        estimate = (refunds + _PRIOR_ROWS * estimate) / (rows + _PRIOR_ROWS)
     never_certain = F.least(F.greatest(estimate, F.lit(1e-6)), F.lit(1 - 1e-6)).alias("refund_probability")
     scored = lookup_all(_with_features(star, ~trains, repeats), lookups)
     return scored.select("transaction_id", "received_at", "amount", "is_refund", never_certain)
@@ -55,9 +57,8 @@ def _repeated_charges(star: Star) -> DataFrame:
 
 
 def _with_features(star: Star, where: Column, repeats: DataFrame) -> DataFrame:
-    categories = Lookup(star.dimension("merchant").select("merchant_ref", "category"), ["merchant_ref"])
     rows = star.rows(where=where).withColumn("charge", _charge())
-    return lookup_all(rows, [categories, Lookup(repeats, ["charge", "txn_day"])]).withColumns(
+    return lookup_all(rows, [star.lookup("merchant", "category"), Lookup(repeats, ["charge", "txn_day"])]).withColumns(
         {
             "delay": sum((F.col("days_since") > days).cast("int") for days in _DELAY_BANDS),
             "sign": F.signum("amount").cast("int"),

@@ -1,19 +1,16 @@
 """Putting the star schema together from the three inputs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model.calendar import MIN_YEAR_SHARE, Calendar
 from starmart.model.dimensions import account_dimension, merchant_dimension
-from starmart.model.fact import FACT, fact_rows
+from starmart.model.fact import fact_rows
+from starmart.model.tables import DIM_ACCOUNT, DIM_DATE, DIM_MERCHANT, FACT, MODEL_TABLES, STAGING
 from starmart.operators.concurrency import concurrently
+from starmart.operators.reshape import stack
 from starmart.sources.inputs import Tables
 
-STAGING = "stg_transactions"
-MODEL_TABLES = ("dim_date", "dim_account", "dim_merchant", FACT, STAGING)
-
 
 def model_tables(inputs: Tables, min_share: float = MIN_YEAR_SHARE) -> Tables:
     """The five model tables, not yet stored. Staging is the feed itself, kept for lineage."""
@@ -24,11 +21,11 @@ def model_tables(inputs: Tables, min_share: float = MIN_YEAR_SHARE) -> Tables:
         lambda: account_dimension(inputs["accounts"]),
         lambda: merchant_dimension(inputs["merchants"]),
     )
-    dimensions = {"dim_date": calendar.days(feed.sparkSession), "dim_account": dim_account, "dim_merchant": dim_merchant}
+    dimensions = {DIM_DATE: calendar.days(feed.sparkSession), DIM_ACCOUNT: dim_account, DIM_MERCHANT: dim_merchant}
     return {**dimensions, FACT: fact_rows(feed, dimensions), STAGING: feed}
 
 
 def table_sizes(tables: Tables, names: tuple[str, ...] = MODEL_TABLES) -> DataFrame:
     """The `row_count` of each named table."""
     sizes = (tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names)
-    return reduce(DataFrame.unionByName, sizes)
+    return stack(sizes)

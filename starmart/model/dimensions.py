@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_day
+from starmart.model.tables import DIM_ACCOUNT, DIM_MERCHANT
 from starmart.operators.concurrency import concurrently
 from starmart.operators.ordering import number_rows
 from starmart.sources.inputs import Tables
@@ -45,4 +46,4 @@ def key_tables(inputs: Tables) -> Tables:
         lambda: number_rows(accounts, ["account_id"], "account_key"),
         lambda: merchant_dimension(merchants),
     )
-    return {"dim_account": dim_account, "dim_merchant": dim_merchant}
+    return {DIM_ACCOUNT: dim_account, DIM_MERCHANT: dim_merchant}

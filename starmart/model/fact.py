@@ -8,7 +8,6 @@ from starmart.functions.money import signed_amount
 from starmart.operators.joins import Lookup, lookup_all
 from starmart.sources.inputs import Tables
 
-FACT = "fact_transaction"
 FACT_COLUMNS = ("transaction_id", "date_key", "account_key", "merchant_key", "amount", "signed_amount", "is_refund")
 ORPHAN_ACCOUNT_ID = "orphan_account_id"
 
@@ -25,7 +24,9 @@ def with_row_values(feed: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(feed: DataFrame, dimensions: Tables, *extra: str | Column, keys_like: DataFrame | None = None) -> DataFrame:
+def fact_rows(
+    feed: DataFrame, dimensions: Tables, *extra: str | Column, keys_like: DataFrame | None = None
+) -> DataFrame:
     """The feed as fact rows, followed by any `extra` columns. Unlisted ids give null keys.
 
     `keys_like` names a cheaper table than `feed` in which to look for hot ids.

@@ -26,8 +26,10 @@ from starmart.functions.dates import day_of_key
 from starmart.functions.expressions import Expression, as_column, names_in
 from starmart.model.calendar import DATE_COLUMNS, Calendar
 from starmart.model.dimensions import typed_accounts
-from starmart.model.fact import FACT, with_row_values
+from starmart.model.fact import with_row_values
+from starmart.model.tables import DIM_DATE, FACT
 from starmart.operators.joins import Lookup, lookup_all
+from starmart.operators.skew import fits_broadcast
 from starmart.sources.inputs import Inputs, Tables, columns_of
 
 # Smallest first, so that cheap joins thin the rows out before one that may shuffle.
@@ -72,14 +74,18 @@ class Star(ABC):
             wanted = [column for column in self._attributes(name) if column.lower() in missing] if missing else []
             missing -= {column.lower() for column in wanted}
             if wanted or name in matched:
-                members = self.dimension(name).select(f"{name}_ref", *wanted)
-                how = "inner" if name in matched else "left"
-                lookups.append(Lookup(members, [f"{name}_ref"], how, table_rows=self._known_length(name)))
+                lookups.append(self.lookup(name, *wanted, how="inner" if name in matched else "left"))
             if f"{name}_listed" in wanted:
                 flags[f"{name}_listed"] = F.col(f"{name}_listed").isNotNull()
         described = lookup_all(rows, lookups, self._history)
         return described.withColumns(flags) if flags else described
 
+    def lookup(self, name: str, *attributes: str, how: str = "left") -> Lookup:
+        """The join that brings in a dimension's attributes, for use beside a caller's own lookups."""
+        members = self.dimension(name).select(f"{name}_ref", *attributes)
+        days = len(self.calendar) if name == "date" and not fits_broadcast(members) else None
+        return Lookup(members, [f"{name}_ref"], how, table_rows=days)
+
     def describe(self, rows: DataFrame, name: str, *attributes: str) -> DataFrame:
         """Add attributes to an aggregate with few rows per `<name>_ref`, dropping those of no member."""
         return rows.join(self.dimension(name).select(f"{name}_ref", *attributes), f"{name}_ref")
@@ -87,9 +93,6 @@ class Star(ABC):
     def _attributes(self, name: str) -> Collection[str]:
         return self.dimension(name).columns
 
-    def _known_length(self, name: str) -> int | None:
-        return len(self.calendar) if name == "date" else None
-
 
 class FeedStar(Star):
     """The star that the inputs `txn_feed`, `accounts` and `merchants` would build, linked by source ids.
@@ -115,8 +118,8 @@ class FeedStar(Star):
 
     @cached_property
     def fact(self) -> DataFrame:
-        links = {"date_ref": F.col("txn_date"), "account_ref": F.col("account_id"), "merchant_ref": F.col("merchant_id")}
-        return with_row_values(self.tables["txn_feed"]).withColumns(links).drop("txn_date", "account_id", "merchant_id")
+        links = {"txn_date": "date_ref", "account_id": "account_ref", "merchant_id": "merchant_ref"}
+        return with_row_values(self.tables["txn_feed"]).withColumnsRenamed(links)
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -125,8 +128,8 @@ class FeedStar(Star):
     def dimension(self, name: str) -> DataFrame:
         if name == "date":
             return self.calendar.days(self.fact.sparkSession).withColumn("date_ref", F.col("date").cast("string"))
-        members = self.tables[f"{name}s"].withColumns({f"{name}_ref": F.col(f"{name}_id"), f"{name}_listed": F.lit(True)})
-        return typed_accounts(members) if name == "account" else members
+        members = typed_accounts(self.tables["accounts"]) if name == "account" else self.tables["merchants"]
+        return members.withColumns({f"{name}_ref": F.col(f"{name}_id"), f"{name}_listed": F.lit(True)})
 
     def _attributes(self, name: str) -> Collection[str]:
         return DATE_COLUMNS if name == "date" else [*columns_of(self.tables, f"{name}s"), f"{name}_listed"]
@@ -148,7 +151,7 @@ class TableStar(Star):
 
     @cached_property
     def calendar(self) -> Calendar:
-        return Calendar.of_days(self.tables["dim_date"])
+        return Calendar.of_days(self.tables[DIM_DATE])
 
     def dimension(self, name: str) -> DataFrame:
         return self.tables[f"dim_{name}"].withColumn(f"{name}_ref", F.col(f"{name}_key"))

@@ -16,9 +16,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     along the shortcuts of the pass before, so passes grow with the logarithm of the longest chain.
     Once a pass finishes no further node, only loops remain.
     """
-    paths = materialize(
-        links.select("node", F.col("next").alias("end"), F.lit(1).cast("long").alias("hops"), F.lit(False).alias("done"))
-    )
+    paths = materialize(links.selectExpr("node", "next AS end", "1L AS hops", "false AS done"))
     finished = 0
     while True:
         progress = Observation()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import fits_broadcast, hot_key_pieces, row_spread
+from starmart.operators.skew import fits_broadcast, fits_hash_join, hot_key_pieces, row_spread
 
 # A table of narrow, fixed-width rows is a few megabytes at this length.
 SMALL_TABLE_ROWS = 100_000
@@ -39,7 +39,8 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame
     """Join `rows`, in which a key may be very frequent, to several tables in turn.
 
     A table that is checked to be small is broadcast. Otherwise both sides are shuffled, with each
-    hot key of `rows` (null included) spread over several tasks and its table row copied to each.
+    hot key of `rows` (null included) spread over several tasks and its table row copied to each;
+    `rows` are spared a sort where the table's partitions are small enough to hash.
     `keys_like` is a cheaper (or, for a stream, a static) table in which to look for the hot keys.
     """
     large = [step for step in lookups if not step.is_small()]
@@ -48,14 +49,17 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame
     if pieces:
         rows = rows.withColumn(_SPREAD, row_spread(rows))
     for step in lookups:
-        join = join_groups if step.nulls_match else DataFrame.join
+        table, on = step.table, list(step.on)
         if step in pieces:
-            spread = rows.withColumn(_SALT, (F.col(_SPREAD) % pieces[step]).cast("int"))
-            copies = step.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces[step] - 1)))
-            rows = join(spread, copies, [*step.on, _SALT], step.how).drop(_SALT)
-        else:
-            rows = join(rows, step.table if step in large else F.broadcast(step.table), list(step.on), step.how)
-    return rows.drop(_SPREAD) if pieces else rows
+            rows = rows.withColumn(_SALT, (F.col(_SPREAD) % pieces[step]).cast("int"))
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces[step] - 1)))
+            on.append(_SALT)
+        if step not in large:
+            table = F.broadcast(table)
+        elif fits_hash_join(step.table):
+            table = table.hint("shuffle_hash")
+        rows = join_groups(rows, table, on, step.how) if step.nulls_match else rows.join(table, on, step.how)
+    return rows.drop(_SPREAD, _SALT) if pieces else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", **options) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Compressed bytes; unpacked into a hash table they take some twenty times as much.
+HASHED_PARTITION_BYTES = 4 * 2**20
 # One row in this many is sampled.
 SAMPLE_ONE_IN = 100
 # From this size on a table has files enough to be sampled by whole files, which spares reading the rest.
@@ -29,6 +31,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def fits_hash_join(table: DataFrame) -> bool:
+    """Whether one shuffle partition of the table is small enough to be held in a task's memory."""
+    return estimated_bytes(table) <= HASHED_PARTITION_BYTES * shuffle_partitions(table)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def row_spread(rows: DataFrame) -> Column:
     """A number that parts even identical rows and, unlike a random one, is the same when a task is retried."""
     position_in_file = _file_metadata(rows, "row_index")
@@ -43,7 +55,7 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Colum
     """
     if not keys:
         return []
-    slots = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = PIECES_PER_PARTITION * shuffle_partitions(rows)
     hashes = [F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key)) for key in keys]
     sampled = _sample(rows).select(F.posexplode(F.array(*hashes)).alias("set", "hash"))
     counts = sampled.groupingSets([["set", "hash"], ["set"]], "set", "hash").count()

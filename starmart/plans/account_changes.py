@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from starmart.model.account_history import account_versions, current_values
 from starmart.model.dimensions import account_dimension, typed_accounts
-from starmart.model.fact import FACT, ORPHAN_ACCOUNT_ID
+from starmart.model.fact import ORPHAN_ACCOUNT_ID
+from starmart.model.tables import DIM_ACCOUNT, EXCEPTIONS, FACT
 from starmart.operators.joins import lookup
 from starmart.quality.rules import ORPHAN_ACCOUNT
-from starmart.quality.validation import EXCEPTIONS
 from starmart.sources.warehouse import Release, Warehouse
 
-DIM_ACCOUNT = "dim_account"
 ACCOUNT_HISTORY = "dim_account_history"
 REPAIRS = "repaired_transactions"
 UPDATED_ATTRIBUTES = ("region", "segment", "opened_on")

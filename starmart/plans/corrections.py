@@ -7,15 +7,16 @@ A correction that is offered again, or that is older than the one in force, chan
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import IS_REFUND, REFUNDED_AMOUNT, total
 from starmart.model.corrections import CORRECTION_ORDER, latest_corrections, replacement_rows
-from starmart.model.fact import FACT, FACT_COLUMNS, ORPHAN_ACCOUNT_ID, fact_rows, orphan_account_id
+from starmart.model.fact import FACT_COLUMNS, ORPHAN_ACCOUNT_ID, fact_rows, orphan_account_id
 from starmart.model.star import DIMENSIONS, FeedStar
+from starmart.model.tables import FACT, MERGED_CORRECTIONS
 from starmart.operators.joins import lookup
-from starmart.plans.refresh import MERGED_CORRECTIONS
+from starmart.plans.refresh import VALIDATION_NOTE
 from starmart.sources.inputs import TRANSACTION_COLUMNS
 from starmart.sources.scratch import checkpoint
 from starmart.sources.warehouse import Release, Warehouse
@@ -35,7 +36,10 @@ def accept_corrections(draft: Release, log_table: str, corrections: DataFrame) -
 
 
 def merge_into_fact(warehouse: Warehouse, corrections: DataFrame) -> None:
-    """Update, insert and delete stored fact rows. Only parts that a correction leaves or enters are rewritten."""
+    """Update, insert and delete stored fact rows. Only parts that a correction leaves or enters are rewritten.
+
+    A changed fact counts as not validated until `validate_warehouse` has run again.
+    """
     with warehouse.update() as draft:
         accepted = accept_corrections(draft, MERGED_CORRECTIONS, corrections)
         ids, fact = accepted.select("transaction_id"), draft[FACT]
@@ -45,6 +49,8 @@ def merge_into_fact(warehouse: Warehouse, corrections: DataFrame) -> None:
         parts = draft.parts_of(FACT, leaving.unionByName(entering, allowMissingColumns=True))
         staying = lookup(draft.read_parts(FACT, parts), ids, ["transaction_id"], "left_anti")
         draft.rewrite(FACT, parts, staying.unionByName(entering, allowMissingColumns=True))
+        if parts:
+            draft.notes.pop(VALIDATION_NOTE, None)
 
 
 def corrected_fact(release: Release) -> DataFrame:
@@ -115,13 +121,15 @@ class StoredSummary:
 
     def _tally(self, rows: DataFrame) -> DataFrame:
         """Aggregate rows that each count once, or minus once where `adds` is false."""
-        adds = F.col("adds")
-        conditions = {"txn_count": "TRUE", **self.counts}
-        conditions |= {f"{name}_values": f"({amount}) IS NOT NULL" for name, amount in self.sums.items()}
-        weight = F.when(adds, 1).otherwise(-1)
+        tests = {"txn_count": "TRUE", **self.counts}
+        tests |= {f"{name}_values": f"({amount}) IS NOT NULL" for name, amount in self.sums.items()}
+
+        def signed(value: str) -> Column:
+            return F.expr(f"IF(adds, {value}, -({value}))")
+
         return rows.groupBy(*self.groups).agg(
-            *(F.sum(F.when(F.expr(test), weight).otherwise(0)).alias(name) for name, test in conditions.items()),
-            *(total(F.when(adds, F.expr(amount)).otherwise(-F.expr(amount))).alias(name) for name, amount in self.sums.items()),
+            *(F.sum(signed(f"IF({test}, 1, 0)")).alias(name) for name, test in tests.items()),
+            *(total(signed(amount)).alias(name) for name, amount in self.sums.items()),
         )
 
 

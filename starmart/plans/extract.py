@@ -6,10 +6,20 @@ from starmart.sources.warehouse import Warehouse
 EXTRACT = "transaction_extract"
 EXTRACT_COLUMNS = (
     "transaction_id",
-    *("date", "year", "quarter", "month", "is_weekend"),
-    *("account_id", "region", "segment"),
-    *("merchant_id", "merchant_name", "category"),
-    *("amount", "signed_amount", "is_refund"),
+    "date",
+    "year",
+    "quarter",
+    "month",
+    "is_weekend",
+    "account_id",
+    "region",
+    "segment",
+    "merchant_id",
+    "merchant_name",
+    "category",
+    "amount",
+    "signed_amount",
+    "is_refund",
 )
 
 

@@ -10,24 +10,24 @@ from starmart.functions.money import total
 from starmart.model.build import model_tables
 from starmart.model.calendar import Calendar
 from starmart.model.dimensions import account_dimension, merchant_dimension
-from starmart.model.fact import FACT, FACT_COLUMNS, fact_rows, orphan_account_id
+from starmart.model.fact import FACT_COLUMNS, fact_rows, orphan_account_id
 from starmart.model.schedule import Schedule
+from starmart.model.tables import DIM_ACCOUNT, DIM_DATE, DIM_MERCHANT, DIMENSION_TABLES, FACT, LOADED_RUNS
 from starmart.operators.concurrency import concurrently
 from starmart.operators.versions import flag_first
-from starmart.plans.refresh import forget_fact_history
+from starmart.plans.refresh import drop_fact
 from starmart.quality.constraints import MAX_LENGTHS
 from starmart.sources.inputs import Tables
 from starmart.sources.warehouse import Release, Warehouse
 
-LOADED_RUNS = "loaded_runs"
 QUARANTINE = "quarantined_transactions"
 
 
 def ensure_dimensions(draft: Release, inputs: Tables) -> None:
     """Store the account and merchant dimensions unless they are there: stored keys never change."""
     builders = {
-        "dim_account": lambda: draft.replace("dim_account", account_dimension(inputs["accounts"])),
-        "dim_merchant": lambda: draft.replace("dim_merchant", merchant_dimension(inputs["merchants"])),
+        DIM_ACCOUNT: lambda: draft.replace(DIM_ACCOUNT, account_dimension(inputs["accounts"])),
+        DIM_MERCHANT: lambda: draft.replace(DIM_MERCHANT, merchant_dimension(inputs["merchants"])),
     }
     concurrently(draft.spark, *(builder for name, builder in builders.items() if name not in draft))
 
@@ -39,14 +39,14 @@ def load_by_month(warehouse: Warehouse, inputs: Tables) -> None:
     only its months. Orphan rows keep their account id, so that a late account can claim them.
     """
     model = model_tables(inputs)
-    calendar = Calendar.of_days(model["dim_date"])
+    calendar = Calendar.of_days(model[DIM_DATE])
     month = f"IF(date_key DIV 10000 BETWEEN {calendar.first_year} AND {calendar.last_year}, date_key DIV 100, 0)"
     with warehouse.update() as draft:
-        forget_fact_history(draft)
+        drop_fact(draft)
         concurrently(
             warehouse.spark,
             partial(draft.replace, FACT, fact_rows(inputs["txn_feed"], model, orphan_account_id()), parted_by=month),
-            *(partial(draft.replace, name, model[name]) for name in ("dim_date", "dim_account", "dim_merchant")),
+            *(partial(draft.replace, name, model[name]) for name in DIMENSION_TABLES),
         )
 
 
@@ -64,6 +64,8 @@ def load_new_runs(warehouse: Warehouse, inputs: Tables, runs: DataFrame) -> None
             feed = feed.filter(~_received_by_last(draft[LOADED_RUNS]))
             if runs.isEmpty():
                 return
+        elif FACT in draft:
+            raise ValueError("the stored fact was not loaded run by run, so its rows would be loaded twice")
         feed = feed.filter(_received_by_last(runs))
         schedule, *_ = concurrently(
             warehouse.spark,
@@ -71,7 +73,8 @@ def load_new_runs(warehouse: Warehouse, inputs: Tables, runs: DataFrame) -> None
             partial(ensure_dimensions, draft, inputs),
             partial(draft.append, LOADED_RUNS, runs),
         )
-        draft.append(FACT, fact_rows(schedule.assign(feed, "received_at"), draft, orphan_account_id(), "run_id", keys_like=feed))
+        tagged = schedule.assign(feed, "received_at")
+        draft.append(FACT, fact_rows(tagged, draft, orphan_account_id(), "run_id", keys_like=feed))
 
 
 def _received_by_last(runs: DataFrame) -> Column:
@@ -108,23 +111,25 @@ def load_with_constraints(warehouse: Warehouse, inputs: Tables) -> None:
     """
     feed = inputs["txn_feed"]
     with warehouse.update() as draft:
-        forget_fact_history(draft)
-        draft.drop(FACT)
+        drop_fact(draft)
         draft.drop(QUARANTINE)
-        calendar, _ = concurrently(warehouse.spark, partial(Calendar.of_feed, feed), partial(ensure_dimensions, draft, inputs))
-        year = F.year(parse_day(F.col("txn_date")))
-        fault = (
-            F.when(F.length("transaction_id") > MAX_LENGTHS[FACT]["transaction_id"], "too_long")
-            .when(F.col("transaction_id").isNull() | F.col("amount").isNull() | F.col("is_refund").isNull(), "null_value")
-            .when(~year.between(calendar.first_year, calendar.last_year), "unknown_date")
+        calendar, _ = concurrently(
+            warehouse.spark, partial(Calendar.of_feed, feed), partial(ensure_dimensions, draft, inputs)
         )
-        ranked = flag_first(feed.withColumn("fault", fault), ["transaction_id", "fault"], ["received_at"], "first")
-        judged = ranked.withColumn("status", F.coalesce("fault", F.when(~F.col("first"), "repeated_key")))
         originals = [name for name in feed.columns if name not in FACT_COLUMNS]
-        routed = partial(
-            draft.append_routed,
-            fact_rows(judged, draft, *originals, "status", keys_like=feed),
-            F.when(F.col("status").isNull(), FACT).otherwise(QUARANTINE),
-            {FACT: (*FACT_COLUMNS, "received_at"), QUARANTINE: (*feed.columns, "status")},
-        )
-        concurrently(warehouse.spark, routed, partial(draft.replace, "dim_date", calendar.days(warehouse.spark)))
+        rows = fact_rows(_with_status(feed, calendar), draft, *originals, "status", keys_like=feed)
+        route = F.when(F.col("status").isNull(), FACT).otherwise(QUARANTINE)
+        draft.append_routed(rows, route, {FACT: (*FACT_COLUMNS, "received_at"), QUARANTINE: (*feed.columns, "status")})
+        draft.replace(DIM_DATE, calendar.days(warehouse.spark))
+
+
+def _with_status(feed: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add the constraint that rejects each row, or null. A faulty row sorts after its id's sound ones."""
+    id_, year = F.col("transaction_id"), F.year(parse_day(F.col("txn_date")))
+    fault = (
+        F.when(F.length(id_) > MAX_LENGTHS[FACT]["transaction_id"], "too_long")
+        .when(id_.isNull() | F.col("amount").isNull() | F.col("is_refund").isNull(), "null_value")
+        .when(~year.between(calendar.first_year, calendar.last_year), "unknown_date")
+    )
+    ranked = flag_first(feed.withColumn("fault", fault), ["transaction_id"], ["fault", "received_at"], "first")
+    return ranked.withColumn("status", F.coalesce("fault", F.when(~F.col("first"), "repeated_key")))

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL, total
-from starmart.model.build import MODEL_TABLES, STAGING, table_sizes
+from starmart.model.build import table_sizes
 from starmart.model.dimensions import account_dimension
-from starmart.model.fact import FACT
 from starmart.model.star import FeedStar
+from starmart.model.tables import EXCEPTIONS, FACT, MODEL_TABLES, STAGING
 from starmart.operators.concurrency import concurrently
-from starmart.operators.literals import literal_rows
+from starmart.operators.reshape import literal_rows
 from starmart.plans import account_changes, corrections, extract, loads, refresh
 from starmart.quality.rules import STANDARD_RULES
-from starmart.quality.validation import EXCEPTIONS
 from starmart.sources.database import Database, embedded_database
 from starmart.sources.inputs import Inputs
 from starmart.sources.scratch import scratch_folder
@@ -155,8 +154,8 @@ def dim_account_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dim_account_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored, dated versions of each account's region and segment."""
-    inputs = Inputs(spark, sf_dir)
-    return account_changes.store_account_history(Warehouse.temporary(spark), inputs["accounts"], inputs["account_updates"])
+    inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
+    return account_changes.store_account_history(warehouse, inputs["accounts"], inputs["account_updates"])
 
 
 def late_account_repair(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,12 +25,7 @@ def counts_by_run(star: FeedStar, runs: DataFrame) -> DataFrame:
     schedule = Schedule(runs)
     totals = _totals_by_slot(_seen_by_slot_and_year(star, schedule))
     per_rule = [
-        F.struct(
-            F.lit(rule.name).alias("rule"),
-            F.lit(rule.severity).alias("severity"),
-            F.coalesce("fact_rows", F.lit(0)).alias("fact_rows"),
-            F.coalesce(rule.name, F.lit(0)).alias("exception_count"),
-        )
+        rule.labelled(fact_rows=F.zeroifnull("fact_rows"), exception_count=F.zeroifnull(rule.name))
         for rule in STANDARD_RULES
     ]
     return (

@@ -1,7 +1,5 @@
 """From exceptions to their causes and effects."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from starmart.functions.money import or_zero, total
 from starmart.model.corrections import latest_corrections, replacement_rows
 from starmart.model.fact import with_row_values
 from starmart.model.star import FeedStar, Star
+from starmart.operators.reshape import aggregate_rows, record, stack
 from starmart.quality.rules import exception_rows
 from starmart.sources.inputs import Tables
 
@@ -46,20 +45,20 @@ def orphan_sources(staging: DataFrame, members: Tables) -> DataFrame:
         .drop(f"{name}_id")
         for name, known in members.items()
     )
-    return reduce(DataFrame.unionByName, per_dimension)
+    return stack(per_dimension)
 
 
 def reconcile_revenue(star: Star) -> DataFrame:
     """Why the fact, the monthly view and the daily view show three different totals."""
-    stages = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            F.count_if(F.expr(covers)).alias("txn_count"),
-            or_zero(F.sum(F.when(F.expr(covers), F.col("signed_amount")))).alias("net_revenue"),
+    stages = (
+        record(
+            stage=stage,
+            txn_count=F.count_if(F.expr(covers)),
+            net_revenue=or_zero(F.sum(F.when(F.expr(covers), F.col("signed_amount")))),
         )
         for stage, covers in RECONCILIATION_STAGES.items()
-    ]
-    return star.rows(*RECONCILIATION_STAGES.values()).agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+    )
+    return aggregate_rows(star.rows(*RECONCILIATION_STAGES.values()), stages)
 
 
 def correction_effects(star: FeedStar, corrections: DataFrame) -> DataFrame:

@@ -15,11 +15,15 @@ _CHARGE = ("account_ref", "merchant_ref", "amount")
 def repeated_charges(star: Star) -> DataFrame:
     """Purchases with the same account, merchant, day and amount under several transaction ids.
 
-    Redeliveries of one id are a single charge.
+    Redeliveries of one id are a single charge. Few purchases repeat at all, so a first pass shuffles
+    only a hash of each, and the exact comparison is left to the rows whose hash recurs.
     """
-    charges = star.rows(where=IS_PURCHASE).select(*_CHARGE, "txn_day", "transaction_id").distinct()
+    purchases = star.rows(where=IS_PURCHASE).withColumn("hash", F.xxhash64(*_CHARGE, "date_ref"))
+    recurring = materialize(purchases.groupBy("hash").count().filter("count > 1").select("hash"))
+    charges = lookup(purchases, recurring, ["hash"], "left_semi").select(*_CHARGE, "txn_day", "transaction_id")
     repeats = materialize(
-        charges.groupBy(*_CHARGE, "txn_day")
+        charges.distinct()
+        .groupBy(*_CHARGE, "txn_day")
         .agg(F.count("*").alias("charge_count"), F.min("transaction_id").alias("first_transaction_id"))
         .filter(F.col("charge_count") > 1)
     )
@@ -67,7 +71,7 @@ def silent_stretches(star: Star, min_days: int = 7) -> DataFrame:
     active_days = star.rows("date", matched=("date",)).select("merchant_ref", "date").distinct()
     previous = F.lag("date").over(Window.partitionBy("merchant_ref").orderBy("date"))
     gaps = (
-        active_days.select("merchant_ref", F.date_add(previous, 1).alias("gap_start"), F.date_sub("date", 1).alias("gap_end"))
+        active_days.withColumns({"gap_start": F.date_add(previous, 1), "gap_end": F.date_sub("date", 1)})
         .withColumn("gap_days", F.datediff("gap_end", "gap_start") + 1)
         .filter(F.col("gap_days") >= min_days)
     )

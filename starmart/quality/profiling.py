@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starmart.operators.reshape import stack
 from starmart.sources.inputs import Tables
 from starmart.sources.scratch import checkpoint
 
@@ -66,4 +67,4 @@ def dominant_ids(feed: DataFrame, members: Tables, share: float = FREQUENT_SHARE
                 "estimated_count",
             )
         )
-    return reduce(DataFrame.unionByName, per_dimension)
+    return stack(per_dimension)

@@ -5,12 +5,12 @@ Queries that store a table do so in a warehouse of their own that lasts as long
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model.build import STAGING, model_tables
-from starmart.model.fact import FACT
+from starmart.model.build import model_tables
 from starmart.model.star import FeedStar
+from starmart.model.tables import EXCEPTIONS, FACT, STAGING
 from starmart.quality import constraints, history, investigation, patterns, profiling, repairs, sampling
 from starmart.quality.rules import BEFORE_ACCOUNT_OPENED, REPEATED_TRANSACTION_ID, STANDARD_RULES
-from starmart.quality.validation import EXCEPTIONS, exception_table, validate
+from starmart.quality.validation import exception_table, validate
 from starmart.sources.inputs import TRANSACTION_COLUMNS, Inputs, Tables
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse

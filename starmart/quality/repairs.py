@@ -1,7 +1,6 @@
 """Suggested fixes for source values: dates in other layouts, variant labels and retired merchant ids."""
 
 import unicodedata
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from starmart.functions.money import total
 from starmart.model.fact import with_row_values
 from starmart.operators.chains import chain_ends
 from starmart.operators.joins import lookup
+from starmart.operators.reshape import stack
 from starmart.sources.inputs import Tables
 from starmart.sources.scratch import checkpoint
 
@@ -36,7 +36,7 @@ def conformed_labels(attributes: Tables) -> DataFrame:
         .agg(F.count("*").alias("member_count"))
         for attribute, members in attributes.items()
     )
-    spellings = checkpoint(reduce(DataFrame.unionByName, counted).withColumn("plain", _plain_form(F.col("raw_label"))))
+    spellings = checkpoint(stack(counted).withColumn("plain", _plain_form(F.col("raw_label"))))
     favourites = (
         spellings.filter(F.col("plain") != "")
         .groupBy("attribute", "plain")

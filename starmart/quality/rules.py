@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.expressions import Expression, as_column
 from starmart.model.star import Star
 from starmart.operators.joins import lookup
+from starmart.operators.reshape import record, stack
 from starmart.sources.scratch import materialize
 
 
@@ -40,6 +41,10 @@ class Rule:
             raise TypeError(f"rule {self.name} looks at whole tables and cannot be evaluated row by row")
         return F.coalesce(as_column(self.test), F.lit(False))
 
+    def labelled(self, **figures: Column) -> Column:
+        """A record of the `rule` and its `severity`, followed by any figures."""
+        return record(rule=self.name, severity=self.severity, **figures)
+
 
 ORPHAN_MERCHANT = Rule("orphan_merchant", "error", "The merchant is missing or not listed.", "NOT merchant_listed")
 ORPHAN_ACCOUNT = Rule("orphan_account", "error", "The account is missing or not listed.", "NOT account_listed")
@@ -80,10 +85,7 @@ def exception_rows(star: Star, *attributes: str, rules: Sequence[Rule] = STANDAR
 
     Exceptions are never joined back on `transaction_id`, which would pair up rows sharing an id.
     """
-    verdicts = [
-        F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.severity).alias("severity"), rule.broken.alias("broken"))
-        for rule in rules
-    ]
+    verdicts = [rule.labelled(broken=rule.broken) for rule in rules]
     return (
         star.rows(*attributes, *tests_of(rules))
         .filter(reduce(or_, (rule.broken for rule in rules)))
@@ -98,20 +100,10 @@ def find_exceptions(star: Star, rules: Sequence[Rule] = STANDARD_RULES) -> DataF
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("validation needs at least one rule, and a different name for each")
     hits = [
-        rule.test(star).select("transaction_id", F.lit(rule.name).alias("rule"), F.lit(rule.severity).alias("severity"))
+        rule.test(star).select("transaction_id", F.inline(F.array(rule.labelled())))
         for rule in rules
         if not rule.is_condition
     ]
     if conditions := [rule for rule in rules if rule.is_condition]:
         hits.append(exception_rows(star, rules=conditions))
-    return reduce(DataFrame.unionByName, hits)
-
-
-def figures_by_rule(
-    rows: DataFrame, figures: Callable[[Rule], Sequence[Column]], rules: Sequence[Rule] = STANDARD_RULES
-) -> DataFrame:
-    """One row per rule, also without hits, with the aggregates that `figures` gives for it; one scan."""
-    per_rule = [
-        F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.severity).alias("severity"), *figures(rule)) for rule in rules
-    ]
-    return rows.agg(F.array(*per_rule).alias("per_rule")).select(F.inline("per_rule"))
+    return stack(hits)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import ratio
 from starmart.model.star import FeedStar, Star
-from starmart.quality.rules import exception_rows, figures_by_rule, tests_of
+from starmart.operators.reshape import aggregate_rows
+from starmart.quality.rules import STANDARD_RULES, exception_rows, tests_of
 
 DEFAULT_SEED = 7
 
@@ -13,11 +14,9 @@ DEFAULT_SEED = 7
 def estimate_rates(star: FeedStar, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each rule's exception rate in a random share of the feed, judged by the whole feed's calendar."""
     sample = star.over(star.tables["txn_feed"].sample(fraction, seed=seed))
-    estimates = figures_by_rule(
-        sample.rows(*tests_of()),
-        lambda rule: [F.count("*").alias("sample_rows"), F.count_if(rule.broken).alias("sample_hits")],
-    )
-    return estimates.drop("severity").withColumn("estimated_rate", ratio(F.col("sample_hits"), F.col("sample_rows")))
+    per_rule = (rule.labelled(sample_rows=F.count("*"), sample_hits=F.count_if(rule.broken)) for rule in STANDARD_RULES)
+    counts = aggregate_rows(sample.rows(*tests_of()), per_rule).drop("severity")
+    return counts.withColumn("estimated_rate", ratio(F.col("sample_hits"), F.col("sample_rows")))
 
 
 def draw_offenders(star: Star, size: int = 25, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model.star import Star, TableStar
+from starmart.model.tables import EXCEPTIONS
 from starmart.operators.concurrency import concurrently
 from starmart.quality.rules import STANDARD_RULES, Rule, find_exceptions
 
-EXCEPTIONS = "dq_exceptions"
-
 
 class TableStore(Protocol):
     """Named tables that can be read and replaced: a warehouse release or a SQL database."""
@@ -65,7 +64,9 @@ class Summary:
         }
 
 
-def exception_table(star: Star, rules: Sequence[Rule] = STANDARD_RULES, detected_at: datetime | None = None) -> DataFrame:
+def exception_table(
+    star: Star, rules: Sequence[Rule] = STANDARD_RULES, detected_at: datetime | None = None
+) -> DataFrame:
     """Every exception with one detection time for the whole run, by default the present."""
     return find_exceptions(star, rules).withColumn("detected_at", F.lit(detected_at or datetime.now(UTC)))
 

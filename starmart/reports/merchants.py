@@ -27,7 +27,8 @@ def leaders_by_region(star: Star, places: int = 10) -> DataFrame:
     leaders = star.describe(ranked.filter(F.col("place") <= places), "merchant", "merchant_name")
     whole = revenue.groupBy(*market).agg(total("net_revenue").alias("market_net"))
     share = ratio(F.col("net_revenue"), F.col("market_net")).alias("share")
-    return join_groups(leaders, whole, market).select(*market, "place", "merchant_id", "merchant_name", "net_revenue", share)
+    compared = join_groups(leaders, whole, market)
+    return compared.select(*market, "place", "merchant_id", "merchant_name", "net_revenue", share)
 
 
 def category_weekdays(star: Star) -> DataFrame:
@@ -74,6 +75,7 @@ def merchant_ticket_estimates(star: Star) -> DataFrame:
         F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(fractions.values()))).alias("cents"),
     )
     amounts = [
-        (F.col("cents")[index].cast("decimal(20,0)") / 100).cast(AMOUNT).alias(name) for index, name in enumerate(fractions)
+        (F.col("cents")[index].cast("decimal(20,0)") / 100).cast(AMOUNT).alias(name)
+        for index, name in enumerate(fractions)
     ]
     return star.describe(estimates, "merchant", "merchant_id").select("merchant_id", "purchase_count", *amounts)

@@ -8,7 +8,8 @@ from starmart.functions.money import or_zero, ratio, total
 from starmart.model.schedule import Schedule
 from starmart.model.star import Star
 from starmart.operators.joins import lookup
-from starmart.quality.rules import exceptions_per_row, figures_by_rule, tests_of
+from starmart.operators.reshape import aggregate_rows
+from starmart.quality.rules import STANDARD_RULES, exceptions_per_row, tests_of
 from starmart.reports.measures import QUALITY_MEASURES, evaluate
 from starmart.reports.time_measures import TIME_MEASURES, monthly_measures
 
@@ -44,19 +45,23 @@ def restatements(star: Star, runs: DataFrame) -> DataFrame:
 
 def quality_by_rule(star: Star) -> DataFrame:
     """Each broken rule with its count and the revenue it touches, beside the model's total and score."""
-    per_rule = figures_by_rule(
-        star.rows(*tests_of()),
-        lambda rule: [
-            F.count_if(rule.broken).alias("exception_count"),
-            total(F.when(rule.broken, F.col("signed_amount"))).alias("affected_net_revenue"),
-            total("signed_amount").alias("total_net_revenue"),
-            (1 - ratio(F.sum(exceptions_per_row()), F.count("*"))).alias("data_quality_score"),
-        ],
+    overall = {
+        "total_net_revenue": total("signed_amount"),
+        "data_quality_score": 1 - ratio(F.sum(exceptions_per_row()), F.count("*")),
+    }
+    per_rule = (
+        rule.labelled(
+            exception_count=F.count_if(rule.broken),
+            affected_net_revenue=total(F.when(rule.broken, F.col("signed_amount"))),
+            **overall,
+        )
+        for rule in STANDARD_RULES
     )
-    return per_rule.filter(F.col("exception_count") > 0)
+    return aggregate_rows(star.rows(*tests_of()), per_rule).filter(F.col("exception_count") > 0)
 
 
 def trust_by_slice(star: Star, by: tuple[str, ...] = ("year", "month", "region")) -> DataFrame:
     """The quality measures per slice, beside its net revenue with and without the offending rows."""
     clean_net = total(F.when(exceptions_per_row() == 0, F.col("signed_amount")))
-    return evaluate(star, ("total_transactions", *QUALITY_MEASURES, "net_revenue"), by, own={"clean_net_revenue": clean_net})
+    measures = ("total_transactions", *QUALITY_MEASURES, "net_revenue")
+    return evaluate(star, measures, by, own={"clean_net_revenue": clean_net})

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.star import FeedStar
+from starmart.model.tables import EXCEPTIONS
 from starmart.quality.queries import dq_exceptions
-from starmart.quality.validation import EXCEPTIONS
 from starmart.reports import accounts, measures, merchants, pages, saved_filters, views
 from starmart.reports.time_measures import TIME_MEASURES, daily_measures, quarterly_measures
 from starmart.sources.inputs import Inputs
@@ -100,7 +100,8 @@ def net_revenue_mom_pct(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quarter_year_time_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each region's time measures by quarter and, as quarter 0, by year."""
-    return quarterly_measures(FeedStar.read(spark, sf_dir), ["region"]).select("region", "year", "quarter", *TIME_MEASURES)
+    periods = quarterly_measures(FeedStar.read(spark, sf_dir), ["region"])
+    return periods.select("region", "year", "quarter", *TIME_MEASURES)
 
 
 def account_time_measures(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import IS_REFUND, total
 from starmart.model.star import Star
+from starmart.operators.joins import lookup
+from starmart.operators.skew import fits_broadcast
 from starmart.reports.measures import derived_measures
 from starmart.reports.views import daily_spend
+from starmart.sources.scratch import checkpoint
 
 LABEL_LISTS = {"region": "regions", "category": "categories", "segment": "segments"}
 
@@ -57,12 +60,12 @@ def match_filters(cells: DataFrame, filters: DataFrame, attributes: Sequence[str
     A filter is indexed under the labels of its first restricting list, and a cell probes with each
     of its own labels, so the two meet in an equi-join and at most once.
     """
-    restricts = {name: F.coalesce(F.array_size(LABEL_LISTS[name]) > 0, F.lit(False)) for name in attributes}
-    chosen = filters.withColumns(
-        {f"_{name}": F.when(restricts[name], _tagged_list(name)) for name in attributes}
-    ).drop(*LABEL_LISTS.values())
     unrestricted = F.lit("*")
-    index = chosen.withColumn("_tag", F.explode(F.coalesce(*(f"_{name}" for name in attributes), F.array(unrestricted))))
+    lists = {f"_{name}": _tagged_list(name) for name in attributes}
+    index = filters.withColumns(lists).withColumn("_tag", F.explode(F.coalesce(*lists, F.array(unrestricted))))
+    if not fits_broadcast(index):
+        # The cells are then read twice, first to find their frequent labels.
+        cells = checkpoint(cells)
     tagged = cells.withColumns({f"_own_{name}": _tag(name, F.col(name)) for name in attributes})
     probes = tagged.withColumn("_tag", F.explode(F.array(unrestricted, *(f"_own_{name}" for name in attributes))))
     selects = [
@@ -70,11 +73,14 @@ def match_filters(cells: DataFrame, filters: DataFrame, attributes: Sequence[str
         F.col("date_to").isNull() | (F.col("date") <= F.col("date_to")),
         *(F.col(f"_{name}").isNull() | F.array_contains(f"_{name}", F.col(f"_own_{name}")) for name in attributes),
     ]
-    return probes.join(index, "_tag").filter(reduce(and_, selects)).select("filter_id", "is_refund", *cells.columns)
+    matches = lookup(probes, index, ["_tag"], "inner").filter(reduce(and_, selects))
+    return matches.select("filter_id", "is_refund", *cells.columns)
 
 
 def _tagged_list(attribute: str) -> Column:
-    return F.array_distinct(F.transform(LABEL_LISTS[attribute], lambda label: _tag(attribute, label)))
+    """The tags that a filter chooses for an attribute; null if it does not restrict."""
+    labels = F.col(LABEL_LISTS[attribute])
+    return F.when(F.array_size(labels) > 0, F.array_distinct(F.transform(labels, lambda label: _tag(attribute, label))))
 
 
 def _tag(attribute: str, label: Column) -> Column:

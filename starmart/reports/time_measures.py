@@ -1,8 +1,9 @@
 """Net revenue along the calendar: year to date, last year and the change on the month before.
 
 Rows outside the calendar never contribute. Periods are compared by their place in the calendar,
-never by row position, so an empty period is not mistaken for an older one. Filter the result by
-date rather than the star, or the earlier periods that the measures look back to would be missing.
+never by row position, so an empty period is not mistaken for an older one. Use `where` for
+conditions on accounts, merchants or amounts, but filter the result by date: the measures need the
+earlier periods to look back to.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -24,12 +25,12 @@ TIME_MEASURES = ("net_revenue", "net_revenue_ytd", "net_revenue_ly", "net_revenu
 _DAYS_BACK = {1: (28, 29, 30, 31), 12: (365, 366)}
 
 
-def daily_measures(star: Star, by: Sequence[str] = (), fill: bool = True) -> DataFrame:
+def daily_measures(star: Star, by: Sequence[str] = (), where: Expression = "TRUE", fill: bool = True) -> DataFrame:
     """The time measures per slice and `date`. A day that the earlier month lacks maps to its last day.
 
     With `fill`, every slice gets every calendar day; without, only the days on which it has rows.
     """
-    totals = _totals(star, by, F.col("date"), {})
+    totals = _totals(star, by, where, F.col("date"), {})
     if fill:
         totals = _fill_calendar(totals, by, star.calendar, "1 DAY")
 
@@ -42,10 +43,14 @@ def daily_measures(star: Star, by: Sequence[str] = (), fill: bool = True) -> Dat
 
 
 def monthly_measures(
-    star: Star, by: Sequence[str] = (), fill: bool = True, own: Mapping[str, Expression] | None = None
+    star: Star,
+    by: Sequence[str] = (),
+    where: Expression = "TRUE",
+    fill: bool = True,
+    own: Mapping[str, Expression] | None = None,
 ) -> DataFrame:
     """The time measures per slice, `year` and `month`, beside any `own` aggregates of the month."""
-    totals = _totals(star, by, F.trunc("date", "month"), own or {})
+    totals = _totals(star, by, where, F.trunc("date", "month"), own or {})
     if fill:
         totals = _fill_calendar(totals, by, star.calendar, "1 MONTH")
     timeline = _timeline(by, month_index(F.col("date")))
@@ -53,20 +58,21 @@ def monthly_measures(
     return months.withColumns({"year": F.year("date"), "month": F.month("date")}).drop("date")
 
 
-def quarterly_measures(star: Star, by: Sequence[str] = ()) -> DataFrame:
+def quarterly_measures(star: Star, by: Sequence[str] = (), where: Expression = "TRUE") -> DataFrame:
     """The time measures per slice, `year` and `quarter`, with quarter 0 for the whole year.
 
     The change compares a period with itself moved back one month, so quarter 2 with March to May.
     """
-    months = monthly_measures(star, by).withColumn("quarter", F.explode(F.array(F.ceil(F.col("month") / 3), F.lit(0))))
-    periods = months.groupBy(*by, "year", F.col("quarter").cast("int").alias("quarter")).agg(
+    own_quarter_and_year = F.array(F.ceil(F.col("month") / 3).cast("int"), F.lit(0))
+    months = monthly_measures(star, by, where).withColumn("quarter", F.explode(own_quarter_and_year))
+    periods = months.groupBy(*by, "year", "quarter").agg(
         F.max_by("net_revenue_ytd", "month").alias("net_revenue_ytd"),
         *(total(name).alias(name) for name in ("net_revenue", "net_revenue_ly", "previous_net_revenue")),
     )
     return _with_change(periods)
 
 
-def trailing_measures(star: Star, by: Sequence[str], spans: Collection[int]) -> DataFrame:
+def trailing_measures(star: Star, by: Sequence[str], spans: Collection[int], where: Expression = "TRUE") -> DataFrame:
     """Per slice and active `date`, the net revenue and rows of the last n consecutive days, for n in `spans`."""
     timeline = Window.partitionBy(*by).orderBy(F.unix_date("date"))
     trailing = {}
@@ -74,12 +80,14 @@ def trailing_measures(star: Star, by: Sequence[str], spans: Collection[int]) ->
         span = timeline.rangeBetween(1 - days, 0)
         trailing[f"net_revenue_{days}d"] = F.sum("net_revenue").over(span).cast(TOTAL)
         trailing[f"txn_count_{days}d"] = F.sum("txn_count").over(span)
-    return _totals(star, by, F.col("date"), {"txn_count": "count(*)"}).withColumns(trailing)
+    return _totals(star, by, where, F.col("date"), {"txn_count": "count(*)"}).withColumns(trailing)
 
 
-def _totals(star: Star, by: Sequence[str], period_start: Column, own: Mapping[str, Expression]) -> DataFrame:
+def _totals(
+    star: Star, by: Sequence[str], where: Expression, period_start: Column, own: Mapping[str, Expression]
+) -> DataFrame:
     """One row per slice and period, so that what follows is bounded by the calendar for any slice."""
-    rows = star.rows("date", *by, *own.values(), matched=("date",))
+    rows = star.rows("date", *by, where, *own.values(), matched=("date",)).filter(where)
     aggregates = [as_column(aggregate).alias(name) for name, aggregate in own.items()]
     return rows.groupBy(*by, period_start.alias("date")).agg(total("signed_amount").alias("net_revenue"), *aggregates)
 
@@ -117,4 +125,5 @@ def _compare(totals: DataFrame, timeline: WindowSpec, previous: Column, last_yea
 
 
 def _with_change(periods: DataFrame) -> DataFrame:
-    return periods.withColumn("net_revenue_mom_pct", relative_change(F.col("net_revenue"), F.col("previous_net_revenue")))
+    change = relative_change(F.col("net_revenue"), F.col("previous_net_revenue"))
+    return periods.withColumn("net_revenue_mom_pct", change)

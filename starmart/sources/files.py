@@ -1,9 +1,13 @@
 """Small control files on whatever file system Spark reads its tables from."""
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Elsewhere this lock keeps one application's threads apart.
+_RENAMING = Lock()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system."""
@@ -21,6 +25,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._fs.exists(self._to_path(self.path, name))
+
     def read_text(self, name: str) -> str:
         """The content of one file."""
         stream = self._fs.open(self._to_path(self.path, name))
@@ -37,8 +45,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(pending, final):
-            raise FileExistsError(f"{self.path}/{name}")
+        with _RENAMING:
+            if not self.has(name) and self._fs.rename(pending, final):
+                return
+        raise (FileExistsError if self.has(name) else OSError)(f"cannot create {self.path}/{name}")
 
     def add_temporary_folder(self, label: str) -> str:
         """Create a uniquely named subfolder that lasts until the Spark application exits."""

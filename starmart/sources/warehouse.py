@@ -10,7 +10,7 @@ nothing, and nothing is deleted from under a reader.
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import deepcopy
 from functools import partial
 from uuid import uuid4
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.concurrency import concurrently
 from starmart.operators.joins import join_groups
-from starmart.operators.literals import literal_rows
+from starmart.operators.reshape import literal_rows
 from starmart.sources.files import Folder
 from starmart.sources.inputs import Tables
 from starmart.sources.scratch import checkpoint, scratch_folder
@@ -30,14 +30,19 @@ _PART = "part"
 _WHOLE = "whole"
 
 
+class ConflictError(RuntimeError):
+    """Another job changed the same table first."""
+
+
 class Warehouse:
-    """The tables under `root` as one audience, the `target`, sees them. One job writes at a time."""
+    """The tables under `root` as one audience, the `target`, sees them."""
 
     def __init__(self, spark: SparkSession, root: str, target: str = "main"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.target = target
         self._releases = Folder(spark, f"{self.root}/_releases/{target}")
+        self._last_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -50,10 +55,12 @@ class Warehouse:
 
     def latest(self) -> "Release":
         """The newest release: a consistent set of tables, empty if nothing is published yet."""
-        names = self._releases.names()
-        if not names:
-            return Release(self, number=0, tables={}, notes={})
-        return Release(self, **json.loads(self._releases.read_text(names[-1])))
+        number = self._last_seen or max((int(name.removesuffix(".json")) for name in self._releases.names()), default=0)
+        while self._releases.has(_file_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        listing = json.loads(self._releases.read_text(_file_name(number))) if number else {"tables": {}, "notes": {}}
+        return Release(self, number, **listing)
 
     def read(self, name: str) -> DataFrame:
         """One table of the newest release."""
@@ -61,14 +68,23 @@ class Warehouse:
 
     @contextmanager
     def update(self) -> Iterator["Release"]:
-        """Yield a draft of the next release, and publish it if the block changes it and succeeds."""
+        """Yield a draft of the next release, and publish it if the block changes it and succeeds.
+
+        Jobs may work side by side on different tables. Of two that change the same one, the slower
+        fails with `ConflictError` and can be run again.
+        """
         draft = self.latest()
-        before = deepcopy((draft.tables, draft.notes))
+        base = deepcopy((draft.tables, draft.notes))
         yield draft
-        if (draft.tables, draft.notes) != before:
-            draft.number += 1
-            listing = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
-            self._releases.add_text(f"{draft.number:012d}.json", json.dumps(listing, indent=1))
+        while (draft.tables, draft.notes) != base:
+            newest = self.latest()
+            listing = {
+                "tables": _rebase(base[0], draft.tables, newest.tables),
+                "notes": _rebase(base[1], draft.notes, newest.notes),
+            }
+            with suppress(FileExistsError):
+                self._releases.add_text(_file_name(newest.number + 1), json.dumps(listing, indent=1))
+                return
 
     def superseded_folders(self) -> list[str]:
         """Data folders that no target's newest release uses, for a retention job to expire by age."""
@@ -140,9 +156,10 @@ class Release(Tables):
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
-    def drop(self, name: str) -> None:
-        """Leave a table, if there is one, out of this release."""
-        self.tables.pop(name, None)
+    def drop(self, *names: str) -> None:
+        """Leave tables, if they exist, out of this release. Their files stay where they are."""
+        for name in names:
+            self.tables.pop(name, None)
 
     def append(self, name: str, rows: DataFrame, parted_by: str | None = None) -> DataFrame:
         """Add `rows` to a table, creating it if need be, and return them as stored."""
@@ -175,13 +192,20 @@ class Release(Tables):
 
     def append_routed(self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """In one pass, add each row to the table that `route` names, with that table's `columns`."""
-        routed = rows.withColumn(_PART, route)
-        users = {column: [name for name in columns if column in columns[name]] for column in rows.columns}
-        values = [F.when(F.col(_PART).isin(names), F.col(column)).alias(column) for column, names in users.items() if names]
-        written = self._write_parts(f"{next(iter(columns))}/{uuid4().hex}", routed.select(_PART, *values))
+        owners = {column: [name for name in columns if column in columns[name]] for column in rows.columns}
+        own_values = [
+            F.when(F.col(_PART).isin(names), F.col(column)).alias(column) for column, names in owners.items() if names
+        ]
+        routed = rows.withColumn(_PART, route).select(_PART, *own_values)
+        written = self._write_parts(f"{'-'.join(columns)}/{uuid4().hex}", routed)
         for name, own in columns.items():
             self._register(name, rows.select(*own).schema, {_WHOLE: written[name]} if name in written else {})
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small appends have scattered over many folders."""
+        parted_by = self.tables[name]["parted_by"]
+        self.replace(name, self[name] if parted_by else self[name].hint("rebalance"), parted_by)
+
     def export(self, name: str, rows: DataFrame, folders: Sequence[str]) -> None:
         """Replace a table by one directory tree with a `column=value` level for each of `folders`."""
         folder = f"{name}/{uuid4().hex}"
@@ -215,3 +239,16 @@ class Release(Tables):
             paths = [f"{self.root}/{folder}" for folder in folders]
             self._scans[key] = self.spark.read.schema(schema).parquet(*paths).select(*columns)
         return self._scans[key]
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _rebase(base: dict, ours: dict, theirs: dict) -> dict:
+    """Our changes to `base` on top of theirs."""
+    changed = {name for name in base | ours if ours.get(name) != base.get(name)}
+    if clashes := sorted(name for name in changed if theirs.get(name) != base.get(name)):
+        raise ConflictError(f"another job has changed {', '.join(clashes)}")
+    kept = {name: entry for name, entry in theirs.items() if name not in changed}
+    return kept | {name: entry for name, entry in ours.items() if name in changed}

@@ -10,15 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.money import ratio
 from starmart.ingest.messages import MESSAGE_INTAKE, parse_messages
-from starmart.model.fact import FACT, fact_rows, orphan_account_id
+from starmart.model.fact import fact_rows, orphan_account_id
 from starmart.model.star import FeedStar
+from starmart.model.tables import FACT
 from starmart.plans.corrections import DAILY_SPEND, StoredSummary
 from starmart.plans.loads import ensure_dimensions
 from starmart.quality.rules import exception_rows, exceptions_per_row, tests_of
 from starmart.reports.views import daily_spend
 from starmart.sources.inputs import TRANSACTION_COLUMNS, Tables
 from starmart.sources.warehouse import Release, Warehouse
-from starmart.streaming.sink import DISK_STATE, first_deliveries, start
+from starmart.streaming.repeats import distinct_values, first_per_id
+from starmart.streaming.sink import DISK_STATE, start
 
 DISTINCT_FEED = "distinct_transactions"
 LIVE_EXCEPTIONS = "live_exceptions"
@@ -28,7 +30,7 @@ QUALITY_ALERTS = "quality_alerts"
 
 def ingest_messages(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Parse each terminal message once, into staging or quarantine. Messages with one id are copies."""
-    parsed = parse_messages(first_deliveries(messages, messages.columns))
+    parsed = parse_messages(first_per_id(messages, "message_id"))
     return start(parsed, warehouse, "messages", MESSAGE_INTAKE.append, every, DISK_STATE)
 
 
@@ -38,7 +40,7 @@ def drop_redeliveries(feed: DataFrame, warehouse: Warehouse, every: str | None =
     def append(draft: Release, new_rows: DataFrame) -> None:
         draft.append(DISTINCT_FEED, new_rows)
 
-    return start(first_deliveries(feed, TRANSACTION_COLUMNS), warehouse, DISTINCT_FEED, append, every, DISK_STATE)
+    return start(distinct_values(feed, TRANSACTION_COLUMNS), warehouse, DISTINCT_FEED, append, every, DISK_STATE)
 
 
 def load_facts(feed: DataFrame, warehouse: Warehouse, lists: Tables, every: str | None = None) -> StreamingQuery:
@@ -52,7 +54,9 @@ def load_facts(feed: DataFrame, warehouse: Warehouse, lists: Tables, every: str
     return start(feed, warehouse, FACT, append, every)
 
 
-def validate_arrivals(feed: DataFrame, warehouse: Warehouse, star: FeedStar, every: str | None = None) -> StreamingQuery:
+def validate_arrivals(
+    feed: DataFrame, warehouse: Warehouse, star: FeedStar, every: str | None = None
+) -> StreamingQuery:
     """Append the exceptions of arriving rows, each with the row's arrival time."""
 
     def append(draft: Release, exceptions: DataFrame) -> None:
@@ -61,7 +65,9 @@ def validate_arrivals(feed: DataFrame, warehouse: Warehouse, star: FeedStar, eve
     return start(exception_rows(star.over(feed), "received_at"), warehouse, LIVE_EXCEPTIONS, append, every)
 
 
-def track_daily_spend(feed: DataFrame, warehouse: Warehouse, star: FeedStar, every: str | None = None) -> StreamingQuery:
+def track_daily_spend(
+    feed: DataFrame, warehouse: Warehouse, star: FeedStar, every: str | None = None
+) -> StreamingQuery:
     """Keep the daily spend view as a table. State is one row per day, region and category."""
 
     def upsert(draft: Release, changed: DataFrame) -> None:

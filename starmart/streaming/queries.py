@@ -6,8 +6,9 @@ Every call works in a new warehouse that lasts as long as the application.
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.ingest.messages import MESSAGE_INTAKE
-from starmart.model.fact import FACT, FACT_COLUMNS
+from starmart.model.fact import FACT_COLUMNS
 from starmart.model.star import FeedStar
+from starmart.model.tables import FACT
 from starmart.plans.corrections import MONTHLY_FIGURES
 from starmart.sources.inputs import Inputs
 from starmart.sources.warehouse import Warehouse

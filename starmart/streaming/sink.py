@@ -1,10 +1,9 @@
 """Writing a stream to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.sources.warehouse import Release, Warehouse
@@ -50,20 +49,12 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, settings or {}):
+    # Every state partition is committed in every batch, so Spark's default of 200 only suits 200 cores.
+    one_per_core = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
+    with _defaults(stream.sparkSession, {**one_per_core, **(settings or {})}):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{warehouse.target}/{name}")
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct value of `keys`, in the batch that first holds it, however late its repeats come.
-
-    This is an aggregate rather than `dropDuplicates` because an aggregate merges copies before the
-    shuffle, so a row that is redelivered millions of times does not flood one task.
-    """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new")).filter("_new").drop("_new")
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]

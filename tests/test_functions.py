@@ -3,7 +3,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import calendar_columns, date_key, day_of_key, parse_day, repair_day, utc_day, utc_midnight
+from starmart.functions.dates import (
+    calendar_columns,
+    date_key,
+    day_of_key,
+    parse_day,
+    repair_day,
+    utc_day,
+    utc_midnight,
+)
 from starmart.functions.money import relative_change, signed_amount
 from tests.support import at, bag, frame, money, session_settings
 

@@ -6,14 +6,13 @@ from pathlib import Path
 import pytest
 
 from starmart.definitions import sql_for
-from starmart.model.fact import FACT
 from starmart.model.star import FeedStar
+from starmart.model.tables import DIM_ACCOUNT, EXCEPTIONS, FACT
 from starmart.plans import queries
-from starmart.plans.account_changes import DIM_ACCOUNT, repair_late_accounts, upsert_accounts
+from starmart.plans.account_changes import repair_late_accounts, upsert_accounts
 from starmart.plans.corrections import DAILY_SPEND, corrected_fact, merge_into_fact
 from starmart.plans.loads import QUARANTINE, load_by_month, load_new_runs, load_report, load_with_constraints
 from starmart.plans.refresh import build, validate_warehouse
-from starmart.quality.validation import EXCEPTIONS
 from starmart.sources.inputs import SCHEMAS
 from tests.support import at, bag, correction, frame, run_sql, txn
 
@@ -109,6 +108,12 @@ def test_a_stopped_incremental_load_neither_loses_nor_doubles_rows(make_inputs,
     assert set(first.folders(FACT)) < set(last.folders(FACT))
 
 
+def test_an_incremental_load_refuses_a_fully_rebuilt_fact(inputs, warehouse):
+    build(warehouse, inputs)
+    with pytest.raises(ValueError, match="loaded twice"):
+        load_new_runs(warehouse, inputs, inputs["refresh_runs"])
+
+
 def test_quarantined_rows_keep_their_original_values(make_inputs, warehouse):
     rejected = {"too_long": txn("T" * 21, amount=None), "null_value": txn("T1", refund=None, received="2020-01-01")}
     rejected["repeated_key"] = txn("T1", account=" a1", merchant=77, day="junk", received="2024-02-01")

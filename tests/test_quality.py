@@ -2,11 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.model.build import model_tables
-from starmart.model.fact import FACT
 from starmart.model.star import FeedStar, TableStar
+from starmart.model.tables import EXCEPTIONS, FACT
 from starmart.quality import constraints, history, queries
 from starmart.quality.rules import STANDARD_RULES, Rule, find_exceptions
-from starmart.quality.validation import EXCEPTIONS, Summary, validate
+from starmart.quality.validation import Summary, validate
 from tests.samples import EDGE_SHARE
 from tests.support import at, bag, model_rows, txn
 

@@ -9,6 +9,7 @@ from tests.support import final_plan
 
 QUERIES = all_queries()
 SINGLE_PASS = [
+    "account_concentration",
     "account_time_measures",
     "active_accounts",
     "exception_changes",
@@ -21,11 +22,13 @@ SINGLE_PASS = [
     "headline_measures",
     "measures_cube",
     "monthly_restatements",
+    "net_revenue_ytd",
     "opening_cohorts",
     "quality_report",
     "revenue_by_region_as_of",
     "rolling_revenue",
     "spend_explorer",
+    "ticket_percentiles",
     "top_merchants",
 ]
 
@@ -35,9 +38,23 @@ def feed_scans(plan):
     return re.findall(r"FileScan parquet \[([^\]]*(?:txn_date|amount)#[^\]]*)\]", re.sub(r".*correction_id.*", "", plan))
 
 
+@pytest.fixture
+def whole_plan(spark, small_dir, monkeypatch):
+    """The plan of a query's result, together with the plans of everything it checkpoints on the way."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def record_and_checkpoint(rows):
+        plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record_and_checkpoint)
+    return lambda name: "\n".join([final_plan(QUERIES[name](spark, small_dir)), *plans])
+
+
 @pytest.mark.parametrize("name", SINGLE_PASS)
-def test_a_report_scans_the_feed_once_without_cross_joins_python_or_global_windows(spark, small_dir, at_scale, name):
-    plan = final_plan(QUERIES[name](spark, small_dir))
+def test_a_report_scans_the_feed_once_without_cross_joins_python_or_global_windows(whole_plan, at_scale, name):
+    plan = whole_plan(name)
     assert len(feed_scans(plan)) == 1
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|Pandas", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n(.*Shuffle.*\n)*.*Exchange SinglePartition", plan)

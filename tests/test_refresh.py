@@ -6,13 +6,12 @@ from pathlib import Path
 import pytest
 
 from starmart.cli import main
-from starmart.model.build import MODEL_TABLES, STAGING
 from starmart.model.dimensions import InvalidListError
-from starmart.model.fact import FACT, FACT_COLUMNS
+from starmart.model.fact import FACT_COLUMNS
 from starmart.model.star import FeedStar
+from starmart.model.tables import EXCEPTIONS, FACT, MODEL_TABLES, STAGING
 from starmart.plans.extract import EXTRACT, export_transactions
 from starmart.plans.refresh import alerts, build, promote, refresh, validate_warehouse
-from starmart.quality.validation import EXCEPTIONS
 from starmart.sources.database import embedded_database
 from tests.samples import ACCOUNTS, EDGE_FEED, EDGE_SHARE
 from tests.support import bag

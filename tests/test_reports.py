@@ -72,6 +72,11 @@ def test_months_are_compared_by_calendar_position(star):
     )
 
 
+def test_a_filter_on_an_attribute_also_applies_to_the_periods_looked_back_to(star):
+    january = monthly_measures(star, where="category = 'Fuel'").filter("year = 2024 AND month = 1")
+    assert bag(january.select(*TIME_MEASURES)) == bag([(None, None, None, -1.0)])
+
+
 def test_a_day_that_the_earlier_month_lacks_maps_to_its_last(star):
     days = {row.date: row for row in daily_measures(star).collect()}
     assert len(days) == 731

@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from starmart.definitions import sql_for
 from starmart.ingest.messages import MESSAGE_INTAKE
-from starmart.model.fact import FACT
 from starmart.model.star import FeedStar
+from starmart.model.tables import FACT
 from starmart.plans.corrections import MONTHLY_FIGURES
 from starmart.sources.files import Folder
 from starmart.sources.inputs import Inputs
