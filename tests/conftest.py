@@ -2,12 +2,11 @@ import os
 
 import pytest
 
-from starmart.operators import skew
 from starmart.session import get_session
 from starmart.sources.files import Folder
 from starmart.sources.warehouse import Warehouse
 from tests import samples
-from tests.support import session_settings, write_inputs
+from tests.support import large_table_plans, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -64,11 +63,8 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Plan small tables like huge ones: no broadcast by size, hot keys salted, several blocks per sort."""
-    monkeypatch.setattr(skew, "SAMPLE_ONE_IN", 1)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+def at_scale(spark):
+    with large_table_plans(spark):
         yield
 
 

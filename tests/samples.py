@@ -5,7 +5,11 @@ from datetime import date, timedelta
 
 from tests.support import at, money, txn
 
-ACCOUNTS = [("A1", "North", "Retail", "2020-01-01"), ("A2", "South", "Retail", "2024-01-01"), ("A3", None, None, "soon")]
+ACCOUNTS = [
+    ("A1", "North", "Retail", "2020-01-01"),
+    ("A2", "South", "Retail", "2024-01-01"),
+    ("A3", None, None, "soon"),
+]
 MERCHANTS = [(1, "Corner Shop", "Food"), (2, "Pump House", "Fuel")]
 
 # Twelve rows that can be checked by hand. With a 10% year share the calendar is 2023 and 2024.
@@ -71,9 +75,9 @@ def odd_tables(rows=900, seed=11):
         (n, pick([transaction_id(), "T1", f"NEW{n % 9}"]), *values(), pick([False, False, True, None]), pick(instants))
         for n in range(rows // 5)
     ]
+    updated = ["A1", "A1", "a1", "LATE", "EARLY"]
     updates = [
-        (n, pick(["A1", "A1", "a1", "LATE", "EARLY"]), pick(_LABELS[9:12]), pick([None, "S"]), pick(_GOOD_DAYS + [None]))
-        + (pick(instants),)
+        (n, pick(updated), pick(_LABELS[9:12]), pick([None, "S"]), pick([*_GOOD_DAYS, None]), pick(instants))
         for n in range(rows // 8)
     ]
     lines = [",".join(pick(choices[: pick([2, 9])]) for choices in _CSV_FIELDS) for _ in range(rows)]
@@ -89,5 +93,7 @@ def odd_tables(rows=900, seed=11):
         "merchant_successors": [*chain, (70, 71), (71, 72), (72, 71), (80, 80), (90, 91), (91, None)],
         "txn_csv_lines": [(n, "branch.csv", line) for n, line in enumerate(lines)],
         "refresh_runs": list(enumerate([at("2019-01-01"), *instants[11:0:-1], *instants[3:5], at("2024-02-01")])),
-        "report_filters": [(n, labels(), labels(), labels(), bound(), bound(), pick([None, True, False])) for n in range(60)],
+        "report_filters": [
+            (n, labels(), labels(), labels(), bound(), bound(), pick([None, True, False])) for n in range(60)
+        ],
     }

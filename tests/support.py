@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.definitions import over_model
+from starmart.operators import skew
 from starmart.sources.inputs import SCHEMAS, Inputs
 
 
@@ -86,3 +88,11 @@ def session_settings(spark, settings):
     finally:
         for key, value in previous.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def large_table_plans(spark):
+    """Plan small tables like huge ones: no broadcast by size, hot keys salted, several blocks per sort."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with patch.object(skew, "SAMPLE_ONE_IN", 1), session_settings(spark, settings):
+        yield

@@ -27,7 +27,8 @@ def assert_gives(spark, function, cases, ddl):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_exact_iso_days_parse(spark, ansi):
     invalid = ["2023-02-29", "2024-2-29", "2024", "12024-01-05", "0000-01-01", "2024-02-29\n", " 2024-02-29", "", None]
-    cases = [("2024-02-29", LEAP_DAY), ("0001-01-01", date.min), ("9999-12-31", date.max), *((t, None) for t in invalid)]
+    cases = [("2024-02-29", LEAP_DAY), ("0001-01-01", date.min), ("9999-12-31", date.max)]
+    cases += [(text, None) for text in invalid]
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_gives(spark, parse_day, cases, "text string")
 
@@ -54,8 +55,8 @@ def test_days_do_not_depend_on_the_time_zone(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
         row = frame(spark, [(skipped_there,)], "day date").select(calendar_columns(F.col("day"))).first()
         assert tuple(row) == (20111230, skipped_there, 2011, 4, 12, "Dec", 30, "Friday", False)
-        last_instants = [(at("2024-02-29 23:59:59.999999"), LEAP_DAY), (at("1969-12-31 23:59:59.5"), date(1969, 12, 31))]
-        assert_gives(spark, utc_day, last_instants, "instant timestamp")
+        day_ends = [(at("2024-02-29 23:59:59.999999"), LEAP_DAY), (at("1969-12-31 23:59:59.5"), date(1969, 12, 31))]
+        assert_gives(spark, utc_day, day_ends, "instant timestamp")
         assert_gives(spark, utc_midnight, [(LEAP_DAY, at("2024-02-29"))], "day date")
 
 

@@ -55,8 +55,8 @@ def test_outlier_limits_on_the_boundary_and_over_many_passes(make_inputs):
 def test_exactly_the_rows_that_pass_every_rule_are_scored(spark, any_dir):
     scores = queries.transaction_anomaly_scores(spark, any_dir)
     scored = F.coalesce(F.col("anomaly_score").between(0, 1e6), F.lit(False))
-    expected = model_rows(any_dir, "SELECT transaction_id, amount, amount IS NOT NULL FROM feed WHERE len(broken_rules) = 0")
-    assert bag(scores.select("transaction_id", "amount", scored)) == bag(expected)
+    clean = "SELECT transaction_id, amount, amount IS NOT NULL FROM feed WHERE len(broken_rules) = 0"
+    assert bag(scores.select("transaction_id", "amount", scored)) == bag(model_rows(any_dir, clean))
 
 
 def test_an_anomaly_is_unusual_for_both_account_and_merchant(make_inputs):
@@ -68,7 +68,8 @@ def test_an_anomaly_is_unusual_for_both_account_and_merchant(make_inputs):
 
 
 def test_the_forecast_covers_the_last_four_weeks_and_rivals_the_mean(spark, any_dir, odd_dir):
-    daily = {row[:2]: row[2] for row in model_rows(any_dir, "SELECT category, date, coalesce(sum(signed_amount), 0) FROM dated GROUP BY ALL")}
+    totals = model_rows(any_dir, "SELECT category, date, coalesce(sum(signed_amount), 0) FROM dated GROUP BY ALL")
+    daily = {(category, day): net for category, day, net in totals}
     first, last = min(day for _, day in daily), max(day for _, day in daily)
     held_out = [last - timedelta(days) for days in range(28)]
     means = {}
@@ -77,11 +78,13 @@ def test_the_forecast_covers_the_last_four_weeks_and_rivals_the_mean(spark, any_
             means[category] = means.get(category, 0) + float(net) / (min(held_out) - first).days
 
     result = queries.revenue_forecast(spark, any_dir).collect()
-    assert bag(row[:3] for row in result) == bag((name, day, daily.get((name, day), 0)) for name in means for day in held_out)
+    expected = [(category, day, daily.get((category, day), 0)) for category in means for day in held_out]
+    assert bag(row[:3] for row in result) == bag(expected)
     assert all(math.isfinite(row.forecast_net) for row in result)
     if any_dir != odd_dir:
         actual = [float(row.actual_net) for row in result]
-        assert math.dist(actual, [row.forecast_net for row in result]) <= 1.1 * math.dist(actual, [means[row.category] for row in result])
+        error = math.dist(actual, [row.forecast_net for row in result])
+        assert error <= 1.1 * math.dist(actual, [means[row.category] for row in result])
 
 
 def test_the_forecast_learns_trend_and_weekdays_without_seeing_the_held_out_days(make_inputs):
@@ -101,7 +104,11 @@ def test_the_forecast_learns_trend_and_weekdays_without_seeing_the_held_out_days
 
 
 def test_most_merchants_get_their_own_category(spark, any_dir, odd_dir):
-    expected = model_rows(any_dir, "SELECT merchant_id, count(*) AS n, category FROM feed WHERE is_purchase AND merchant_key > 0 GROUP BY ALL HAVING n >= 10")
+    expected = model_rows(
+        any_dir,
+        """SELECT merchant_id, count(*) AS n, category FROM feed
+           WHERE is_purchase AND merchant_key IS NOT NULL GROUP BY ALL HAVING n >= 10""",
+    )
     result = queries.merchant_category_prediction(spark, any_dir).collect()
     assert bag(row[:3] for row in result) == bag(expected)
     assert {row.predicted_category for row in result} <= {row.category for row in result} - {None}
@@ -109,7 +116,9 @@ def test_most_merchants_get_their_own_category(spark, any_dir, odd_dir):
         assert fmean(row.predicted_category == row.category for row in result if row.category is not None) >= 0.6
 
 
-@pytest.mark.parametrize(("labels", "predicted"), [(["a", "b"], ["b", "a"]), (["a", None], [None, "a"]), ([None], [None])])
+@pytest.mark.parametrize(
+    ("labels", "predicted"), [(["a", "b"], ["b", "a"]), (["a", None], [None, "a"]), ([None], [None])]
+)
 def test_a_merchant_never_learns_from_its_own_label(make_inputs, labels, predicted):
     merchants = [(n, "Shop", label) for n, label in enumerate(labels)]
     inputs = make_inputs(merchants=merchants, txn_feed=[txn("T", merchant=n, amount=10**n) for n, *_ in merchants] * 10)
@@ -117,7 +126,8 @@ def test_a_merchant_never_learns_from_its_own_label(make_inputs, labels, predict
 
 
 def test_clusters_are_tight_and_distances_exact(spark, any_dir, odd_dir):
-    purchases = model_rows(any_dir, "SELECT account_id, category FROM feed WHERE is_purchase AND account_key > 0 AND category IS NOT NULL")
+    used = "is_purchase AND account_key IS NOT NULL AND category IS NOT NULL"
+    purchases = model_rows(any_dir, f"SELECT account_id, category FROM feed WHERE {used}")
     counts = pd.crosstab(*(pd.Series(column) for column in zip(*purchases)))
     result = queries.account_spend_clusters(spark, any_dir).toPandas().set_index("account_id")
     assert result.purchase_count.to_dict() == counts.sum(axis=1).to_dict()
@@ -145,11 +155,12 @@ def test_rare_profiles_get_their_own_cluster(make_inputs, different):
 
 
 def test_refund_probabilities_beat_the_training_share(spark, any_dir, odd_dir):
-    trains = "is_refund IS NOT NULL AND epoch(received_at) <= (SELECT max(epoch(received_at)) FROM txn_feed) - 180 * 86400"
-    expected = model_rows(any_dir, f"SELECT transaction_id, received_at, amount, is_refund FROM txn_feed WHERE NOT ({trains})")
+    cutoff = "(SELECT max(epoch(received_at)) - 180 * 86400 FROM txn_feed)"
+    trains = f"(is_refund IS NOT NULL AND epoch(received_at) <= {cutoff})"
+    others = model_rows(any_dir, f"SELECT transaction_id, received_at, amount, is_refund FROM feed WHERE NOT {trains}")
     ((share,),) = model_rows(any_dir, f"SELECT avg(is_refund::INTEGER) FROM txn_feed WHERE {trains}")
     result = list(bag(queries.refund_flag_prediction(spark, any_dir)).elements())
-    assert bag(row[:4] for row in result) == bag(expected)
+    assert bag(row[:4] for row in result) == bag(others)
     assert all(0 < row[4] < 1 for row in result)
 
     def log_loss(predictions):
@@ -164,5 +175,5 @@ def test_a_scored_rows_flag_has_no_influence(spark, small_dir):
     feed = inputs["txn_feed"]
     recent = F.unix_seconds("received_at") > feed.agg(F.max(F.unix_seconds("received_at"))).first()[0] - 179 * 86_400
     flipped = feed.withColumn("is_refund", F.col("is_refund") != recent)
-    before, after = (refund_probabilities(FeedStar({**inputs, "txn_feed": rows})).drop("is_refund") for rows in (feed, flipped))
-    assert bag(before) == bag(after)
+    before, after = (refund_probabilities(FeedStar({**inputs, "txn_feed": rows})) for rows in (feed, flipped))
+    assert bag(before.drop("is_refund")) == bag(after.drop("is_refund"))

@@ -145,8 +145,10 @@ def test_a_late_account_claims_only_its_own_rows_and_exceptions(make_inputs, war
     assert repair_late_accounts(warehouse, inputs["account_updates"]).isEmpty()
 
     after = warehouse.latest()
-    assert bag(after[DIM_ACCOUNT]) - bag(before[DIM_ACCOUNT]) == bag([(4, "IDLE", None, None, None), (5, "LATE", None, None, None)])
-    assert bag(after[FACT].select("transaction_id", "account_key")) == bag([("T1", 5), ("T1", None), ("T2", 2), ("T3", None)])
+    added = [(4, "IDLE", None, None, None), (5, "LATE", None, None, None)]
+    assert bag(after[DIM_ACCOUNT]) == bag(before[DIM_ACCOUNT]) + bag(added)
+    keys = [("T1", 5), ("T1", None), ("T2", 2), ("T3", None)]
+    assert bag(after[FACT].select("transaction_id", "account_key")) == bag(keys)
     remaining = [("T1", "orphan_merchant"), ("T1", "orphan_account"), ("T3", "orphan_account")]
     assert bag(after[EXCEPTIONS]) == bag((*hit, "error", at("2024-05-01")) for hit in remaining)
     assert kept_parts(before, after, FACT) == {"part=202402"}

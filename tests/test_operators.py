@@ -94,7 +94,7 @@ def test_running_totals_carry_across_blocks(spark):
 
 def test_percentiles_of_a_group_that_spans_blocks(spark):
     groups = {None: random.Random(2).choices(range(200), k=700), "pair": [1, 2], "same": [7] * 30, "ten": range(10)}
-    rows = frame(spark, [(name, value) for name, values in groups.items() for value in values], "name string, value int")
+    rows = frame(spark, [(name, value) for name in groups for value in groups[name]], "name string, value int")
     expected = [
         (name, len(values), *(sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in (1, 50, 90, 100)))
         for name, values in groups.items()
@@ -103,7 +103,8 @@ def test_percentiles_of_a_group_that_spans_blocks(spark):
 
 
 def test_latest_keeps_the_nulls_of_the_winning_row(spark):
-    rows = frame(spark, [("k", 1, 9, "old"), ("k", 2, 1, "tied"), ("k", 2, 2, None)], "key string, time int, id int, v string")
+    versions = [("k", 1, 9, "old"), ("k", 2, 1, "tied"), ("k", 2, 2, None)]
+    rows = frame(spark, versions, "key string, time int, id int, value string")
     assert bag(latest(rows, ["key"], ["time", "id"])) == bag([("k", 2, 2, None)])
 
 
@@ -115,8 +116,9 @@ def test_exactly_one_of_many_copies_is_first(one_file_of_keys):
 
 def test_as_of_takes_same_day_changes_even_to_null(spark):
     rows = frame(spark, [("a", 1), ("a", 2), ("a", 5), ("b", 1)], "key string, day int")
-    changes = frame(spark, [("a", None, "x"), ("a", 2, None), ("a", 4, "y"), ("b", 2, "z")], "key string, day int, v string")
-    assert bag(as_of(rows, changes, ["key"], "day")) == bag([("a", 1, "x"), ("a", 2, None), ("a", 5, "y"), ("b", 1, None)])
+    changes = [("a", None, "x"), ("a", 2, None), ("a", 4, "y"), ("b", 2, "z")]
+    result = as_of(rows, frame(spark, changes, "key string, day int, value string"), ["key"], "day")
+    assert bag(result) == bag([("a", 1, "x"), ("a", 2, None), ("a", 5, "y"), ("b", 1, None)])
 
 
 @pytest.mark.parametrize("longest_run", [1, 4, 150])

@@ -35,7 +35,8 @@ SINGLE_PASS = [
 
 def feed_scans(plan):
     """The scans of the feed that really run; a reused exchange repeats none."""
-    return re.findall(r"FileScan parquet \[([^\]]*(?:txn_date|amount)#[^\]]*)\]", re.sub(r".*correction_id.*", "", plan))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    return [columns for columns in scans if re.search("txn_date|amount", columns) and "correction_id" not in columns]
 
 
 @pytest.fixture

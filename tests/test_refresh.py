@@ -39,7 +39,9 @@ def test_a_refresh_stores_the_model_and_an_untouched_staging_copy(edge_inputs, w
     assert bag(warehouse.read(STAGING)) == bag(EDGE_FEED)
 
 
-def test_a_stopped_refresh_changes_nothing_and_a_rerun_replaces_everything(edge_inputs, clean_inputs, warehouse, stop_next_release):
+def test_a_stopped_refresh_changes_nothing_and_a_rerun_replaces_everything(
+    edge_inputs, clean_inputs, warehouse, stop_next_release
+):
     refresh(warehouse, edge_inputs, min_share=EDGE_SHARE)
     stop_next_release()
     with pytest.raises(InterruptedError):
@@ -95,7 +97,7 @@ def test_the_commands_work_on_made_up_inputs(command, tmp_path):
     assert command("demo", *inputs, "--rows", 20_000)["txn_feed"] == 20_000
 
     report = command("refresh", *inputs, *warehouse, "--max-rate", 0.05)
-    assert report["table_rows"] == {"dim_date": 366, "dim_account": 5000, "dim_merchant": 8, FACT: 20_000, STAGING: 20_000}
+    assert report["table_rows"] == dict(zip(MODEL_TABLES, [366, 5000, 8, 20_000, 20_000]))
     assert report["exception_rate"] == pytest.approx(0.02, abs=0.004)
     assert (report["by_rule"]["orphan_account"], report["passed"], report["published"]) == (0, False, True)
     assert command("validate", *warehouse)["by_rule"] == report["by_rule"]

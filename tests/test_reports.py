@@ -34,7 +34,8 @@ def test_unfiltered_measures_cover_every_row(star):
 
 
 def test_slices_add_up_and_take_a_callers_own_measures(star):
-    result = evaluate(star, ["net_revenue"], ["region"], own={"shops": "count(DISTINCT merchant_name)", "top": F.max("amount")})
+    own = {"shops": "count(DISTINCT merchant_name)", "top": F.max("amount")}
+    result = evaluate(star, ["net_revenue"], ["region"], own=own)
     assert bag(result) == bag([("North", 380, 1, 200), ("South", 10, 1, 40), (None, 74, 2, 70)])
 
 

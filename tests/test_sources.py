@@ -41,8 +41,9 @@ def test_a_local_session_gets_a_folder_of_its_own():
 
 
 def test_other_sources_are_cast_to_the_declared_types(spark):
-    merchants = conform(merchants=frame(spark, [("7", "Shop", "Food", 1)], "merchant_id string, merchant_name string, category string, tier int"))
-    assert bag(merchants["merchants"]) == bag([(7, "Shop", "Food", 1)])
+    ddl = "merchant_id string, merchant_name string, category string, tier int"
+    inputs = conform(merchants=frame(spark, [("7", "Shop", "Food", 1)], ddl))
+    assert bag(inputs["merchants"]) == bag([(7, "Shop", "Food", 1)])
 
 
 def test_changes_appear_together_or_not_at_all(spark, warehouse):
@@ -130,7 +131,10 @@ def test_routed_rows_reach_their_own_table_and_an_unused_one_is_empty(spark, war
 
 
 def test_a_database_returns_values_unchanged(spark):
-    rows = [txn("T1", "é \U0001f4b3 " * 9000, 2**63 - 1, " ", "-9999999999999999.99"), ("", None, None, None, None, None, at("2024-03-31 01:30:00.000001"))]
+    rows = [
+        txn("T1", "é \U0001f4b3 " * 9000, 2**63 - 1, " ", "-9999999999999999.99"),
+        ("", None, None, None, None, None, at("2024-03-31 01:30:00.000001")),
+    ]
     with embedded_database(spark) as database:
         for _ in range(2):
             database.replace_all({"feed": frame(spark, rows, SCHEMAS["txn_feed"])})

@@ -1,5 +1,6 @@
 """Each stream is stopped at the two awkward moments of a batch, and must still end up exact."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -63,8 +64,10 @@ def test_a_feed_stream_resumes_exactly(odd_inputs, warehouse, run_with_stops, qu
 
 def test_no_correction_is_applied_twice_or_over_a_newer_one(odd_inputs, warehouse, run_with_stops):
     star = FeedStar(odd_inputs)
-    run_with_stops(odd_inputs, "txn_corrections", lambda stream: jobs.apply_corrections(stream, warehouse, star, MONTHLY_FIGURES))
-    assert bag(MONTHLY_FIGURES.read(warehouse.latest())) == bag(run_sql(odd_inputs.folder, sql_for(queries.stream_corrected_kpi)))
+    job = partial(jobs.apply_corrections, warehouse=warehouse, star=star, summary=MONTHLY_FIGURES)
+    run_with_stops(odd_inputs, "txn_corrections", job)
+    expected = run_sql(odd_inputs.folder, sql_for(queries.stream_corrected_kpi))
+    assert bag(MONTHLY_FIGURES.read(warehouse.latest())) == bag(expected)
 
 
 def test_a_message_repeated_after_a_restart_is_still_recognised(make_inputs, warehouse, run_with_stops):
