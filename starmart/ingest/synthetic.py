@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_midnight
 from starmart.functions.money import AMOUNT
-from starmart.model.dimensions import key_tables
+from starmart.model.build import dimension_tables
+from starmart.model.tables import KEYED_DIMENSIONS
 from starmart.operators.joins import Lookup, lookup_all
 from starmart.sources.inputs import TRANSACTION_COLUMNS, Tables
 
@@ -69,7 +70,7 @@ def generate_feed(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A faultless feed spread evenly over the days and the `accounts` and `merchants` of `lists`."""
-    dimensions = key_tables(lists)
+    dimensions = dimension_tables(lists, KEYED_DIMENSIONS)
     day = _draw_day(seed, "txn_date", first_day, days)
     cents = _draw("id", seed, "amount", HIGHEST_CENTS - LOWEST_CENTS + 1) + LOWEST_CENTS
     sizes = {name: dimensions[f"dim_{name}"].count() for name in ("merchant", "account")}

@@ -1,31 +1,45 @@
 """Putting the star schema together from the three inputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model.calendar import MIN_YEAR_SHARE, Calendar
-from starmart.model.dimensions import account_dimension, merchant_dimension
+from starmart.model.dimensions import account_dimension, merchant_dimension, require_unique_ids
 from starmart.model.fact import fact_rows
-from starmart.model.tables import DIM_ACCOUNT, DIM_DATE, DIM_MERCHANT, FACT, MODEL_TABLES, STAGING
+from starmart.model.tables import DIM_ACCOUNT, DIM_DATE, DIM_MERCHANT, DIMENSION_TABLES, FACT, MODEL_TABLES, STAGING
 from starmart.operators.concurrency import concurrently
 from starmart.operators.reshape import stack
 from starmart.sources.inputs import Tables
 
 
-def model_tables(inputs: Tables, min_share: float = MIN_YEAR_SHARE) -> Tables:
+def dimension_tables(
+    inputs: Tables, names: Sequence[str] = DIMENSION_TABLES, min_share: float = MIN_YEAR_SHARE, strict: bool = True
+) -> dict[str, DataFrame]:
+    """The named dimensions, not yet stored. If `strict`, a list that holds an id twice is refused."""
+    spark = inputs["accounts"].sparkSession
+    builders = {
+        DIM_DATE: lambda: Calendar.of_feed(inputs["txn_feed"], min_share).days(spark),
+        DIM_ACCOUNT: lambda: account_dimension(inputs["accounts"]),
+        DIM_MERCHANT: lambda: merchant_dimension(inputs["merchants"]),
+    }
+    checks = {
+        DIM_ACCOUNT: lambda: require_unique_ids(inputs["accounts"], "account_id"),
+        DIM_MERCHANT: lambda: require_unique_ids(inputs["merchants"], "merchant_id"),
+    }
+    steps = [builders[name] for name in names] + [check for name, check in checks.items() if strict and name in names]
+    return dict(zip(names, concurrently(spark, *steps)))
+
+
+def model_tables(inputs: Tables, min_share: float = MIN_YEAR_SHARE, strict: bool = True) -> dict[str, DataFrame]:
     """The five model tables, not yet stored. Staging is the feed itself, kept for lineage."""
-    feed = inputs["txn_feed"]
-    calendar, dim_account, dim_merchant = concurrently(
-        feed.sparkSession,
-        lambda: Calendar.of_feed(feed, min_share),
-        lambda: account_dimension(inputs["accounts"]),
-        lambda: merchant_dimension(inputs["merchants"]),
-    )
-    dimensions = {DIM_DATE: calendar.days(feed.sparkSession), DIM_ACCOUNT: dim_account, DIM_MERCHANT: dim_merchant}
+    feed, dimensions = inputs["txn_feed"], dimension_tables(inputs, min_share=min_share, strict=strict)
     return {**dimensions, FACT: fact_rows(feed, dimensions), STAGING: feed}
 
 
-def table_sizes(tables: Tables, names: tuple[str, ...] = MODEL_TABLES) -> DataFrame:
-    """The `row_count` of each named table."""
-    sizes = (tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names)
-    return stack(sizes)
+def table_sizes(tables: Tables) -> DataFrame:
+    """The `row_count` of each model table."""
+    return stack(
+        tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in MODEL_TABLES
+    )

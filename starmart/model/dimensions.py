@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_day
-from starmart.model.tables import DIM_ACCOUNT, DIM_MERCHANT
-from starmart.operators.concurrency import concurrently
 from starmart.operators.ordering import number_rows
-from starmart.sources.inputs import Tables
 
 
 class InvalidListError(ValueError):
@@ -36,14 +33,3 @@ def account_dimension(accounts: DataFrame, first_key: int = 1) -> DataFrame:
 def merchant_dimension(merchants: DataFrame) -> DataFrame:
     """The merchants with `merchant_key`; other columns pass through."""
     return number_rows(merchants, ["merchant_id"], "merchant_key")
-
-
-def key_tables(inputs: Tables) -> Tables:
-    """Both dimensions cut down to key and id, which is all that keying a feed needs."""
-    accounts, merchants = inputs["accounts"].select("account_id"), inputs["merchants"].select("merchant_id")
-    dim_account, dim_merchant = concurrently(
-        accounts.sparkSession,
-        lambda: number_rows(accounts, ["account_id"], "account_key"),
-        lambda: merchant_dimension(merchants),
-    )
-    return {DIM_ACCOUNT: dim_account, DIM_MERCHANT: dim_merchant}

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.model.build import dimension_tables
 from starmart.model.calendar import Calendar, year_profile
-from starmart.model.dimensions import account_dimension, key_tables, merchant_dimension
+from starmart.model.dimensions import account_dimension, merchant_dimension
 from starmart.model.fact import fact_rows
+from starmart.model.tables import KEYED_DIMENSIONS
 from starmart.sources.inputs import Inputs
 
 
@@ -31,4 +33,4 @@ def dim_merchant(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fact_transaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every feed row as dimension keys and a signed amount."""
     inputs = Inputs(spark, sf_dir)
-    return fact_rows(inputs["txn_feed"], key_tables(inputs))
+    return fact_rows(inputs["txn_feed"], dimension_tables(inputs, KEYED_DIMENSIONS))

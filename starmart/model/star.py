@@ -17,12 +17,15 @@ Beside the dimensions' own columns, every star offers:
 from abc import ABC, abstractmethod
 from collections import ChainMap
 from collections.abc import Collection
+from copy import copy
+from datetime import date
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day_of_key
+from starmart.functions.dates import date_key, day_of_key
 from starmart.functions.expressions import Expression, as_column, names_in
 from starmart.model.calendar import DATE_COLUMNS, Calendar
 from starmart.model.dimensions import typed_accounts
@@ -58,6 +61,13 @@ class Star(ABC):
     def dimension(self, name: str) -> DataFrame:
         """The members of "date", "account" or "merchant", with their `<name>_ref` column."""
 
+    def during(self, first: date, last: date) -> Self:
+        """The star with only the rows of those days. The scan skips files that hold none of them."""
+        star = copy(self)
+        in_range = F.col("date_ref").between(self._date_ref(F.lit(first)), self._date_ref(F.lit(last)))
+        star.fact = self.fact.filter(in_range & F.col("txn_day").isNotNull())
+        return star
+
     def rows(self, *uses: Expression, matched: Collection[str] = (), where: Expression | None = None) -> DataFrame:
         """Fact rows with every attribute that the names or expressions in `uses` mention.
 
@@ -90,6 +100,10 @@ class Star(ABC):
         """Add attributes to an aggregate with few rows per `<name>_ref`, dropping those of no member."""
         return rows.join(self.dimension(name).select(f"{name}_ref", *attributes), f"{name}_ref")
 
+    @abstractmethod
+    def _date_ref(self, day: Column) -> Column:
+        """How the fact refers to a day."""
+
     def _attributes(self, name: str) -> Collection[str]:
         return self.dimension(name).columns
 
@@ -119,7 +133,8 @@ class FeedStar(Star):
     @cached_property
     def fact(self) -> DataFrame:
         links = {"txn_date": "date_ref", "account_id": "account_ref", "merchant_id": "merchant_ref"}
-        return with_row_values(self.tables["txn_feed"]).withColumnsRenamed(links)
+        # A feed's own `date` or `year`, say from its folder names, must not pass for the calendar's.
+        return with_row_values(self.tables["txn_feed"].drop(*DATE_COLUMNS)).withColumnsRenamed(links)
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -127,10 +142,13 @@ class FeedStar(Star):
 
     def dimension(self, name: str) -> DataFrame:
         if name == "date":
-            return self.calendar.days(self.fact.sparkSession).withColumn("date_ref", F.col("date").cast("string"))
+            return self.calendar.days(self.fact.sparkSession).withColumn("date_ref", self._date_ref(F.col("date")))
         members = typed_accounts(self.tables["accounts"]) if name == "account" else self.tables["merchants"]
         return members.withColumns({f"{name}_ref": F.col(f"{name}_id"), f"{name}_listed": F.lit(True)})
 
+    def _date_ref(self, day: Column) -> Column:
+        return day.cast("string")
+
     def _attributes(self, name: str) -> Collection[str]:
         return DATE_COLUMNS if name == "date" else [*columns_of(self.tables, f"{name}s"), f"{name}_listed"]
 
@@ -155,3 +173,6 @@ class TableStar(Star):
 
     def dimension(self, name: str) -> DataFrame:
         return self.tables[f"dim_{name}"].withColumn(f"{name}_ref", F.col(f"{name}_key"))
+
+    def _date_ref(self, day: Column) -> Column:
+        return date_key(day)

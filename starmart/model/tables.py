@@ -5,7 +5,8 @@ DIM_ACCOUNT = "dim_account"
 DIM_MERCHANT = "dim_merchant"
 FACT = "fact_transaction"
 STAGING = "stg_transactions"
-DIMENSION_TABLES = (DIM_DATE, DIM_ACCOUNT, DIM_MERCHANT)
+KEYED_DIMENSIONS = (DIM_ACCOUNT, DIM_MERCHANT)
+DIMENSION_TABLES = (DIM_DATE, *KEYED_DIMENSIONS)
 MODEL_TABLES = (*DIMENSION_TABLES, FACT, STAGING)
 
 # These describe one particular fact table, and lose their meaning when it is replaced.

@@ -42,9 +42,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def row_spread(rows: DataFrame) -> Column:
-    """A number that parts even identical rows and, unlike a random one, is the same when a task is retried."""
+    """A number that parts even identical rows and, unlike a random one, is the same when a task is retried.
+
+    It is the row's position in its Parquet file, or else the partition that holds it.
+    """
     position_in_file = _file_metadata(rows, "row_index")
-    return F.spark_partition_id() + (0 if position_in_file is None else position_in_file)
+    return F.spark_partition_id() if position_in_file is None else position_in_file
 
 
 def hot_key_pieces(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column | None]:

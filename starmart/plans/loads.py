@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of_key, parse_day, utc_day
 from starmart.functions.money import total
-from starmart.model.build import model_tables
+from starmart.model.build import dimension_tables
 from starmart.model.calendar import Calendar
-from starmart.model.dimensions import account_dimension, merchant_dimension
 from starmart.model.fact import FACT_COLUMNS, fact_rows, orphan_account_id
 from starmart.model.schedule import Schedule
-from starmart.model.tables import DIM_ACCOUNT, DIM_DATE, DIM_MERCHANT, DIMENSION_TABLES, FACT, LOADED_RUNS
+from starmart.model.tables import DIM_DATE, FACT, KEYED_DIMENSIONS, LOADED_RUNS
 from starmart.operators.concurrency import concurrently
 from starmart.operators.versions import flag_first
 from starmart.plans.refresh import drop_fact
@@ -25,11 +24,7 @@ QUARANTINE = "quarantined_transactions"
 
 def ensure_dimensions(draft: Release, inputs: Tables) -> None:
     """Store the account and merchant dimensions unless they are there: stored keys never change."""
-    builders = {
-        DIM_ACCOUNT: lambda: draft.replace(DIM_ACCOUNT, account_dimension(inputs["accounts"])),
-        DIM_MERCHANT: lambda: draft.replace(DIM_MERCHANT, merchant_dimension(inputs["merchants"])),
-    }
-    concurrently(draft.spark, *(builder for name, builder in builders.items() if name not in draft))
+    draft.replace_all(dimension_tables(inputs, [name for name in KEYED_DIMENSIONS if name not in draft]))
 
 
 def load_by_month(warehouse: Warehouse, inputs: Tables) -> None:
@@ -38,16 +33,13 @@ def load_by_month(warehouse: Warehouse, inputs: Tables) -> None:
     Its fact has one part per calendar month, and one for all other rows, so that a change rewrites
     only its months. Orphan rows keep their account id, so that a late account can claim them.
     """
-    model = model_tables(inputs)
-    calendar = Calendar.of_days(model[DIM_DATE])
+    dimensions = dimension_tables(inputs)
+    calendar = Calendar.of_days(dimensions[DIM_DATE])
     month = f"IF(date_key DIV 10000 BETWEEN {calendar.first_year} AND {calendar.last_year}, date_key DIV 100, 0)"
+    fact = fact_rows(inputs["txn_feed"], dimensions, orphan_account_id())
     with warehouse.update() as draft:
         drop_fact(draft)
-        concurrently(
-            warehouse.spark,
-            partial(draft.replace, FACT, fact_rows(inputs["txn_feed"], model, orphan_account_id()), parted_by=month),
-            *(partial(draft.replace, name, model[name]) for name in DIMENSION_TABLES),
-        )
+        concurrently(draft.spark, partial(draft.replace, FACT, fact, month), partial(draft.replace_all, dimensions))
 
 
 def load_new_runs(warehouse: Warehouse, inputs: Tables, runs: DataFrame) -> None:
@@ -55,7 +47,7 @@ def load_new_runs(warehouse: Warehouse, inputs: Tables, runs: DataFrame) -> None
 
     A row belongs to the earliest run at or after its arrival, whatever its business day. The rows
     and the record of their runs are released together, so a stopped load can simply be repeated.
-    Runs must be loaded in order of time.
+    Runs must be loaded in order of time. Call `update_calendar` before validating or reporting.
     """
     with warehouse.update() as draft:
         feed = inputs["txn_feed"]
@@ -83,6 +75,13 @@ def _received_by_last(runs: DataFrame) -> Column:
     return F.lit(False) if micros is None else F.col("received_at") <= F.timestamp_micros(F.lit(micros))
 
 
+def update_calendar(warehouse: Warehouse) -> None:
+    """Give a fact that grew run by run, or from a stream, the calendar that a full rebuild would."""
+    with warehouse.update() as draft:
+        rows_by_year = draft[FACT].groupBy(F.expr("date_key DIV 10000")).count().dropna().collect()
+        draft.replace(DIM_DATE, Calendar.of_counts(dict(rows_by_year)).days(draft.spark))
+
+
 def load_report(release: Release) -> DataFrame:
     """What each loaded run added to the stored fact. A row is late if it is dated over a day before its run."""
     orphan = F.col("account_key").isNull() | F.col("merchant_key").isNull()
@@ -109,18 +108,16 @@ def load_with_constraints(warehouse: Warehouse, inputs: Tables) -> None:
     A quarantined row keeps its original values and gets the first `status` that applies:
     `too_long`, `null_value`, `unknown_date`, or `repeated_key` for all but an id's first arrival.
     """
-    feed = inputs["txn_feed"]
+    feed, dimensions = inputs["txn_feed"], dimension_tables(inputs)
+    judged = _with_status(feed, Calendar.of_days(dimensions[DIM_DATE]))
+    originals = [name for name in feed.columns if name not in FACT_COLUMNS]
+    rows = fact_rows(judged, dimensions, *originals, "status", keys_like=feed)
+    route = F.when(F.col("status").isNull(), FACT).otherwise(QUARANTINE)
     with warehouse.update() as draft:
         drop_fact(draft)
         draft.drop(QUARANTINE)
-        calendar, _ = concurrently(
-            warehouse.spark, partial(Calendar.of_feed, feed), partial(ensure_dimensions, draft, inputs)
-        )
-        originals = [name for name in feed.columns if name not in FACT_COLUMNS]
-        rows = fact_rows(_with_status(feed, calendar), draft, *originals, "status", keys_like=feed)
-        route = F.when(F.col("status").isNull(), FACT).otherwise(QUARANTINE)
+        draft.replace_all(dimensions)
         draft.append_routed(rows, route, {FACT: (*FACT_COLUMNS, "received_at"), QUARANTINE: (*feed.columns, "status")})
-        draft.replace(DIM_DATE, calendar.days(warehouse.spark))
 
 
 def _with_status(feed: DataFrame, calendar: Calendar) -> DataFrame:

@@ -3,6 +3,8 @@
 Queries that store a table do so in a warehouse of their own that lasts as long as the application.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.build import model_tables
@@ -16,10 +18,10 @@ from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
 
 
-def dq_exceptions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dq_exceptions(spark: SparkSession, sf_dir: str, detected_at: datetime | None = None) -> DataFrame:
     """The stored exception table: one row per feed row and standard rule it breaks."""
     with Warehouse.temporary(spark).update() as draft:
-        return draft.replace(EXCEPTIONS, exception_table(FeedStar.read(spark, sf_dir)))
+        return draft.replace(EXCEPTIONS, exception_table(FeedStar.read(spark, sf_dir), detected_at=detected_at))
 
 
 def custom_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,17 +65,17 @@ def exception_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Violations of the built model's primary and unique keys."""
-    return constraints.audit_unique(model_tables(Inputs(spark, sf_dir)))
+    return constraints.audit_unique(model_tables(Inputs(spark, sf_dir), strict=False))
 
 
 def check_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls in the built model's required columns."""
-    return constraints.audit_not_null(model_tables(Inputs(spark, sf_dir)))
+    return constraints.audit_not_null(model_tables(Inputs(spark, sf_dir), strict=False))
 
 
 def check_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keys of the built fact that their dimension lacks."""
-    model = model_tables(Inputs(spark, sf_dir))
+    model = model_tables(Inputs(spark, sf_dir), strict=False)
     return constraints.audit_foreign_keys({**model, FACT: materialize(model[FACT].select(*constraints.FOREIGN_KEYS))})
 
 

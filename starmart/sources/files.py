@@ -1,13 +1,9 @@
 """Small control files on whatever file system Spark reads its tables from."""
 
-from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# HDFS refuses to rename onto an existing file. Elsewhere this lock keeps one application's threads apart.
-_RENAMING = Lock()
-
 
 class Folder:
     """A folder on a Hadoop-compatible file system."""
@@ -45,10 +41,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _RENAMING:
-            if not self.has(name) and self._fs.rename(pending, final):
-                return
-        raise (FileExistsError if self.has(name) else OSError)(f"cannot create {self.path}/{name}")
+        if self.has(name) or not self._fs.rename(pending, final):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def add_temporary_folder(self, label: str) -> str:
         """Create a uniquely named subfolder that lasts until the Spark application exits."""

@@ -10,7 +10,7 @@ nothing, and nothing is deleted from under a reader.
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from copy import deepcopy
 from functools import partial
 from uuid import uuid4
@@ -30,12 +30,8 @@ _PART = "part"
 _WHOLE = "whole"
 
 
-class ConflictError(RuntimeError):
-    """Another job changed the same table first."""
-
-
 class Warehouse:
-    """The tables under `root` as one audience, the `target`, sees them."""
+    """The tables under `root` as one audience, the `target`, sees them. Each target has one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str, target: str = "main"):
         self.spark = spark
@@ -70,21 +66,15 @@ class Warehouse:
     def update(self) -> Iterator["Release"]:
         """Yield a draft of the next release, and publish it if the block changes it and succeeds.
 
-        Jobs may work side by side on different tables. Of two that change the same one, the slower
-        fails with `ConflictError` and can be run again.
+        If another job has published to this target meanwhile, `FileExistsError` is raised instead.
         """
         draft = self.latest()
-        base = deepcopy((draft.tables, draft.notes))
+        before = deepcopy((draft.tables, draft.notes))
         yield draft
-        while (draft.tables, draft.notes) != base:
-            newest = self.latest()
-            listing = {
-                "tables": _rebase(base[0], draft.tables, newest.tables),
-                "notes": _rebase(base[1], draft.notes, newest.notes),
-            }
-            with suppress(FileExistsError):
-                self._releases.add_text(_file_name(newest.number + 1), json.dumps(listing, indent=1))
-                return
+        if (draft.tables, draft.notes) != before:
+            draft.number += 1
+            listing = json.dumps({"tables": draft.tables, "notes": draft.notes}, indent=1)
+            self._releases.add_text(_file_name(draft.number), listing)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that no target's newest release uses, for a retention job to expire by age."""
@@ -201,11 +191,6 @@ class Release(Tables):
         for name, own in columns.items():
             self._register(name, rows.select(*own).schema, {_WHOLE: written[name]} if name in written else {})
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have scattered over many folders."""
-        parted_by = self.tables[name]["parted_by"]
-        self.replace(name, self[name] if parted_by else self[name].hint("rebalance"), parted_by)
-
     def export(self, name: str, rows: DataFrame, folders: Sequence[str]) -> None:
         """Replace a table by one directory tree with a `column=value` level for each of `folders`."""
         folder = f"{name}/{uuid4().hex}"
@@ -243,12 +228,3 @@ class Release(Tables):
 
 def _file_name(number: int) -> str:
     return f"{number:012d}.json"
-
-
-def _rebase(base: dict, ours: dict, theirs: dict) -> dict:
-    """Our changes to `base` on top of theirs."""
-    changed = {name for name in base | ours if ours.get(name) != base.get(name)}
-    if clashes := sorted(name for name in changed if theirs.get(name) != base.get(name)):
-        raise ConflictError(f"another job has changed {', '.join(clashes)}")
-    kept = {name: entry for name, entry in theirs.items() if name not in changed}
-    return kept | {name: entry for name, entry in ours.items() if name in changed}

@@ -11,8 +11,15 @@ from starmart.model.tables import DIM_ACCOUNT, EXCEPTIONS, FACT
 from starmart.plans import queries
 from starmart.plans.account_changes import repair_late_accounts, upsert_accounts
 from starmart.plans.corrections import DAILY_SPEND, corrected_fact, merge_into_fact
-from starmart.plans.loads import QUARANTINE, load_by_month, load_new_runs, load_report, load_with_constraints
-from starmart.plans.refresh import build, validate_warehouse
+from starmart.plans.loads import (
+    QUARANTINE,
+    load_by_month,
+    load_new_runs,
+    load_report,
+    load_with_constraints,
+    update_calendar,
+)
+from starmart.plans.refresh import build, refresh, validate_warehouse
 from starmart.sources.inputs import SCHEMAS
 from tests.support import at, bag, correction, frame, run_sql, txn
 
@@ -108,6 +115,14 @@ def test_a_stopped_incremental_load_neither_loses_nor_doubles_rows(make_inputs,
     assert set(first.folders(FACT)) < set(last.folders(FACT))
 
 
+def test_a_fact_loaded_run_by_run_validates_like_a_rebuilt_one(spark, odd_inputs, warehouse):
+    runs = [(1, at("2022-01-01")), (2, at("2030-01-01"))]
+    for due in (runs[:1], runs):
+        load_new_runs(warehouse, odd_inputs, frame(spark, due, SCHEMAS["refresh_runs"]))
+    update_calendar(warehouse)
+    assert validate_warehouse(warehouse) == refresh(warehouse.for_target("rebuilt"), odd_inputs).validation
+
+
 def test_an_incremental_load_refuses_a_fully_rebuilt_fact(inputs, warehouse):
     build(warehouse, inputs)
     with pytest.raises(ValueError, match="loaded twice"):

@@ -129,7 +129,7 @@ def test_versions_of_a_history_that_spans_blocks(spark, longest_run):
         values += [draw.choice(["x", "y", None])] * draw.randint(1, longest_run)
     starts = [next(run) for _, run in groupby(enumerate(values), key=lambda state: state[1])]
     ends = [time for time, _ in starts[1:]] + [None]
-    expected = [("hot", n, value, start, end, end is None) for n, ((start, value), end) in enumerate(zip(starts, ends), 1)]
+    expected = [("hot", n + 1, value, start, ends[n], ends[n] is None) for n, (start, value) in enumerate(starts)]
     states = frame(spark, [("hot", *state) for state in enumerate(values)], "key string, time int, value string")
     assert bag(dated_versions(states, "key", "time", ["value"])) == bag(expected)
 

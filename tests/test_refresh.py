@@ -11,7 +11,7 @@ from starmart.model.fact import FACT_COLUMNS
 from starmart.model.star import FeedStar
 from starmart.model.tables import EXCEPTIONS, FACT, MODEL_TABLES, STAGING
 from starmart.plans.extract import EXTRACT, export_transactions
-from starmart.plans.refresh import alerts, build, promote, refresh, validate_warehouse
+from starmart.plans.refresh import build, filed, promote, refresh, validate_warehouse
 from starmart.sources.database import embedded_database
 from tests.samples import ACCOUNTS, EDGE_FEED, EDGE_SHARE
 from tests.support import bag
@@ -35,6 +35,7 @@ def test_a_refresh_stores_the_model_and_an_untouched_staging_copy(edge_inputs, w
     report = refresh(warehouse, edge_inputs, min_share=EDGE_SHARE).as_dict()
     assert report["table_rows"] == {"dim_date": 731, "dim_account": 3, "dim_merchant": 2, FACT: 12, STAGING: 12}
     assert (report["total_exceptions"], report["exception_rate"], report["passed"]) == (8, 0.6667, False)
+    assert filed(warehouse, "reports") == [report]
     assert warehouse.read(FACT).columns == list(FACT_COLUMNS)
     assert bag(warehouse.read(STAGING)) == bag(EDGE_FEED)
 
@@ -78,7 +79,7 @@ def test_the_gate_keeps_the_earlier_release_and_records_an_alert(edge_inputs, cl
     refresh(candidate, edge_inputs, min_share=EDGE_SHARE)
     assert not promote(candidate, warehouse.target, max_rate=0.6666)
     assert [warehouse.read(name).count() for name in (FACT, EXCEPTIONS)] == [6, 0]
-    assert [(alert["max_rate"], alert["total_exceptions"]) for alert in alerts(warehouse)] == [(0.6666, 8)]
+    assert [(alert["max_rate"], alert["total_exceptions"]) for alert in filed(warehouse, "alerts")] == [(0.6666, 8)]
 
     assert promote(candidate, warehouse.target, max_rate=8 / 12)
     assert [warehouse.read(name).count() for name in (FACT, EXCEPTIONS)] == [12, 8]

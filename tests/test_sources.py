@@ -1,15 +1,12 @@
-from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.concurrency import concurrently
 from starmart.sources.database import Database, embedded_database
 from starmart.sources.inputs import SCHEMAS, conform
 from starmart.sources.scratch import materialize, shared_folder
-from starmart.sources.warehouse import ConflictError
 from tests.support import at, bag, frame, txn
 
 ROWS = "month int, label string, value int"
@@ -68,40 +65,15 @@ def test_a_reader_keeps_its_release_while_the_table_is_replaced(spark, warehouse
     assert warehouse.superseded_folders() == first.folders("a")
 
 
-def test_writers_of_different_tables_both_succeed(spark, warehouse):
-    with warehouse.update() as slow:
-        slow.replace("a", spark.range(1))
-        with warehouse.for_target(warehouse.target).update() as fast:
-            fast.replace("b", spark.range(2))
-    assert {name: rows.count() for name, rows in warehouse.latest().items()} == {"a": 1, "b": 2}
-
-
-def test_no_release_is_lost_among_many_threads(spark, warehouse):
-    def count_up(name):
-        for _ in range(10):
-            with warehouse.update() as draft:
-                draft.notes[name] = draft.notes.get(name, 0) + 1
-
-    concurrently(spark, *(partial(count_up, name) for name in "abcd"))
-    assert warehouse.latest().notes == dict.fromkeys("abcd", 10)
-
-
-def test_the_slower_of_two_writers_of_one_table_is_refused(spark, warehouse):
-    with pytest.raises(ConflictError, match="changed a"), warehouse.update() as slow:
-        slow.replace("a", spark.range(1))
-        with warehouse.update() as fast:
-            fast.replace("a", spark.range(2))
-    assert warehouse.read("a").count() == 2
-
-
-@pytest.mark.parametrize(("parted_by", "files"), [(None, 1), ("id % 2", 2)])
-def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse, parted_by, files):
-    with warehouse.update() as draft:
-        for _ in range(3):
-            draft.append("t", spark.range(4), parted_by)
-        draft.compact("t")
-    assert bag(warehouse.read("t")) == bag([(0,), (1,), (2,), (3,)] * 3)
-    assert len(warehouse.read("t").inputFiles()) == files
+def test_the_slower_of_two_writers_is_refused_unless_it_has_its_own_target(warehouse):
+    with warehouse.for_target("other").update() as aside:
+        aside.notes["writer"] = "aside"
+        with pytest.raises(FileExistsError), warehouse.update() as slow:
+            slow.notes["writer"] = "slow"
+            with warehouse.update() as fast:
+                fast.notes["writer"] = "fast"
+    assert warehouse.latest().notes == {"writer": "fast"}
+    assert warehouse.for_target("other").latest().notes == {"writer": "aside"}
 
 
 def test_an_upsert_rewrites_only_its_parts(spark, warehouse):
