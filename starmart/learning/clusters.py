@@ -25,7 +25,7 @@ def cluster_accounts(star: Star, clusters: int = 5, seed: int = 7) -> DataFrame:
     `distance` is the Euclidean distance to the mean profile of that cluster's accounts.
     """
     profiles = _profiles(star)
-    wanted = profiles.select("shares").distinct().limit(clusters).count()
+    wanted = len(profiles.select("shares").distinct().take(clusters))
     assigned = profiles.withColumn("features", array_to_vector("shares"))
     assigned = _k_means(assigned, wanted, seed) if wanted > 1 else assigned.withColumn("cluster", F.lit(0))
     centres = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import fits_broadcast, fits_hash_join, hot_key_pieces, row_spread
+from starmart.operators.skew import SPREAD, fits_broadcast, fits_hash_join, hot_key_pieces, with_spread
 
 # A table of narrow, fixed-width rows is a few megabytes at this length.
 SMALL_TABLE_ROWS = 100_000
 
-_SPREAD, _SALT = "_spread", "_salt"
+_SALT = "_salt"
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,11 +47,11 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame
     found = hot_key_pieces(rows if keys_like is None else keys_like, [step.on for step in large])
     pieces = {step: count for step, count in zip(large, found) if count is not None}
     if pieces:
-        rows = rows.withColumn(_SPREAD, row_spread(rows))
+        rows = with_spread(rows)
     for step in lookups:
         table, on = step.table, list(step.on)
         if step in pieces:
-            rows = rows.withColumn(_SALT, (F.col(_SPREAD) % pieces[step]).cast("int"))
+            rows = rows.withColumn(_SALT, (F.col(SPREAD) % pieces[step]).cast("int"))
             table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces[step] - 1)))
             on.append(_SALT)
         if step not in large:
@@ -59,7 +59,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame
         elif fits_hash_join(step.table):
             table = table.hint("shuffle_hash")
         rows = join_groups(rows, table, on, step.how) if step.nulls_match else rows.join(table, on, step.how)
-    return rows.drop(_SPREAD, _SALT) if pieces else rows
+    return rows.drop(SPREAD, _SALT) if pieces else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", **options) -> DataFrame:

@@ -16,9 +16,13 @@ SAMPLE_ONE_IN = 100
 FILE_SAMPLING_BYTES = 2**41
 # A hot key is cut into pieces of which at least this many would fill an average shuffle partition.
 PIECES_PER_PARTITION = 8
+# When writing, every piece is a file, so the rows are cut into only about this many.
+GATHERED_PIECES = 24
 # Fewer sampled rows than this say nothing about a key.
 MIN_SAMPLED_ROWS = 10
 
+SPREAD = "_spread"
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The size that Spark itself plans with: that of the files for a scan, an upper guess after a join."""
@@ -44,21 +48,41 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def row_spread(rows: DataFrame) -> Column:
     """A number that parts even identical rows and, unlike a random one, is the same when a task is retried.
 
-    It is the row's position in its Parquet file, or else the partition that holds it.
+    It is the row's position in its Parquet file where that is known, or else the partition that holds it.
     """
+    if SPREAD in rows.columns:
+        return F.col(SPREAD)
     position_in_file = _file_metadata(rows, "row_index")
-    return F.spark_partition_id() if position_in_file is None else position_in_file
+    return F.spark_partition_id() if position_in_file is None else F.zeroifnull(position_in_file)
+
+
+def with_spread(rows: DataFrame) -> DataFrame:
+    """Keep `row_spread` as a column, ahead of steps after which Spark no longer knows a row's file."""
+    return rows.withColumn(SPREAD, row_spread(rows))
+
+
+def gather(rows: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
+    """Bring rows with equal keys together, so that they are written as few files.
+
+    Adaptive execution splits any key that outgrows a file. A key that dominates `keys_like`, a cheaper
+    table with the same keys, is also cut into pieces whatever its size.
+    """
+    pieces = None if keys_like is None else hot_key_pieces(keys_like, [keys], GATHERED_PIECES)[0]
+    if pieces is None:
+        return rows.hint("rebalance", *keys)
+    piece = F.pmod(F.xxhash64(row_spread(rows), *rows.columns), pieces)
+    return rows.withColumn("_piece", piece).hint("rebalance", *keys, "_piece").drop("_piece")
 
 
-def hot_key_pieces(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column | None]:
+def hot_key_pieces(rows: DataFrame, keys: Sequence[Sequence[str]], slots: int | None = None) -> list[Column | None]:
     """For each set of key columns, into how many pieces a row's key must be cut; None if no key is hot.
 
-    One sample serves all the sets. It only steers the balance, so no result depends on it. There are
-    at most `PIECES_PER_PARTITION` hot keys per set and shuffle partition, however large the table.
+    No piece is to hold more than one in `slots` rows, so at most `slots` keys per set are hot, however
+    large the table. One sample serves all the sets. It only steers the balance; no result depends on it.
     """
     if not keys:
         return []
-    slots = PIECES_PER_PARTITION * shuffle_partitions(rows)
+    slots = slots or PIECES_PER_PARTITION * shuffle_partitions(rows)
     hashes = [F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key)) for key in keys]
     sampled = _sample(rows).select(F.posexplode(F.array(*hashes)).alias("set", "hash"))
     counts = sampled.groupingSets([["set", "hash"], ["set"]], "set", "hash").count()

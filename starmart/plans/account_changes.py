@@ -55,14 +55,15 @@ def repair_late_accounts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         repaired = draft.append(REPAIRS, lookup(orphans.dropna(subset="account_id"), keys, ["account_id"], "inner"))
 
         parts = draft.parts_of(FACT, repaired)
+        touched = draft.read_parts(FACT, parts)
         found = repaired.select(F.col("account_id").alias(ORPHAN_ACCOUNT_ID), F.col("account_key").alias("found_key"))
-        filled = lookup(draft.read_parts(FACT, parts), found.distinct(), [ORPHAN_ACCOUNT_ID]).withColumns(
+        filled = lookup(touched, found.distinct(), [ORPHAN_ACCOUNT_ID]).withColumns(
             {
                 "account_key": F.coalesce("account_key", "found_key"),
                 ORPHAN_ACCOUNT_ID: F.when(F.col("found_key").isNull(), F.col(ORPHAN_ACCOUNT_ID)),
             }
         )
-        draft.rewrite(FACT, parts, filled.select(*fact.columns))
+        draft.rewrite(FACT, parts, filled.select(*fact.columns), parts_like=touched)
         if parts and EXCEPTIONS in draft:
             _clear_orphan_exceptions(draft)
     return repaired.select("transaction_id", "account_id", "account_key", "amount")

@@ -47,8 +47,9 @@ def merge_into_fact(warehouse: Warehouse, corrections: DataFrame) -> None:
         entering = fact_rows(replacement_rows(accepted), draft, *extra, F.lit(True).alias("corrected"))
         leaving = lookup(fact, ids, ["transaction_id"], "left_semi")
         parts = draft.parts_of(FACT, leaving.unionByName(entering, allowMissingColumns=True))
-        staying = lookup(draft.read_parts(FACT, parts), ids, ["transaction_id"], "left_anti")
-        draft.rewrite(FACT, parts, staying.unionByName(entering, allowMissingColumns=True))
+        touched = draft.read_parts(FACT, parts)
+        staying = lookup(touched, ids, ["transaction_id"], "left_anti")
+        draft.rewrite(FACT, parts, staying.unionByName(entering, allowMissingColumns=True), parts_like=touched)
         if parts:
             draft.notes.pop(VALIDATION_NOTE, None)
 

@@ -1,6 +1,7 @@
 """A flat export of the model, for dashboard imports and ad-hoc analysis."""
 
 from starmart.model.star import DIMENSIONS, Star
+from starmart.operators.skew import gather
 from starmart.sources.warehouse import Warehouse
 
 EXTRACT = "transaction_extract"
@@ -21,11 +22,13 @@ EXTRACT_COLUMNS = (
     "signed_amount",
     "is_refund",
 )
+_FOLDERS = ("year", "month")
 
 
 def export_transactions(warehouse: Warehouse, star: Star) -> str:
     """Replace the export of fully resolved transactions; returns the root of its year and month folders."""
     resolved = star.rows(*EXTRACT_COLUMNS, matched=DIMENSIONS).select(*EXTRACT_COLUMNS)
+    by_month = gather(resolved, _FOLDERS, keys_like=star.rows(*_FOLDERS))
     with warehouse.update() as draft:
-        draft.export(EXTRACT, resolved, folders=("year", "month"))
+        draft.export(EXTRACT, by_month, _FOLDERS)
     return draft.folders(EXTRACT)[0]

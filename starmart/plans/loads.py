@@ -9,7 +9,7 @@ from starmart.functions.dates import day_of_key, parse_day, utc_day
 from starmart.functions.money import total
 from starmart.model.build import dimension_tables
 from starmart.model.calendar import Calendar
-from starmart.model.fact import FACT_COLUMNS, fact_rows, orphan_account_id
+from starmart.model.fact import FACT_COLUMNS, ORPHAN_ACCOUNT_ID, fact_rows, orphan_account_id, with_row_values
 from starmart.model.schedule import Schedule
 from starmart.model.tables import DIM_DATE, FACT, KEYED_DIMENSIONS, LOADED_RUNS
 from starmart.operators.concurrency import concurrently
@@ -33,13 +33,14 @@ def load_by_month(warehouse: Warehouse, inputs: Tables) -> None:
     Its fact has one part per calendar month, and one for all other rows, so that a change rewrites
     only its months. Orphan rows keep their account id, so that a late account can claim them.
     """
-    dimensions = dimension_tables(inputs)
+    feed, dimensions = inputs["txn_feed"], dimension_tables(inputs)
     calendar = Calendar.of_days(dimensions[DIM_DATE])
     month = f"IF(date_key DIV 10000 BETWEEN {calendar.first_year} AND {calendar.last_year}, date_key DIV 100, 0)"
-    fact = fact_rows(inputs["txn_feed"], dimensions, orphan_account_id())
+    fact = fact_rows(feed, dimensions, orphan_account_id())
     with warehouse.update() as draft:
         drop_fact(draft)
-        concurrently(draft.spark, partial(draft.replace, FACT, fact, month), partial(draft.replace_all, dimensions))
+        store_fact = partial(draft.append, FACT, fact, parted_by=month, parts_like=with_row_values(feed))
+        concurrently(draft.spark, store_fact, partial(draft.replace_all, dimensions))
 
 
 def load_new_runs(warehouse: Warehouse, inputs: Tables, runs: DataFrame) -> None:
@@ -65,8 +66,8 @@ def load_new_runs(warehouse: Warehouse, inputs: Tables, runs: DataFrame) -> None
             partial(ensure_dimensions, draft, inputs),
             partial(draft.append, LOADED_RUNS, runs),
         )
-        tagged = schedule.assign(feed, "received_at")
-        draft.append(FACT, fact_rows(tagged, draft, orphan_account_id(), "run_id", keys_like=feed))
+        tagged = schedule.assign(fact_rows(feed, draft, orphan_account_id(), "received_at"), "received_at")
+        draft.append(FACT, tagged.select(*FACT_COLUMNS, ORPHAN_ACCOUNT_ID, "run_id"))
 
 
 def _received_by_last(runs: DataFrame) -> Column:

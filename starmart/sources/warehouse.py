@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from starmart.operators.concurrency import concurrently
 from starmart.operators.joins import join_groups
 from starmart.operators.reshape import literal_rows
+from starmart.operators.skew import gather
 from starmart.sources.files import Folder
 from starmart.sources.inputs import Tables
 from starmart.sources.scratch import checkpoint, scratch_folder
@@ -151,24 +152,31 @@ class Release(Tables):
         for name in names:
             self.tables.pop(name, None)
 
-    def append(self, name: str, rows: DataFrame, parted_by: str | None = None) -> DataFrame:
-        """Add `rows` to a table, creating it if need be, and return them as stored."""
+    def append(
+        self, name: str, rows: DataFrame, parted_by: str | None = None, parts_like: DataFrame | None = None
+    ) -> DataFrame:
+        """Add `rows` to a table, creating it if need be, and return them as stored.
+
+        `parts_like` is a cheaper table than `rows` in which to look for parts that need several writers.
+        """
         parted_by = self.tables[name]["parted_by"] if name in self else parted_by
         folder = f"{name}/{uuid4().hex}"
         if parted_by is None:
             rows.write.parquet(f"{self.root}/{folder}")
             written = {_WHOLE: folder}
         else:
-            written = self._write_parts(folder, rows.withColumn(_PART, F.expr(parted_by)).hint("rebalance", _PART))
+            part = F.expr(parted_by).alias(_PART)
+            keys_like = None if parts_like is None else parts_like.select(part)
+            written = self._write_parts(folder, gather(rows.select("*", part), [_PART], keys_like))
         self._register(name, rows.schema, written, parted_by)
         return self._scan(name, list(written.values()))
 
-    def rewrite(self, name: str, parts: Sequence[str], rows: DataFrame) -> None:
+    def rewrite(self, name: str, parts: Sequence[str], rows: DataFrame, parts_like: DataFrame | None = None) -> None:
         """Make `rows` the new content of some parts; a part left without rows disappears."""
         if parts:
             for part in parts:
                 self.tables[name]["parts"].pop(part, None)
-            self.append(name, rows)
+            self.append(name, rows, parts_like=parts_like)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], parted_by: str | None = None) -> None:
         """Let `rows` take the place of stored rows with the same keys, which must decide the part."""
@@ -194,7 +202,7 @@ class Release(Tables):
     def export(self, name: str, rows: DataFrame, folders: Sequence[str]) -> None:
         """Replace a table by one directory tree with a `column=value` level for each of `folders`."""
         folder = f"{name}/{uuid4().hex}"
-        rows.hint("rebalance", *folders).write.partitionBy(*folders).parquet(f"{self.root}/{folder}")
+        rows.write.partitionBy(*folders).parquet(f"{self.root}/{folder}")
         self.drop(name)
         self._register(name, rows.schema, {_WHOLE: folder})
 

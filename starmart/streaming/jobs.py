@@ -13,6 +13,7 @@ from starmart.ingest.messages import MESSAGE_INTAKE, parse_messages
 from starmart.model.fact import fact_rows, orphan_account_id
 from starmart.model.star import FeedStar
 from starmart.model.tables import FACT
+from starmart.operators.skew import with_spread
 from starmart.plans.corrections import DAILY_SPEND, StoredSummary
 from starmart.plans.loads import ensure_dimensions
 from starmart.quality.rules import exception_rows, exceptions_per_row, tests_of
@@ -51,7 +52,7 @@ def load_facts(feed: DataFrame, warehouse: Warehouse, lists: Tables, every: str
     def append(draft: Release, batch: DataFrame) -> None:
         draft.append(FACT, fact_rows(batch, draft, orphan_account_id(), "received_at"))
 
-    return start(feed, warehouse, FACT, append, every)
+    return start(with_spread(feed), warehouse, FACT, append, every)
 
 
 def validate_arrivals(

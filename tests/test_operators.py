@@ -45,6 +45,12 @@ def test_a_salted_lookup_equals_a_plain_join(one_file_of_keys, labels, how):
     assert bag(salted) == bag(one_file_of_keys.join(labels, "key", how))
 
 
+def test_rows_that_an_outer_join_left_without_a_file_still_match(spark, one_file_of_keys, labels):
+    rows = frame(spark, [(0, -1)] * 50, "key int, other int")
+    unmatched = rows.join(one_file_of_keys.toDF("other_key"), F.col("other") == F.col("other_key"), "left")
+    assert bag(lookup(unmatched, labels, ["key"])) == bag([(0, -1, None, "label 0")] * 50)
+
+
 def test_null_keys_match_on_request(one_file_of_keys, labels):
     result = lookup(one_file_of_keys, labels, ["key"], nulls_match=True)
     assert bag(result) == bag((key, LABELS.get(key)) for key in KEYS)
@@ -56,6 +62,15 @@ def test_identical_rows_from_one_file_are_spread_over_tasks(spark, one_file_of_k
         assert largest_task_share(lookup(one_file_of_keys, labels, ["key"])) < 2 / 32
 
 
+def test_gathering_keeps_ordinary_keys_together_and_cuts_a_dominant_one(spark, one_file_of_keys):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        gathered = skew.gather(one_file_of_keys, ["key"], keys_like=one_file_of_keys)
+        assert bag(gathered) == bag(one_file_of_keys)
+        assert largest_task_share(gathered) < 1 / 8
+        twice = skew.gather(one_file_of_keys.union(one_file_of_keys), ["key"], keys_like=one_file_of_keys)
+        assert twice.select("key", F.spark_partition_id()).distinct().filter("key > 0").count() == 1500
+
+
 def test_the_size_check_chooses_between_broadcast_and_salt(spark, one_file_of_keys, labels):
     def plan_with_limit(limit):
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
