@@ -23,6 +23,7 @@ _MIN_VARIANCE = 0.01
 def plausible_ranges(star: Star, deviations: float = 3.0) -> DataFrame:
     """Per category, the purchase amounts that remain when log-scale outliers are trimmed until none is left.
 
+    `deviations` must be at least 1, or a whole category could be trimmed away.
     The fact is read once, into counts per amount. What remains of a category is always a range of
     amounts, so each further pass needs only those counts and one row per category.
     """

@@ -30,20 +30,23 @@ class Lookup:
     nulls_match: bool = False
     table_rows: int | None = None
 
-    def is_small(self) -> bool:
-        """Whether the table may be broadcast."""
-        return (self.table_rows is not None and self.table_rows <= SMALL_TABLE_ROWS) or fits_broadcast(self.table)
+    @property
+    def is_short(self) -> bool:
+        """Whether the table is known to be small, whatever Spark estimates."""
+        return self.table_rows is not None and self.table_rows <= SMALL_TABLE_ROWS
 
 
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame | None = None) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to several tables in turn.
 
-    A table that is checked to be small is broadcast. Otherwise both sides are shuffled, with each
-    hot key of `rows` (null included) spread over several tasks and its table row copied to each;
-    `rows` are spared a sort where the table's partitions are small enough to hash.
+    A table is broadcast only if its length is known to be small, or by Spark itself under the
+    session's threshold. Otherwise both sides are shuffled, with each hot key of `rows` (null
+    included) spread over several tasks and its table row copied to each. `rows` are spared a sort
+    where the table's partitions are small enough to hash.
+
     `keys_like` is a cheaper (or, for a stream, a static) table in which to look for the hot keys.
     """
-    large = [step for step in lookups if not step.is_small()]
+    large = [step for step in lookups if not (step.is_short or fits_broadcast(step.table))]
     found = hot_key_pieces(rows if keys_like is None else keys_like, [step.on for step in large])
     pieces = {step: count for step, count in zip(large, found) if count is not None}
     if pieces:
@@ -54,9 +57,9 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame
             rows = rows.withColumn(_SALT, (F.col(SPREAD) % pieces[step]).cast("int"))
             table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces[step] - 1)))
             on.append(_SALT)
-        if step not in large:
+        if step.is_short:
             table = F.broadcast(table)
-        elif fits_hash_join(step.table):
+        elif step in large and fits_hash_join(step.table):
             table = table.hint("shuffle_hash")
         rows = join_groups(rows, table, on, step.how) if step.nulls_match else rows.join(table, on, step.how)
     return rows.drop(SPREAD, _SALT) if pieces else rows

@@ -8,8 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Compressed bytes; unpacked into a hash table they take some twenty times as much.
-HASHED_PARTITION_BYTES = 4 * 2**20
+# Compressed bytes; unpacked into a hash table they can take fifty times as much.
+HASHED_PARTITION_BYTES = 2 * 2**20
 # One row in this many is sampled.
 SAMPLE_ONE_IN = 100
 # From this size on a table has files enough to be sampled by whole files, which spares reading the rest.

@@ -11,6 +11,7 @@ from starmart.functions.expressions import Expression, as_column, names_in
 from starmart.functions.money import IS_REFUND, ratio, total
 from starmart.model.star import Star
 from starmart.operators.joins import join_groups
+from starmart.operators.reshape import record
 from starmart.quality.rules import STANDARD_RULES, Rule, exceptions_per_row, find_exceptions, tests_of
 
 CORE_MEASURES = ("total_transactions", "net_revenue", "gross_amount", "average_ticket", "refund_count", "refund_rate")
@@ -96,6 +97,7 @@ def year_region_category_cube(star: Star) -> DataFrame:
 
     The fact is first reduced to one row per account, year and category. An account has one region,
     so distinct counts add up across regions and only four groupings need the account-level rows.
+    Those four are spelled out after the shuffle by account, where `cube` would shuffle every copy.
     """
     additive = [F.sum("txn_count").alias("txn_count"), total("net_revenue").alias("net_revenue")]
     per_account = (
@@ -103,11 +105,17 @@ def year_region_category_cube(star: Star) -> DataFrame:
         .groupBy(F.when(F.col("account_listed"), F.col("account_ref")).alias("account"), "region", "year", "category")
         .agg(F.count("*").alias("txn_count"), total("signed_amount").alias("net_revenue"))
     )
-    groupings = [["account", "region", *kept] for kept in (["year", "category"], ["year"], ["category"], [])]
-    subtotals = per_account.groupingSets(groupings, *groupings[0]).agg(
-        (F.grouping("year") == 1).alias("all_years"), (F.grouping("category") == 1).alias("all_categories"), *additive
-    )
     cell = ["all_years", "all_categories", "year", "category"]
+    either = (False, True)
+    levels = [record(all_years=years, all_categories=categories) for years in either for categories in either]
+    subtotals = (
+        per_account.repartition("account")
+        .select("*", F.inline(F.array(*levels)))
+        .withColumn("year", F.when(~F.col("all_years"), F.col("year")))
+        .withColumn("category", F.when(~F.col("all_categories"), F.col("category")))
+        .groupBy("account", "region", *cell)
+        .agg(*additive)
+    )
     by_region = subtotals.groupBy(*cell, "region").agg(F.count("account").alias("active_accounts"), *additive)
     cube = by_region.groupingSets([[*cell, "region"], cell], *cell, "region").agg(
         (F.grouping("region") == 1).alias("all_regions"), F.sum("active_accounts").alias("active_accounts"), *additive

@@ -55,7 +55,8 @@ def monthly_measures(
         totals = _fill_calendar(totals, by, star.calendar, "1 MONTH")
     timeline = _timeline(by, month_index(F.col("date")))
     months = _compare(totals, timeline, previous=_steps_back(1, timeline), last_year=_steps_back(12, timeline))
-    return months.withColumns({"year": F.year("date"), "month": F.month("date")}).drop("date")
+    figures = months.drop(*by, "date").columns
+    return months.select(*by, F.year("date").alias("year"), F.month("date").alias("month"), *figures)
 
 
 def quarterly_measures(star: Star, by: Sequence[str] = (), where: Expression = "TRUE") -> DataFrame:

@@ -8,10 +8,14 @@ from starmart.sources.files import Folder
 from starmart.sources.inputs import SCHEMAS, Inputs
 from starmart.sources.scratch import scratch_folder
 
+# A smaller file costs more to open than a further task gains.
+_MIN_FILE_ROWS = 40_000
+
 
 def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, read with the declared schema of the input `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    # By default Spark skips a file that lands with a modification time over a week behind the newest.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -27,6 +31,8 @@ def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
     files = len(rows.inputFiles())
     if files < enough:
         folder = f"{scratch_folder(inputs.spark, 'replay')}/{table}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough)).parquet(folder)
+        count, one_per_core = rows.count(), batches * inputs.spark.sparkContext.defaultParallelism
+        wanted = max(enough, min(one_per_core, count // _MIN_FILE_ROWS))
+        rows.write.option("maxRecordsPerFile", math.ceil(count / wanted)).parquet(folder)
         files = len(Folder(inputs.spark, folder).names())
     return arriving(inputs.spark, folder, table, math.ceil(files / batches))

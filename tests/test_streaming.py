@@ -1,5 +1,7 @@
 """Each stream is stopped at the two awkward moments of a batch, and must still end up exact."""
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -21,7 +23,7 @@ from tests.support import at, bag, run_sql
 
 @pytest.fixture
 def run_with_stops(spark, tmp_path, monkeypatch, stop_next_release):
-    """Land a table as three interleaved files. Stop the job before releasing the second, and after the third."""
+    """Land a table as three ever older files. Stop the job before releasing the second, and after the third."""
     landing = tmp_path / "landing"
     landing.mkdir()
     add_text = Folder.add_text
@@ -36,6 +38,8 @@ def run_with_stops(spark, tmp_path, monkeypatch, stop_next_release):
         stops = [None, stop_next_release, lambda: monkeypatch.setattr(Folder, "add_text", release_then_fail)]
         for number, stop in enumerate(stops):
             pq.write_table(rows[number::3], landing / f"{number}.parquet")
+            months_ago = time.time() - number * 30 * 86_400
+            os.utime(landing / f"{number}.parquet", (months_ago, months_ago))
             if stop:
                 stop()
                 with pytest.raises(StreamingQueryException, match="stopped for the test"):
