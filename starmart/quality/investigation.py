@@ -7,9 +7,11 @@ from starmart.functions.money import or_zero, total
 from starmart.model.corrections import latest_corrections, replacement_rows
 from starmart.model.fact import with_row_values
 from starmart.model.star import FeedStar, Star
+from starmart.operators.joins import lookup
 from starmart.operators.reshape import aggregate_rows, record, stack
 from starmart.quality.rules import exception_rows
-from starmart.sources.inputs import Tables
+from starmart.sources.inputs import TRANSACTION_COLUMNS, Tables
+from starmart.sources.scratch import materialize
 
 # Which fact rows each revenue total covers, and which rows are lost on the way to the next.
 RECONCILIATION_STAGES = {
@@ -84,3 +86,29 @@ def correction_effects(star: FeedStar, corrections: DataFrame) -> DataFrame:
         .agg(F.sum("before").alias("before_count"), F.sum("after").alias("after_count"))
         .withColumn("status", status)
     )
+
+
+def revenue_corrections(star: FeedStar, corrections: DataFrame) -> DataFrame:
+    """What applying the corrections would do to each month, so that it can be signed off before a merge.
+
+    A transaction is `voided`, `replaced` or, if the feed lacks it, `added`. One that moves to another
+    month is removed from the first and added to the second. Rows on no calendar day have a null month.
+    """
+    in_force = materialize(latest_corrections(corrections))
+    feed = star.tables["txn_feed"].select(*TRANSACTION_COLUMNS)
+    removed = materialize(lookup(feed, in_force.select("transaction_id", "is_void"), ["transaction_id"], "inner"))
+    in_feed = removed.select("transaction_id").distinct().withColumn("kind", F.lit("replaced"))
+    added = replacement_rows(in_force).join(in_feed, "transaction_id", "left").fillna({"kind": "added"})
+    removal = {"kind": F.when(F.col("is_void"), "voided").otherwise("replaced"), "adds": F.lit(False)}
+    changes = removed.withColumns(removal).drop("is_void").unionByName(added.withColumn("adds", F.lit(True)))
+    adds, net = F.col("adds"), F.col("signed_amount")
+    return (
+        star.over(changes)
+        .rows("year", "month")
+        .groupBy("year", "month", "kind")
+        .agg(
+            F.count_if(~adds).alias("rows_removed"),
+            F.count_if(adds).alias("rows_added"),
+            or_zero(F.sum(F.when(adds, net).otherwise(-net))).alias("net_change"),
+        )
+    )

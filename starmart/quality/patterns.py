@@ -1,4 +1,4 @@
-"""Faults that only show across rows: double charges, refunds without a purchase, silent merchants."""
+"""Faults that only show across rows: double charges, refunds without a purchase, and missing data."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from starmart.functions.money import IS_PURCHASE, IS_REFUND, TOTAL
 from starmart.model.star import Star
 from starmart.operators.joins import lookup
 from starmart.operators.versions import as_of
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import checkpoint, materialize
 
 _CHARGE = ("account_ref", "merchant_ref", "amount")
 
@@ -76,3 +76,29 @@ def silent_stretches(star: Star, min_days: int = 7) -> DataFrame:
         .filter(F.col("gap_days") >= min_days)
     )
     return star.describe(gaps, "merchant", "merchant_id").select("merchant_id", "gap_start", "gap_end", "gap_days")
+
+
+def daily_volume_check(star: Star, weeks: int = 8) -> DataFrame:
+    """Each day's rows against the median of the same weekday in the `weeks` before: no rule sees a lost file.
+
+    A day is `missing`, `low` or `high` if it is off by more than half, and also by more than
+    three standard deviations of a random count. Days before the first row and after the last are left out.
+    """
+    counts = checkpoint(star.rows("date", matched=("date",)).groupBy("date").agg(F.count("*").alias("txn_count")))
+    first, last = counts.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
+    days = star.dimension("date").filter(F.unix_date("date").between(F.lit(first), F.lit(last)))
+    earlier = Window.partitionBy("day_of_week").orderBy("date").rowsBetween(-weeks, -1)
+    rows, usual = F.col("txn_count"), F.col("usual_count")
+    status = (
+        F.when(usual.isNull(), "no_history")
+        .when(F.abs(rows - usual) <= F.greatest(usual / 2, 3 * F.sqrt(usual + 1)), "normal")
+        .when(rows == 0, "missing")
+        .when(rows < usual, "low")
+        .otherwise("high")
+    )
+    return (
+        days.join(counts, "date", "left")
+        .fillna({"txn_count": 0})
+        .select("date", "day_of_week", "txn_count", F.percentile("txn_count", 0.5).over(earlier).alias("usual_count"))
+        .withColumn("status", status)
+    )

@@ -63,6 +63,12 @@ def exception_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return investigation.correction_effects(FeedStar(inputs), inputs["txn_corrections"])
 
 
+def correction_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows and revenue that voids, replacements and additions move in each month."""
+    inputs = Inputs(spark, sf_dir)
+    return investigation.revenue_corrections(FeedStar(inputs), inputs["txn_corrections"])
+
+
 def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Violations of the built model's primary and unique keys."""
     return constraints.audit_unique(model_tables(Inputs(spark, sf_dir), strict=False))
@@ -110,6 +116,12 @@ def date_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repairs.repaired_dates(Inputs(spark, sf_dir)["txn_feed"])
 
 
+def account_id_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unlisted account ids, and the listed account that each is a misspelling of."""
+    inputs = Inputs(spark, sf_dir)
+    return repairs.repaired_account_ids(inputs["txn_feed"], inputs["accounts"])
+
+
 def label_conformance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One label for the variant spellings of each region, segment and category."""
     inputs = Inputs(spark, sf_dir)
@@ -138,5 +150,10 @@ def feed_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return patterns.silent_stretches(FeedStar.read(spark, sf_dir))
 
 
+def feed_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each day's volume against what is usual, flagging days that were lost or loaded twice."""
+    return patterns.daily_volume_check(FeedStar.read(spark, sf_dir))
+
+
 def _lists(inputs: Tables) -> Tables:
     return {"account": inputs["accounts"], "merchant": inputs["merchants"]}

@@ -1,4 +1,4 @@
-"""Suggested fixes for source values: dates in other layouts, variant labels and retired merchant ids."""
+"""Suggested fixes for source values: dates in other layouts, variant spellings and retired merchant ids."""
 
 import unicodedata
 
@@ -13,7 +13,7 @@ from starmart.operators.chains import chain_ends
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import stack
 from starmart.sources.inputs import Tables
-from starmart.sources.scratch import checkpoint
+from starmart.sources.scratch import checkpoint, materialize
 
 
 def repaired_dates(feed: DataFrame) -> DataFrame:
@@ -25,6 +25,34 @@ def repaired_dates(feed: DataFrame) -> DataFrame:
     )
 
 
+def repaired_account_ids(feed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each unlisted account id in the feed, the listed one that differs only in case or outer spaces.
+
+    The `status` is `matched` if there is exactly one such account, else `ambiguous` or `unknown`.
+    """
+    plain = F.upper(F.trim("account_id"))
+    alike = accounts.groupBy(plain.alias("plain")).agg(F.count("*").alias("alike"), F.min("account_id").alias("listed"))
+    orphans = _unlisted_ids(feed, accounts, "account_id").withColumn("plain", plain)
+    matched = F.col("alike") == 1
+    return lookup(materialize(orphans), alike, ["plain"]).select(
+        "account_id",
+        F.when(matched, "matched").when(F.col("alike") > 1, "ambiguous").otherwise("unknown").alias("status"),
+        F.when(matched, F.col("listed")).alias("repaired_account_id"),
+        "txn_count",
+        "net_revenue",
+    )
+
+
+def _unlisted_ids(feed: DataFrame, members: DataFrame, id_column: str) -> DataFrame:
+    return (
+        with_row_values(feed)
+        .dropna(subset=id_column)
+        .groupBy(id_column)
+        .agg(F.count("*").alias("txn_count"), total("signed_amount").alias("net_revenue"))
+        .join(members, id_column, "left_anti")
+    )
+
+
 def conformed_labels(attributes: Tables) -> DataFrame:
     """For each spelling of a label, the most used spelling that is alike apart from case and spacing.
 
@@ -65,13 +93,7 @@ def resolve_successors(feed: DataFrame, merchants: DataFrame, successors: DataFr
     links = successors.dropna().join(listed, "merchant_id", "left_anti")
     chains = chain_ends(links.select(F.col("merchant_id").alias("node"), F.col("successor_id").alias("next")))
     ends = lookup(chains, listed.select(F.col("merchant_id").alias("end"), F.lit(True).alias("resolved")), ["end"])
-    orphans = (
-        with_row_values(feed)
-        .filter(F.col("merchant_id").isNotNull())
-        .groupBy("merchant_id")
-        .agg(F.count("*").alias("txn_count"), total("signed_amount").alias("net_revenue"))
-        .join(listed, "merchant_id", "left_anti")
-    )
+    orphans = _unlisted_ids(feed, merchants, "merchant_id")
     resolved, loops = F.col("resolved"), F.col("node").isNotNull() & F.col("end").isNull()
     return orphans.join(ends, F.col("merchant_id") == F.col("node"), "left").select(
         "merchant_id",

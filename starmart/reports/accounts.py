@@ -74,6 +74,38 @@ def concentration(star: Star) -> DataFrame:
     )
 
 
+def year_on_year_bridge(star: Star) -> DataFrame:
+    """Why each segment's quarter differs from a year earlier: accounts gained, grown, shrunk and lost.
+
+    Last year's net revenue plus the four effects is this year's. The calendar's first year, and
+    quarters in which no listed account has a row yet, are left out.
+    """
+    # Each row counts in its own year, and as last year's figure in the next.
+    rows = star.rows("year", "quarter", matched=("date",)).withColumn("years_on", F.explode(F.lit([0, 1])))
+    amount, years_on = F.zeroifnull("signed_amount"), F.col("years_on")
+    per_account = rows.groupBy("account_ref", (F.col("year") + years_on).alias("year"), "quarter").agg(
+        total(F.when(years_on == 1, amount)).alias("then"), total(F.when(years_on == 0, amount)).alias("now")
+    )
+    compared = per_account.filter(F.col("year").between(star.calendar.first_year + 1, star.calendar.last_year))
+    then, now = F.col("then"), F.col("now")
+    steps = {
+        "net_revenue_ly": then,
+        "gained": F.when(then.isNull(), now),
+        "grown": F.when(now > then, now - then),
+        "shrunk": F.when(now < then, now - then),
+        "lost": F.when(now.isNull(), -then),
+        "net_revenue": now,
+    }
+    return (
+        star.describe(compared, "account", "segment")
+        .groupBy("year", "quarter", "segment")
+        .agg(F.count(now).alias("active_accounts"), *(or_zero(F.sum(step)).alias(name) for name, step in steps.items()))
+        .withColumn("traded", F.max("active_accounts").over(Window.partitionBy("year", "quarter")) > 0)
+        .filter("traded")
+        .drop("traded")
+    )
+
+
 def revenue_by_past_region(star: FeedStar, updates: DataFrame) -> DataFrame:
     """Monthly net revenue by the region that each account was in on the day of the transaction."""
     per_day = (

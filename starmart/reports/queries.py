@@ -124,6 +124,11 @@ def account_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accounts.concentration(FeedStar.read(spark, sf_dir))
 
 
+def revenue_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each segment's change on the same quarter last year, split by what its accounts did."""
+    return accounts.year_on_year_bridge(FeedStar.read(spark, sf_dir))
+
+
 def revenue_by_region_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly net revenue by the region each account was in at the time."""
     inputs = Inputs(spark, sf_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from starmart.model.build import model_tables
 from starmart.model.star import FeedStar, TableStar
 from starmart.model.tables import EXCEPTIONS, FACT
-from starmart.quality import constraints, history, queries
+from starmart.quality import constraints, history, patterns, queries, repairs
 from starmart.quality.rules import STANDARD_RULES, Rule, find_exceptions
 from starmart.quality.validation import Summary, validate
 from tests.samples import EDGE_SHARE
@@ -32,6 +32,11 @@ def test_the_date_rule_follows_the_stored_calendar(model):
     assert sorted(row.transaction_id for row in hits.collect()) == ["T06", "T10", "T11"]
 
 
+def test_without_a_qualifying_year_every_row_breaks_the_date_rule(make_inputs):
+    star = FeedStar(make_inputs(txn_feed=[txn("T", day=f"{year}-06-01") for year in range(1900, 2001)]))
+    assert bag(find_exceptions(star)) == bag([("T", "missing_or_out_of_range_date", "error")] * 101)
+
+
 def test_stored_exceptions_share_one_detection_time(spark, odd_dir):
     exceptions = queries.dq_exceptions(spark, odd_dir)
     expected = model_rows(odd_dir, "SELECT transaction_id, rule, severity FROM exceptions")
@@ -96,3 +101,20 @@ def test_history_follows_each_runs_calendar_and_replaces_only_a_rerecorded_run(m
     assert date_rule_counts() == bag([(1, 100, 0), (2, 101, 1), (3, 102, 0)])
     history.record_runs(warehouse, FeedStar(make_inputs(txn_feed=feed[:5])), runs.filter("run_id = 2"))
     assert date_rule_counts() == bag([(1, 100, 0), (2, 5, 0), (3, 102, 0)])
+
+
+def test_lost_thin_and_doubled_days_stand_out_but_quiet_sundays_do_not(make_inputs):
+    volumes = {day: 3 if day % 7 == 0 else 40 for day in range(1, 31)} | {22: 0, 23: 10, 24: 80}
+    feed = [txn("T", day=f"2024-01-{day:02}") for day, rows in volumes.items() for _ in range(rows)]
+    days = patterns.daily_volume_check(FeedStar(make_inputs(txn_feed=feed))).collect()
+    flagged = {row.date.day: row.status for row in days if row.status != "normal"}
+    assert flagged == dict.fromkeys(range(1, 8), "no_history") | {22: "missing", 23: "low", 24: "high"}
+
+
+def test_an_account_id_is_repaired_only_if_one_listed_account_fits(make_inputs):
+    accounts = [(name, None, None, None) for name in ("A1", "Bb", "bB")]
+    feed = [txn("T", name) for name in (" a1 ", " a1 ", "BB", "A 1", "A1", None)]
+    inputs = make_inputs(accounts=accounts, txn_feed=feed)
+    assert bag(repairs.repaired_account_ids(inputs["txn_feed"], inputs["accounts"])) == bag(
+        [(" a1 ", "matched", "A1", 2, 20), ("BB", "ambiguous", None, 1, 10), ("A 1", "unknown", None, 1, 10)]
+    )

@@ -17,6 +17,7 @@ SINGLE_PASS = [
     "exceptions_with_facts",
     "executive_summary",
     "fact_transaction",
+    "feed_completeness",
     "feed_gaps",
     "filtered_measures",
     "headline_measures",
@@ -25,6 +26,7 @@ SINGLE_PASS = [
     "net_revenue_ytd",
     "opening_cohorts",
     "quality_report",
+    "revenue_bridge",
     "revenue_by_region_as_of",
     "rolling_revenue",
     "spend_explorer",
