@@ -32,7 +32,7 @@ from starmart.model.dimensions import typed_accounts
 from starmart.model.fact import with_row_values
 from starmart.model.tables import DIM_DATE, FACT
 from starmart.operators.joins import Lookup, lookup_all
-from starmart.operators.skew import fits_broadcast
+from starmart.operators.sizing import JoinMethod, join_method
 from starmart.sources.inputs import Inputs, Tables, columns_of
 
 # Smallest first, so that cheap joins thin the rows out before one that may shuffle.
@@ -93,12 +93,13 @@ class Star(ABC):
     def lookup(self, name: str, *attributes: str, how: str = "left") -> Lookup:
         """The join that brings in a dimension's attributes, for use beside a caller's own lookups."""
         members = self.dimension(name).select(f"{name}_ref", *attributes)
-        days = len(self.calendar) if name == "date" and not fits_broadcast(members) else None
+        days = len(self.calendar) if name == "date" and join_method(members) is not JoinMethod.BROADCAST else None
         return Lookup(members, [f"{name}_ref"], how, table_rows=days)
 
     def describe(self, rows: DataFrame, name: str, *attributes: str) -> DataFrame:
         """Add attributes to an aggregate with few rows per `<name>_ref`, dropping those of no member."""
-        return rows.join(self.dimension(name).select(f"{name}_ref", *attributes), f"{name}_ref")
+        members = self.lookup(name, *attributes).table
+        return rows.join(join_method(members).apply(members), f"{name}_ref")
 
     @abstractmethod
     def _date_ref(self, day: Column) -> Column:

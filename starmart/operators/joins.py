@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import SPREAD, fits_broadcast, fits_hash_join, hot_key_pieces, with_spread
+from starmart.operators.sizing import JoinMethod, join_method
+from starmart.operators.skew import SPREAD, hot_key_pieces, with_spread
 
 # A table of narrow, fixed-width rows is a few megabytes at this length.
 SMALL_TABLE_ROWS = 100_000
@@ -18,6 +19,8 @@ _SALT = "_salt"
 class Lookup:
     """A join to a `table` in which no key is frequent.
 
+    The table may be read once more to check its size, so materialize one that is costly to compute.
+
     Attributes:
         how: "left", "inner", "left_semi" or "left_anti".
         nulls_match: treat null keys as equal.
@@ -39,14 +42,12 @@ class Lookup:
 def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame | None = None) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to several tables in turn.
 
-    A table is broadcast only if its length is known to be small, or by Spark itself under the
-    session's threshold. Otherwise both sides are shuffled, with each hot key of `rows` (null
-    included) spread over several tasks and its table row copied to each. `rows` are spared a sort
-    where the table's partitions are small enough to hash.
-
-    `keys_like` is a cheaper (or, for a stream, a static) table in which to look for the hot keys.
+    A table is broadcast only if it is known or checked to be small. Otherwise both sides are shuffled,
+    with each hot key of `rows` (null included) spread over several tasks and its table row copied to
+    each. `keys_like` is a cheaper (or, for a stream, a static) table in which to look for the hot keys.
     """
-    large = [step for step in lookups if not (step.is_short or fits_broadcast(step.table))]
+    methods = {step: join_method(step.table) for step in lookups if not step.is_short}
+    large = [step for step, method in methods.items() if method is not JoinMethod.BROADCAST]
     found = hot_key_pieces(rows if keys_like is None else keys_like, [step.on for step in large])
     pieces = {step: count for step, count in zip(large, found) if count is not None}
     if pieces:
@@ -57,10 +58,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame
             rows = rows.withColumn(_SALT, (F.col(SPREAD) % pieces[step]).cast("int"))
             table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces[step] - 1)))
             on.append(_SALT)
-        if step.is_short:
-            table = F.broadcast(table)
-        elif step in large and fits_hash_join(step.table):
-            table = table.hint("shuffle_hash")
+        table = F.broadcast(table) if step.is_short else methods[step].apply(table)
         rows = join_groups(rows, table, on, step.how) if step.nulls_match else rows.join(table, on, step.how)
     return rows.drop(SPREAD, _SALT) if pieces else rows
 

@@ -1,4 +1,4 @@
-"""Telling how large a table is, finding its hot keys, and spreading their rows over several tasks."""
+"""Finding a table's hot keys and spreading their rows over several tasks."""
 
 import math
 from collections import defaultdict
@@ -8,8 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Compressed bytes; unpacked into a hash table they can take fifty times as much.
-HASHED_PARTITION_BYTES = 2 * 2**20
+from starmart.operators.sizing import estimated_bytes, shuffle_partitions
+
 # One row in this many is sampled.
 SAMPLE_ONE_IN = 100
 # From this size on a table has files enough to be sampled by whole files, which spares reading the rest.
@@ -24,27 +24,6 @@ MIN_SAMPLED_ROWS = 10
 SPREAD = "_spread"
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The size that Spark itself plans with: that of the files for a scan, an upper guess after a join."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
-def fits_hash_join(table: DataFrame) -> bool:
-    """Whether one shuffle partition of the table is small enough to be held in a task's memory."""
-    return estimated_bytes(table) <= HASHED_PARTITION_BYTES * shuffle_partitions(table)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many partitions the session shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def row_spread(rows: DataFrame) -> Column:
     """A number that parts even identical rows and, unlike a random one, is the same when a task is retried.
 

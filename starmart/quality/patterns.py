@@ -50,13 +50,14 @@ def match_refunds(star: Star) -> DataFrame:
         .select("transaction_id", "account_ref", "merchant_ref", F.abs("amount").alias("amount"), "txn_day")
         .dropna(subset=["amount", "txn_day"])
     )
+    refund_days = materialize(refunds.select(*_CHARGE, "txn_day").distinct())
     purchases = (
-        lookup(star.rows(where=IS_PURCHASE), refunds.select(*_CHARGE).distinct(), _CHARGE, "left_semi")
+        lookup(star.rows(where=IS_PURCHASE), refund_days.select(*_CHARGE), _CHARGE, "left_semi")
         .groupBy(*_CHARGE, "txn_day")
         .agg(F.min("transaction_id").alias("purchase_id"), F.max("txn_day").alias("purchase_day"))
         .filter(F.col("purchase_day").isNotNull())
     )
-    matches = as_of(refunds.select(*_CHARGE, "txn_day").distinct(), purchases, _CHARGE, "txn_day")
+    matches = materialize(as_of(refund_days, purchases, _CHARGE, "txn_day"))
     return lookup(refunds, matches, [*_CHARGE, "txn_day"]).select(
         "transaction_id",
         F.col("txn_day").alias("refund_date"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import IS_REFUND, total
 from starmart.model.star import Star
 from starmart.operators.joins import lookup
-from starmart.operators.skew import fits_broadcast
+from starmart.operators.sizing import JoinMethod, join_method
 from starmart.reports.measures import derived_measures
 from starmart.reports.views import daily_spend
 from starmart.sources.scratch import checkpoint
@@ -63,7 +63,7 @@ def match_filters(cells: DataFrame, filters: DataFrame, attributes: Sequence[str
     unrestricted = F.lit("*")
     lists = {f"_{name}": _tagged_list(name) for name in attributes}
     index = filters.withColumns(lists).withColumn("_tag", F.explode(F.coalesce(*lists, F.array(unrestricted))))
-    if not fits_broadcast(index):
+    if join_method(index) is not JoinMethod.BROADCAST:
         # The cells are then read twice, first to find their frequent labels.
         cells = checkpoint(cells)
     tagged = cells.withColumns({f"_own_{name}": _tag(name, F.col(name)) for name in attributes})

@@ -8,7 +8,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import skew
+from starmart.operators import sizing, skew
 from starmart.operators.chains import chain_ends
 from starmart.operators.concurrency import concurrently
 from starmart.operators.joins import lookup
@@ -76,12 +76,22 @@ def test_the_size_check_chooses_between_broadcast_and_salt(spark, one_file_of_ke
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
             return final_plan(lookup(one_file_of_keys, labels, ["key"]))
 
-    size = skew.estimated_bytes(labels)
+    size = sizing.estimated_bytes(labels)
     assert "BroadcastHashJoin" in plan_with_limit(size) and "_salt" not in plan_with_limit(size)
     assert "_salt" in plan_with_limit(size - 1)
     assert "Broadcast" not in plan_with_limit(size // 100)
 
 
+@pytest.mark.parametrize(
+    ("rows", "join"), [(1_000, "BroadcastHashJoin"), (200_000, "ShuffledHashJoin"), (600_000, "SortMergeJoin")]
+)
+def test_small_files_that_unpack_to_much_are_not_broadcast(spark, rows, join):
+    table = materialize(spark.range(rows).withColumn("name", F.repeat(F.lit("x"), 1000)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        assert sizing.estimated_bytes(table) < 10 * 2**20
+        assert join in final_plan(lookup(spark.range(10), table, ["id"]))
+
+
 def test_even_keys_are_not_salted(spark):
     assert skew.hot_key_pieces(spark.range(5000), [["id"]]) == [None]
 
