@@ -180,9 +180,7 @@ class Release(Tables):
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], parted_by: str | None = None) -> None:
         """Let `rows` take the place of stored rows with the same keys, which must decide the part."""
-        if name not in self:
-            self.append(name, rows, parted_by)
-            return
+        self._register(name, rows.schema, {}, parted_by)
         rows = checkpoint(rows)
         parts = self.parts_of(name, rows)
         kept = join_groups(self.read_parts(name, parts), rows.select(*keys), keys, "left_anti")

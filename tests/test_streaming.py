@@ -83,6 +83,20 @@ def test_a_message_repeated_after_a_restart_is_still_recognised(make_inputs, war
     assert bag(warehouse.read(MESSAGE_INTAKE.quarantine)) == bag([(*bad, "bad_shape")])
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, edge_inputs, warehouse, tmp_path):
+    landing = str(tmp_path / "landing")
+    edge_inputs["txn_feed"].write.parquet(f"{landing}/first")
+    query = jobs.load_facts(arriving(spark, landing, "txn_feed"), warehouse, edge_inputs, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert warehouse.read(FACT).count() == 12
+        edge_inputs["txn_feed"].write.parquet(f"{landing}/second")
+        query.processAllAvailable()
+        assert warehouse.read(FACT).count() == 24
+    finally:
+        query.stop()
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, odd_inputs, warehouse):
     settings = spark.conf.getAll
     query = jobs.drop_redeliveries(replay(odd_inputs, "txn_feed"), warehouse)
