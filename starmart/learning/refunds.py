@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.model.star import Star
 from starmart.operators.joins import Lookup, lookup_all
+from starmart.operators.skew import with_spread
 from starmart.sources.scratch import materialize
 
 # Refunds mostly follow their purchase within weeks; these cut the days since a like charge into bands.
@@ -57,7 +58,7 @@ def _repeated_charges(star: Star) -> DataFrame:
 
 
 def _with_features(star: Star, where: Column, repeats: DataFrame) -> DataFrame:
-    rows = star.rows(where=where).withColumn("charge", _charge())
+    rows = with_spread(star.rows(where=where)).withColumn("charge", _charge())
     return lookup_all(rows, [star.lookup("merchant", "category"), Lookup(repeats, ["charge", "txn_day"])]).withColumns(
         {
             "delay": sum((F.col("days_since") > days).cast("int") for days in _DELAY_BANDS),

@@ -50,6 +50,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame
     large = [step for step, method in methods.items() if method is not JoinMethod.BROADCAST]
     found = hot_key_pieces(rows if keys_like is None else keys_like, [step.on for step in large])
     pieces = {step: count for step, count in zip(large, found) if count is not None}
+    helpers = {SPREAD, _SALT} - set(rows.columns)
     if pieces:
         rows = with_spread(rows)
     for step in lookups:
@@ -60,7 +61,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame
             on.append(_SALT)
         table = F.broadcast(table) if step.is_short else methods[step].apply(table)
         rows = join_groups(rows, table, on, step.how) if step.nulls_match else rows.join(table, on, step.how)
-    return rows.drop(SPREAD, _SALT) if pieces else rows
+    return rows.drop(*helpers) if pieces else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", **options) -> DataFrame:
