@@ -13,6 +13,11 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with scheme and escapes, as other file libraries need it."""
+        return self._fs.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The visible entries in order of name; none if the folder does not exist."""
         folder = self._to_path(self.path)
@@ -34,11 +39,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        """`add_bytes` for text."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; an existing file is never replaced."""
         pending, final = self._to_path(self.path, f".{uuid4().hex}"), self._to_path(self.path, name)
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(pending, final):
