@@ -8,16 +8,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm import warc
 from starmart.llm.arrays import list_offsets
 from starmart.llm.bpe import BytePairCodec
+from starmart.llm.cross_entropy import cross_entropy_difference
 from starmart.llm.decontamination import find_leaks
 from starmart.llm.language_id import fit_language_model, language_of
 from starmart.llm.near_duplicates import near_duplicate_groups
-from starmart.llm.runtime import spread_out
+from starmart.llm.runtime import broadcast_if_short, spread_out, stored
+from starmart.llm.search import SearchIndex
 from starmart.llm.secret_scan import RANDOM, find_secrets
+from starmart.llm.suffix_dedup import remove_repeats
+from starmart.llm.token_files import read_token_files, write_token_files
+from starmart.llm.tokenizer import BatchTokenizer
+from starmart.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
+QUERY_ONE_IN = 20
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -30,6 +39,23 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's record, after writing whole-file gzip archives, normalising them and reading them by offset."""
+    folder = scratch_folder(spark, "archives")
+    archives = warc.write_pages(spread_out(read_table(spark, sf_dir, "pages")), f"{folder}/whole")
+    records = warc.read_records(warc.read_index(warc.normalise(archives, f"{folder}/seekable")))
+    records = stored(records.withColumn("size", F.octet_length("payload").cast("long")).drop("payload", "url", "date"))
+    sizes = records.dropna(subset="size").groupBy(F.col("record_id").alias("refers_to")).agg(F.max("size").alias("size"))
+    revisits = records.dropna(subset="refers_to").drop("size").join(sizes.hint("merge"), "refers_to", "left")
+    return revisits.unionByName(records.filter("refers_to IS NULL")).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        F.col("size").alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language. A third is `held_out` of the fit, so that accuracy can be measured."""
     docs = _documents(spark, sf_dir)
@@ -60,6 +86,28 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, sf_dir), shingle_words=4)
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur again, with a digest of the rest."""
+    cut = remove_repeats(_documents(spark, sf_dir), min_bytes=200)
+    spans = F.size("spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best documents by BM25 for the whole text of every twentieth document, which may find itself."""
+    docs = _documents(spark, sf_dir)
+    queries = docs.filter(F.col("doc_id") % QUERY_ONE_IN == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return SearchIndex.build(docs, scratch_folder(spark, "index")).search(queries, k=10)
+
+
+def target_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's cross-entropy difference, with those labelled as good and not toxic as the target."""
+    good = read_table(spark, sf_dir, "labels").filter("quality = 1 AND toxic = 0")
+    good = broadcast_if_short(stored(good.select("doc_id", F.lit(True).alias("good")).distinct()))
+    docs = _documents(spark, sf_dir).select("doc_id", "text")
+    return cross_entropy_difference(docs.join(good, "doc_id", "left"), F.col("good"))
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as "kind:start:end", with counts and a digest of those that the patterns found."""
 
@@ -97,5 +145,13 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coded.select("doc_id", "tokens.*")
 
 
+def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document lies in Simple-8b token files, with a checksum of the ids read back from them."""
+    folder = scratch_folder(spark, "tokens")
+    tokenizer = BatchTokenizer(tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT_ID, by_word=True)
+    write_token_files(read_table(spark, sf_dir, "documents"), tokenizer, folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread_out(read_table(spark, sf_dir, "documents"))

@@ -102,6 +102,11 @@ def spread_out(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def one_per_task(files: DataFrame) -> DataFrame:
+    """Spread a stored list of files so that each task gets about one."""
+    return files.repartitionByRange(max(files.count(), 1), *files.columns)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file of the shared storage for reading at any offset, from inside a task."""
     system, path = pyarrow.fs.FileSystem.from_uri(uri)
