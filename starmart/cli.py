@@ -2,15 +2,17 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from starmart.catalog import all_queries
-from starmart.ingest.synthetic import DEFAULT_SEED, DEMO_ROWS, demo_inputs
-from starmart.plans.refresh import promote, refresh, refresh_database, run_nightly, validate_warehouse
+from starmart.plans.account_changes import repair_late_accounts, upsert_accounts
+from starmart.plans.corrections import merge_into_fact
+from starmart.plans.loads import load_arrivals
+from starmart.plans.publishing import publish_to_catalog, release_to_database, set_up_database
+from starmart.plans.refresh import promote, refresh, refresh_database, validate_warehouse
 from starmart.quality.validation import validate
-from starmart.reports.views import reporting_views
 from starmart.session import get_session
 from starmart.sources.database import Database
 from starmart.sources.inputs import Inputs
@@ -21,23 +23,50 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A validation that does not pass is a result, not an error."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if getattr(args, "max_rate", None) is not None and _is_database(args.warehouse):
-        parser.error("--max-rate needs a warehouse folder; a database is replaced in place")
+    if (args.run is _update or getattr(args, "catalog", None)) and _is_database(args.warehouse):
+        parser.error("update and --catalog need a warehouse folder")
     print(json.dumps(args.run(get_session(), args)))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
-    if _is_database(args.warehouse):
-        database = Database(spark, args.warehouse)
-        report = refresh_database(database, Inputs(spark, args.inputs))
-        database.replace_all(reporting_views(database))
+    inputs = Inputs(spark, args.inputs)
+    if not _is_database(args.warehouse):
+        return _release(spark, args, lambda warehouse: refresh(warehouse, inputs).as_dict())
+    database = Database(spark, args.warehouse)
+    if args.max_rate is None:
+        report = refresh_database(database, inputs)
+        set_up_database(database, database)
         return report.as_dict()
+    candidate = Warehouse.temporary(spark)
+    return {**refresh(candidate, inputs).as_dict(), "published": release_to_database(candidate, database, args.max_rate)}
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> dict:
+    inputs = Inputs(spark, args.inputs)
+
+    def update(warehouse: Warehouse) -> dict:
+        load_arrivals(warehouse, inputs)
+        if args.corrections:
+            merge_into_fact(warehouse, inputs["txn_corrections"])
+        if args.accounts:
+            upsert_accounts(warehouse, inputs["account_updates"])
+            repair_late_accounts(warehouse, inputs["account_updates"])
+        return validate_warehouse(warehouse).as_dict()
+
+    return _release(spark, args, update)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace, job: Callable[[Warehouse], dict]) -> dict:
+    """Run a job on the readers' model or, behind a gate, on the candidate; then update the catalog."""
+    readers = Warehouse(spark, args.warehouse)
     if args.max_rate is None:
-        return run_nightly(spark, args.inputs, args.warehouse).as_dict()
-    warehouse = Warehouse(spark, args.warehouse)
-    candidate = warehouse.for_target("candidate")
-    report = refresh(candidate, Inputs(spark, args.inputs))
-    return {**report.as_dict(), "published": promote(candidate, warehouse.target, args.max_rate)}
+        outcome = job(readers)
+    else:
+        candidate = readers.for_target("candidate")
+        outcome = {**job(candidate), "published": promote(candidate, readers.target, args.max_rate)}
+    if args.catalog and outcome.get("published", True):
+        publish_to_catalog(readers.latest(), args.catalog)
+    return outcome
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -51,13 +80,6 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {args.name: spark.read.parquet(args.output).count()}
 
 
-def _demo(spark: SparkSession, args: argparse.Namespace) -> dict:
-    inputs, tables = Inputs(spark, args.inputs), demo_inputs(spark, args.rows, seed=args.seed)
-    for name, rows in tables.items():
-        rows.write.parquet(inputs.path(name))
-    return {name: inputs[name].count() for name in tables}
-
-
 def _is_database(warehouse: str) -> bool:
     return warehouse.startswith("jdbc:")
 
@@ -67,14 +89,21 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="warehouse folder or JDBC connection string")
+    releasing = argparse.ArgumentParser(add_help=False, parents=[inputs, warehouse])
+    releasing.add_argument("--max-rate", type=float, help="publish only up to this exception rate")
+    releasing.add_argument("--catalog", help="catalog database in which to offer the published tables and views")
 
     parser = argparse.ArgumentParser(prog="starmart", description="Dimensional reporting on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    command = commands.add_parser("refresh", parents=[inputs, warehouse], help="rebuild and validate the model")
-    command.add_argument("--max-rate", type=float, help="publish only up to this exception rate")
+    command = commands.add_parser("refresh", parents=[releasing], help="rebuild and validate the model")
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("update", parents=[releasing], help="load what is new and validate, without a rebuild")
+    command.add_argument("--corrections", action="store_true", help="also merge txn_corrections")
+    command.add_argument("--accounts", action="store_true", help="also apply account_updates")
+    command.set_defaults(run=_update)
+
     command = commands.add_parser("validate", parents=[warehouse], help="validate the stored model")
     command.set_defaults(run=_validate)
 
@@ -82,9 +111,4 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     command.add_argument("--output", required=True, help="a folder that does not exist yet")
     command.set_defaults(run=_query)
-
-    command = commands.add_parser("demo", parents=[inputs], help="write made-up input tables")
-    command.add_argument("--rows", type=int, default=DEMO_ROWS)
-    command.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    command.set_defaults(run=_demo)
     return parser

@@ -1,11 +1,15 @@
 """Rules, measures and filters may be written as SQL text or as Columns."""
 
 import re
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Expression = str | Column
+Conditions = Expression | Sequence[Expression]
 
 
 def as_column(expression: Expression) -> Column:
@@ -16,3 +20,27 @@ def as_column(expression: Expression) -> Column:
 def names_in(*expressions: Expression) -> set[str]:
     """Every word of the expressions in lower case: a superset of the column names they use."""
     return {word for expression in expressions for word in re.findall(r"\w+", str(expression).lower())}
+
+
+def as_list(conditions: Conditions) -> list[Expression]:
+    """One condition or several, as a list."""
+    return [conditions] if isinstance(conditions, Expression) else list(conditions)
+
+
+def all_of(conditions: Sequence[Expression]) -> Column:
+    """True where every condition holds, and so everywhere if there is none."""
+    return reduce(and_, map(as_column, conditions), F.lit(True))
+
+
+def separate(
+    conditions: Sequence[Expression], rows: DataFrame, columns: set[str]
+) -> tuple[list[Expression], list[Expression]]:
+    """The conditions on `rows` that test only the given columns, and those that test none. A mixed one is refused."""
+    on_columns, others = [], []
+    for condition in conditions:
+        references = rows.select(as_column(condition))._jdf.queryExecution().analyzed().references().toSeq()
+        used = {references.apply(number).name().lower() for number in range(references.size())}
+        if used & columns and used - columns:
+            raise ValueError(f"give the test of {', '.join(sorted(used & columns))} as a condition of its own: {condition}")
+        (on_columns if used & columns else others).append(condition)
+    return on_columns, others

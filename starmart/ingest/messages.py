@@ -1,15 +1,22 @@
 """JSON messages from payment terminals."""
 
+import re
+from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from starmart.ingest.staging import Intake, with_verdict
+from starmart.ingest.staging import BAD_SHAPE, BAD_VALUE, OK, Intake, with_verdict
+from starmart.ingest.strict_json import Number, top_level_members
 from starmart.sources.inputs import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from starmart.sources.shipping import supply_package
 
-MESSAGE_INTAKE = Intake("messages", "message_id", evidence=("payload", "received_at"))
+MESSAGE_INTAKE = Intake("messages", "message_id", evidence=("payload", "received_at"), kept=("received_at",))
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The JSON kinds that each member may have, in the words of `schema_of_variant`.
@@ -21,11 +28,58 @@ _KINDS = {
     "amount": "BIGINT|DECIMAL|DOUBLE",
     "is_refund": "BOOLEAN",
 }
+_CENT, _ROUNDS_OUT_OF_RANGE = Decimal("0.01"), Decimal("9999999999999999.995")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add `status` and the transaction columns to each message, from the members of its `payload`.
 
+    Spark's parser decides nearly all messages. But it also gives up on valid ones, such as those with very long
+    numbers or very deep nesting, so whatever it rejects is judged again by a reader without such limits.
+    """
+    supply_package(messages.sparkSession)
+    verdict = f"status string, {TRANSACTION_SCHEMA}"
+    verdict_type = to_arrow_type(StructType.fromDDL(verdict))
+
+    def judge_all(payloads: pa.Array) -> pa.Array:
+        return pa.array([None if text is None else _judge(text) for text in payloads.to_pylist()], verdict_type)
+
+    # Marked so that the optimizer never copies the call, and with it the whole first parse.
+    second_look = F.arrow_udf(judge_all, verdict).asNondeterministic()
+    judged = _parse_in_spark(messages).withColumn("_again", second_look(F.when(F.col("status") != OK, F.col("payload"))))
+    final = {name: F.coalesce(f"_again.{name}", name) for name in ("status", *TRANSACTION_COLUMNS)}
+    return judged.withColumns(final).drop("_again")
+
+
+def _judge(payload: str) -> dict:
+    if (members := top_level_members(payload)) is None:
+        return {"status": BAD_SHAPE}
+    given = {name: members[name] for name in TRANSACTION_COLUMNS if members.get(name) is not None}
+    values = {name: _typed(name, value) for name, value in given.items()}
+    return {"status": OK, **values} if "transaction_id" in values and None not in values.values() else {"status": BAD_VALUE}
+
+
+def _typed(name: str, value: object) -> object:
+    """A member as its column's value; None if it is of the wrong kind or does not fit."""
+    if name == "is_refund":
+        return value if isinstance(value, bool) else None
+    if name not in ("merchant_id", "amount"):
+        return value.encode(errors="replace").decode() if isinstance(value, str) else None
+    if not isinstance(value, Number):
+        return None
+    if name == "merchant_id":
+        is_integer = re.fullmatch(r"-?[0-9]{1,19}", value.literal)
+        return int(value.literal) if is_integer and -(2**63) <= int(value.literal) < 2**63 else None
+    digits, _, exponent = value.literal.lower().partition("e")
+    # An exponent beyond this already moves every digit out of range, or below half a cent.
+    reach = len(digits) + 20
+    amount = Decimal(f"{digits}e{max(-reach, min(Decimal(exponent or 0), reach))}")
+    return amount.quantize(_CENT, ROUND_HALF_UP) if amount.copy_abs() < _ROUNDS_OUT_OF_RANGE else None
+
+
+def _parse_in_spark(messages: DataFrame) -> DataFrame:
+    """The verdicts of Spark's own parser, of which only the acceptances are final.
+
     A typed parse alone would turn 17 into "17" and "9.50" into 9.50, so the members are also read
     as variants, which remember their kind. The typed parse rounds amounts without floating point.
     """

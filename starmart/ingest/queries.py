@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.ingest.csv_lines import CSV_INTAKE, ingest_lines
-from starmart.ingest.synthetic import generate_feed, plant_defects
+from starmart.ingest.defects import plant_defects
 from starmart.sources.inputs import TRANSACTION_COLUMNS, Inputs
 from starmart.sources.warehouse import Warehouse
 
@@ -19,9 +19,3 @@ def inject_defects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed with known defects planted in about 2% of its transactions."""
     inputs = Inputs(spark, sf_dir)
     return plant_defects(inputs["txn_feed"].select(*TRANSACTION_COLUMNS), inputs["merchants"])
-
-
-def synth_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A made-up feed as large as the real one, over the listed accounts and merchants, for load tests."""
-    inputs = Inputs(spark, sf_dir)
-    return generate_feed(inputs, inputs["txn_feed"].count())

@@ -21,18 +21,20 @@ def with_verdict(records: DataFrame, shaped: Column, sound: Column, values: Mapp
 class Intake:
     """The staging and the quarantine table of one source, whose records are identified by `record_id`.
 
-    `evidence` names the columns that are kept of a rejected record.
+    `evidence` names the columns that are kept of a rejected record, and `kept` any that an accepted one keeps.
     """
 
-    def __init__(self, source: str, record_id: str, evidence: Sequence[str]):
+    def __init__(self, source: str, record_id: str, evidence: Sequence[str], kept: Sequence[str] = ()):
+        self.source = source
         self.staging, self.quarantine = f"stg_{source}", f"quarantined_{source}"
         self.record_id = record_id
         self.evidence = evidence
+        self.kept = kept
 
     def append(self, draft: Release, parsed: DataFrame) -> None:
         """Add accepted records to staging and the others to quarantine, parsing each only once."""
         columns = {
-            self.staging: (self.record_id, *TRANSACTION_COLUMNS),
+            self.staging: (self.record_id, *TRANSACTION_COLUMNS, *self.kept),
             self.quarantine: (self.record_id, *self.evidence, "status"),
         }
         draft.append_routed(parsed, F.when(F.col("status") == OK, self.staging).otherwise(self.quarantine), columns)

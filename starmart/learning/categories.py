@@ -9,6 +9,9 @@ from starmart.operators.joins import lookup
 from starmart.operators.ordering import number_rows
 from starmart.sources.scratch import materialize
 
+# Models spend work on every class for every row, so they suit a fixed scheme of categories, not free text.
+MAX_CLASSES = 10_000
+
 _TRAITS = ("price_level", "price_spread", "refund_share", "weekend_share")
 # Every category's spread in a trait starts from this variance, as if seen on one more merchant.
 _PRIOR_VARIANCE = 0.02
@@ -28,7 +31,7 @@ def suggest_categories(star: Star, min_purchases: int = 10) -> DataFrame:
         *(F.sum(F.col(trait) ** 2).alias(f"{trait}_squares") for trait in _TRAITS),
     )
     model = number_rows(sums, ["label"], "class")
-    classes = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(max(model.count(), 1))))
+    classes = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(max(count_classes(model), 1))))
     own = F.col("category").eqNullSafe(F.col("label")).cast("int")
     scored = (
         lookup(merchants.withColumn("class", classes), model, ["class"])
@@ -41,6 +44,13 @@ def suggest_categories(star: Star, min_purchases: int = 10) -> DataFrame:
     return lookup(chosen, labels, ["class"]).drop("class")
 
 
+def count_classes(classes: DataFrame) -> int:
+    """The number of distinct categories, which must be within `MAX_CLASSES`."""
+    if (count := classes.count()) > MAX_CLASSES:
+        raise ValueError(f"{count} distinct categories are too many to learn from; conform the labels first")
+    return count
+
+
 def _traits(star: Star, min_purchases: int) -> DataFrame:
     """Shares are square-rooted, which evens out their noise between rare and common events."""
     log_price = F.when(F.expr(IS_PURCHASE), F.log("amount"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import IS_PURCHASE
+from starmart.learning.categories import count_classes
 from starmart.model.star import Star
 from starmart.operators.concurrency import concurrently
 from starmart.operators.joins import lookup
@@ -17,6 +18,8 @@ from starmart.operators.ordering import number_rows
 from starmart.sources.scratch import checkpoint
 
 _STARTS = 3
+# Spark asks for a limit, but every pass lowers the cost, so a fit always ends by its tolerance.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def cluster_accounts(star: Star, clusters: int = 5, seed: int = 7) -> DataFrame:
@@ -46,7 +49,7 @@ def _profiles(star: Star) -> DataFrame:
         # At most one entry per category, however many purchases the account has.
         F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("mix"),
     )
-    axes = F.sequence(F.lit(1).cast("long"), F.lit(categories.count()))
+    axes = F.sequence(F.lit(1).cast("long"), F.lit(count_classes(categories)))
     shares = F.transform(axes, lambda axis: F.zeroifnull(F.try_element_at("mix", axis)) / F.col("purchase_count"))
     listed = star.describe(per_account, "account", "account_id")
     return checkpoint(listed.select("account_id", "purchase_count", shares.alias("shares")))
@@ -56,7 +59,7 @@ def _k_means(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     """The tightest of several fits, since one unlucky start can merge two groups or leave a cluster empty."""
 
     def fit(start: int) -> tuple[tuple[int, float], KMeansModel]:
-        k_means = KMeans(k=clusters, seed=seed + start, initSteps=clusters, maxIter=100, tol=1e-3)
+        k_means = KMeans(k=clusters, seed=seed + start, initSteps=clusters, maxIter=_UNTIL_CONVERGED, tol=1e-3)
         model = k_means.setPredictionCol("cluster").fit(profiles)
         unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         return (unused, model.summary.trainingCost), model

@@ -14,9 +14,8 @@ from starmart.sources.scratch import checkpoint
 
 # Each calendar effect is pulled towards none, as if by this many transactions that showed none.
 _PRIOR_ROWS = 25
-# In a shorter history, a month's effect cannot be told from the trend.
-_SEASONAL_DAYS = 450
-_FITTING_PASSES = 20
+# Fitting ends when no effect changes by more than this, on a logarithmic scale.
+_TOLERANCE = 1e-9
 
 
 def backtest(star: Star, horizon: int = 28) -> DataFrame:
@@ -45,30 +44,31 @@ def backtest(star: Star, horizon: int = 28) -> DataFrame:
 
 
 def _forecaster(first_day: int, last_day: int, horizon: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A Poisson regression, fitted by correcting one kind of factor at a time."""
+    """A Poisson regression, fitted by Newton's method. Its prior makes the optimum unique, so the steps reach it.
+
+    The model is the same for a history of any length. In a short one, steady growth costs the prior less as one
+    trend than as many month effects, and a month that was never seen has no effect.
+    """
 
     def forecast(history: pd.DataFrame) -> pd.DataFrame:
         days = np.arange(first_day, last_day + 1)
-        past = slice(len(days) - horizon)
-        volume = np.bincount(history["day"] - first_day, history["rows"], minlength=past.stop)
+        past = len(days) - horizon
+        volume = np.bincount(history["day"] - first_day, history["rows"], minlength=past)
         months = days.astype("datetime64[D]").astype("datetime64[M]")
-        effects = [days % 7, days - months.astype("datetime64[D]").astype(int)]
-        if past.stop >= _SEASONAL_DAYS:
-            effects.append(months.astype(int) % 12)
+        kinds = {7: days % 7, 31: days - months.astype("datetime64[D]").astype(int), 12: months.astype(int) % 12}
+        level_and_trend = np.ones(len(days)), np.linspace(-1, 1, len(days))
+        design = np.column_stack([*level_and_trend, *(np.eye(size)[kind] for size, kind in kinds.items())])
 
-        time, expected = np.linspace(-1, 1, len(days)), np.full(len(days), volume.mean())
-        slope, factors = 0.0, np.ones((len(effects), 31))
-        for _ in range(_FITTING_PASSES):
-            pull = time[past] @ (volume - expected[past]) - _PRIOR_ROWS * slope
-            step = np.clip(pull / (time[past] ** 2 @ expected[past] + _PRIOR_ROWS), -0.25, 0.25)
-            slope += step
-            expected *= np.exp(step * time)
-            expected *= volume.sum() / expected[past].sum()
-            for effect, factor in zip(effects, factors):
-                expected /= factor[effect]
-                seen, fitted = (np.bincount(effect[past], rows, len(factor)) for rows in (volume, expected[past]))
-                factor[:] = (seen + _PRIOR_ROWS) / (fitted + _PRIOR_ROWS)
-                expected *= factor[effect]
+        known, effects = design[:past], np.zeros(design.shape[1])
+        prior = np.append(0, np.full(len(effects) - 1, _PRIOR_ROWS))
+        while True:
+            expected = volume.mean() * np.exp(design @ effects)
+            curvature = known.T @ (expected[:past, None] * known) + np.diag(prior)
+            step = np.linalg.solve(curvature, known.T @ (volume - expected[:past]) - prior * effects)
+            if abs(step).max() < _TOLERANCE:
+                break
+            # No day's volume changes by more than a factor of e at once, within which a step cannot overshoot.
+            effects += step / max(1, abs(known @ step).max())
         net = expected[-horizon:] * history["net"].sum() / volume.sum()
         return pd.DataFrame({"category": history["category"].iloc[0], "day": days[-horizon:], "forecast_net": net})
 

@@ -38,8 +38,6 @@ def model_tables(inputs: Tables, min_share: float = MIN_YEAR_SHARE, strict: bool
     return {**dimensions, FACT: fact_rows(feed, dimensions), STAGING: feed}
 
 
-def table_sizes(tables: Tables) -> DataFrame:
-    """The `row_count` of each model table."""
-    return stack(
-        tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in MODEL_TABLES
-    )
+def table_sizes(tables: Tables, names: Sequence[str] = MODEL_TABLES) -> DataFrame:
+    """The `row_count` of each named table."""
+    return stack(tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names)

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key, parse_day
 from starmart.functions.money import signed_amount
 from starmart.operators.joins import Lookup, lookup_all
+from starmart.operators.skew import HotKeys
 from starmart.sources.inputs import Tables
 
 FACT_COLUMNS = ("transaction_id", "date_key", "account_key", "merchant_key", "amount", "signed_amount", "is_refund")
 ORPHAN_ACCOUNT_ID = "orphan_account_id"
+# The column that says where a row came from, and its two standard values.
+SOURCE, FEED_SOURCE, CORRECTION_SOURCE = "source", "feed", "correction"
 
 
 def with_row_values(feed: DataFrame) -> DataFrame:
@@ -35,9 +38,21 @@ def fact_rows(
         Lookup(dimensions[f"dim_{name}"].select(f"{name}_id", f"{name}_key"), [f"{name}_id"])
         for name in ("merchant", "account")
     ]
-    return with_row_values(lookup_all(feed, keys, keys_like)).select(*FACT_COLUMNS, *extra)
+    hot_keys = HotKeys(feed if keys_like is None else keys_like)
+    return with_row_values(lookup_all(feed, keys, hot_keys)).select(*FACT_COLUMNS, *extra)
 
 
-def orphan_account_id() -> Column:
-    """The source id of a row without an account key, kept so that the key can be filled in later."""
-    return F.when(F.col("account_key").isNull(), F.col("account_id")).alias(ORPHAN_ACCOUNT_ID)
+def stored_fact_rows(feed: DataFrame, dimensions: Tables, *extra: str, keys_like: DataFrame | None = None) -> DataFrame:
+    """`fact_rows` as a warehouse keeps them, with what later jobs need to know about each row.
+
+    That is `received_at`, its `source`, and for an orphan the account id, by which its key can be filled in later.
+    """
+    received_at = F.col("received_at") if "received_at" in feed.columns else F.lit(None).cast("timestamp")
+    orphan_id = F.when(F.col("account_key").isNull(), F.col("account_id"))
+    kept = received_at.alias("received_at"), source_of(feed).alias(SOURCE), orphan_id.alias(ORPHAN_ACCOUNT_ID)
+    return fact_rows(feed, dimensions, *kept, *extra, keys_like=keys_like)
+
+
+def source_of(feed: DataFrame) -> Column:
+    """Where each row came from: the feed, unless it says otherwise."""
+    return F.coalesce(F.col(SOURCE).cast("string"), F.lit(FEED_SOURCE)) if SOURCE in feed.columns else F.lit(FEED_SOURCE)

@@ -16,6 +16,15 @@ WITH date_texts AS (
     SELECT unnest(generate_series(make_date(min(year), 1, 1), make_date(max(year), 12, 31), INTERVAL 1 DAY))::DATE AS date
     FROM year_counts
     WHERE qualifies
+), early_years AS (
+    SELECT year(day) AS year
+    FROM txn_feed JOIN valid_days ON text = txn_date
+    WHERE received_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+    GROUP BY 1
+    QUALIFY 100 * count(*) >= sum(count(*)) OVER ()
+), early_calendar AS (
+    SELECT unnest(generate_series(make_date(min(year), 1, 1), make_date(max(year), 12, 31), INTERVAL 1 DAY))::DATE AS date
+    FROM early_years
 ), account_members AS (
     SELECT row_number() OVER (ORDER BY account_id) AS account_key, account_id, region, segment, day AS opened_on
     FROM accounts LEFT JOIN valid_days ON text = accounts.opened_on
@@ -56,6 +65,13 @@ WITH date_texts AS (
     LEFT JOIN merchant_members USING (merchant_id)
 ), feed AS (
     SELECT * FROM described_rows WHERE NOT corrected
+), early_feed AS (
+    -- The rows received before 2025, judged against their own calendar.
+    SELECT feed.* EXCLUDE (date, year, quarter, month, broken_rules), c.date,
+           list_filter(broken_rules, lambda rule: rule <> 'missing_or_out_of_range_date')
+               || if(c.date IS NULL, ['missing_or_out_of_range_date'], []) AS broken_rules
+    FROM feed LEFT JOIN early_calendar c ON c.date = txn_day
+    WHERE received_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'
 ), corrected_feed AS (
     SELECT * FROM described_rows WHERE corrected OR transaction_id NOT IN (SELECT transaction_id FROM txn_corrections)
 ), dated AS (

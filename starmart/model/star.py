@@ -30,10 +30,12 @@ from starmart.functions.expressions import Expression, as_column, names_in
 from starmart.model.calendar import DATE_COLUMNS, Calendar
 from starmart.model.dimensions import typed_accounts
 from starmart.model.fact import with_row_values
+from starmart.model.layout import fact_months
 from starmart.model.tables import DIM_DATE, FACT
 from starmart.operators.joins import Lookup, lookup_all
-from starmart.operators.sizing import JoinMethod, join_method
+from starmart.operators.skew import HotKeys
 from starmart.sources.inputs import Inputs, Tables, columns_of
+from starmart.sources.warehouse import Release
 
 # Smallest first, so that cheap joins thin the rows out before one that may shuffle.
 DIMENSIONS = ("date", "merchant", "account")
@@ -44,8 +46,11 @@ class Star(ABC):
 
     def __init__(self, tables: Tables):
         self.tables = tables
-        # A stream cannot be sampled, so its hot keys are taken from these earlier fact rows.
-        self._history: DataFrame | None = None
+        # The first and the last day that `during` has selected.
+        self.period: tuple[date, date] | None = None
+        self._all_days, self._is_whole = self, True
+        # Each dimension's size is checked once per star, and the fact is sampled for its hot keys once.
+        self._lookups: dict[tuple[str, ...], Lookup] = {}
 
     @property
     @abstractmethod
@@ -61,13 +66,29 @@ class Star(ABC):
     def dimension(self, name: str) -> DataFrame:
         """The members of "date", "account" or "merchant", with their `<name>_ref` column."""
 
-    def during(self, first: date, last: date) -> Self:
-        """The star with only the rows of those days. The scan skips files that hold none of them."""
+    def with_fact(self, fact: DataFrame) -> Self:
+        """The same dimensions around other rows that have the columns of `fact`, such as the offending ones."""
         star = copy(self)
-        in_range = F.col("date_ref").between(self._date_ref(F.lit(first)), self._date_ref(F.lit(last)))
-        star.fact = self.fact.filter(in_range & F.col("txn_day").isNotNull())
+        star.fact, star._hot_keys, star._all_days, star._is_whole = fact, HotKeys(fact), star, False
         return star
 
+    def during(self, first: date, last: date) -> Self:
+        """The star with only the rows of those days. Of a warehouse's fact, only their months are opened."""
+        if self.period:
+            first, last = max(first, self.period[0]), min(last, self.period[1])
+        star = self.with_fact(self._fact_around(first, last).filter(self.is_during(first, last)))
+        star.period, star._all_days = (first, last), self._all_days
+        return star
+
+    def is_during(self, first: date, last: date) -> Column:
+        """Whether a fact row is of those days, in a form that reaches the scan."""
+        in_range = F.col("date_ref").between(self._date_ref(F.lit(first)), self._date_ref(F.lit(last)))
+        return in_range & F.col("txn_day").isNotNull()
+
+    def all_days(self) -> Self:
+        """The star before any `during`."""
+        return self._all_days
+
     def rows(self, *uses: Expression, matched: Collection[str] = (), where: Expression | None = None) -> DataFrame:
         """Fact rows with every attribute that the names or expressions in `uses` mention.
 
@@ -87,19 +108,29 @@ class Star(ABC):
                 lookups.append(self.lookup(name, *wanted, how="inner" if name in matched else "left"))
             if f"{name}_listed" in wanted:
                 flags[f"{name}_listed"] = F.col(f"{name}_listed").isNotNull()
-        described = lookup_all(rows, lookups, self._history)
+        described = lookup_all(rows, lookups, self._hot_keys)
         return described.withColumns(flags) if flags else described
 
     def lookup(self, name: str, *attributes: str, how: str = "left") -> Lookup:
         """The join that brings in a dimension's attributes, for use beside a caller's own lookups."""
-        members = self.dimension(name).select(f"{name}_ref", *attributes)
-        days = len(self.calendar) if name == "date" and join_method(members) is not JoinMethod.BROADCAST else None
-        return Lookup(members, [f"{name}_ref"], how, table_rows=days)
+        if (key := (name, how, *attributes)) not in self._lookups:
+            members = self.dimension(name).select(f"{name}_ref", *attributes)
+            days = len(self.calendar) if name == "date" else None
+            self._lookups[key] = Lookup(members, [f"{name}_ref"], how, table_rows=days)
+        return self._lookups[key]
 
     def describe(self, rows: DataFrame, name: str, *attributes: str) -> DataFrame:
         """Add attributes to an aggregate with few rows per `<name>_ref`, dropping those of no member."""
-        members = self.lookup(name, *attributes).table
-        return rows.join(join_method(members).apply(members), f"{name}_ref")
+        members = self.lookup(name, *attributes)
+        return rows.join(members.method.apply(members.table), f"{name}_ref")
+
+    @cached_property
+    def _hot_keys(self) -> HotKeys:
+        return HotKeys(self.fact)
+
+    def _fact_around(self, first: date, last: date) -> DataFrame:
+        """Fact rows that include all of those days."""
+        return self.fact
 
     @abstractmethod
     def _date_ref(self, day: Column) -> Column:
@@ -128,7 +159,10 @@ class FeedStar(Star):
     def over(self, feed: DataFrame) -> "FeedStar":
         """Other rows, such as a sample, corrections or a stream, against the same lists and calendar."""
         star = FeedStar(ChainMap({"txn_feed": feed}, self.tables), self.calendar)
-        star._history = self.fact if feed.isStreaming else None
+        star._lookups = self._lookups
+        if feed.isStreaming:
+            # A stream cannot be sampled, so its hot keys are taken to be those of the earlier rows.
+            star._hot_keys = self._hot_keys
         return star
 
     @cached_property
@@ -139,6 +173,8 @@ class FeedStar(Star):
 
     @cached_property
     def calendar(self) -> Calendar:
+        if self._all_days is not self:
+            return self._all_days.calendar
         return Calendar.of_feed(self.tables["txn_feed"]) if self._calendar is None else self._calendar
 
     def dimension(self, name: str) -> DataFrame:
@@ -159,7 +195,12 @@ class TableStar(Star):
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.tables[FACT].withColumns(
+        return self.linked(self.tables[FACT])
+
+    @staticmethod
+    def linked(rows: DataFrame) -> DataFrame:
+        """Stored fact rows with the further columns that `fact` offers."""
+        return rows.withColumns(
             {
                 "txn_day": day_of_key(F.col("date_key")),
                 "account_listed": F.col("account_key").isNotNull(),
@@ -177,3 +218,8 @@ class TableStar(Star):
 
     def _date_ref(self, day: Column) -> Column:
         return date_key(day)
+
+    def _fact_around(self, first: date, last: date) -> DataFrame:
+        if self._is_whole and isinstance(self.tables, Release):
+            return self.linked(fact_months(self.tables, first, last))
+        return self.fact

@@ -9,8 +9,10 @@ KEYED_DIMENSIONS = (DIM_ACCOUNT, DIM_MERCHANT)
 DIMENSION_TABLES = (DIM_DATE, *KEYED_DIMENSIONS)
 MODEL_TABLES = (*DIMENSION_TABLES, FACT, STAGING)
 
-# These describe one particular fact table, and lose their meaning when it is replaced.
+# These describe one particular build of the model, and lose their meaning when it is replaced.
 EXCEPTIONS = "dq_exceptions"
+EXCEPTION_FACTS = "dq_exception_facts"
 LOADED_RUNS = "loaded_runs"
 MERGED_CORRECTIONS = "merged_corrections"
-FACT_RECORDS = (EXCEPTIONS, LOADED_RUNS, MERGED_CORRECTIONS)
+APPLIED_ACCOUNT_UPDATES = "applied_account_updates"
+FACT_RECORDS = (EXCEPTIONS, EXCEPTION_FACTS, LOADED_RUNS, MERGED_CORRECTIONS, APPLIED_ACCOUNT_UPDATES)

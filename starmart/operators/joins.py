@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.concurrency import concurrently
 from starmart.operators.sizing import JoinMethod, join_method
-from starmart.operators.skew import SPREAD, hot_key_pieces, with_spread
+from starmart.operators.skew import PIECES, SPREAD, HotKeys, with_spread
+from starmart.sources.scratch import materialize
 
 # A table of narrow, fixed-width rows is a few megabytes at this length.
 SMALL_TABLE_ROWS = 100_000
+# The most 64-bit words in a Bloom filter, which bounds its broadcast.
+FILTER_WORDS = 2**21
 
 _SALT = "_salt"
 
@@ -19,7 +24,7 @@ _SALT = "_salt"
 class Lookup:
     """A join to a `table` in which no key is frequent.
 
-    The table may be read once more to check its size, so materialize one that is costly to compute.
+    The table is read once more to check its size, so materialize one that is costly to compute.
 
     Attributes:
         how: "left", "inner", "left_semi" or "left_anti".
@@ -33,35 +38,37 @@ class Lookup:
     nulls_match: bool = False
     table_rows: int | None = None
 
-    @property
-    def is_short(self) -> bool:
-        """Whether the table is known to be small, whatever Spark estimates."""
-        return self.table_rows is not None and self.table_rows <= SMALL_TABLE_ROWS
+    @cached_property
+    def method(self) -> JoinMethod:
+        """How the table can be joined. It is measured once, however often this lookup is used."""
+        is_short = self.table_rows is not None and self.table_rows <= SMALL_TABLE_ROWS
+        return JoinMethod.SHORT if is_short else join_method(self.table)
 
 
-def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], keys_like: DataFrame | None = None) -> DataFrame:
+def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], hot_keys: HotKeys | None = None) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to several tables in turn.
 
     A table is broadcast only if it is known or checked to be small. Otherwise both sides are shuffled,
     with each hot key of `rows` (null included) spread over several tasks and its table row copied to
-    each. `keys_like` is a cheaper (or, for a stream, a static) table in which to look for the hot keys.
+    each. `hot_keys` may be those of a cheaper (or, for a stream, a static) table with the same keys.
     """
-    methods = {step: join_method(step.table) for step in lookups if not step.is_short}
-    large = [step for step, method in methods.items() if method is not JoinMethod.BROADCAST]
-    found = hot_key_pieces(rows if keys_like is None else keys_like, [step.on for step in large])
-    pieces = {step: count for step, count in zip(large, found) if count is not None}
+    concurrently(rows.sparkSession, *(partial(getattr, step, "method") for step in lookups))
+    hot_keys = hot_keys or HotKeys(rows)
+    large = [step for step in lookups if not step.method.is_broadcast]
+    salted = [step for step, is_hot in zip(large, hot_keys.find(*(step.on for step in large))) if is_hot]
     helpers = {SPREAD, _SALT} - set(rows.columns)
-    if pieces:
+    if salted:
         rows = with_spread(rows)
     for step in lookups:
         table, on = step.table, list(step.on)
-        if step in pieces:
-            rows = rows.withColumn(_SALT, (F.col(SPREAD) % pieces[step]).cast("int"))
-            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces[step] - 1)))
+        if step in salted:
+            salt, every_salt = F.col(SPREAD) % F.col(PIECES), F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
+            rows = hot_keys.with_pieces(rows, on).withColumn(_SALT, salt.cast("int")).drop(PIECES)
+            table = hot_keys.with_pieces(table, on).withColumn(_SALT, every_salt).drop(PIECES)
             on.append(_SALT)
-        table = F.broadcast(table) if step.is_short else methods[step].apply(table)
+        table = step.method.apply(table)
         rows = join_groups(rows, table, on, step.how) if step.nulls_match else rows.join(table, on, step.how)
-    return rows.drop(*helpers) if pieces else rows
+    return rows.drop(*helpers) if salted else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", **options) -> DataFrame:
@@ -69,6 +76,47 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return lookup_all(rows, [Lookup(table, on, how, **options)])
 
 
+class KeySet:
+    """The rows of a stored table of keys, by which a much larger table is filtered without shuffling most of it.
+
+    If the keys are too many to broadcast, their Bloom filter is, and only the rows that pass it are joined.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+        self._is_small = join_method(keys).is_broadcast
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(rows if self._is_small else self._sifted(rows, passing=True), "left_semi")
+
+    def others(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that have none of the keys: most of them where they lie, and the few that had to be shuffled."""
+        if self._is_small:
+            return self._join(rows, "left_anti"), rows.limit(0)
+        return self._sifted(rows, passing=False).drop(SPREAD), self._join(self._sifted(rows, passing=True), "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        on, columns = self._keys.columns, rows.drop(SPREAD).columns
+        return (rows.join(self._keys, on, how) if self._is_small else lookup(rows, self._keys, on, how)).select(columns)
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        word, bits = self._probe()
+        return materialize(self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+        word, bits = self._probe()
+        probed = with_spread(rows).withColumn("_word", word).join(F.broadcast(self._filter), "_word", "left")
+        return probed.filter(F.col("_bits").bitwiseAND(bits).eqNullSafe(bits) == passing).drop("_word", "_bits")
+
+    def _probe(self) -> tuple[Column, Column]:
+        """A key's word in the filter, and its three bits there. A shift counts only the low six bits of its distance."""
+        key_hash = f"xxhash64({', '.join(f'CAST(`{name}` AS {kind})' for name, kind in self._keys.dtypes)})"
+        bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {place})))" for place in (40, 46, 52))
+        return F.pmod(F.expr(key_hash), FILTER_WORDS), F.expr(bits)
+
+
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on grouping columns, where null is a group like any other. Keeps the left keys."""
     twins = {name: f"_right_{name}" for name in on}

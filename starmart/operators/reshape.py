@@ -24,6 +24,6 @@ def aggregate_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
     return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of tables that have the same columns, repeats included."""
-    return reduce(DataFrame.unionByName, tables)
+def stack(tables: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of tables that have the same columns, repeats included. With `fill`, those that some lack are null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=fill), tables)

@@ -9,8 +9,6 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Files this small are not worth a job to measure.
-TRIVIAL_BYTES = 256 * 2**10
 MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_HASHED_PARTITION_BYTES = 64 * 2**20
 
@@ -20,14 +18,20 @@ _BYTES_PER_ROW, _BYTES_PER_VALUE = 40, 8
 class JoinMethod(Enum):
     """How a table is joined. Those that name a Spark hint are enforced; the others are left to Spark."""
 
+    SHORT = "broadcast"
     BROADCAST = "within the session's broadcast threshold"
     HASH = "shuffle_hash"
     MERGE = "merge"
     ADAPTIVE = "too large or too uncertain to decide before the shuffle"
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the other side stays where it is."""
+        return self in (JoinMethod.SHORT, JoinMethod.BROADCAST)
+
     def apply(self, table: DataFrame) -> DataFrame:
         """The table, marked for this method."""
-        return table.hint(self.value) if self in (JoinMethod.HASH, JoinMethod.MERGE) else table
+        return table.hint(self.value) if self in (JoinMethod.SHORT, JoinMethod.HASH, JoinMethod.MERGE) else table
 
 
 def join_method(table: DataFrame) -> JoinMethod:
@@ -37,7 +41,7 @@ def join_method(table: DataFrame) -> JoinMethod:
     hashable_bytes = MAX_HASHED_PARTITION_BYTES * shuffle_partitions(table)
     if estimate > max(threshold, hashable_bytes):
         return JoinMethod.ADAPTIVE
-    size = estimate if estimate <= TRIVIAL_BYTES else unpacked_bytes(table)
+    size = unpacked_bytes(table)
     if estimate <= threshold and size <= MAX_BROADCAST_BYTES:
         return JoinMethod.BROADCAST
     return JoinMethod.HASH if size <= hashable_bytes else JoinMethod.MERGE

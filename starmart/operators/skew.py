@@ -1,27 +1,29 @@
 """Finding a table's hot keys and spreading their rows over several tasks."""
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.sizing import estimated_bytes, shuffle_partitions
+from starmart.operators.sizing import shuffle_partitions
+from starmart.sources.scratch import materialize
 
 # One row in this many is sampled.
 SAMPLE_ONE_IN = 100
-# From this size on a table has files enough to be sampled by whole files, which spares reading the rest.
-FILE_SAMPLING_BYTES = 2**41
 # A hot key is cut into pieces of which at least this many would fill an average shuffle partition.
 PIECES_PER_PARTITION = 8
+# No piece need be smaller than one in this many rows. That many keys at most are hot, which bounds their broadcast.
+MAX_SLOTS = 1_000_000
 # When writing, every piece is a file, so the rows are cut into only about this many.
 GATHERED_PIECES = 24
 # Fewer sampled rows than this say nothing about a key.
 MIN_SAMPLED_ROWS = 10
 
-SPREAD = "_spread"
+SPREAD, PIECES = "_spread", "_pieces"
+_HASH = "_key_hash"
+
+Key = Sequence[str]
 
 
 def row_spread(rows: DataFrame) -> Column:
@@ -40,49 +42,60 @@ def with_spread(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SPREAD, row_spread(rows))
 
 
-def gather(rows: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
+class HotKeys:
+    """The keys that hold more than one in `slots` rows of a table, sampled once per set of key columns.
+
+    They stay in Spark, as a small table of hashes. They only steer the balance; no result depends on them.
+    """
+
+    def __init__(self, rows: DataFrame, slots: int | None = None):
+        self._rows = rows
+        self._slots = min(slots or PIECES_PER_PARTITION * shuffle_partitions(rows), MAX_SLOTS)
+        self._tables: dict[tuple[str, ...], DataFrame | None] = {}
+
+    def find(self, *keys: Key) -> list[bool]:
+        """Whether each set of columns has a hot key. One sample serves all sets that were not asked for before."""
+        if new := list(dict.fromkeys(tuple(key) for key in keys if tuple(key) not in self._tables)):
+            self._tables.update(zip(new, self._sample(new)))
+        return [self._tables[tuple(key)] is not None for key in keys]
+
+    def with_pieces(self, rows: DataFrame, key: Key) -> DataFrame:
+        """Add `PIECES`, into how many each row's key must be cut, to any table that has a `key` found to be hot."""
+        hot = F.broadcast(self._tables[tuple(key)])
+        marked = rows.withColumn(_HASH, self._hash(key)).join(hot, _HASH, "left")
+        return marked.drop(_HASH).fillna({PIECES: 1})
+
+    def _hash(self, key: Key) -> Column:
+        return F.xxhash64(*(F.col(name).cast(self._rows.schema[name].dataType) for name in key))
+
+    def _sample(self, keys: list[Key]) -> list[DataFrame | None]:
+        hashes = F.posexplode(F.array(*map(self._hash, keys))).alias("set", _HASH)
+        sampled = self._rows.sample(1 / SAMPLE_ONE_IN, seed=0).select(hashes)
+        # The row of a set without a hash counts the whole sample.
+        counts = sampled.groupingSets([["set", _HASH], ["set"]], "set", _HASH).count()
+        counts = materialize(counts.filter(F.col("count") >= MIN_SAMPLED_ROWS))
+        of_set = [(F.col("set") == number) & F.isnotnull(_HASH) for number in range(len(keys))]
+        total, *largest = counts.agg(F.max("count"), *(F.max(F.when(own, F.col("count"))) for own in of_set)).first()
+        pieces = F.ceil(F.col("count") * self._slots / F.lit(total)).cast("int")
+        return [
+            counts.filter(own & (pieces > 1)).select(_HASH, pieces.alias(PIECES))
+            if most is not None and most * self._slots > total
+            else None
+            for own, most in zip(of_set, largest)
+        ]
+
+
+def gather(rows: DataFrame, keys: Key, keys_like: DataFrame | None = None) -> DataFrame:
     """Bring rows with equal keys together, so that they are written as few files.
 
     Adaptive execution splits any key that outgrows a file. A key that dominates `keys_like`, a cheaper
     table with the same keys, is also cut into pieces whatever its size.
     """
-    pieces = None if keys_like is None else hot_key_pieces(keys_like, [keys], GATHERED_PIECES)[0]
-    if pieces is None:
+    if keys_like is None or not (hot := HotKeys(keys_like, GATHERED_PIECES)).find(keys)[0]:
         return rows.hint("rebalance", *keys)
-    piece = F.pmod(F.xxhash64(row_spread(rows), *rows.columns), pieces)
-    return rows.withColumn("_piece", piece).hint("rebalance", *keys, "_piece").drop("_piece")
-
-
-def hot_key_pieces(rows: DataFrame, keys: Sequence[Sequence[str]], slots: int | None = None) -> list[Column | None]:
-    """For each set of key columns, into how many pieces a row's key must be cut; None if no key is hot.
-
-    No piece is to hold more than one in `slots` rows, so at most `slots` keys per set are hot, however
-    large the table. One sample serves all the sets. It only steers the balance; no result depends on it.
-    """
-    if not keys:
-        return []
-    slots = slots or PIECES_PER_PARTITION * shuffle_partitions(rows)
-    hashes = [F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key)) for key in keys]
-    sampled = _sample(rows).select(F.posexplode(F.array(*hashes)).alias("set", "hash"))
-    counts = sampled.groupingSets([["set", "hash"], ["set"]], "set", "hash").count()
-    largest = counts.orderBy(F.desc("count"), "hash").take(len(keys) * (slots + 1))
-
-    tiers = [defaultdict(list) for _ in keys]
-    for index, key_hash, count in largest:
-        needed = count * slots / largest[0]["count"]
-        if key_hash is not None and needed > 1 and count >= MIN_SAMPLED_ROWS:
-            tiers[index][2 ** math.ceil(math.log2(needed))].append(key_hash)
-    return [
-        F.coalesce(*(F.when(key_hash.isin(hot), pieces) for pieces, hot in tier.items()), F.lit(1)) if tier else None
-        for key_hash, tier in zip(hashes, tiers)
-    ]
-
-
-def _sample(rows: DataFrame) -> DataFrame:
-    file_path = _file_metadata(rows, "file_path")
-    if file_path is not None and estimated_bytes(rows) >= FILE_SAMPLING_BYTES:
-        return rows.filter(F.xxhash64(file_path) % SAMPLE_ONE_IN == 0)
-    return rows.sample(1 / SAMPLE_ONE_IN, seed=0)
+    piece = F.pmod(F.xxhash64(SPREAD, *rows.columns), PIECES)
+    cut = hot.with_pieces(with_spread(rows), keys).select(*rows.columns, piece.alias("_piece"))
+    return cut.hint("rebalance", *keys, "_piece").drop("_piece")
 
 
 def _file_metadata(rows: DataFrame, field: str) -> Column | None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ordering import BLOCK, in_blocks
-from starmart.operators.skew import hot_key_pieces, row_spread
+from starmart.operators.skew import PIECES, SPREAD, HotKeys, with_spread
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,12 +21,13 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag:
 
     The rows of a hot key first compete in several heats, and only the winners of those meet.
     """
-    (heats,) = hot_key_pieces(rows, [keys])
-    if heats is None:
+    hot_keys = HotKeys(rows)
+    if not hot_keys.find(keys)[0]:
         return rows.withColumn(flag, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1)
     place = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order))
     return (
-        rows.withColumn("_heat", row_spread(rows) % heats)
+        hot_keys.with_pieces(with_spread(rows), keys)
+        .select(*rows.columns, (F.col(SPREAD) % F.col(PIECES)).alias("_heat"))
         .withColumn("_heat", F.when(place > 1, F.col("_heat")))
         .withColumn(flag, F.col("_heat").isNull() & (place == 1))
         .drop("_heat")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model.account_history import account_versions, current_values
+from starmart.model.account_history import UPDATE_ORDER, account_versions, current_values
 from starmart.model.dimensions import account_dimension, typed_accounts
 from starmart.model.fact import ORPHAN_ACCOUNT_ID
-from starmart.model.tables import DIM_ACCOUNT, EXCEPTIONS, FACT
-from starmart.operators.joins import lookup
+from starmart.model.tables import APPLIED_ACCOUNT_UPDATES, DIM_ACCOUNT, EXCEPTION_FACTS, FACT
+from starmart.operators.joins import Lookup, lookup_all
+from starmart.operators.versions import latest
 from starmart.quality.rules import ORPHAN_ACCOUNT
+from starmart.quality.validation import store_exceptions
 from starmart.sources.warehouse import Release, Warehouse
 
 ACCOUNT_HISTORY = "dim_account_history"
@@ -19,12 +21,13 @@ UPDATED_ATTRIBUTES = ("region", "segment", "opened_on")
 def upsert_accounts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Overwrite attributes by each account's latest update and add new accounts after the highest key.
 
+    The update in force for each account is remembered, so an older one that is offered later changes nothing.
     Returns the dimension as stored, with each account's `outcome`: inserted, updated or unchanged.
     """
     values = F.struct(*UPDATED_ATTRIBUTES)
     with warehouse.update() as draft:
         before = draft[DIM_ACCOUNT]
-        newest = typed_accounts(current_values(updates)).select("account_id", values.alias("new"))
+        newest = typed_accounts(_updates_in_force(draft, updates)).select("account_id", values.alias("new"))
         overwritten = {name: F.coalesce("new", values)[name] for name in UPDATED_ATTRIBUTES}
         known = before.join(newest, "account_id", "left").withColumns(overwritten).select(*before.columns)
         after = draft.replace(DIM_ACCOUNT, known.unionByName(_new_members(before, updates), allowMissingColumns=True))
@@ -45,39 +48,38 @@ def repair_late_accounts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     Their `orphan_account` exceptions go in the same release. Returns the repaired rows, which are
     also kept in an audit table. Only the parts of the fact that hold such rows are rewritten.
     """
+    has_orphan_id = F.isnotnull(ORPHAN_ACCOUNT_ID)
     with warehouse.update() as draft:
-        fact = draft[FACT]
-        if ORPHAN_ACCOUNT_ID not in fact.columns:
-            raise ValueError("this fact does not keep its orphans' account ids; rebuild it instead")
-        draft.append(DIM_ACCOUNT, _new_members(draft[DIM_ACCOUNT], updates))
-        keys = draft[DIM_ACCOUNT].select("account_id", "account_key")
-        orphans = fact.select("transaction_id", F.col(ORPHAN_ACCOUNT_ID).alias("account_id"), "date_key", "amount")
-        repaired = draft.append(REPAIRS, lookup(orphans.dropna(subset="account_id"), keys, ["account_id"], "inner"))
-
+        added = draft.append(DIM_ACCOUNT, _new_members(draft[DIM_ACCOUNT], updates))
+        _updates_in_force(draft, latest(updates, ["account_id"], UPDATE_ORDER).join(added, "account_id", "left_semi"))
+        members = draft[DIM_ACCOUNT].select("account_id", "account_key").toDF(ORPHAN_ACCOUNT_ID, "found_key")
+        keys = Lookup(members, [ORPHAN_ACCOUNT_ID])
+
+        def orphans_of(rows: DataFrame) -> DataFrame:
+            """Only the orphans are joined. Those whose account is known now have its key, and its `account_id`."""
+            is_found, orphan_id = F.isnotnull("found_key"), F.col(ORPHAN_ACCOUNT_ID)
+            ids = {"account_id": F.when(is_found, orphan_id), ORPHAN_ACCOUNT_ID: F.when(~is_found, orphan_id)}
+            return lookup_all(rows.filter(has_orphan_id), [keys]).withColumns({"account_key": F.col("found_key"), **ids})
+
+        claimed = orphans_of(draft[FACT]).dropna(subset="account_id")
+        repaired = draft.append(REPAIRS, claimed.select("transaction_id", "account_id", "account_key", "amount", "date_key"))
         parts = draft.parts_of(FACT, repaired)
         touched = draft.read_parts(FACT, parts)
-        found = repaired.select(F.col("account_id").alias(ORPHAN_ACCOUNT_ID), F.col("account_key").alias("found_key"))
-        filled = lookup(touched, found.distinct(), [ORPHAN_ACCOUNT_ID]).withColumns(
-            {
-                "account_key": F.coalesce("account_key", "found_key"),
-                ORPHAN_ACCOUNT_ID: F.when(F.col("found_key").isNull(), F.col(ORPHAN_ACCOUNT_ID)),
-            }
-        )
-        draft.rewrite(FACT, parts, filled.select(*fact.columns), parts_like=touched)
-        if parts and EXCEPTIONS in draft:
-            _clear_orphan_exceptions(draft)
-    return repaired.select("transaction_id", "account_id", "account_key", "amount")
+        draft.rewrite(FACT, parts, orphans_of(touched).select(touched.columns), touched.filter(~has_orphan_id))
+        if parts and EXCEPTION_FACTS in draft:
+            exceptions = draft[EXCEPTION_FACTS]
+            still_raised = orphans_of(exceptions).filter(F.isnull("account_id") | (F.col("rule") != ORPHAN_ACCOUNT.name))
+            store_exceptions(draft, exceptions.filter(~has_orphan_id).union(still_raised.select(exceptions.columns)))
+    return repaired.drop("date_key")
+
+
+def _updates_in_force(draft: Release, updates: DataFrame) -> DataFrame:
+    """Store and return each account's latest update, of these and of all that were applied before."""
+    if APPLIED_ACCOUNT_UPDATES in draft:
+        updates = updates.unionByName(draft[APPLIED_ACCOUNT_UPDATES])
+    return draft.replace(APPLIED_ACCOUNT_UPDATES, latest(updates, ["account_id"], UPDATE_ORDER))
 
 
 def _new_members(dimension: DataFrame, updates: DataFrame) -> DataFrame:
     highest_key = dimension.agg(F.max("account_key")).first()[0] or 0
     return account_dimension(current_values(updates).join(dimension, "account_id", "left_anti"), highest_key + 1)
-
-
-def _clear_orphan_exceptions(draft: Release) -> None:
-    """Keep one exception per row that is still an orphan; a repaired row may share its id with one."""
-    exceptions = draft[EXCEPTIONS]
-    of_rule = F.col("rule") == ORPHAN_ACCOUNT.name
-    still_orphans = draft[FACT].filter(F.col("account_key").isNull()).select("transaction_id")
-    remaining = lookup(still_orphans, exceptions.filter(of_rule).distinct(), ["transaction_id"], "inner")
-    draft.replace(EXCEPTIONS, exceptions.filter(~of_rule).unionByName(remaining))

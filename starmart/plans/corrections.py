@@ -4,61 +4,107 @@ Each job keeps a log of the corrections it has applied and releases it together
 A correction that is offered again, or that is older than the one in force, changes nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import IS_REFUND, REFUNDED_AMOUNT, total
 from starmart.model.corrections import CORRECTION_ORDER, latest_corrections, replacement_rows
-from starmart.model.fact import FACT_COLUMNS, ORPHAN_ACCOUNT_ID, fact_rows, orphan_account_id
-from starmart.model.star import DIMENSIONS, FeedStar
-from starmart.model.tables import FACT, MERGED_CORRECTIONS
-from starmart.operators.joins import lookup
-from starmart.plans.refresh import VALIDATION_NOTE
+from starmart.model.fact import CORRECTION_SOURCE, FACT_COLUMNS, SOURCE, stored_fact_rows
+from starmart.model.star import DIMENSIONS, FeedStar, TableStar
+from starmart.model.tables import EXCEPTION_FACTS, FACT, MERGED_CORRECTIONS
+from starmart.operators.concurrency import concurrently
+from starmart.operators.joins import KeySet
+from starmart.operators.reshape import stack
+from starmart.operators.sizing import estimated_bytes
+from starmart.quality.rules import STANDARD_RULES, Rule
+from starmart.quality.validation import exception_facts, store_exceptions
 from starmart.sources.inputs import TRANSACTION_COLUMNS
-from starmart.sources.scratch import checkpoint
+from starmart.sources.scratch import checkpoint, materialize
 from starmart.sources.warehouse import Release, Warehouse
 
+# Tables that are looked up by transaction id have one part for about this much of the feed.
+BYTES_PER_ID_PART, MAX_ID_PARTS = 2**30, 4_096
+# This many ids are few enough to be named in a scan's filter.
+MAX_NAMED_IDS = 200
 
-def accept_corrections(draft: Release, log_table: str, corrections: DataFrame) -> DataFrame:
+
+class _Ids:
+    """The transaction ids of a batch, by which its rows are fetched from tables that are parted and sorted by id.
+
+    Only the parts of the ids are opened. A few ids are also named in the scan, which then skips to their pages.
+    """
+
+    def __init__(self, batch: DataFrame):
+        self._ids = batch.select("transaction_id")
+        self._first = [row[0] for row in self._ids.take(MAX_NAMED_IDS + 1)]
+
+    def fetch(self, release: Release, table: str) -> DataFrame:
+        rows = release.read_parts(table, release.parts_of(table, self._ids))
+        if len(self._first) > MAX_NAMED_IDS:
+            return KeySet(self._ids).matching(rows)
+        return rows.filter(_is_one_of(self._first))
+
+
+def _is_one_of(ids: list[str]) -> Column:
+    """Parquet skips pages by single comparisons, but by a long list only outside its least and greatest value."""
+    if len(ids) <= 1:
+        return F.col("transaction_id").isin(ids)
+    return _is_one_of(ids[::2]) | _is_one_of(ids[1::2])
+
+
+def _by_id(like: DataFrame) -> dict:
+    """The layout of a table that is looked up by id and may grow as large as `like`."""
+    parts = min(1 + estimated_bytes(like) // BYTES_PER_ID_PART, MAX_ID_PARTS)
+    return {"parted_by": f"pmod(xxhash64(transaction_id), {parts})", "sorted_by": ["transaction_id"]}
+
+
+def accept_corrections(draft: Release, log_table: str, corrections: DataFrame, layout: dict) -> DataFrame:
     """Log and return the corrections that now take effect, each with the one it `supersedes`, if any."""
     incoming = latest_corrections(corrections)
     whole_row = F.struct(*corrections.columns)
     if log_table not in draft:
-        return draft.append(log_table, incoming.withColumn("supersedes", F.when(F.lit(False), whole_row)))
-    logged = draft[log_table].join(incoming, "transaction_id", "left_semi")
+        return draft.append(log_table, incoming.withColumn("supersedes", F.when(F.lit(False), whole_row)), **layout)
+    incoming = materialize(incoming)
+    logged = _Ids(incoming).fetch(draft, log_table)
     in_force = latest_corrections(logged.drop("supersedes")).select("transaction_id", whole_row.alias("supersedes"))
     newer = F.struct(*CORRECTION_ORDER) > F.struct(*(f"supersedes.{name}" for name in CORRECTION_ORDER))
     accepted = incoming.join(in_force, "transaction_id", "left").filter(F.col("supersedes").isNull() | newer)
     return draft.append(log_table, accepted)
 
 
-def merge_into_fact(warehouse: Warehouse, corrections: DataFrame) -> None:
-    """Update, insert and delete stored fact rows. Only parts that a correction leaves or enters are rewritten.
+def merge_into_fact(warehouse: Warehouse, corrections: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> None:
+    """Update, insert and delete stored fact rows. Only months that a correction leaves or enters are rewritten.
 
-    A changed fact counts as not validated until `validate_warehouse` has run again.
+    Those are found from two columns of the fact, and their other rows are copied without a shuffle. Stored
+    exceptions of the corrected ids give way, in the same release, to those that the new rows raise under the
+    conditions among `rules`. The model counts as not validated until `validate_warehouse` has run again.
     """
     with warehouse.update() as draft:
-        accepted = accept_corrections(draft, MERGED_CORRECTIONS, corrections)
-        ids, fact = accepted.select("transaction_id"), draft[FACT]
-        extra = [orphan_account_id()] if ORPHAN_ACCOUNT_ID in fact.columns else []
-        entering = fact_rows(replacement_rows(accepted), draft, *extra, F.lit(True).alias("corrected"))
-        leaving = lookup(fact, ids, ["transaction_id"], "left_semi")
-        parts = draft.parts_of(FACT, leaving.unionByName(entering, allowMissingColumns=True))
-        touched = draft.read_parts(FACT, parts)
-        staying = lookup(touched, ids, ["transaction_id"], "left_anti")
-        draft.rewrite(FACT, parts, staying.unionByName(entering, allowMissingColumns=True), parts_like=touched)
-        if parts:
-            draft.notes.pop(VALIDATION_NOTE, None)
+        accepted = accept_corrections(draft, MERGED_CORRECTIONS, corrections, _by_id(corrections))
+        replacements = accepted.filter("is_void IS NOT TRUE").withColumn(SOURCE, F.lit(CORRECTION_SOURCE))
+        ids, entering = concurrently(
+            draft.spark,
+            partial(KeySet, accepted.select("transaction_id")),
+            lambda: materialize(stack([draft[FACT].limit(0), stored_fact_rows(replacements, draft)], fill=True)),
+        )
+        leaving = ids.matching(draft[FACT].select("transaction_id", "date_key"))
+        parts = draft.parts_of(FACT, leaving.unionByName(entering.select(leaving.columns)))
+        in_place, shuffled = ids.others(draft.read_parts(FACT, parts))
+        draft.rewrite(FACT, parts, shuffled.unionByName(entering), in_place)
+        if parts and EXCEPTION_FACTS in draft:
+            standing = list(ids.others(draft[EXCEPTION_FACTS]))
+            if conditions := [rule for rule in rules if rule.is_condition]:
+                standing.append(exception_facts(TableStar(draft).with_fact(TableStar.linked(entering)), conditions))
+            store_exceptions(draft, stack(standing, fill=True))
 
 
 def corrected_fact(release: Release) -> DataFrame:
     """The stored fact, with `corrected` true on the rows that come from a correction."""
-    fact = release[FACT]
-    corrected = F.expr("corrected IS TRUE") if "corrected" in fact.columns else F.lit(False)
-    return fact.select(*FACT_COLUMNS, corrected.alias("corrected"))
+    return release[FACT].select(*FACT_COLUMNS, (F.col(SOURCE) == CORRECTION_SOURCE).alias("corrected"))
 
 
 @dataclass(frozen=True)
@@ -66,7 +112,8 @@ class StoredSummary:
     """An aggregate of the fact that is kept current by adding and taking back single rows.
 
     Beside each sum it stores how many values went into it, so that a sum whose last value is taken
-    back becomes null again, exactly as in a rebuild.
+    back becomes null again, exactly as in a rebuild. The feed's rows are kept beside it, parted and sorted by
+    id, so that a batch of corrections reads about as many of them as it takes back.
 
     Attributes:
         table: the name it is stored under.
@@ -86,16 +133,22 @@ class StoredSummary:
 
     def build(self, draft: Release, star: FeedStar) -> None:
         """Store the summary of the uncorrected feed."""
+        feed = star.tables["txn_feed"]
         draft.drop(self._log_table)
-        draft.replace(self.table, self._tally(self._rows(star).withColumn("adds", F.lit(True))), self.parted_by)
+        concurrently(
+            draft.spark,
+            lambda: draft.replace(self.table, self._tally(self._rows(star).withColumn("adds", F.lit(True))), self.parted_by),
+            partial(draft.replace, self._originals_table, feed.select(*TRANSACTION_COLUMNS), **_by_id(feed)),
+        )
 
     def correct(self, draft: Release, star: FeedStar, corrections: DataFrame) -> None:
         """Take back what the corrections replace and add what they bring, in the periods they touch.
 
         `star` is the one the summary was built from; corrections never change its calendar.
         """
-        accepted = accept_corrections(draft, self._log_table, corrections)
-        change = checkpoint(self._tally(self._rows(star.over(_changed_rows(star.tables["txn_feed"], accepted)))))
+        accepted = accept_corrections(draft, self._log_table, corrections, draft.layout(self._originals_table))
+        originals = _Ids(accepted.filter("supersedes IS NULL")).fetch(draft, self._originals_table)
+        change = checkpoint(self._tally(self._rows(star.over(materialize(_changed_rows(originals, accepted))))))
         parts = draft.parts_of(self.table, change)
         counters = [name for name in change.columns if name not in (*self.groups, *self.sums)]
         merged = (
@@ -117,6 +170,10 @@ class StoredSummary:
     def _log_table(self) -> str:
         return f"{self.table}_corrections"
 
+    @property
+    def _originals_table(self) -> str:
+        return f"{self.table}_originals"
+
     def _rows(self, star: FeedStar) -> DataFrame:
         return star.rows(*self.groups, matched=self.matched)
 
@@ -134,10 +191,8 @@ class StoredSummary:
         )
 
 
-def _changed_rows(feed: DataFrame, accepted: DataFrame) -> DataFrame:
+def _changed_rows(originals: DataFrame, accepted: DataFrame) -> DataFrame:
     """The feed rows that accepted corrections add, and the ones they take back."""
-    first_corrected = accepted.filter(F.col("supersedes").isNull()).select("transaction_id")
-    originals = lookup(feed.select(*TRANSACTION_COLUMNS), first_corrected, ["transaction_id"], "left_semi")
     superseded = replacement_rows(accepted.filter(F.col("supersedes").isNotNull()).select("supersedes.*"))
     taken_back = originals.unionByName(superseded).withColumn("adds", F.lit(False))
     return taken_back.unionByName(replacement_rows(accepted).withColumn("adds", F.lit(True)))

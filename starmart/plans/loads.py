@@ -1,22 +1,24 @@
-"""Other ways to load the fact than the full rebuild: by month, run by run, or under its constraints."""
+"""Other ways to load the fact than the full rebuild: what has arrived, run by run, or under its constraints."""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_of_key, parse_day, utc_day
 from starmart.functions.money import total
 from starmart.model.build import dimension_tables
 from starmart.model.calendar import Calendar
-from starmart.model.fact import FACT_COLUMNS, ORPHAN_ACCOUNT_ID, fact_rows, orphan_account_id, with_row_values
+from starmart.model.fact import FEED_SOURCE, source_of, stored_fact_rows
+from starmart.model.layout import append_fact, drop_fact
 from starmart.model.schedule import Schedule
-from starmart.model.tables import DIM_DATE, FACT, KEYED_DIMENSIONS, LOADED_RUNS
+from starmart.model.tables import DIM_DATE, FACT, KEYED_DIMENSIONS, LOADED_RUNS, STAGING
 from starmart.operators.concurrency import concurrently
+from starmart.operators.joins import lookup
 from starmart.operators.versions import flag_first
-from starmart.plans.refresh import drop_fact
 from starmart.quality.constraints import MAX_LENGTHS
 from starmart.sources.inputs import Tables
+from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Release, Warehouse
 
 QUARANTINE = "quarantined_transactions"
@@ -27,60 +29,85 @@ def ensure_dimensions(draft: Release, inputs: Tables) -> None:
     draft.replace_all(dimension_tables(inputs, [name for name in KEYED_DIMENSIONS if name not in draft]))
 
 
-def load_by_month(warehouse: Warehouse, inputs: Tables) -> None:
-    """Release a model that is meant to be maintained in place rather than rebuilt.
+def unloaded_rows(release: Release, feed: DataFrame) -> DataFrame:
+    """The rows of a feed, repeats included, that the staging table does not hold yet.
 
-    Its fact has one part per calendar month, and one for all other rows, so that a change rewrites
-    only its months. Orphan rows keep their account id, so that a late account can claim them.
+    Most were received after the last staged row, and the scan skips to those. But a file may turn up long after
+    its rows' arrival time, so the earlier rows are counted per day of arrival, on that column alone, and any day
+    on which the feed has more than was staged is compared row by row.
+    """
+    if STAGING not in release:
+        return feed
+    staged = release[STAGING].filter(source_of(release[STAGING]) == FEED_SOURCE).select(feed.columns)
+    if (micros := staged.agg(F.unix_micros(F.max("received_at"))).first()[0]) is None:
+        return feed.exceptAll(staged)
+    is_later = F.col("received_at") > F.timestamp_micros(F.lit(micros))
+    earlier, staged = (
+        rows.withColumn("_day", F.zeroifnull(F.unix_date(utc_day(F.col("received_at")))))
+        for rows in (feed.filter(~is_later | F.isnull("received_at")), staged)
+    )
+    balance = earlier.selectExpr("_day", "1 AS surplus").union(staged.selectExpr("_day", "-1"))
+    short_days = materialize(balance.groupBy("_day").agg(F.sum("surplus").alias("surplus")).filter("surplus > 0"))
+    if not (days := short_days.count()):
+        return feed.filter(is_later)
+    earlier, staged = (lookup(rows, short_days, ["_day"], "left_semi", table_rows=days) for rows in (earlier, staged))
+    return feed.filter(is_later).unionByName(materialize(earlier.exceptAll(staged)).drop("_day"))
+
+
+def load_arrivals(warehouse: Warehouse, inputs: Tables) -> None:
+    """Append all feed rows that the model lacks, however it was loaded so far, and bring its calendar up to date.
+
+    Earlier loads stay untouched, and a stopped or repeated load neither loses nor doubles a row.
     """
-    feed, dimensions = inputs["txn_feed"], dimension_tables(inputs)
-    calendar = Calendar.of_days(dimensions[DIM_DATE])
-    month = f"IF(date_key DIV 10000 BETWEEN {calendar.first_year} AND {calendar.last_year}, date_key DIV 100, 0)"
-    fact = fact_rows(feed, dimensions, orphan_account_id())
     with warehouse.update() as draft:
-        drop_fact(draft)
-        store_fact = partial(draft.append, FACT, fact, parted_by=month, parts_like=with_row_values(feed))
-        concurrently(draft.spark, store_fact, partial(draft.replace_all, dimensions))
+        arrived = unloaded_rows(draft, inputs["txn_feed"])
+        if FACT in draft and arrived.isEmpty():
+            return
+        arrived, _ = concurrently(
+            draft.spark, partial(draft.append, STAGING, arrived), partial(ensure_dimensions, draft, inputs)
+        )
+        _extend_model(draft, stored_fact_rows(arrived, draft))
 
 
 def load_new_runs(warehouse: Warehouse, inputs: Tables, runs: DataFrame) -> None:
-    """Append the rows of every run in `runs` that is not loaded yet, each tagged with its `run_id`.
+    """Like `load_arrivals`, up to the last of the `runs` that are not loaded yet, tagging each row with a `run_id`.
 
-    A row belongs to the earliest run at or after its arrival, whatever its business day. The rows
-    and the record of their runs are released together, so a stopped load can simply be repeated.
-    Runs must be loaded in order of time. Call `update_calendar` before validating or reporting.
+    A row belongs to the earliest of those runs at or after its arrival, whatever its business day. The rows
+    and the record of their runs are released together. Runs must be loaded in order of time.
     """
     with warehouse.update() as draft:
-        feed = inputs["txn_feed"]
         if LOADED_RUNS in draft:
             runs = runs.join(draft[LOADED_RUNS], "run_id", "left_anti")
-            feed = feed.filter(~_received_by_last(draft[LOADED_RUNS]))
-            if runs.isEmpty():
-                return
-        elif FACT in draft:
-            raise ValueError("the stored fact was not loaded run by run, so its rows would be loaded twice")
-        feed = feed.filter(_received_by_last(runs))
-        schedule, *_ = concurrently(
-            warehouse.spark,
+        micros = runs.agg(F.unix_micros(F.max("run_at"))).first()[0]
+        if micros is None and LOADED_RUNS in draft:
+            return
+        # A comparison with a constant lets the scan skip the files of later runs.
+        due = inputs["txn_feed"].filter(F.col("received_at") <= F.timestamp_micros(F.lit(micros).cast("long")))
+        arrived, schedule, *_ = concurrently(
+            draft.spark,
+            lambda: draft.append(STAGING, unloaded_rows(draft, due)),
             partial(Schedule, runs),
             partial(ensure_dimensions, draft, inputs),
             partial(draft.append, LOADED_RUNS, runs),
         )
-        tagged = schedule.assign(fact_rows(feed, draft, orphan_account_id(), "received_at"), "received_at")
-        draft.append(FACT, tagged.select(*FACT_COLUMNS, ORPHAN_ACCOUNT_ID, "run_id"))
-
-
-def _received_by_last(runs: DataFrame) -> Column:
-    """A comparison with a constant, so that the scan skips the files of other runs."""
-    micros = runs.agg(F.unix_micros(F.max("run_at"))).first()[0]
-    return F.lit(False) if micros is None else F.col("received_at") <= F.timestamp_micros(F.lit(micros))
+        _extend_model(draft, schedule.assign(stored_fact_rows(arrived, draft), "received_at").drop("slot", "run_at"))
 
 
 def update_calendar(warehouse: Warehouse) -> None:
-    """Give a fact that grew run by run, or from a stream, the calendar that a full rebuild would."""
+    """Give a fact that grew from a stream the calendar that a full rebuild would."""
     with warehouse.update() as draft:
-        rows_by_year = draft[FACT].groupBy(F.expr("date_key DIV 10000")).count().dropna().collect()
-        draft.replace(DIM_DATE, Calendar.of_counts(dict(rows_by_year)).days(draft.spark))
+        _fit_calendar(draft)
+
+
+def _extend_model(draft: Release, new_facts: DataFrame) -> None:
+    concurrently(draft.spark, partial(append_fact, draft, new_facts), partial(_fit_calendar, draft))
+
+
+def _fit_calendar(draft: Release) -> None:
+    """The calendar follows the staged rows, so corrections never move it."""
+    calendar = Calendar.of_feed(draft[STAGING])
+    if DIM_DATE not in draft or calendar != Calendar.of_days(draft[DIM_DATE]):
+        draft.replace(DIM_DATE, calendar.days(draft.spark))
 
 
 def load_report(release: Release) -> DataFrame:
@@ -110,15 +137,12 @@ def load_with_constraints(warehouse: Warehouse, inputs: Tables) -> None:
     `too_long`, `null_value`, `unknown_date`, or `repeated_key` for all but an id's first arrival.
     """
     feed, dimensions = inputs["txn_feed"], dimension_tables(inputs)
-    judged = _with_status(feed, Calendar.of_days(dimensions[DIM_DATE]))
-    originals = [name for name in feed.columns if name not in FACT_COLUMNS]
-    rows = fact_rows(judged, dimensions, *originals, "status", keys_like=feed)
-    route = F.when(F.col("status").isNull(), FACT).otherwise(QUARANTINE)
+    judged = materialize(_with_status(feed, Calendar.of_days(dimensions[DIM_DATE])))
+    accepted, rejected = judged.filter("status IS NULL"), judged.dropna(subset="status").select(*feed.columns, "status")
     with warehouse.update() as draft:
         drop_fact(draft)
-        draft.drop(QUARANTINE)
-        draft.replace_all(dimensions)
-        draft.append_routed(rows, route, {FACT: (*FACT_COLUMNS, "received_at"), QUARANTINE: (*feed.columns, "status")})
+        store_rest = partial(draft.replace_all, {**dimensions, STAGING: feed, QUARANTINE: rejected})
+        concurrently(draft.spark, store_rest, lambda: append_fact(draft, stored_fact_rows(accepted, dimensions)))
 
 
 def _with_status(feed: DataFrame, calendar: Calendar) -> DataFrame:

@@ -3,8 +3,10 @@
 Every call works in a new warehouse that lasts as long as the application.
 """
 
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
+from datetime import UTC, datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +17,20 @@ from starmart.model.dimensions import account_dimension
 from starmart.model.star import FeedStar
 from starmart.model.tables import EXCEPTIONS, FACT, MODEL_TABLES, STAGING
 from starmart.operators.concurrency import concurrently
-from starmart.operators.reshape import literal_rows
-from starmart.plans import account_changes, corrections, extract, loads, refresh
+from starmart.operators.reshape import literal_rows, stack
+from starmart.plans import account_changes, corrections, extract, loads, multi_source, publishing, refresh
 from starmart.quality.rules import STANDARD_RULES
 from starmart.sources.database import Database, embedded_database
-from starmart.sources.inputs import Inputs
+from starmart.sources.inputs import Inputs, Tables
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.warehouse import Warehouse
 
 JDBC_URL_SETTING = "spark.starmart.jdbc.url"
 # The highest exception rate that each audience accepts.
 MAX_RATES = {"strict": 0.02, "normal": 0.05}
+LIFECYCLE_MAX_RATE = 0.035
+# Jobs that show a model growing start from the rows received before this instant.
+FIRST_LOAD_BEFORE = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def nightly_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,8 +77,7 @@ def gated_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     verdicts = []
     for target, max_rate in MAX_RATES.items():
         published = refresh.promote(candidate, target, max_rate)
-        visible = candidate.for_target(target).latest()
-        verdicts.append((target, max_rate, *findings, published, visible[FACT].count() if FACT in visible else 0))
+        verdicts.append((target, max_rate, *findings, published, _visible_rows(candidate.for_target(target))))
     return literal_rows(
         spark,
         verdicts,
@@ -88,18 +92,93 @@ def sql_warehouse_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     The session setting `spark.starmart.jdbc.url` names the database; a local session without it
     uses an embedded one.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    with nullcontext(Database(spark, url)) if url else embedded_database(spark) as database:
+    with _database(spark) as database:
         refresh.refresh_database(database, Inputs(spark, sf_dir))
 
         def measure(name: str) -> tuple:
-            amount_total = database[name].agg(total("amount")).first()[0] if name in (FACT, STAGING) else None
-            return name, database.row_count(name), amount_total
+            if name not in (FACT, STAGING):
+                return name, database.row_count(name), None
+            return name, *_database_totals(database, name, "1", "`amount`")
 
         measured = concurrently(spark, *(partial(measure, name) for name in (*MODEL_TABLES, EXCEPTIONS)))
     return literal_rows(spark, measured, f"table_name string, row_count bigint, amount_total {TOTAL}")
 
 
+def sql_warehouse_deploy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a SQL database's own views show after each of three offers of a model: strict, normal and strict again.
+
+    The database is chosen as for `sql_warehouse_refresh`.
+    """
+    candidate, attempts = Warehouse.temporary(spark), []
+    refresh.refresh(candidate, Inputs(spark, sf_dir))
+    with _database(spark) as database:
+        for attempt, audience in enumerate(("strict", "normal", "strict"), start=1):
+            published = publishing.release_to_database(candidate, database, MAX_RATES[audience])
+            monthly, daily, (exceptions, _) = concurrently(
+                spark,
+                partial(_database_totals, database, "vw_monthly_kpi", "`txn_count`", "`net_revenue`"),
+                partial(_database_totals, database, "vw_daily_spend", "`txn_count`", "`net_amount`"),
+                partial(_database_totals, database, "vw_dq_exceptions", "`exception_count`", "0"),
+            )
+            attempts.append((attempt, published, *monthly, *daily, exceptions))
+    return literal_rows(
+        spark,
+        attempts,
+        f"attempt int, published boolean, monthly_txn_count bigint, monthly_net {TOTAL}, "
+        f"daily_txn_count bigint, daily_net {TOTAL}, visible_exceptions bigint",
+    )
+
+
+def catalog_publish(spark: SparkSession, sf_dir: str, database: str | None = None) -> DataFrame:
+    """The size and net total of each catalog table and view, as another session reads them after two refreshes."""
+    inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
+    database, reader = database or f"starmart_{uuid4().hex}", spark.newSession()
+    nets = dict.fromkeys((*publishing.PUBLISHED_TABLES, "vw_dq_exceptions"), "NULL")
+    nets |= {FACT: "signed_amount", "vw_monthly_kpi": "net_revenue", "vw_daily_spend": "net_amount"}
+    seen = []
+    for number, tables in enumerate((_first_load(inputs), inputs), start=1):
+        refresh.refresh(warehouse, tables)
+        publishing.publish_to_catalog(warehouse.latest(), database)
+        measured = stack(
+            reader.table(f"`{database}`.{name}").agg(F.lit(name).alias("name"), F.count("*"), total(F.expr(net)).alias("net"))
+            for name, net in nets.items()
+        )
+        seen += [(number, *figures) for figures in measured.collect()]
+    return literal_rows(spark, seen, f"refresh_no int, object_name string, row_count bigint, net_total {TOTAL}")
+
+
+def warehouse_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One model after its refresh, an incremental load, corrections and late accounts, each validated and gated."""
+    inputs, readers = Inputs(spark, sf_dir), Warehouse.temporary(spark)
+    candidate = readers.for_target("candidate")
+    jobs = {
+        "refresh": partial(refresh.build, candidate, _first_load(inputs)),
+        "load": partial(loads.load_arrivals, candidate, inputs),
+        "merge": partial(corrections.merge_into_fact, candidate, inputs["txn_corrections"]),
+        "repair": partial(account_changes.repair_late_accounts, candidate, inputs["account_updates"]),
+    }
+    stages = []
+    for stage, job in jobs.items():
+        job()
+        sum_net = candidate.read(FACT).agg(total("signed_amount")).first
+        summary, (net,) = concurrently(spark, partial(refresh.validate_warehouse, candidate), sum_net)
+        published = refresh.promote(candidate, readers.target, LIFECYCLE_MAX_RATE)
+        stages.append((stage, summary.total_fact_rows, net, summary.total_exceptions, published, _visible_rows(readers)))
+    return literal_rows(
+        spark,
+        stages,
+        f"stage string, fact_rows bigint, net_revenue {TOTAL}, exception_count bigint, "
+        "published boolean, visible_fact_rows bigint",
+    )
+
+
+def multi_source_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of each source's records in a model built from the feed, branch lines and terminal messages."""
+    warehouse = Warehouse.temporary(spark)
+    multi_source.refresh_from_all_sources(warehouse, Inputs(spark, sf_dir))
+    return multi_source.reconcile_sources(warehouse.latest())
+
+
 def star_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fully resolved transactions, read back from their monthly export folders."""
     warehouse = Warehouse.temporary(spark)
@@ -128,7 +207,7 @@ def constrained_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fact_corrections_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored fact after corrected, missed and voided transactions are merged in."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
-    loads.load_by_month(warehouse, inputs)
+    refresh.build(warehouse, inputs)
     corrections.merge_into_fact(warehouse, inputs["txn_corrections"])
     return corrections.corrected_fact(warehouse.latest())
 
@@ -161,6 +240,27 @@ def dim_account_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def late_account_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored orphan facts that get their key once their account arrives."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
-    loads.load_by_month(warehouse, inputs)
-    refresh.validate_warehouse(warehouse)
+    refresh.refresh(warehouse, inputs)
     return account_changes.repair_late_accounts(warehouse, inputs["account_updates"])
+
+
+def _first_load(inputs: Inputs) -> Tables:
+    early = inputs["txn_feed"].filter(F.col("received_at") < FIRST_LOAD_BEFORE)
+    return {"txn_feed": early, "accounts": inputs["accounts"], "merchants": inputs["merchants"]}
+
+
+def _visible_rows(audience: Warehouse) -> int:
+    release = audience.latest()
+    return release[FACT].count() if FACT in release else 0
+
+
+def _database(spark: SparkSession) -> AbstractContextManager[Database]:
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    return nullcontext(Database(spark, url)) if url else embedded_database(spark)
+
+
+def _database_totals(database: Database, name: str, count: str, amount: str) -> tuple:
+    """A count and an amount, summed over a table or view by the database."""
+    sums = f"SUM(CAST({count} AS DECIMAL(19))) AS `rows`, SUM(CAST({amount} AS {TOTAL})) AS `amount`"
+    rows, amount_total = database.query(f"SELECT {sums} FROM {name}").first()
+    return int(rows or 0), amount_total

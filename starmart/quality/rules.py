@@ -12,6 +12,7 @@ from starmart.functions.expressions import Expression, as_column
 from starmart.model.star import Star
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import record, stack
+from starmart.operators.versions import latest
 from starmart.sources.scratch import materialize
 
 
@@ -20,8 +21,8 @@ class Rule:
     """A named test that offending fact rows meet.
 
     `test` is either a condition on one fact row and its dimensions' attributes, or a function
-    from the whole star to the `transaction_id` of each offending row. Prefer a condition: all
-    conditions share one scan of the fact.
+    from the whole star to the offending rows of its `fact`, or just to the `transaction_id` of each.
+    Prefer a condition: all conditions share one scan of the fact.
     """
 
     name: str
@@ -56,9 +57,8 @@ STANDARD_RULES = (ORPHAN_MERCHANT, ORPHAN_ACCOUNT, BAD_DATE, NEGATIVE_NON_REFUND
 
 
 def _rows_with_repeated_id(star: Star) -> DataFrame:
-    ids = star.fact.select("transaction_id")
-    repeated = materialize(ids.groupBy("transaction_id").count().filter("count > 1").drop("count"))
-    return lookup(ids, repeated, ["transaction_id"], "left_semi")
+    repeated = materialize(star.fact.groupBy("transaction_id").count().filter("count > 1").drop("count"))
+    return lookup(star.fact, repeated, ["transaction_id"], "left_semi")
 
 
 # Further rules that a team may add to the standard ones.
@@ -95,15 +95,25 @@ def exception_rows(star: Star, *attributes: str, rules: Sequence[Rule] = STANDAR
     )
 
 
-def find_exceptions(star: Star, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """`transaction_id`, `rule` and `severity` for every hit of rules of either kind, repeats included."""
+def find_exceptions(star: Star, rules: Sequence[Rule] = STANDARD_RULES, columns: Sequence[str] = ()) -> DataFrame:
+    """`transaction_id`, `rule`, `severity` and further `columns` of the fact, for every hit of rules of either kind."""
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("validation needs at least one rule, and a different name for each")
     hits = [
-        rule.test(star).select("transaction_id", F.inline(F.array(rule.labelled())))
+        with_fact_columns(star, rule.test(star), columns).select("transaction_id", F.inline(F.array(rule.labelled())), *columns)
         for rule in rules
         if not rule.is_condition
     ]
     if conditions := [rule for rule in rules if rule.is_condition]:
-        hits.append(exception_rows(star, rules=conditions))
+        hits.append(exception_rows(star, *columns, rules=conditions))
     return stack(hits)
+
+
+def with_fact_columns(star: Star, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Complete hits that name only a `transaction_id`. If rows share it, one of them stands for all, so none multiplies."""
+    if set(columns) <= set(hits.columns):
+        return hits
+    hits = materialize(hits.drop(*columns))
+    named = lookup(star.fact, hits.select("transaction_id").distinct(), ["transaction_id"], "left_semi")
+    one_each = materialize(latest(named.select("transaction_id", *columns), ["transaction_id"], columns))
+    return lookup(hits, one_each, ["transaction_id"])

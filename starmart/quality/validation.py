@@ -4,25 +4,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
-from typing import Protocol
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.model.layout import is_validated, record_validation
 from starmart.model.star import Star, TableStar
-from starmart.model.tables import EXCEPTIONS
+from starmart.model.tables import EXCEPTION_FACTS, EXCEPTIONS, FACT
 from starmart.operators.concurrency import concurrently
-from starmart.quality.rules import STANDARD_RULES, Rule, find_exceptions
+from starmart.quality.rules import STANDARD_RULES, Rule, find_exceptions, with_fact_columns
+from starmart.sources.database import Database
+from starmart.sources.warehouse import Release
 
-
-class TableStore(Protocol):
-    """Named tables that can be read and replaced: a warehouse release or a SQL database."""
-
-    def __getitem__(self, name: str) -> DataFrame:
-        """Read a table."""
-
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace some tables in full."""
+EXCEPTION_COLUMNS = ("transaction_id", "rule", "severity", "detected_at")
 
 
 @dataclass(frozen=True)
@@ -65,21 +60,55 @@ class Summary:
 
 
 def exception_table(
-    star: Star, rules: Sequence[Rule] = STANDARD_RULES, detected_at: datetime | None = None
+    star: Star, rules: Sequence[Rule] = STANDARD_RULES, detected_at: datetime | None = None, columns: Sequence[str] = ()
 ) -> DataFrame:
     """Every exception with one detection time for the whole run, by default the present."""
-    return find_exceptions(star, rules).withColumn("detected_at", F.lit(detected_at or datetime.now(UTC)))
+    return find_exceptions(star, rules, columns).withColumn("detected_at", F.lit(detected_at or datetime.now(UTC)))
+
+
+def exception_facts(star: TableStar, rules: Sequence[Rule], detected_at: datetime | None = None) -> DataFrame:
+    """`exception_table` with all stored columns of the fact row that raised each exception."""
+    return exception_table(star, rules, detected_at, star.tables[FACT].drop("transaction_id").columns)
+
+
+def store_exceptions(draft: Release, rows: DataFrame) -> None:
+    """Replace the exceptions by `exception_facts`. The plain exception table is four columns of the same files."""
+    draft.replace(EXCEPTION_FACTS, rows)
+    draft.project(EXCEPTIONS, EXCEPTION_FACTS, EXCEPTION_COLUMNS)
 
 
 def validate(
-    store: TableStore,
+    store: Release | Database,
     rules: Sequence[Rule] = STANDARD_RULES,
     detected_at: datetime | None = None,
     star: Star | None = None,
 ) -> Summary:
     """Check the model as stored, or another `star`, and replace the exception table, even by an empty one."""
+    of_release = star is None and isinstance(store, Release)
+    in_database = star is None and not of_release
     star = star or TableStar(store)
-    store.replace_all({EXCEPTIONS: exception_table(star, rules, detected_at)})
-    exceptions = store[EXCEPTIONS]
-    fact_rows, hits = concurrently(exceptions.sparkSession, star.fact.count, exceptions.groupBy("rule").count().collect)
-    return Summary(fact_rows, {rule.name: 0 for rule in rules} | dict(hits))
+    if of_release:
+        store_exceptions(store, exception_facts(star, rules, detected_at))
+    else:
+        store.replace_all({EXCEPTIONS: exception_table(star, rules, detected_at)})
+    count_rows = partial(store.row_count, FACT) if in_database else star.fact.count
+    fact_rows, hits = concurrently(store.spark, count_rows, store[EXCEPTIONS].groupBy("rule").count().collect)
+    summary = Summary(fact_rows, {rule.name: 0 for rule in rules} | dict(hits))
+    if of_release:
+        record_validation(store, summary.as_dict())
+    return summary
+
+
+def stored_exceptions(star: Star) -> Star | None:
+    """A validated model's exceptions, as a star whose fact has `rule` and `severity`; None for any other star.
+
+    No rule is run. A model that has changed since its validation is refused, as its exceptions may be incomplete.
+    """
+    tables = star.tables
+    if not isinstance(star, TableStar) or EXCEPTIONS not in tables:
+        return None
+    if isinstance(tables, Release) and not is_validated(tables):
+        raise ValueError("the model has changed since its validation; validate it again")
+    hits = tables[EXCEPTION_FACTS if EXCEPTION_FACTS in tables else EXCEPTIONS]
+    hits = star.linked(with_fact_columns(star.all_days(), hits, tables[FACT].drop("transaction_id").columns))
+    return star.with_fact(hits.filter(star.is_during(*star.period)) if star.period else hits)

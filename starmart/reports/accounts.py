@@ -78,11 +78,14 @@ def year_on_year_bridge(star: Star) -> DataFrame:
     """Why each segment's quarter differs from a year earlier: accounts gained, grown, shrunk and lost.
 
     Last year's net revenue plus the four effects is this year's. The calendar's first year, and
-    quarters in which no listed account has a row yet, are left out.
+    quarters in which no listed account has a row yet, are left out. The open quarter is compared with last
+    year only up to the same day: the latest with a row, which `compared_through` shows.
     """
+    dated = star.rows("date", "year", "quarter", matched=("date",))
+    latest_day = F.lit(dated.agg(F.max("date")).first()[0]).cast("date")
     # Each row counts in its own year, and as last year's figure in the next.
-    rows = star.rows("year", "quarter", matched=("date",)).withColumn("years_on", F.explode(F.lit([0, 1])))
     amount, years_on = F.zeroifnull("signed_amount"), F.col("years_on")
+    rows = dated.withColumn("years_on", F.explode(F.lit([0, 1]))).filter(F.add_months("date", 12 * years_on) <= latest_day)
     per_account = rows.groupBy("account_ref", (F.col("year") + years_on).alias("year"), "quarter").agg(
         total(F.when(years_on == 1, amount)).alias("then"), total(F.when(years_on == 0, amount)).alias("now")
     )
@@ -103,6 +106,7 @@ def year_on_year_bridge(star: Star) -> DataFrame:
         .withColumn("traded", F.max("active_accounts").over(Window.partitionBy("year", "quarter")) > 0)
         .filter("traded")
         .drop("traded")
+        .withColumn("compared_through", F.least(F.expr("last_day(make_date(year, 3 * quarter, 1))"), latest_day))
     )
 
 

@@ -1,18 +1,17 @@
 """Dashboard measures, evaluated for any grouping and filter by model attributes."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.expressions import Expression, as_column, names_in
+from starmart.functions.expressions import Conditions, Expression, all_of, as_column, as_list, separate
 from starmart.functions.money import IS_REFUND, ratio, total
 from starmart.model.star import Star
 from starmart.operators.joins import join_groups
 from starmart.operators.reshape import record
 from starmart.quality.rules import STANDARD_RULES, Rule, exceptions_per_row, find_exceptions, tests_of
+from starmart.quality.validation import stored_exceptions
 
 CORE_MEASURES = ("total_transactions", "net_revenue", "gross_amount", "average_ticket", "refund_count", "refund_rate")
 QUALITY_MEASURES = ("exception_count", "exception_rate", "data_quality_score")
@@ -22,9 +21,10 @@ def evaluate(
     star: Star,
     measures: Sequence[str] = CORE_MEASURES,
     by: Sequence[str] = (),
-    where: Sequence[Expression] = (),
+    where: Conditions = (),
     own: Mapping[str, Expression] | None = None,
-    rules: Sequence[Rule] = STANDARD_RULES,
+    is_refund: bool | None = None,
+    rules: Sequence[Rule] | None = None,
     slice_exceptions: bool = True,
 ) -> DataFrame:
     """The measures for each combination of the attributes in `by`.
@@ -34,12 +34,15 @@ def evaluate(
 
     Args:
         measures: names from `CORE_MEASURES` and `QUALITY_MEASURES`.
-        where: conditions that rows must all meet. Give a test of `is_refund` as one of its own.
+        where: conditions that rows must all meet. With a refund measure, one that tests `is_refund`
+            together with other columns is refused, since the flag could not be taken out of it.
         own: further measures, as a name and an aggregate over model attributes.
-        rules: what the quality measures count.
+        is_refund: select only the refunds, or only the other rows.
+        rules: what the quality measures count. By default that is the stored exceptions of a validated
+            model, whatever rules found them, and the standard rules for any other star.
         slice_exceptions: if false, every slice shows the exception count of the whole model.
     """
-    own = own or {}
+    own, where = own or {}, as_list(where) + ([] if is_refund is None else [F.col("is_refund") == is_refund])
     if unknown := set(measures) - {*CORE_MEASURES, *QUALITY_MEASURES}:
         raise ValueError(f"unknown measures: {sorted(unknown)}")
     aggregates = {
@@ -49,17 +52,25 @@ def evaluate(
         "refund_count": F.count_if("is_refund"),
         **{name: as_column(aggregate) for name, aggregate in own.items()},
     }
-    uses = [*by, *own.values()]
+    uses, exceptions = [*by, *own.values()], None
     if set(measures) & set(QUALITY_MEASURES):
-        if slice_exceptions:
+        exceptions, rules = stored_exceptions(star) if rules is None else None, rules or STANDARD_RULES
+        if exceptions is None and slice_exceptions and all(rule.is_condition for rule in rules):
             aggregates["exception_count"] = F.zeroifnull(F.sum(exceptions_per_row(rules)))
             uses += tests_of(rules)
-        else:
-            aggregates["exception_count"] = F.lit(find_exceptions(star, rules).count()).cast("long")
-
-    slices = _selected_rows(star, uses, where).groupBy(*by).agg(*(c.alias(name) for name, c in aggregates.items()))
-    if "is_refund" in names_in(*by, *where) and {"refund_count", "refund_rate"} & set(measures):
-        slices = _with_all_refunds(slices, star, by, where)
+        elif exceptions is None:
+            exceptions = star.with_fact(find_exceptions(star, rules, star.fact.drop("transaction_id").columns))
+
+    rows = _selected_rows(star, uses, where)
+    slices = rows.groupBy(*by).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    if exceptions is not None:
+        scope = (by, where) if slice_exceptions else ((), ())
+        slices = _with_count(slices, "exception_count", exceptions, *scope)
+    if {"refund_count", "refund_rate"} & set(measures):
+        on_flag, others = separate(where, rows, {"is_refund"})
+        if on_flag or "is_refund" in by:
+            flagless = [name for name in by if name != "is_refund"]
+            slices = _with_count(slices, "refund_count", star, flagless, [*others, "is_refund"])
     derived = derived_measures()
     return slices.select(*by, *(derived.get(name, F.col(name)).alias(name) for name in measures), *own)
 
@@ -77,19 +88,16 @@ def derived_measures() -> dict[str, Column]:
 
 
 def _selected_rows(star: Star, uses: Sequence[Expression], where: Sequence[Expression]) -> DataFrame:
-    rows = star.rows(*uses, *where).withColumn("is_refund", F.expr(IS_REFUND))
-    return rows.filter(reduce(and_, map(as_column, where))) if where else rows
+    return star.rows(*uses, *where).withColumn("is_refund", F.expr(IS_REFUND)).filter(all_of(where))
 
 
-def _with_all_refunds(slices: DataFrame, star: Star, by: Sequence[str], where: Sequence[Expression]) -> DataFrame:
-    """Count the refunds again with the refund flag taken out of the slice."""
-    by = [name for name in by if name != "is_refund"]
-    where = [condition for condition in where if "is_refund" not in names_in(condition)]
-    refunds = _selected_rows(star, by, [*where, "is_refund"])
+def _with_count(slices: DataFrame, name: str, star: Star, by: Sequence[str], where: Sequence[Expression]) -> DataFrame:
+    """Set a column to the number of rows that `star` has in another grouping and selection than the slices' own."""
+    rows = _selected_rows(star, by, where)
     if not by:
-        return slices.withColumn("refund_count", F.lit(refunds.count()).cast("long"))
-    counts = refunds.groupBy(*by).agg(F.count("*").alias("refund_count"))
-    return join_groups(slices.drop("refund_count"), counts, by, "left").fillna({"refund_count": 0})
+        return slices.withColumn(name, F.lit(rows.count()).cast("long"))
+    counts = rows.groupBy(*by).agg(F.count("*").alias(name))
+    return join_groups(slices.drop(name), counts, by, "left").fillna({name: 0})
 
 
 def year_region_category_cube(star: Star) -> DataFrame:

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_midnight
-from starmart.functions.money import or_zero, ratio, total
+from starmart.functions.money import TOTAL, or_zero, ratio, total
+from starmart.model.fact import FACT_COLUMNS
 from starmart.model.schedule import Schedule
 from starmart.model.star import Star
-from starmart.operators.joins import lookup
-from starmart.operators.reshape import aggregate_rows
+from starmart.operators.joins import KeySet, join_groups, lookup
+from starmart.operators.reshape import aggregate_rows, stack
 from starmart.quality.rules import STANDARD_RULES, exceptions_per_row, tests_of
+from starmart.quality.validation import stored_exceptions
 from starmart.reports.measures import QUALITY_MEASURES, evaluate
 from starmart.reports.time_measures import TIME_MEASURES, monthly_measures
+from starmart.sources.scratch import materialize
 
 
 def monthly_trend(star: Star) -> DataFrame:
@@ -44,7 +47,18 @@ def restatements(star: Star, runs: DataFrame) -> DataFrame:
 
 
 def quality_by_rule(star: Star) -> DataFrame:
-    """Each broken rule with its count and the revenue it touches, beside the model's total and score."""
+    """Each broken rule with its count and the revenue it touches, beside the model's total and score.
+
+    A validated model shows its stored exceptions; on any other star the standard rules run in the same scan.
+    """
+    if exceptions := stored_exceptions(star):
+        net, score = evaluate(star, ["net_revenue", "data_quality_score"]).first()
+        return exceptions.fact.groupBy("rule", "severity").agg(
+            F.count("*").alias("exception_count"),
+            total("signed_amount").alias("affected_net_revenue"),
+            F.lit(net).cast(TOTAL).alias("total_net_revenue"),
+            F.lit(score).cast("double").alias("data_quality_score"),
+        )
     overall = {
         "total_net_revenue": total("signed_amount"),
         "data_quality_score": 1 - ratio(F.sum(exceptions_per_row()), F.count("*")),
@@ -60,8 +74,20 @@ def quality_by_rule(star: Star) -> DataFrame:
     return aggregate_rows(star.rows(*tests_of()), per_rule).filter(F.col("exception_count") > 0)
 
 
+def scorecard(star: Star, by: tuple[str, ...] = ("segment", "category")) -> DataFrame:
+    """Volume, net revenue and the quality measures per slice."""
+    return evaluate(star, ("total_transactions", "net_revenue", *QUALITY_MEASURES), by)
+
+
 def trust_by_slice(star: Star, by: tuple[str, ...] = ("year", "month", "region")) -> DataFrame:
     """The quality measures per slice, beside its net revenue with and without the offending rows."""
-    clean_net = total(F.when(exceptions_per_row() == 0, F.col("signed_amount")))
     measures = ("total_transactions", *QUALITY_MEASURES, "net_revenue")
-    return evaluate(star, measures, by, own={"clean_net_revenue": clean_net})
+    if (exceptions := stored_exceptions(star)) is None:
+        clean_net = total(F.when(exceptions_per_row() == 0, F.col("signed_amount")))
+        return evaluate(star, measures, by, own={"clean_net_revenue": clean_net})
+    # An id may be shared, so an offending row is known by its id and a hash of its values and their nulls.
+    content = F.xxhash64(*FACT_COLUMNS, *map(F.isnull, FACT_COLUMNS))
+    offenders = KeySet(materialize(exceptions.fact.select("transaction_id", content.alias("content")).distinct()))
+    clean = star.with_fact(stack(offenders.others(star.fact.withColumn("content", content))))
+    clean_net = evaluate(clean, [], by, own={"clean_net_revenue": total("signed_amount")})
+    return join_groups(evaluate(star, measures, by), clean_net, by, "left")

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model.star import FeedStar
+from starmart.model.star import FeedStar, TableStar
 from starmart.model.tables import EXCEPTIONS
+from starmart.plans.refresh import refresh
 from starmart.quality.queries import dq_exceptions
+from starmart.quality.rules import BEFORE_ACCOUNT_OPENED, REPEATED_TRANSACTION_ID, STANDARD_RULES
 from starmart.reports import accounts, measures, merchants, pages, saved_filters, views
 from starmart.reports.time_measures import TIME_MEASURES, daily_measures, quarterly_measures
 from starmart.sources.inputs import Inputs
@@ -60,6 +62,19 @@ def filtered_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return saved_filters.measures_by_filter(FeedStar(inputs), inputs["report_filters"])
 
 
+def filtered_time_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Net revenue, year to date, last year and monthly change under each saved filter."""
+    inputs = Inputs(spark, sf_dir)
+    return saved_filters.time_measures_by_filter(FeedStar(inputs), inputs["report_filters"])
+
+
+def stored_model_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revenue and quality by segment and category, read from a model that was stored with two added rules."""
+    warehouse = Warehouse.temporary(spark)
+    refresh(warehouse, Inputs(spark, sf_dir), (*STANDARD_RULES, REPEATED_TRANSACTION_ID, BEFORE_ACCOUNT_OPENED))
+    return pages.scorecard(TableStar(warehouse.latest()))
+
+
 def headline_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The core and quality measures over the whole fact."""
     return measures.evaluate(FeedStar.read(spark, sf_dir), (*measures.CORE_MEASURES, *measures.QUALITY_MEASURES))

@@ -5,22 +5,22 @@ do not restrict; a null inside a list chooses the null label.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import IS_REFUND, total
+from starmart.functions.expressions import all_of
+from starmart.functions.money import IS_REFUND, relative_change, total
 from starmart.model.star import Star
-from starmart.operators.joins import lookup
-from starmart.operators.sizing import JoinMethod, join_method
+from starmart.operators.joins import Lookup, lookup_all
 from starmart.reports.measures import derived_measures
 from starmart.reports.views import daily_spend
 from starmart.sources.scratch import checkpoint
 
 LABEL_LISTS = {"region": "regions", "category": "categories", "segment": "segments"}
 
+_FLAG_AGREES = "is_refund IS NULL OR is_refund = refunds"
+
 
 def spend_by_filter(star: Star, filters: DataFrame) -> DataFrame:
     """The daily spend view per filter, region and category. The view has no segment or refund flag."""
@@ -34,13 +34,8 @@ def spend_by_filter(star: Star, filters: DataFrame) -> DataFrame:
 
 def measures_by_filter(star: Star, filters: DataFrame) -> DataFrame:
     """Volume, net revenue and refunds per filter. The refund count overrides a choice of refund flag."""
-    cells = (
-        star.rows("date", *LABEL_LISTS)
-        .groupBy("date", *LABEL_LISTS, F.expr(IS_REFUND).alias("refunds"))
-        .agg(F.count("*").alias("rows"), total("signed_amount").alias("net"))
-    )
-    flag_agrees = F.col("is_refund").isNull() | (F.col("is_refund") == F.col("refunds"))
-    matches = match_filters(cells, filters, list(LABEL_LISTS))
+    flag_agrees = F.expr(_FLAG_AGREES)
+    matches = match_filters(_cells(star), filters, list(LABEL_LISTS))
     totals = matches.groupBy("filter_id").agg(
         F.sum(F.when(flag_agrees, F.col("rows"))).alias("total_transactions"),
         total(F.when(flag_agrees, F.col("net"))).alias("net_revenue"),
@@ -54,16 +49,48 @@ def measures_by_filter(star: Star, filters: DataFrame) -> DataFrame:
     )
 
 
-def match_filters(cells: DataFrame, filters: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def time_measures_by_filter(star: Star, filters: DataFrame) -> DataFrame:
+    """Net revenue over each filter's calendar days, with its year to date, last year and change on the month before.
+
+    The last three look beyond the filter's dates. A period is moved back by its two ends, and one of several days
+    that ends with a month still does. A filter that selects no calendar day has null measures.
+    """
+    first = F.greatest("date_from", F.make_date(F.lit(star.calendar.first_year), F.lit(1), F.lit(1)))
+    last = F.least("date_to", F.make_date(F.lit(star.calendar.last_year), F.lit(12), F.lit(31)))
+
+    def months_back(months: int) -> Column:
+        end = F.add_months(last, -months)
+        ends_month = (first < last) & (last == F.last_day(last))
+        return F.array(F.add_months(first, -months), F.when(ends_month, F.last_day(end)).otherwise(end))
+
+    spans = {
+        "net_revenue": F.array(first, last),
+        "net_revenue_ytd": F.array(F.trunc(last, "year"), last),
+        "net_revenue_ly": months_back(12),
+        "previous": months_back(1),
+    }
+    widened = filters.filter(first <= last).withColumns({**spans, "date_from": F.add_months(first, -12), "date_to": last})
+    matches = match_filters(_cells(star), widened, list(LABEL_LISTS), *spans).filter(_FLAG_AGREES)
+    totals = matches.groupBy("filter_id").agg(
+        *(total(F.expr(f"IF(date BETWEEN {name}[0] AND {name}[1], net, NULL)")).alias(name) for name in spans)
+    )
+    change = relative_change(F.col("net_revenue"), F.col("previous"))
+    measures = totals.withColumn("net_revenue_mom_pct", change).drop("previous")
+    return filters.select("filter_id").join(measures, "filter_id", "left")
+
+
+def match_filters(cells: DataFrame, filters: DataFrame, attributes: Sequence[str], *carried: str) -> DataFrame:
     """Pair aggregated `cells` (a `date` and the `attributes`) with each filter that selects them.
 
     A filter is indexed under the labels of its first restricting list, and a cell probes with each
-    of its own labels, so the two meet in an equi-join and at most once.
+    of its own labels, so the two meet in an equi-join and at most once. A filter without any list
+    meets every cell. `carried` are further columns of the filters to keep.
     """
     unrestricted = F.lit("*")
     lists = {f"_{name}": _tagged_list(name) for name in attributes}
     index = filters.withColumns(lists).withColumn("_tag", F.explode(F.coalesce(*lists, F.array(unrestricted))))
-    if join_method(index) is not JoinMethod.BROADCAST:
+    by_tag = Lookup(index, ["_tag"], "inner")
+    if not by_tag.method.is_broadcast:
         # The cells are then read twice, first to find their frequent labels.
         cells = checkpoint(cells)
     tagged = cells.withColumns({f"_own_{name}": _tag(name, F.col(name)) for name in attributes})
@@ -73,8 +100,14 @@ def match_filters(cells: DataFrame, filters: DataFrame, attributes: Sequence[str
         F.col("date_to").isNull() | (F.col("date") <= F.col("date_to")),
         *(F.col(f"_{name}").isNull() | F.array_contains(f"_{name}", F.col(f"_own_{name}")) for name in attributes),
     ]
-    matches = lookup(probes, index, ["_tag"], "inner").filter(reduce(and_, selects))
-    return matches.select("filter_id", "is_refund", *cells.columns)
+    matches = lookup_all(probes, [by_tag]).filter(all_of(selects))
+    return matches.select("filter_id", "is_refund", *carried, *cells.columns)
+
+
+def _cells(star: Star) -> DataFrame:
+    """The fact reduced to everything that a filter can tell apart."""
+    cells = star.rows("date", *LABEL_LISTS).groupBy("date", *LABEL_LISTS, F.expr(IS_REFUND).alias("refunds"))
+    return cells.agg(F.count("*").alias("rows"), total("signed_amount").alias("net"))
 
 
 def _tagged_list(attribute: str) -> Column:

@@ -1,65 +1,126 @@
 """Net revenue along the calendar: year to date, last year and the change on the month before.
 
 Rows outside the calendar never contribute. Periods are compared by their place in the calendar,
-never by row position, so an empty period is not mistaken for an older one. Use `where` for
-conditions on accounts, merchants or amounts, but filter the result by date: the measures need the
-earlier periods to look back to.
+never by row position, so an empty period is not mistaken for an older one.
+
+A selection of days, by `Star.during` or by a condition on calendar attributes, chooses what is reported, and the
+measures look back beyond it. Every other condition also holds for the periods looked back to. `where` is one
+condition or several, and one that mixes the two kinds is refused.
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from starmart.functions.dates import month_index
-from starmart.functions.expressions import Expression, as_column
+from starmart.functions.expressions import Conditions, Expression, all_of, as_column, as_list, separate
 from starmart.functions.money import TOTAL, relative_change, total
-from starmart.model.calendar import Calendar
+from starmart.model.calendar import DATE_COLUMNS, Calendar
 from starmart.model.star import Star
-from starmart.operators.joins import join_groups
+from starmart.operators.joins import join_groups, lookup
+from starmart.operators.reshape import record
 from starmart.sources.scratch import checkpoint
 
 TIME_MEASURES = ("net_revenue", "net_revenue_ytd", "net_revenue_ly", "net_revenue_mom_pct")
 # How many days lie between a day and its counterpart one month, or twelve months, earlier.
 _DAYS_BACK = {1: (28, 29, 30, 31), 12: (365, 366)}
-
-
-def daily_measures(star: Star, by: Sequence[str] = (), where: Expression = "TRUE", fill: bool = True) -> DataFrame:
+# The parts of a month that count towards itself, its year to date, the next month and the next year.
+_ROLES = ("selected", "to_date", "for_next_month", "for_next_year")
+
+
+@dataclass(frozen=True)
+class _Selection:
+    """The rows that the measures draw on, and the calendar `days` to report; None stands for all of them."""
+
+    star: Star
+    conditions: list[Expression]
+    days: DataFrame | None
+
+    @classmethod
+    def of(cls, star: Star, where: Conditions, years_back: int = 1) -> "_Selection":
+        on_days, others = [], as_list(where)
+        if others:
+            on_days, others = separate(others, star.rows(*others), {*DATE_COLUMNS, "txn_day"})
+        if not on_days and star.period is None:
+            return cls(star, others, None)
+        in_period = [F.col("date").between(*star.period)] if star.period else []
+        days = star.dimension("date").withColumn("txn_day", F.col("date")).filter(all_of(on_days + in_period))
+        first, last = days.agg(F.min("date"), F.max("date")).first()
+        if first is not None:
+            star = star.all_days().during(date(max(first.year - years_back, 1), 1, 1), last)
+        return cls(star, others, days.select("date"))
+
+    def rows(self, *uses: Expression) -> DataFrame:
+        return self.star.rows("date", *uses, *self.conditions, matched=("date",)).filter(all_of(self.conditions))
+
+    def daily_totals(self, by: Sequence[str], *further: Column) -> DataFrame:
+        """One row per slice and day, so that what follows is bounded by the calendar for any slice."""
+        return self.rows(*by).groupBy(*by, "date").agg(total("signed_amount").alias("net_revenue"), *further)
+
+    def reported(self, periods: DataFrame, period_start: Column) -> DataFrame:
+        """The periods that have a selected day."""
+        if self.days is None:
+            return periods
+        starts = self.days.select(period_start.alias("date"))
+        return lookup(periods, starts, ["date"], "left_semi", table_rows=len(self.star.calendar)).select(periods.columns)
+
+
+def daily_measures(star: Star, by: Sequence[str] = (), where: Conditions = (), fill: bool = True) -> DataFrame:
     """The time measures per slice and `date`. A day that the earlier month lacks maps to its last day.
 
-    With `fill`, every slice gets every calendar day; without, only the days on which it has rows.
+    With `fill`, every slice gets every selected calendar day; without, only the days on which it has rows.
     """
-    totals = _totals(star, by, where, F.col("date"), {})
+    selection = _Selection.of(star, where)
+    totals = selection.daily_totals(by)
     if fill:
         totals = _fill_calendar(totals, by, star.calendar, "1 DAY")
+    timeline = _timeline(by, F.unix_date("date"))
 
-    def months_back(months: int, timeline: WindowSpec) -> Column:
+    def months_back(months: int) -> Column:
         distance = F.datediff("date", F.add_months("date", -months))
-        return F.coalesce(*(F.when(distance == days, _steps_back(days, timeline)) for days in _DAYS_BACK[months]))
+        return F.coalesce(*(F.when(distance == days, _back("net_revenue", days, timeline)) for days in _DAYS_BACK[months]))
 
-    timeline = _timeline(by, F.unix_date("date"))
-    return _compare(totals, timeline, previous=months_back(1, timeline), last_year=months_back(12, timeline))
+    days = _compare(totals, _year_to_date("net_revenue", timeline, 0), months_back(1), months_back(12))
+    return selection.reported(days, F.col("date"))
 
 
 def monthly_measures(
     star: Star,
     by: Sequence[str] = (),
-    where: Expression = "TRUE",
+    where: Conditions = (),
     fill: bool = True,
     own: Mapping[str, Expression] | None = None,
 ) -> DataFrame:
-    """The time measures per slice, `year` and `month`, beside any `own` aggregates of the month."""
-    totals = _totals(star, by, where, F.trunc("date", "month"), own or {})
+    """The time measures per slice, `year` and `month`, beside any `own` aggregates of the month.
+
+    Of a partly selected month, the year to date ends on its last selected day, and the comparisons are with the
+    same days of the earlier month. If they run up to the end of this month, they run up to the end of that one.
+    """
+    selection, own = _Selection.of(star, where), own or {}
+    month, timeline = F.trunc("date", "month"), _timeline(by, month_index(F.col("date")))
+    rows, aggregates = selection.rows(*by, *own.values()), [as_column(own[name]).alias(name) for name in own]
+    if selection.days is None:
+        totals = rows.groupBy(*by, month.alias("date")).agg(total("signed_amount").alias("net_revenue"), *aggregates)
+        year_to_date, looked_back = _year_to_date("net_revenue", timeline, 0), ("net_revenue", "net_revenue")
+    else:
+        roles = lookup(rows, _roles_of_days(selection.days), ["date"], table_rows=len(star.calendar))
+        totals = _partial_month_totals(roles.withColumn("date", month), by, aggregates, list(own))
+        earlier, this = _year_to_date("whole_month", timeline, -1), F.col("to_date")
+        year_to_date, looked_back = F.coalesce(earlier + this, earlier, this), ("for_next_month", "for_next_year")
     if fill:
         totals = _fill_calendar(totals, by, star.calendar, "1 MONTH")
-    timeline = _timeline(by, month_index(F.col("date")))
-    months = _compare(totals, timeline, previous=_steps_back(1, timeline), last_year=_steps_back(12, timeline))
-    figures = months.drop(*by, "date").columns
+    months = _compare(totals, year_to_date, _back(looked_back[0], 1, timeline), _back(looked_back[1], 12, timeline))
+    if selection.days is not None:
+        months = selection.reported(months, month) if fill else months.filter("selected")
+    figures = months.drop(*by, "date", "whole_month", *_ROLES).columns
     return months.select(*by, F.year("date").alias("year"), F.month("date").alias("month"), *figures)
 
 
-def quarterly_measures(star: Star, by: Sequence[str] = (), where: Expression = "TRUE") -> DataFrame:
+def quarterly_measures(star: Star, by: Sequence[str] = (), where: Conditions = ()) -> DataFrame:
     """The time measures per slice, `year` and `quarter`, with quarter 0 for the whole year.
 
     The change compares a period with itself moved back one month, so quarter 2 with March to May.
@@ -73,24 +134,50 @@ def quarterly_measures(star: Star, by: Sequence[str] = (), where: Expression = "
     return _with_change(periods)
 
 
-def trailing_measures(star: Star, by: Sequence[str], spans: Collection[int], where: Expression = "TRUE") -> DataFrame:
+def trailing_measures(star: Star, by: Sequence[str], spans: Collection[int], where: Conditions = ()) -> DataFrame:
     """Per slice and active `date`, the net revenue and rows of the last n consecutive days, for n in `spans`."""
+    selection = _Selection.of(star, where, years_back=max(spans) // 365 + 1)
     timeline = Window.partitionBy(*by).orderBy(F.unix_date("date"))
     trailing = {}
     for days in spans:
         span = timeline.rangeBetween(1 - days, 0)
         trailing[f"net_revenue_{days}d"] = F.sum("net_revenue").over(span).cast(TOTAL)
         trailing[f"txn_count_{days}d"] = F.sum("txn_count").over(span)
-    return _totals(star, by, where, F.col("date"), {"txn_count": "count(*)"}).withColumns(trailing)
+    totals = selection.daily_totals(by, F.count("*").alias("txn_count"))
+    return selection.reported(totals.withColumns(trailing), F.col("date"))
+
+
+def _roles_of_days(days: DataFrame) -> DataFrame:
+    """For each `date` that a selection of days draws on, a flag for each of `_ROLES`."""
+    day = F.col("date")
+    follows_one = F.datediff(day, F.lag(day).over(Window.partitionBy(F.trunc(day, "month")).orderBy(day))) == 1
+
+    def counterparts(months: int) -> Column:
+        earlier = F.add_months(day, -months)
+        return F.sequence(earlier, F.when(F.col("runs_to_end"), F.last_day(earlier)).otherwise(earlier))
+
+    drawn_on = (F.array(day), F.sequence(F.trunc(day, "month"), day), counterparts(1), counterparts(12))
+    return (
+        days.withColumn("runs_to_end", follows_one & (day == F.last_day(day)))
+        .select(F.inline(F.array(*(record(role=role, dates=dates) for role, dates in zip(_ROLES, drawn_on)))))
+        .select("role", F.explode("dates").alias("date"))
+        .groupBy("date")
+        .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in _ROLES))
+    )
 
 
-def _totals(
-    star: Star, by: Sequence[str], where: Expression, period_start: Column, own: Mapping[str, Expression]
-) -> DataFrame:
-    """One row per slice and period, so that what follows is bounded by the calendar for any slice."""
-    rows = star.rows("date", *by, where, *own.values(), matched=("date",)).filter(where)
-    aggregates = [as_column(aggregate).alias(name) for name, aggregate in own.items()]
-    return rows.groupBy(*by, period_start.alias("date")).agg(total("signed_amount").alias("net_revenue"), *aggregates)
+def _partial_month_totals(rows: DataFrame, by: Sequence[str], aggregates: list[Column], own: list[str]) -> DataFrame:
+    """Per slice and month, the net revenue in each role. The caller's aggregates see only the selected days."""
+    amount = F.col("signed_amount")
+    shares = {"whole_month": amount} | {role: F.when(F.col(role), amount) for role in _ROLES[1:]}
+    split = rows.groupBy(*by, "date", "selected").agg(
+        total(amount).alias("net_revenue"), *aggregates, *(total(share).alias(name) for name, share in shares.items())
+    )
+    return split.groupBy(*by, "date").agg(
+        *(F.any_value(F.when(F.col("selected"), F.col(name)), True).alias(name) for name in ("net_revenue", *own)),
+        *(total(name).alias(name) for name in shares),
+        F.bool_or("selected").alias("selected"),
+    )
 
 
 def _fill_calendar(totals: DataFrame, by: Sequence[str], calendar: Calendar, step: str) -> DataFrame:
@@ -106,23 +193,22 @@ def _timeline(by: Sequence[str], position: Column) -> WindowSpec:
     return Window.partitionBy(*by, "_report_year").orderBy(position)
 
 
-def _steps_back(steps: int, timeline: WindowSpec) -> Column:
-    return F.max("net_revenue").over(timeline.rangeBetween(-steps, -steps))
+def _back(amount: str, steps: int, timeline: WindowSpec) -> Column:
+    return F.max(amount).over(timeline.rangeBetween(-steps, -steps))
+
+
+def _year_to_date(amount: str, timeline: WindowSpec, last_row: int) -> Column:
+    this_year = F.when(F.col("_report_year") == F.year("date"), F.col(amount))
+    return F.sum(this_year).over(timeline.rowsBetween(Window.unboundedPreceding, last_row))
 
 
-def _compare(totals: DataFrame, timeline: WindowSpec, previous: Column, last_year: Column) -> DataFrame:
+def _compare(totals: DataFrame, year_to_date: Column, previous: Column, last_year: Column) -> DataFrame:
     """Each period also joins the next year's timeline, so a timeline never holds more than two years."""
     year = F.year("date")
-    reported = F.col("_report_year") == year
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
     compared = totals.withColumn("_report_year", F.explode(F.array(year, year + 1))).withColumns(
-        {
-            "net_revenue_ytd": F.sum(F.when(reported, F.col("net_revenue"))).over(so_far).cast(TOTAL),
-            "net_revenue_ly": last_year,
-            "previous_net_revenue": previous,
-        }
+        {"net_revenue_ytd": year_to_date.cast(TOTAL), "net_revenue_ly": last_year, "previous_net_revenue": previous}
     )
-    return _with_change(compared.filter(reported).drop("_report_year"))
+    return _with_change(compared.filter(F.col("_report_year") == year).drop("_report_year"))
 
 
 def _with_change(periods: DataFrame) -> DataFrame:

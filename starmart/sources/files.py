@@ -30,6 +30,10 @@ class Folder:
         """Whether an entry exists."""
         return self._fs.exists(self._to_path(self.path, name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._to_path(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of one file."""
         stream = self._fs.open(self._to_path(self.path, name))

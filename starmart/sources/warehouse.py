@@ -9,6 +9,8 @@ nothing, and nothing is deleted from under a reader.
 """
 
 import json
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -21,12 +23,16 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.concurrency import concurrently
 from starmart.operators.joins import join_groups
-from starmart.operators.reshape import literal_rows
+from starmart.operators.reshape import literal_rows, stack
 from starmart.operators.skew import gather
 from starmart.sources.files import Folder
 from starmart.sources.inputs import Tables
 from starmart.sources.scratch import checkpoint, scratch_folder
 
+# Compaction waits for this many folders of similar size. All below a megabyte count as similar.
+FOLDERS_PER_MERGE = 10
+_SMALL_FOLDER_BYTES = 2**20
+
 _PART = "part"
 _WHOLE = "whole"
 
@@ -80,19 +86,16 @@ class Warehouse:
     def superseded_folders(self) -> list[str]:
         """Data folders that no target's newest release uses, for a retention job to expire by age."""
         targets = Folder(self.spark, f"{self.root}/_releases").names()
-        in_use = {
-            tuple(folder.split("/")[:2])
-            for target in targets
-            for table in self.for_target(target).latest().tables.values()
-            for folders in table["parts"].values()
-            for folder in folders
-        }
-        return [
-            f"{self.root}/{name}/{write_id}"
-            for name in Folder(self.spark, self.root).names()
-            for write_id in Folder(self.spark, f"{self.root}/{name}").names()
-            if (name, write_id) not in in_use
-        ]
+        releases = [self.for_target(target).latest() for target in targets]
+        in_use = {folder for release in releases for name in release for folder in release.folders(name)}
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+
+        def below(folder: str) -> list[str]:
+            return [f"{folder}/{name}" for name in Folder(self.spark, folder).names()]
+
+        writes = [write for table in below(self.root) for write in below(table)]
+        candidates = [folder for write in writes for folder in (below(write) if write in partly_in_use else [write])]
+        return [folder for folder in candidates if folder not in in_use]
 
 
 class Release(Tables):
@@ -126,6 +129,14 @@ class Release(Tables):
         """Where a table's Parquet files lie, for tools that read them directly."""
         return [f"{self.root}/{folder}" for part in self.tables[name]["parts"].values() for folder in part]
 
+    def parts(self, name: str) -> list[str]:
+        """The parts that a table has."""
+        return list(self.tables[name]["parts"])
+
+    def layout(self, name: str) -> dict:
+        """How a table is parted and sorted, as arguments for `append`."""
+        return {key: self.tables[name][key] for key in ("parted_by", "sorted_by")}
+
     def read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
         """The rows in some parts of a table; no other file is opened."""
         stored = self.tables[name]["parts"]
@@ -138,10 +149,17 @@ class Release(Tables):
             return [] if rows.isEmpty() else [_WHOLE]
         return sorted(str(row[0]) for row in rows.selectExpr(expression).distinct().collect())
 
-    def replace(self, name: str, rows: DataFrame, parted_by: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, parted_by: str | None = None, sorted_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self.drop(name)
-        return self.append(name, rows, parted_by)
+        return self.append(name, rows, parted_by, sorted_by)
+
+    def project(self, name: str, source: str, columns: Sequence[str]) -> None:
+        """Make some columns of the table `source`, as it is now, a table of their own. Nothing is copied."""
+        table = deepcopy(self.tables[source])
+        self.tables[name] = table | {"columns": {column: table["columns"][column] for column in columns}}
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -152,31 +170,35 @@ class Release(Tables):
         for name in names:
             self.tables.pop(name, None)
 
-    def append(
-        self, name: str, rows: DataFrame, parted_by: str | None = None, parts_like: DataFrame | None = None
-    ) -> DataFrame:
-        """Add `rows` to a table, creating it if need be, and return them as stored.
+    def append(self, name: str, rows: DataFrame, parted_by: str | None = None, sorted_by: Sequence[str] = ()) -> DataFrame:
+        """Add `rows` to a table and return them as stored. A new table gets the given parts, and order within them."""
+        self._register(name, rows.schema, {}, parted_by, sorted_by)
+        return self._add(name, self._placed(name, rows, gathered=True))
 
-        `parts_like` is a cheaper table than `rows` in which to look for parts that need several writers.
-        """
-        parted_by = self.tables[name]["parted_by"] if name in self else parted_by
-        folder = f"{name}/{uuid4().hex}"
-        if parted_by is None:
-            rows.write.parquet(f"{self.root}/{folder}")
-            written = {_WHOLE: folder}
-        else:
-            part = F.expr(parted_by).alias(_PART)
-            keys_like = None if parts_like is None else parts_like.select(part)
-            written = self._write_parts(folder, gather(rows.select("*", part), [_PART], keys_like))
-        self._register(name, rows.schema, written, parted_by)
-        return self._scan(name, list(written.values()))
+    def rewrite(self, name: str, parts: Sequence[str], rows: DataFrame, in_place: DataFrame | None = None) -> None:
+        """Make `rows` the new content of some parts; a part left without rows disappears.
 
-    def rewrite(self, name: str, parts: Sequence[str], rows: DataFrame, parts_like: DataFrame | None = None) -> None:
-        """Make `rows` the new content of some parts; a part left without rows disappears."""
+        `in_place` are further rows that still lie as `read_parts` gave them, and so need no shuffle.
+        """
         if parts:
             for part in parts:
                 self.tables[name]["parts"].pop(part, None)
-            self.append(name, rows, parts_like=parts_like)
+            placed = [] if in_place is None else [self._placed(name, in_place, gathered=False)]
+            self._add(name, stack([*placed, self._placed(name, rows, gathered=True)], fill=True))
+
+    def compact(self, name: str) -> None:
+        """Merge folders of similar size wherever a part has many, so that a row is rewritten only a few times in all."""
+        parts, merged = self.tables[name]["parts"], {}
+        for part, folders in parts.items():
+            tiers = defaultdict(list)
+            for folder in folders if len(folders) >= FOLDERS_PER_MERGE else ():
+                size = max(Folder(self.spark, f"{self.root}/{folder}").size(), _SMALL_FOLDER_BYTES)
+                tiers[int(math.log(size, FOLDERS_PER_MERGE))].append(folder)
+            merged |= {folder: part for tier in tiers.values() if len(tier) >= FOLDERS_PER_MERGE for folder in tier}
+        if merged:
+            for folder, part in merged.items():
+                parts[part].remove(folder)
+            self._add(name, self._placed(name, self._scan(name, list(merged)), gathered=True))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], parted_by: str | None = None) -> None:
         """Let `rows` take the place of stored rows with the same keys, which must decide the part."""
@@ -204,14 +226,40 @@ class Release(Tables):
         self.drop(name)
         self._register(name, rows.schema, {_WHOLE: folder})
 
+    def _placed(self, name: str, rows: DataFrame, gathered: bool) -> DataFrame:
+        """The rows with their part, if the table has parts."""
+        if (parted_by := self.tables[name]["parted_by"]) is None:
+            return rows
+        rows = rows.withColumn(_PART, F.expr(parted_by))
+        return gather(rows, [_PART]) if gathered else rows
+
+    def _add(self, name: str, placed: DataFrame) -> DataFrame:
+        table, folder = self.tables[name], f"{name}/{uuid4().hex}"
+        if table["parted_by"] is None:
+            placed.write.parquet(f"{self.root}/{folder}")
+            written, schema = {_WHOLE: folder}, placed.schema
+        else:
+            ordered = placed.sortWithinPartitions(_PART, *table.get("sorted_by", ()))
+            written, schema = self._write_parts(folder, ordered), placed.drop(_PART).schema
+        self._register(name, schema, written)
+        return self._scan(name, list(written.values()))
+
     def _write_parts(self, folder: str, rows: DataFrame) -> dict[str, str]:
         rows.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
         names = Folder(self.spark, f"{self.root}/{folder}").names()
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
 
-    def _register(self, name: str, schema: StructType, written: dict[str, str], parted_by: str | None = None) -> None:
+    def _register(
+        self,
+        name: str,
+        schema: StructType,
+        written: dict[str, str],
+        parted_by: str | None = None,
+        sorted_by: Sequence[str] = (),
+    ) -> None:
         """List new folders under a table. Columns that older folders lack read as null there."""
-        table = self.tables.setdefault(name, {"columns": {}, "parted_by": parted_by, "parts": {}})
+        new_table = {"columns": {}, "parted_by": parted_by, "sorted_by": list(sorted_by), "parts": {}}
+        table = self.tables.setdefault(name, new_table)
         for field in schema:
             declared = table["columns"].setdefault(field.name, field.dataType.simpleString())
             if declared != field.dataType.simpleString():

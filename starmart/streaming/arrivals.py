@@ -4,35 +4,43 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.files import Folder
+from starmart.operators.sizing import estimated_bytes
 from starmart.sources.inputs import SCHEMAS, Inputs
 from starmart.sources.scratch import scratch_folder
 
-# A smaller file costs more to open than a further task gains.
-_MIN_FILE_ROWS = 40_000
+BYTES_PER_BATCH = 64 * 2**30
+# One state partition is planned for this much input.
+BYTES_PER_STATE_PARTITION = 2**30
 
 
-def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, read with the declared schema of the input `table`."""
+def arriving(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The Parquet files that land in a folder, read with the declared schema of the input `table`.
+
+    A batch has at most `bytes_per_batch` of files, or else one larger file, however long the backlog is.
+    """
     # By default Spark skips a file that lands with a modification time over a week behind the newest.
     reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
-def replay(inputs: Inputs, table: str, batches: int = 3) -> DataFrame:
-    """A stored input table as a stream of about `batches` batches, for a backfill or a rehearsal.
+def replay(inputs: Inputs, table: str, bytes_per_batch: int = BYTES_PER_BATCH, min_batches: int = 1) -> DataFrame:
+    """A stored input table as a stream, for a backfill or a rehearsal.
 
-    The table's own files are streamed where they lie. Only a table of too few files is first
-    copied, unchanged, into smaller ones.
+    Its files are streamed where they lie. Only if it is a single file, or `min_batches` asks for more batches than
+    it has files, are its rows first copied, unchanged, into smaller ones.
     """
-    rows, folder, enough = inputs[table], inputs.path(table), 2 * batches
-    files = len(rows.inputFiles())
-    if files < enough:
+    rows, folder = inputs[table], inputs.path(table)
+    files = rows.inputFiles()
+    if len(files) < min_batches or files[0].endswith(f"/{table}.parquet"):
         folder = f"{scratch_folder(inputs.spark, 'replay')}/{table}"
-        count, one_per_core = rows.count(), batches * inputs.spark.sparkContext.defaultParallelism
-        wanted = max(enough, min(one_per_core, count // _MIN_FILE_ROWS))
-        rows.write.option("maxRecordsPerFile", math.ceil(count / wanted)).parquet(folder)
-        files = len(Folder(inputs.spark, folder).names())
-    return arriving(inputs.spark, folder, table, math.ceil(files / batches))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (4 * min_batches))).parquet(folder)
+        rows = inputs.spark.read.schema(rows.schema).parquet(folder)
+    # Batches of whole files fall short of their limit, so it is set halfway to that of one batch fewer.
+    share = math.ceil(estimated_bytes(rows) / (min_batches - 0.5))
+    return arriving(inputs.spark, folder, table, min(bytes_per_batch, share))
+
+
+def state_partitions_for(history: DataFrame) -> int:
+    """How many partitions suit state that grows to the size of a table. A stream keeps the number for good."""
+    for_size = math.ceil(estimated_bytes(history) / BYTES_PER_STATE_PARTITION)
+    return max(for_size, history.sparkSession.sparkContext.defaultParallelism)

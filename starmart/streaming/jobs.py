@@ -1,4 +1,4 @@
-"""The streaming jobs. Each starts a query and returns it; see `sink.start` for `every` and restarts.
+"""The streaming jobs. Each starts a query and returns it; see `sink.start` for the options and restarts.
 
 None uses a watermark: rows land months after their business day, and every one must count. The
 lists and the calendar of a job's `star` stay fixed while it runs.
@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.money import ratio
 from starmart.ingest.messages import MESSAGE_INTAKE, parse_messages
-from starmart.model.fact import fact_rows, orphan_account_id
+from starmart.model.fact import stored_fact_rows
+from starmart.model.layout import append_fact
 from starmart.model.star import FeedStar
-from starmart.model.tables import FACT
-from starmart.operators.skew import with_spread
+from starmart.model.tables import FACT, STAGING
 from starmart.plans.corrections import DAILY_SPEND, StoredSummary
 from starmart.plans.loads import ensure_dimensions
 from starmart.quality.rules import exception_rows, exceptions_per_row, tests_of
@@ -29,30 +29,35 @@ LIVE_DAILY_SPEND = "live_daily_spend"
 QUALITY_ALERTS = "quality_alerts"
 
 
-def ingest_messages(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_messages(
+    messages: DataFrame, warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Parse each terminal message once, into staging or quarantine. Messages with one id are copies."""
     parsed = parse_messages(first_per_id(messages, "message_id"))
-    return start(parsed, warehouse, "messages", MESSAGE_INTAKE.append, every, DISK_STATE)
+    return start(parsed, warehouse, "messages", MESSAGE_INTAKE.append, every, state_partitions, DISK_STATE)
 
 
-def drop_redeliveries(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def drop_redeliveries(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append each distinct transaction once, whenever and however often it is delivered."""
 
     def append(draft: Release, new_rows: DataFrame) -> None:
         draft.append(DISTINCT_FEED, new_rows)
 
-    return start(distinct_values(feed, TRANSACTION_COLUMNS), warehouse, DISTINCT_FEED, append, every, DISK_STATE)
+    distinct = distinct_values(feed, TRANSACTION_COLUMNS)
+    return start(distinct, warehouse, DISTINCT_FEED, append, every, state_partitions, DISK_STATE)
 
 
 def load_facts(feed: DataFrame, warehouse: Warehouse, lists: Tables, every: str | None = None) -> StreamingQuery:
-    """Append arriving rows to the fact. `lists` fill the dimensions if the warehouse has none yet."""
+    """Append arriving rows to staging and the fact. `lists` fill the dimensions if the warehouse has none yet."""
     with warehouse.update() as draft:
         ensure_dimensions(draft, lists)
 
     def append(draft: Release, batch: DataFrame) -> None:
-        draft.append(FACT, fact_rows(batch, draft, orphan_account_id(), "received_at"))
+        append_fact(draft, stored_fact_rows(draft.append(STAGING, batch), draft))
 
-    return start(with_spread(feed), warehouse, FACT, append, every)
+    return start(feed, warehouse, FACT, append, every)
 
 
 def validate_arrivals(
@@ -67,18 +72,24 @@ def validate_arrivals(
 
 
 def track_daily_spend(
-    feed: DataFrame, warehouse: Warehouse, star: FeedStar, every: str | None = None
+    feed: DataFrame, warehouse: Warehouse, star: FeedStar, every: str | None = None, state_partitions: int = 8
 ) -> StreamingQuery:
     """Keep the daily spend view as a table. State is one row per day, region and category."""
 
     def upsert(draft: Release, changed: DataFrame) -> None:
         draft.upsert(LIVE_DAILY_SPEND, changed, DAILY_SPEND.groups, DAILY_SPEND.parted_by)
 
-    return start(daily_spend(star.over(feed)).drop("year", "month"), warehouse, LIVE_DAILY_SPEND, upsert, every)
+    totals = daily_spend(star.over(feed)).drop("year", "month")
+    return start(totals, warehouse, LIVE_DAILY_SPEND, upsert, every, state_partitions)
 
 
 def watch_exception_rate(
-    feed: DataFrame, warehouse: Warehouse, star: FeedStar, max_rate: float = 0.05, every: str | None = None
+    feed: DataFrame,
+    warehouse: Warehouse,
+    star: FeedStar,
+    max_rate: float = 0.05,
+    every: str | None = None,
+    state_partitions: int = 4,
 ) -> StreamingQuery:
     """Keep the exception rate of every 24 hours of arrivals, starting each 6 hours UTC, with an `alert` flag."""
     periods = (
@@ -94,7 +105,7 @@ def watch_exception_rate(
     def upsert(draft: Release, changed: DataFrame) -> None:
         draft.upsert(QUALITY_ALERTS, changed, ["window_start"])
 
-    return start(periods, warehouse, QUALITY_ALERTS, upsert, every)
+    return start(periods, warehouse, QUALITY_ALERTS, upsert, every, state_partitions)
 
 
 def apply_corrections(

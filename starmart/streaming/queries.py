@@ -13,54 +13,63 @@ from starmart.plans.corrections import MONTHLY_FIGURES
 from starmart.sources.inputs import Inputs
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import jobs
-from starmart.streaming.arrivals import replay
+from starmart.streaming.arrivals import replay, state_partitions_for
+
+# A replay takes at least this many batches, so that even a small table shows the job carrying its state along.
+MIN_BATCHES = 3
 
 
 def stream_message_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each terminal message's status and values, read back from staging and quarantine."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
-    jobs.ingest_messages(replay(inputs, "txn_messages"), warehouse).awaitTermination()
+    partitions = state_partitions_for(inputs["txn_messages"])
+    jobs.ingest_messages(_replay(inputs, "txn_messages"), warehouse, state_partitions=partitions).awaitTermination()
     return MESSAGE_INTAKE.outcomes(warehouse.latest())
 
 
 def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed without its redeliveries."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
-    jobs.drop_redeliveries(replay(inputs, "txn_feed"), warehouse).awaitTermination()
+    partitions = state_partitions_for(inputs["txn_feed"])
+    jobs.drop_redeliveries(_replay(inputs, "txn_feed"), warehouse, state_partitions=partitions).awaitTermination()
     return warehouse.read(jobs.DISTINCT_FEED)
 
 
 def stream_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact as loaded batch by batch, with arrival times."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
-    jobs.load_facts(replay(inputs, "txn_feed"), warehouse, inputs).awaitTermination()
+    jobs.load_facts(_replay(inputs, "txn_feed"), warehouse, inputs).awaitTermination()
     return warehouse.read(FACT).select(*FACT_COLUMNS, "received_at")
 
 
 def stream_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exceptions found as the rows arrived."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
-    jobs.validate_arrivals(replay(inputs, "txn_feed"), warehouse, FeedStar(inputs)).awaitTermination()
+    jobs.validate_arrivals(_replay(inputs, "txn_feed"), warehouse, FeedStar(inputs)).awaitTermination()
     return warehouse.read(jobs.LIVE_EXCEPTIONS)
 
 
 def stream_daily_spend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily spend by region and category once every row has arrived."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
-    jobs.track_daily_spend(replay(inputs, "txn_feed"), warehouse, FeedStar(inputs)).awaitTermination()
+    jobs.track_daily_spend(_replay(inputs, "txn_feed"), warehouse, FeedStar(inputs)).awaitTermination()
     return warehouse.read(jobs.LIVE_DAILY_SPEND)
 
 
 def stream_quality_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exception rate and alert flag of each sliding 24-hour period of arrivals."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
-    jobs.watch_exception_rate(replay(inputs, "txn_feed"), warehouse, FeedStar(inputs)).awaitTermination()
+    jobs.watch_exception_rate(_replay(inputs, "txn_feed"), warehouse, FeedStar(inputs)).awaitTermination()
     return warehouse.read(jobs.QUALITY_ALERTS)
 
 
 def stream_corrected_kpi(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The monthly figures once every correction has arrived."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
-    corrections = replay(inputs, "txn_corrections")
+    corrections = _replay(inputs, "txn_corrections")
     jobs.apply_corrections(corrections, warehouse, FeedStar(inputs), MONTHLY_FIGURES).awaitTermination()
     return MONTHLY_FIGURES.read(warehouse.latest())
+
+
+def _replay(inputs: Inputs, table: str) -> DataFrame:
+    return replay(inputs, table, min_batches=MIN_BATCHES)

@@ -3,15 +3,13 @@
 A plain `dropDuplicates` sends all copies of a row to one task. Both ways here thin them out first.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import row_spread
-
-_LANES = 1024
-
 
 def distinct_values(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct combination of `columns`, in the batch that first holds it.
@@ -26,7 +24,11 @@ def distinct_values(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
 def first_per_id(stream: DataFrame, id_column: str) -> DataFrame:
     """One whole row per id. Only ids are kept as state, which suits wide rows.
 
-    Copies are first dropped within each of many lanes, so at most one per lane reaches the id's task.
+    Copies are first dropped, without any state, within each Arrow batch of thousands of rows.
     """
-    laned = stream.withColumn("_lane", row_spread(stream) % _LANES)
-    return laned.dropDuplicates([id_column, "_lane"]).dropDuplicates([id_column]).drop("_lane")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[id_column].unique(), batch[id_column]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])

@@ -1,12 +1,12 @@
 """Writing a stream to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.session import overridden
 from starmart.sources.warehouse import Release, Warehouse
 
 # State that grows with the data belongs on disk rather than on the executors' heaps.
@@ -27,16 +27,20 @@ def start(
     name: str,
     apply: Callable[[Release, DataFrame], object],
     every: str | None = None,
+    state_partitions: int | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query that makes one release per batch, in which `apply` stores the batch's new or changed rows.
 
     The release notes the batch's number, so a batch that Spark repeats after a stop is not applied
-    twice. Starting the same `name` on the same warehouse again resumes where it left off.
+    twice. Starting the same `name` on the same warehouse again resumes where it left off. Tables that
+    grow with every batch are compacted on the way.
 
     Args:
         every: a trigger interval such as "5 minutes". Without one, the query ends once it has
             caught up with the files that are there.
+        state_partitions: over how many partitions state is spread, by default the session's number of shuffle
+            partitions. The first start fixes it for good, so choose it for the size that the state will reach.
         settings: session settings for this query, where the session has not chosen its own.
     """
     note = f"last_batch:{name}"
@@ -44,7 +48,10 @@ def start(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with warehouse.update() as draft:
             if batch_id > draft.notes.get(note, -1):
+                before = {table: len(draft.folders(table)) for table in draft}
                 apply(draft, batch)
+                for table in [table for table in before if len(draft.folders(table)) > before[table]]:
+                    draft.compact(table)
                 draft.notes[note] = batch_id
             else:
                 # Spark only saves a batch's state if the batch is computed.
@@ -52,21 +59,10 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # Every state partition is committed in every batch, so Spark's default of 200 only suits 200 cores.
-    one_per_core = {"spark.sql.shuffle.partitions": str(warehouse.spark.sparkContext.defaultParallelism)}
-    with _defaults(stream.sparkSession, {**one_per_core, **(settings or {})}):
-        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{warehouse.target}/{name}")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold for that moment only."""
+    # A query copies the session's settings as it starts, so they need to hold for that moment only.
     with _STARTING:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+        own = {key: value for key, value in (settings or {}).items() if stream.sparkSession.conf.get(key, None) is None}
+        if state_partitions:
+            own["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with overridden(stream.sparkSession, own):
+            return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{warehouse.target}/{name}")

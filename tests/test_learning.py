@@ -17,6 +17,7 @@ from starmart.learning.outliers import anomaly_scores, plausible_ranges
 from starmart.learning.refunds import refund_probabilities
 from starmart.model.star import FeedStar
 from starmart.sources.inputs import Inputs
+from tests.generated import draw, generated_inputs, with_inflated_amounts
 from tests.support import bag, model_rows, money, txn
 
 
@@ -67,6 +68,27 @@ def test_an_anomaly_is_unusual_for_both_account_and_merchant(make_inputs):
     assert [row.transaction_id for row in flagged.collect()] == ["both"]
 
 
+def test_hundredfold_amounts_planted_in_the_sample_feed_rank_at_the_top(spark, medium_dir):
+    inputs = Inputs(spark, medium_dir)
+    star = FeedStar({**inputs, "txn_feed": with_inflated_amounts(inputs["txn_feed"], one_in=300)})
+    scores = anomaly_scores(star).dropna(subset="anomaly_score").toPandas()
+    planted = scores.anomaly_score.rank(pct=True)[scores.transaction_id.str.startswith("!")]
+    assert len(planted) > 100 and (planted > 0.98).mean() > 0.9
+
+
+def test_the_forecast_clearly_beats_the_mean_on_over_a_million_rows(spark):
+    inputs = generated_inputs(spark, 2_000_000, days=1_000)
+    # Volume grows by half over the years, and weekends are a fifth busier.
+    share = "(0.5 + datediff(DATE(txn_date), '2024-01-01') / 4000) * IF(weekday(DATE(txn_date)) >= 5, 1.2, 1)"
+    feed = with_inflated_amounts(inputs["txn_feed"].filter(f"{draw('kept', 1_000)} < 1000 * {share}"), one_in=2_000)
+    star = FeedStar({**inputs, "txn_feed": feed})
+    result = backtest(star).toPandas().astype({"actual_net": float})
+    training = star.rows("category").filter(F.col("txn_day") < result.date.min())
+    means = dict(training.groupBy("category").agg(F.sum("signed_amount").cast("double") / (1_000 - 28)).collect())
+    assert feed.count() > 1_000_000
+    assert math.dist(result.actual_net, result.forecast_net) <= 0.8 * math.dist(result.actual_net, result.category.map(means))
+
+
 def test_the_forecast_covers_the_last_four_weeks_and_rivals_the_mean(spark, any_dir, odd_dir):
     totals = model_rows(any_dir, "SELECT category, date, coalesce(sum(signed_amount), 0) FROM dated GROUP BY ALL")
     daily = {(category, day): net for category, day, net in totals}

@@ -11,14 +11,7 @@ from starmart.model.tables import DIM_ACCOUNT, EXCEPTIONS, FACT
 from starmart.plans import queries
 from starmart.plans.account_changes import repair_late_accounts, upsert_accounts
 from starmart.plans.corrections import DAILY_SPEND, corrected_fact, merge_into_fact
-from starmart.plans.loads import (
-    QUARANTINE,
-    load_by_month,
-    load_new_runs,
-    load_report,
-    load_with_constraints,
-    update_calendar,
-)
+from starmart.plans.loads import QUARANTINE, load_new_runs, load_report, load_with_constraints
 from starmart.plans.refresh import build, refresh, validate_warehouse
 from starmart.sources.inputs import SCHEMAS
 from tests.support import at, bag, correction, frame, run_sql, txn
@@ -48,7 +41,7 @@ def kept_parts(before, after, table):
 
 
 def test_a_merge_rewrites_only_the_months_it_touches_and_only_once(spark, inputs, warehouse, stop_next_release):
-    load_by_month(warehouse, inputs)
+    build(warehouse, inputs)
     loaded = warehouse.latest()
     stop_next_release()
     with pytest.raises(InterruptedError):
@@ -119,14 +112,13 @@ def test_a_fact_loaded_run_by_run_validates_like_a_rebuilt_one(spark, odd_inputs
     runs = [(1, at("2022-01-01")), (2, at("2030-01-01"))]
     for due in (runs[:1], runs):
         load_new_runs(warehouse, odd_inputs, frame(spark, due, SCHEMAS["refresh_runs"]))
-    update_calendar(warehouse)
     assert validate_warehouse(warehouse) == refresh(warehouse.for_target("rebuilt"), odd_inputs).validation
 
 
-def test_an_incremental_load_refuses_a_fully_rebuilt_fact(inputs, warehouse):
+def test_an_incremental_load_after_a_rebuild_doubles_nothing(spark, inputs, warehouse):
     build(warehouse, inputs)
-    with pytest.raises(ValueError, match="loaded twice"):
-        load_new_runs(warehouse, inputs, inputs["refresh_runs"])
+    load_new_runs(warehouse, inputs, frame(spark, [(1, at("2030-01-01"))], SCHEMAS["refresh_runs"]))
+    assert warehouse.read(FACT).count() == len(FEED)
 
 
 def test_quarantined_rows_keep_their_original_values(make_inputs, warehouse):
@@ -136,7 +128,7 @@ def test_quarantined_rows_keep_their_original_values(make_inputs, warehouse):
     for _ in range(2):
         load_with_constraints(warehouse, inputs)
     assert bag(warehouse.read(QUARANTINE)) == bag((*row, status) for status, row in rejected.items())
-    assert bag(warehouse.read(FACT)) == bag([("T1", 20240115, 1, 1, -5, -5, False, at("2024-01-16"))])
+    assert bag(warehouse.read(FACT)) == bag([("T1", 20240115, 1, 1, -5, -5, False, at("2024-01-16"), "feed", None)])
 
 
 def test_upserting_twice_changes_no_key_or_attribute(odd_inputs, warehouse):
@@ -152,7 +144,7 @@ def test_a_late_account_claims_only_its_own_rows_and_exceptions(make_inputs, war
     feed = [txn("T1", "LATE", merchant=9), txn("T1", "NOBODY"), txn("T2", "A2", day="2024-02-01"), txn("T3", None)]
     updates = [(n, name, None, None, None, at("2024-06-01")) for n, name in enumerate(["LATE", "IDLE", "LATE", "A1"])]
     inputs = make_inputs(txn_feed=feed, account_updates=updates)
-    load_by_month(warehouse, inputs)
+    build(warehouse, inputs)
     validate_warehouse(warehouse, detected_at=at("2024-05-01"))
     before = warehouse.latest()
 

@@ -8,11 +8,12 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import sizing, skew
+from starmart.operators import joins, sizing, skew
 from starmart.operators.chains import chain_ends
 from starmart.operators.concurrency import concurrently
-from starmart.operators.joins import lookup
+from starmart.operators.joins import KeySet, Lookup, lookup, lookup_all
 from starmart.operators.ordering import BLOCK, exact_percentiles, in_blocks, number_rows, running_total
+from starmart.operators.reshape import stack
 from starmart.operators.versions import as_of, dated_versions, flag_first, latest
 from starmart.sources.scratch import materialize
 from tests.support import bag, final_plan, frame, session_settings
@@ -92,16 +93,36 @@ def test_small_files_that_unpack_to_much_are_not_broadcast(spark, rows, join):
         assert join in final_plan(lookup(spark.range(10), table, ["id"]))
 
 
-def test_even_keys_are_not_salted(spark):
-    assert skew.hot_key_pieces(spark.range(5000), [["id"]]) == [None]
+def test_even_a_tiny_file_is_measured_before_it_is_broadcast(spark):
+    table = materialize(spark.range(20_000, numPartitions=1).withColumn("name", F.repeat(F.lit("x"), 10_000)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10MB"}):
+        assert sizing.estimated_bytes(table) < 2**17 and not sizing.join_method(table).is_broadcast
 
 
-def test_a_huge_table_is_sampled_by_whole_files(spark, monkeypatch):
-    monkeypatch.setattr(skew, "FILE_SAMPLING_BYTES", 0)
-    monkeypatch.setattr(skew, "SAMPLE_ONE_IN", 2)
-    rows = materialize(spark.range(30_000, numPartitions=30).selectExpr("IF(id % 3 = 0, 0, id) AS key"))
-    (pieces,) = skew.hot_key_pieces(rows, [["key"]])
-    assert bag(rows.select("key", pieces).filter(pieces > 1).distinct()) == bag([(0, 32)])
+def test_even_keys_are_not_salted(spark):
+    assert skew.HotKeys(spark.range(5000)).find(["id"]) == [False]
+
+
+def test_neither_collected_rows_nor_the_plan_grow_with_the_number_of_hot_keys(spark, labels, monkeypatch):
+    rows, collected = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id % 2000) AS key"), []
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda self: collected.extend(found := collect(self)) or found)
+    sizes = []
+    for slots in (64, 64_000):
+        hot_keys = skew.HotKeys(rows, slots)
+        plan = lookup_all(rows, [Lookup(labels, ["key"])], hot_keys)._jdf.queryExecution().optimizedPlan()
+        sizes.append(len(plan.toString()))
+    assert len(collected) == 4 and sizes[1] < 1.05 * sizes[0]
+    assert hot_keys.with_pieces(rows, ["key"]).filter(F.col(skew.PIECES) > 1).distinct().count() == 2000
+
+
+@pytest.mark.parametrize(("threshold", "filter_words"), [("10MB", 2**21), ("-1", 2**21), ("-1", 16)])
+def test_a_key_set_parts_rows_exactly_however_full_its_filter(spark, one_file_of_keys, monkeypatch, threshold, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        even = KeySet(materialize(spark.range(0, 1501, 2).toDF("key")))
+        assert bag(even.matching(one_file_of_keys)) == bag((key,) for key in KEYS if key is not None and key % 2 == 0)
+        assert bag(stack(even.others(one_file_of_keys))) == bag((key,) for key in KEYS if key is None or key % 2)
 
 
 def test_numbering_is_dense_across_blocks(spark):

@@ -3,9 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.catalog import all_queries
-from tests.support import final_plan
+from starmart.model.star import FeedStar
+from starmart.model.tables import FACT
+from starmart.plans.corrections import MONTHLY_FIGURES, merge_into_fact
+from starmart.plans.refresh import build
+from starmart.sources.inputs import SCHEMAS
+from tests.event_log import measured
+from tests.generated import generated_inputs
+from tests.support import correction, final_plan, frame, large_table_plans
 
 QUERIES = all_queries()
 SINGLE_PASS = [
@@ -20,6 +28,7 @@ SINGLE_PASS = [
     "feed_completeness",
     "feed_gaps",
     "filtered_measures",
+    "filtered_time_measures",
     "headline_measures",
     "measures_cube",
     "monthly_restatements",
@@ -41,26 +50,19 @@ def feed_scans(plan):
     return [columns for columns in scans if re.search("txn_date|amount", columns) and "correction_id" not in columns]
 
 
-@pytest.fixture
-def whole_plan(spark, small_dir, monkeypatch):
-    """The plan of a query's result, together with the plans of everything it checkpoints on the way."""
-    frame_class, plans = type(spark.range(0)), []
-    checkpoint = frame_class.checkpoint
-
-    def record_and_checkpoint(rows):
-        plans.append(final_plan(rows))
-        return checkpoint(rows)
-
-    monkeypatch.setattr(frame_class, "checkpoint", record_and_checkpoint)
-    return lambda name: "\n".join([final_plan(QUERIES[name](spark, small_dir)), *plans])
-
-
 @pytest.mark.parametrize("name", SINGLE_PASS)
-def test_a_report_scans_the_feed_once_without_cross_joins_python_or_global_windows(whole_plan, at_scale, name):
-    plan = whole_plan(name)
-    assert len(feed_scans(plan)) == 1
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|Pandas", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n(.*Shuffle.*\n)*.*Exchange SinglePartition", plan)
+def test_a_report_makes_one_full_pass_without_cross_joins_python_or_global_windows(
+    spark, small_dir, tmp_path, at_scale, name
+):
+    with measured(spark, tmp_path) as work:
+        QUERIES[name](spark, small_dir).collect()
+    passes = [set(columns) for location, columns in work.scans if location.endswith("txn_feed.parquet")]
+    # Beside it, the calendar reads the dates alone, and the sample of hot keys the ids alone.
+    narrow = [columns for columns in passes if columns == {"txn_date"} or columns <= {"account_id", "merchant_id"}]
+    assert len(passes) - len(narrow) == 1 and len(narrow) <= 2
+    plans = "\n".join(work.plans)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|Pandas", plans)
+    assert not re.search(r"Window .*\n.*Sort .*\n(.*Shuffle.*\n)*.*Exchange SinglePartition", plans)
 
 
 def test_the_monthly_view_reads_three_columns_and_no_list(spark, small_dir):
@@ -69,12 +71,37 @@ def test_the_monthly_view_reads_three_columns_and_no_list(spark, small_dir):
     assert re.findall(r"(\w+)#", feed_scans(plan)[0]) == ["txn_date", "amount", "is_refund"]
 
 
-def test_large_lists_are_salted_and_only_the_calendar_is_broadcast(spark, small_dir, at_scale):
+def test_large_lists_are_salted_and_only_the_calendar_and_hot_keys_are_broadcast(spark, small_dir, at_scale):
     plan = final_plan(QUERIES["vw_daily_spend"](spark, small_dir))
-    assert plan.count("BroadcastHashJoin") == 1
+    assert sorted(re.findall(r"BroadcastHashJoin \[([a-z_]+)#", plan)) == ["_key_hash", "_key_hash", "date_ref"]
     assert len(re.findall(r"Join \[\w+#\d+L?, _salt", plan)) == 2
 
 
 @pytest.mark.parametrize("name", ["top_merchants", "exception_review_sample"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(QUERIES[name](spark, small_dir)))
+
+
+@pytest.fixture
+def ten_voids(spark):
+    voids = [correction(number, f"T{number * 4_999:09d}", void=True) for number in range(10)]
+    return frame(spark, voids, SCHEMAS["txn_corrections"])
+
+
+def test_ten_corrections_to_a_summary_read_a_small_share_of_the_stored_rows(spark, warehouse, tmp_path, ten_voids):
+    star = FeedStar(generated_inputs(spark, 1_000_000))
+    scattered = ten_voids.withColumn("transaction_id", F.format_string("T%09d", F.col("correction_id") * 99_991))
+    with warehouse.update() as draft:
+        MONTHLY_FIGURES.build(draft, star)
+        with measured(spark, tmp_path) as work:
+            MONTHLY_FIGURES.correct(draft, star, scattered)
+    assert MONTHLY_FIGURES.read(draft).agg(F.sum("txn_count")).first()[0] == 999_990
+    # One Parquet page of 20,000 rows per id, however large the table is.
+    assert work.rows_read < 210_000
+
+
+def test_a_merge_does_not_shuffle_the_fact_even_if_its_ids_cannot_be_broadcast(spark, warehouse, tmp_path, ten_voids):
+    build(warehouse, generated_inputs(spark, 50_000, accounts=50))
+    with large_table_plans(spark), measured(spark, tmp_path) as work:
+        merge_into_fact(warehouse, ten_voids)
+    assert warehouse.read(FACT).count() == 49_990 and work.rows_shuffled < 500

@@ -13,8 +13,9 @@ from starmart.model.tables import EXCEPTIONS, FACT, MODEL_TABLES, STAGING
 from starmart.plans.extract import EXTRACT, export_transactions
 from starmart.plans.refresh import build, filed, promote, refresh, validate_warehouse
 from starmart.sources.database import embedded_database
+from tests.generated import generated_inputs, with_defects
 from tests.samples import ACCOUNTS, EDGE_FEED, EDGE_SHARE
-from tests.support import bag
+from tests.support import bag, correction
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,7 @@ def test_a_refresh_stores_the_model_and_an_untouched_staging_copy(edge_inputs, w
     assert report["table_rows"] == {"dim_date": 731, "dim_account": 3, "dim_merchant": 2, FACT: 12, STAGING: 12}
     assert (report["total_exceptions"], report["exception_rate"], report["passed"]) == (8, 0.6667, False)
     assert filed(warehouse, "reports") == [report]
-    assert warehouse.read(FACT).columns == list(FACT_COLUMNS)
+    assert warehouse.read(FACT).columns == [*FACT_COLUMNS, "received_at", "source", "orphan_account_id"]
     assert bag(warehouse.read(STAGING)) == bag(EDGE_FEED)
 
 
@@ -93,9 +94,10 @@ def test_an_export_has_one_folder_per_month_and_replaces_the_last(edge_inputs, c
     assert warehouse.read(EXTRACT).count() == 6
 
 
-def test_the_commands_work_on_made_up_inputs(command, tmp_path):
+def test_the_commands_work_on_made_up_inputs(spark, command, tmp_path):
     inputs, warehouse = ("--inputs", tmp_path / "in"), ("--warehouse", tmp_path / "out")
-    assert command("demo", *inputs, "--rows", 20_000)["txn_feed"] == 20_000
+    for name, rows in with_defects(generated_inputs(spark, 20_000)).items():
+        rows.write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
 
     report = command("refresh", *inputs, *warehouse, "--max-rate", 0.05)
     assert report["table_rows"] == dict(zip(MODEL_TABLES, [366, 5000, 8, 20_000, 20_000]))
@@ -105,6 +107,16 @@ def test_the_commands_work_on_made_up_inputs(command, tmp_path):
     assert command("query", "vw_monthly_kpi", *inputs, "--output", tmp_path / "kpi") == {"vw_monthly_kpi": 12}
 
 
+def test_the_update_command_maintains_a_gated_model_and_its_catalog_names(spark, command, make_inputs, tmp_path):
+    options = ("--warehouse", tmp_path, "--max-rate", 0.2, "--catalog", "maintained")
+    assert command("refresh", "--inputs", make_inputs(txn_feed=EDGE_FEED[:3]).folder, *options)["published"]
+    grown = make_inputs(txn_feed=EDGE_FEED[:9], txn_corrections=[correction(n, f"T0{n}", void=True) for n in (7, 8)])
+    assert not command("update", "--inputs", grown.folder, *options)["published"]
+    assert spark.table(f"maintained.{FACT}").count() == 3
+    assert command("update", "--inputs", grown.folder, *options, "--corrections", "--accounts")["published"]
+    assert spark.table(f"maintained.{FACT}").count() == 7
+
+
 def test_a_database_refresh_can_be_repeated_and_stores_the_views(spark, command, clean_inputs):
     with embedded_database(spark) as database:
         reports = [command("refresh", "--inputs", clean_inputs.folder, "--warehouse", database.url) for _ in range(2)]

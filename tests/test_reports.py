@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.model.calendar import Calendar
-from starmart.model.star import FeedStar
+from starmart.model.star import FeedStar, TableStar
+from starmart.model.tables import EXCEPTIONS
 from starmart.plans.refresh import refresh
+from starmart.quality.rules import STANDARD_RULES, Rule
+from starmart.reports import pages, time_measures
 from starmart.reports.measures import QUALITY_MEASURES, evaluate
 from starmart.reports.time_measures import TIME_MEASURES, daily_measures, monthly_measures, quarterly_measures
 from starmart.reports.views import register_views
@@ -47,6 +50,32 @@ def test_refund_count_overrides_the_refund_flag_but_no_other_filter(star):
     assert bag(by_region) == bag([("North", 4, 1), ("South", 2, 1), (None, 4, 0)])
 
 
+def test_a_refund_flag_inside_a_compound_filter_is_refused_rather_than_miscounted(star):
+    with pytest.raises(ValueError, match="is_refund as a condition of its own"):
+        evaluate(star, ["refund_count"], where="NOT is_refund AND month = 2")
+    assert bag(evaluate(star, ["total_transactions"], where="NOT is_refund AND month = 2")) == bag([(1,)])
+    assert bag(evaluate(star, ["total_transactions", "refund_count"], where="month = 2", is_refund=False)) == bag([(1, 1)])
+    assert bag(evaluate(star, ["refund_count"], where="category IN ('Fuel', 'is_refund')")) == bag([(1,)])
+
+
+def test_quality_measures_count_the_stored_exceptions_whatever_rules_found_them(edge_inputs, star, warehouse):
+    rules = [
+        Rule("large", "info", "", "amount >= 100"),
+        Rule("by_id", "info", "", lambda star: star.fact.filter("amount IN (40, 200)").select("transaction_id")),
+        STANDARD_RULES[0],
+    ]
+    refresh(warehouse, edge_inputs, rules, EDGE_SHARE)
+    stored, by_region = TableStar(warehouse.latest()), bag([("North", 4), ("South", 1), (None, 1)])
+    assert warehouse.read(EXCEPTIONS).count() == 6
+    assert bag(evaluate(stored, ["exception_count"], ["region"])) == by_region
+    assert bag(evaluate(star, ["exception_count"], ["region"], rules=rules)) == by_region
+    assert bag(evaluate(stored.during(date(2024, 1, 1), date(2024, 1, 31)), QUALITY_MEASURES)) == bag([(2, 1.0, 0.0)])
+    per_rule = [("large", "info", 2, 300), ("by_id", "info", 2, 240), ("orphan_merchant", "error", 2, 59)]
+    assert bag(pages.quality_by_rule(stored)) == bag((*figures, 464, 0.5) for figures in per_rule)
+    clean = pages.trust_by_slice(stored, ("region",)).select("region", "clean_net_revenue")
+    assert bag(clean) == bag([("North", 20), ("South", -30), (None, 75)])
+
+
 def test_exceptions_follow_the_slice_unless_told_otherwise(star):
     sliced = evaluate(star, QUALITY_MEASURES, ["region"]).filter("region IS NULL")
     assert bag(sliced) == bag([(None, 6, 1.5, -0.5)])
@@ -78,6 +107,34 @@ def test_a_filter_on_an_attribute_also_applies_to_the_periods_looked_back_to(sta
     assert bag(january.select(*TIME_MEASURES)) == bag([(None, None, None, -1.0)])
 
 
+@pytest.mark.parametrize("measures", [monthly_measures, daily_measures])
+def test_a_selection_of_dates_changes_no_time_measure(star, measures):
+    in_february = "year = 2024 AND month = 2" if measures is monthly_measures else "trunc(date, 'MM') = '2024-02-01'"
+    expected = bag(measures(star, ["segment"]).filter(in_february).dropna(subset="segment"))
+    february = star.during(date(2024, 2, 1), date(2024, 2, 29))
+    assert expected and bag(measures(february, ["segment"])) == expected
+    assert bag(measures(star, ["segment"], where=["year = 2024 AND month = 2", "segment = 'Retail'"])) == expected
+
+
+def test_a_part_of_a_month_is_compared_with_the_same_days(star):
+    def measures(first, last):
+        months = monthly_measures(star.during(first, last), own={"rows": "count(*)"})
+        return bag(months.select("net_revenue", "net_revenue_ytd", "net_revenue_ly", "previous_net_revenue", "rows"))
+
+    assert measures(date(2024, 4, 2), date(2024, 4, 2)) == bag([(60, 200, None, None, 1)])
+    assert measures(date(2024, 2, 10), date(2024, 2, 27)) == bag([(None, 170, None, 170, None)])
+    assert measures(date(2024, 2, 20), date(2024, 2, 29)) == bag([(-20, 150, 50, None, 1)])
+
+
+def test_quarters_and_trailing_sums_look_back_beyond_a_selection(star):
+    first_quarter = quarterly_measures(star, where="year = 2024 AND quarter = 1").filter("quarter = 1")
+    assert bag(first_quarter.select(*TIME_MEASURES)) == bag([(150, 150, 150, -40 / 190)])
+    one_day = star.during(date(2024, 4, 3), date(2024, 4, 3))
+    assert bag(time_measures.trailing_measures(one_day, [], [7]).select("net_revenue_7d")) == bag([(120,)])
+    with pytest.raises(ValueError, match="year as a condition of its own"):
+        monthly_measures(star, where="year = 2024 AND category = 'Fuel'")
+
+
 def test_a_day_that_the_earlier_month_lacks_maps_to_its_last(star):
     days = {row.date: row for row in daily_measures(star).collect()}
     assert len(days) == 731

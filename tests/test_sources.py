@@ -85,6 +85,22 @@ def test_an_upsert_rewrites_only_its_parts(spark, warehouse):
     assert [Path(folder).name for folder in set(before.folders("t")) & set(after.folders("t"))] == ["part=1"]
 
 
+def test_a_replaced_month_is_superseded_while_its_sibling_is_in_use(spark, warehouse):
+    with warehouse.update() as before:
+        before.append("t", frame(spark, [(1, "a", 1), (2, "b", 1)], ROWS), "month")
+    with warehouse.update() as after:
+        after.rewrite("t", ["2"], frame(spark, [(2, "c", 9)], ROWS))
+    assert warehouse.superseded_folders() == [folder for folder in before.folders("t") if folder.endswith("=2")]
+
+
+def test_many_small_appends_are_compacted(spark, warehouse):
+    with warehouse.update() as draft:
+        for number in range(12):
+            draft.append("t", spark.range(number, number + 1, numPartitions=1))
+            draft.compact("t")
+    assert len(draft.folders("t")) == 3 and bag(draft["t"]) == bag(spark.range(12))
+
+
 def test_an_append_may_add_a_column_but_not_change_a_type(spark, warehouse):
     with warehouse.update() as draft:
         draft.append("t", spark.range(1))
@@ -113,6 +129,14 @@ def test_a_database_returns_values_unchanged(spark):
         assert bag(database["feed"]) == bag(rows)
 
 
+def test_a_load_that_does_not_fit_leaves_every_table_as_it_was(spark):
+    with embedded_database(spark) as database:
+        database.replace_all({"counts": spark.range(1), "labels": spark.range(1).selectExpr("'short' AS label")})
+        with pytest.raises(Exception, match="truncation"):
+            database.replace_all({"counts": spark.range(5), "labels": spark.sql("SELECT repeat('x', 40000) AS label")})
+        assert sorted(database) == ["counts", "labels"] and database.row_count("counts") == 1
+
+
 def test_rows_doubled_by_a_repeated_task_are_written_anew(spark, monkeypatch):
     with embedded_database(spark) as database:
         counts = iter([6, 3, 6, 6, 6])

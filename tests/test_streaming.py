@@ -14,10 +14,13 @@ from starmart.ingest.messages import MESSAGE_INTAKE
 from starmart.model.star import FeedStar
 from starmart.model.tables import FACT
 from starmart.plans.corrections import MONTHLY_FIGURES
+from starmart.plans.loads import update_calendar
+from starmart.plans.refresh import refresh, validate_warehouse
 from starmart.sources.files import Folder
 from starmart.sources.inputs import Inputs
 from starmart.streaming import jobs, queries
 from starmart.streaming.arrivals import arriving, replay
+from tests.event_log import measured
 from tests.support import at, bag, run_sql
 
 
@@ -99,16 +102,26 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, edge_inputs, wareho
 
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, odd_inputs, warehouse):
     settings = spark.conf.getAll
-    query = jobs.drop_redeliveries(replay(odd_inputs, "txn_feed"), warehouse)
+    query = jobs.drop_redeliveries(replay(odd_inputs, "txn_feed", min_batches=3), warehouse, state_partitions=5)
     query.awaitTermination()
     assert [progress.numInputRows > 0 for progress in query.recentProgress] == [True] * 3
+    assert [state.numShufflePartitions for state in query.lastProgress.stateOperators] == [5]
     assert spark.conf.getAll == settings
 
 
+def test_messages_need_one_state_store_and_copies_are_thinned_before_it(spark, make_inputs, warehouse, tmp_path):
+    messages = replay(make_inputs(txn_messages=[(1, "{}", at("2024-01-01"))] * 4_000), "txn_messages")
+    with measured(spark, tmp_path) as work:
+        query = jobs.ingest_messages(messages, warehouse, state_partitions=2)
+        query.awaitTermination()
+    assert len(query.lastProgress.stateOperators) == 1 and work.rows_shuffled <= 8
+
+
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd_inputs, warehouse, tmp_path):
     inputs = Inputs(spark, str(tmp_path))
     odd_inputs["txn_feed"].repartition(9).write.parquet(inputs.path("txn_feed"))
     query = jobs.load_facts(replay(inputs, "txn_feed"), warehouse, odd_inputs)
     query.awaitTermination()
     assert Path(inputs.path("txn_feed")).as_posix() in query.lastProgress.sources[0].description
-    assert warehouse.read(FACT).count() == odd_inputs["txn_feed"].count()
+    update_calendar(warehouse)
+    assert validate_warehouse(warehouse) == refresh(warehouse.for_target("rebuilt"), odd_inputs).validation
