@@ -27,7 +27,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.llm.arrays import flat_bytes, list_column, list_offsets, offsets_of, portions
 from starmart.llm.piece_cache import PieceCache
-from starmart.llm.runtime import supply_package, text_function
+from starmart.llm.runtime import text_function
+from starmart.sources.shipping import supply_package
 
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 # What forms a piece together with an apostrophe before it.
