@@ -9,7 +9,6 @@ columns they were given, further ones included, and an empty table passes throug
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.llm.bpe import tokenize
 from starmart.llm.decontamination import decontaminate
