@@ -38,7 +38,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
         set_up_database(database, database)
         return report.as_dict()
     candidate = Warehouse.temporary(spark)
-    return {**refresh(candidate, inputs).as_dict(), "published": release_to_database(candidate, database, args.max_rate)}
+    report = refresh(candidate, inputs)
+    return {**report.as_dict(), "published": release_to_database(candidate, database, args.max_rate)}
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -99,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("refresh", parents=[releasing], help="rebuild and validate the model")
     command.set_defaults(run=_refresh)
 
-    command = commands.add_parser("update", parents=[releasing], help="load what is new and validate, without a rebuild")
+    command = commands.add_parser("update", parents=[releasing], help="load only what is new, and validate")
     command.add_argument("--corrections", action="store_true", help="also merge txn_corrections")
     command.add_argument("--accounts", action="store_true", help="also apply account_updates")
     command.set_defaults(run=_update)

@@ -41,6 +41,7 @@ def separate(
         references = rows.select(as_column(condition))._jdf.queryExecution().analyzed().references().toSeq()
         used = {references.apply(number).name().lower() for number in range(references.size())}
         if used & columns and used - columns:
-            raise ValueError(f"give the test of {', '.join(sorted(used & columns))} as a condition of its own: {condition}")
+            names = ", ".join(sorted(used & columns))
+            raise ValueError(f"give the test of {names} as a condition of its own: {condition}")
         (on_columns if used & columns else others).append(condition)
     return on_columns, others

@@ -46,7 +46,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     # Marked so that the optimizer never copies the call, and with it the whole first parse.
     second_look = F.arrow_udf(judge_all, verdict).asNondeterministic()
-    judged = _parse_in_spark(messages).withColumn("_again", second_look(F.when(F.col("status") != OK, F.col("payload"))))
+    rejected = F.when(F.col("status") != OK, F.col("payload"))
+    judged = _parse_in_spark(messages).withColumn("_again", second_look(rejected))
     final = {name: F.coalesce(f"_again.{name}", name) for name in ("status", *TRANSACTION_COLUMNS)}
     return judged.withColumns(final).drop("_again")
 
@@ -56,7 +57,8 @@ def _judge(payload: str) -> dict:
         return {"status": BAD_SHAPE}
     given = {name: members[name] for name in TRANSACTION_COLUMNS if members.get(name) is not None}
     values = {name: _typed(name, value) for name, value in given.items()}
-    return {"status": OK, **values} if "transaction_id" in values and None not in values.values() else {"status": BAD_VALUE}
+    is_sound = "transaction_id" in values and None not in values.values()
+    return {"status": OK, **values} if is_sound else {"status": BAD_VALUE}
 
 
 def _typed(name: str, value: object) -> object:

@@ -55,4 +55,5 @@ def stored_fact_rows(feed: DataFrame, dimensions: Tables, *extra: str, keys_like
 
 def source_of(feed: DataFrame) -> Column:
     """Where each row came from: the feed, unless it says otherwise."""
-    return F.coalesce(F.col(SOURCE).cast("string"), F.lit(FEED_SOURCE)) if SOURCE in feed.columns else F.lit(FEED_SOURCE)
+    stated = F.col(SOURCE).cast("string") if SOURCE in feed.columns else F.lit(None)
+    return F.coalesce(stated, F.lit(FEED_SOURCE))

@@ -111,7 +111,7 @@ class KeySet:
         return probed.filter(F.col("_bits").bitwiseAND(bits).eqNullSafe(bits) == passing).drop("_word", "_bits")
 
     def _probe(self) -> tuple[Column, Column]:
-        """A key's word in the filter, and its three bits there. A shift counts only the low six bits of its distance."""
+        """A key's word in the filter, and its three bits there. Shifts go by their distance modulo 64."""
         key_hash = f"xxhash64({', '.join(f'CAST(`{name}` AS {kind})' for name, kind in self._keys.dtypes)})"
         bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {place})))" for place in (40, 46, 52))
         return F.pmod(F.expr(key_hash), FILTER_WORDS), F.expr(bits)

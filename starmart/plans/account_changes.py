@@ -17,6 +17,8 @@ ACCOUNT_HISTORY = "dim_account_history"
 REPAIRS = "repaired_transactions"
 UPDATED_ATTRIBUTES = ("region", "segment", "opened_on")
 
+_REPAIR_COLUMNS = ("transaction_id", "account_id", "account_key", "amount")
+
 
 def upsert_accounts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Overwrite attributes by each account's latest update and add new accounts after the highest key.
@@ -59,16 +61,18 @@ def repair_late_accounts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
             """Only the orphans are joined. Those whose account is known now have its key, and its `account_id`."""
             is_found, orphan_id = F.isnotnull("found_key"), F.col(ORPHAN_ACCOUNT_ID)
             ids = {"account_id": F.when(is_found, orphan_id), ORPHAN_ACCOUNT_ID: F.when(~is_found, orphan_id)}
-            return lookup_all(rows.filter(has_orphan_id), [keys]).withColumns({"account_key": F.col("found_key"), **ids})
+            orphans = lookup_all(rows.filter(has_orphan_id), [keys])
+            return orphans.withColumns({"account_key": F.col("found_key"), **ids})
 
         claimed = orphans_of(draft[FACT]).dropna(subset="account_id")
-        repaired = draft.append(REPAIRS, claimed.select("transaction_id", "account_id", "account_key", "amount", "date_key"))
+        repaired = draft.append(REPAIRS, claimed.select(*_REPAIR_COLUMNS, "date_key"))
         parts = draft.parts_of(FACT, repaired)
         touched = draft.read_parts(FACT, parts)
         draft.rewrite(FACT, parts, orphans_of(touched).select(touched.columns), touched.filter(~has_orphan_id))
         if parts and EXCEPTION_FACTS in draft:
             exceptions = draft[EXCEPTION_FACTS]
-            still_raised = orphans_of(exceptions).filter(F.isnull("account_id") | (F.col("rule") != ORPHAN_ACCOUNT.name))
+            is_cleared = F.isnotnull("account_id") & (F.col("rule") == ORPHAN_ACCOUNT.name)
+            still_raised = orphans_of(exceptions).filter(~is_cleared)
             store_exceptions(draft, exceptions.filter(~has_orphan_id).union(still_raised.select(exceptions.columns)))
     return repaired.drop("date_key")
 

@@ -134,10 +134,11 @@ class StoredSummary:
     def build(self, draft: Release, star: FeedStar) -> None:
         """Store the summary of the uncorrected feed."""
         feed = star.tables["txn_feed"]
+        totals = self._tally(self._rows(star).withColumn("adds", F.lit(True)))
         draft.drop(self._log_table)
         concurrently(
             draft.spark,
-            lambda: draft.replace(self.table, self._tally(self._rows(star).withColumn("adds", F.lit(True))), self.parted_by),
+            partial(draft.replace, self.table, totals, self.parted_by),
             partial(draft.replace, self._originals_table, feed.select(*TRANSACTION_COLUMNS), **_by_id(feed)),
         )
 

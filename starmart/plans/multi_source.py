@@ -57,9 +57,10 @@ def reconcile_sources(release: Release) -> DataFrame:
         return rows.groupBy(SOURCE).agg(F.count("*").alias(count), *amounts)
 
     received = release.notes[_RECEIVED_NOTE].items()
+    rejected = stack(release[intake.quarantine].select(F.lit(intake.source).alias(SOURCE)) for intake in INTAKES)
     figures = [
         literal_rows(release.spark, list(received), f"{SOURCE} string, received_rows bigint"),
-        *(tally(release[intake.quarantine].withColumn(SOURCE, F.lit(intake.source)), "rejected_rows") for intake in INTAKES),
+        tally(rejected, "rejected_rows"),
         tally(with_row_values(release[STAGING]), "staged_rows", "staged_net"),
         tally(release[FACT], "loaded_rows", "net_revenue"),
         tally(release[EXCEPTION_FACTS], "exception_count"),

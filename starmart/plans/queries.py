@@ -140,7 +140,7 @@ def catalog_publish(spark: SparkSession, sf_dir: str, database: str | None = Non
         refresh.refresh(warehouse, tables)
         publishing.publish_to_catalog(warehouse.latest(), database)
         measured = stack(
-            reader.table(f"`{database}`.{name}").agg(F.lit(name).alias("name"), F.count("*"), total(F.expr(net)).alias("net"))
+            reader.sql(f"SELECT '{name}' AS name, count(*), CAST(sum({net}) AS {TOTAL}) AS net FROM {database}.{name}")
             for name, net in nets.items()
         )
         seen += [(number, *figures) for figures in measured.collect()]
@@ -163,7 +163,8 @@ def warehouse_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
         sum_net = candidate.read(FACT).agg(total("signed_amount")).first
         summary, (net,) = concurrently(spark, partial(refresh.validate_warehouse, candidate), sum_net)
         published = refresh.promote(candidate, readers.target, LIFECYCLE_MAX_RATE)
-        stages.append((stage, summary.total_fact_rows, net, summary.total_exceptions, published, _visible_rows(readers)))
+        stored = summary.total_fact_rows, net, summary.total_exceptions
+        stages.append((stage, *stored, published, _visible_rows(readers)))
     return literal_rows(
         spark,
         stages,

@@ -99,18 +99,15 @@ def find_exceptions(star: Star, rules: Sequence[Rule] = STANDARD_RULES, columns:
     """`transaction_id`, `rule`, `severity` and further `columns` of the fact, for every hit of rules of either kind."""
     if not rules or len({rule.name for rule in rules}) < len(rules):
         raise ValueError("validation needs at least one rule, and a different name for each")
-    hits = [
-        with_fact_columns(star, rule.test(star), columns).select("transaction_id", F.inline(F.array(rule.labelled())), *columns)
-        for rule in rules
-        if not rule.is_condition
-    ]
+    found = {rule: with_fact_columns(star, rule.test(star), columns) for rule in rules if not rule.is_condition}
+    hits = [rows.select("transaction_id", F.inline(F.array(rule.labelled())), *columns) for rule, rows in found.items()]
     if conditions := [rule for rule in rules if rule.is_condition]:
         hits.append(exception_rows(star, *columns, rules=conditions))
     return stack(hits)
 
 
 def with_fact_columns(star: Star, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Complete hits that name only a `transaction_id`. If rows share it, one of them stands for all, so none multiplies."""
+    """Complete hits that name only a `transaction_id`. Of rows that share it one is taken, so no hit multiplies."""
     if set(columns) <= set(hits.columns):
         return hits
     hits = materialize(hits.drop(*columns))

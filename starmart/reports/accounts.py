@@ -85,7 +85,8 @@ def year_on_year_bridge(star: Star) -> DataFrame:
     latest_day = F.lit(dated.agg(F.max("date")).first()[0]).cast("date")
     # Each row counts in its own year, and as last year's figure in the next.
     amount, years_on = F.zeroifnull("signed_amount"), F.col("years_on")
-    rows = dated.withColumn("years_on", F.explode(F.lit([0, 1]))).filter(F.add_months("date", 12 * years_on) <= latest_day)
+    rows = dated.withColumn("years_on", F.explode(F.lit([0, 1])))
+    rows = rows.filter(F.add_months("date", 12 * years_on) <= latest_day)
     per_account = rows.groupBy("account_ref", (F.col("year") + years_on).alias("year"), "quarter").agg(
         total(F.when(years_on == 1, amount)).alias("then"), total(F.when(years_on == 0, amount)).alias("now")
     )

@@ -69,7 +69,8 @@ def time_measures_by_filter(star: Star, filters: DataFrame) -> DataFrame:
         "net_revenue_ly": months_back(12),
         "previous": months_back(1),
     }
-    widened = filters.filter(first <= last).withColumns({**spans, "date_from": F.add_months(first, -12), "date_to": last})
+    all_spans = {"date_from": F.add_months(first, -12), "date_to": last}
+    widened = filters.filter(first <= last).withColumns(spans | all_spans)
     matches = match_filters(_cells(star), widened, list(LABEL_LISTS), *spans).filter(_FLAG_AGREES)
     totals = matches.groupBy("filter_id").agg(
         *(total(F.expr(f"IF(date BETWEEN {name}[0] AND {name}[1], net, NULL)")).alias(name) for name in spans)

@@ -66,7 +66,8 @@ class _Selection:
         if self.days is None:
             return periods
         starts = self.days.select(period_start.alias("date"))
-        return lookup(periods, starts, ["date"], "left_semi", table_rows=len(self.star.calendar)).select(periods.columns)
+        kept = lookup(periods, starts, ["date"], "left_semi", table_rows=len(self.star.calendar))
+        return kept.select(periods.columns)
 
 
 def daily_measures(star: Star, by: Sequence[str] = (), where: Conditions = (), fill: bool = True) -> DataFrame:
@@ -82,7 +83,8 @@ def daily_measures(star: Star, by: Sequence[str] = (), where: Conditions = (), f
 
     def months_back(months: int) -> Column:
         distance = F.datediff("date", F.add_months("date", -months))
-        return F.coalesce(*(F.when(distance == days, _back("net_revenue", days, timeline)) for days in _DAYS_BACK[months]))
+        choices = [F.when(distance == days, _back("net_revenue", days, timeline)) for days in _DAYS_BACK[months]]
+        return F.coalesce(*choices)
 
     days = _compare(totals, _year_to_date("net_revenue", timeline, 0), months_back(1), months_back(12))
     return selection.reported(days, F.col("date"))

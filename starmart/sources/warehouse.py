@@ -170,7 +170,9 @@ class Release(Tables):
         for name in names:
             self.tables.pop(name, None)
 
-    def append(self, name: str, rows: DataFrame, parted_by: str | None = None, sorted_by: Sequence[str] = ()) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, parted_by: str | None = None, sorted_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add `rows` to a table and return them as stored. A new table gets the given parts, and order within them."""
         self._register(name, rows.schema, {}, parted_by, sorted_by)
         return self._add(name, self._placed(name, rows, gathered=True))
@@ -187,7 +189,7 @@ class Release(Tables):
             self._add(name, stack([*placed, self._placed(name, rows, gathered=True)], fill=True))
 
     def compact(self, name: str) -> None:
-        """Merge folders of similar size wherever a part has many, so that a row is rewritten only a few times in all."""
+        """Merge folders of similar size where a part has many. A row is thus rewritten only a few times in all."""
         parts, merged = self.tables[name]["parts"], {}
         for part, folders in parts.items():
             tiers = defaultdict(list)

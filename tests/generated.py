@@ -42,7 +42,6 @@ def with_defects(inputs):
 def with_inflated_amounts(feed, one_in):
     """Some purchases made a hundred times too large on purpose; their ids start with "!"."""
     chosen = (F.xxhash64("transaction_id") % one_in == 0) & (F.col("amount") > 0) & ~F.col("is_refund")
-    changed = {"transaction_id": F.concat(F.lit("!"), "transaction_id"), "amount": F.col("amount") * 100}
-    return feed.withColumns(
-        {name: F.when(chosen, value).otherwise(F.col(name)).cast(feed.schema[name].dataType) for name, value in changed.items()}
-    )
+    marked = F.when(chosen, F.concat(F.lit("!"), "transaction_id")).otherwise(F.col("transaction_id"))
+    inflated = (F.col("amount") * F.when(chosen, 100).otherwise(1)).cast("decimal(18,2)")
+    return feed.withColumns({"transaction_id": marked, "amount": inflated})

@@ -86,7 +86,8 @@ def test_the_forecast_clearly_beats_the_mean_on_over_a_million_rows(spark):
     training = star.rows("category").filter(F.col("txn_day") < result.date.min())
     means = dict(training.groupBy("category").agg(F.sum("signed_amount").cast("double") / (1_000 - 28)).collect())
     assert feed.count() > 1_000_000
-    assert math.dist(result.actual_net, result.forecast_net) <= 0.8 * math.dist(result.actual_net, result.category.map(means))
+    error = math.dist(result.actual_net, result.forecast_net)
+    assert error <= 0.8 * math.dist(result.actual_net, result.category.map(means))
 
 
 def test_the_forecast_covers_the_last_four_weeks_and_rivals_the_mean(spark, any_dir, odd_dir):

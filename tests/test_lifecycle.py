@@ -22,13 +22,14 @@ from tests.support import at, bag, correction, frame, txn
 
 FIRST = [txn("T1"), txn("T2", merchant=9), txn("T3", "LATE", day="2024-02-01", received="2024-02-02")]
 LATER = [txn("T4", day="2025-03-01", received="2025-03-02"), txn("T5", amount=-1, received="2025-04-01")]
+VOID_T2 = correction(1, "T2", void=True)
 
 
 def test_every_change_closes_the_gate_until_the_next_validation(make_inputs, warehouse):
     inputs = make_inputs(
         txn_feed=FIRST + LATER,
-        txn_corrections=[correction(1, "T2", void=True), correction(2, "T1", merchant=8), correction(3, "T7", void=True)],
-        account_updates=[(1, "LATE", "East", None, None, at("2025-01-01")), (2, "A1", "West", None, None, at("2025-01-01"))],
+        txn_corrections=[VOID_T2, correction(2, "T1", merchant=8), correction(3, "T7", void=True)],
+        account_updates=[(*move, None, None, at("2025-01-01")) for move in [(1, "LATE", "East"), (2, "A1", "West")]],
         refresh_runs=[(1, at("2025-03-03"))],
     )
     streamed = replay(make_inputs(txn_feed=[txn("T6"), txn("T7")]), "txn_feed")
@@ -63,7 +64,7 @@ def test_every_change_closes_the_gate_until_the_next_validation(make_inputs, war
 
 
 def test_a_merge_replaces_the_exceptions_of_the_corrected_ids_in_the_same_release(make_inputs, warehouse):
-    inputs = make_inputs(txn_feed=FIRST, txn_corrections=[correction(1, "T2", void=True), correction(2, "T1", amount=-5)])
+    inputs = make_inputs(txn_feed=FIRST, txn_corrections=[VOID_T2, correction(2, "T1", amount=-5)])
     refresh(warehouse, inputs)
     merge_into_fact(warehouse, inputs["txn_corrections"])
     raised = warehouse.read(EXCEPTIONS).select("transaction_id", "rule")

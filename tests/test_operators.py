@@ -117,7 +117,7 @@ def test_neither_collected_rows_nor_the_plan_grow_with_the_number_of_hot_keys(sp
 
 
 @pytest.mark.parametrize(("threshold", "filter_words"), [("10MB", 2**21), ("-1", 2**21), ("-1", 16)])
-def test_a_key_set_parts_rows_exactly_however_full_its_filter(spark, one_file_of_keys, monkeypatch, threshold, filter_words):
+def test_a_key_set_is_exact_however_full_its_filter(spark, one_file_of_keys, monkeypatch, threshold, filter_words):
     monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         even = KeySet(materialize(spark.range(0, 1501, 2).toDF("key")))

@@ -58,8 +58,10 @@ def test_a_report_makes_one_full_pass_without_cross_joins_python_or_global_windo
         QUERIES[name](spark, small_dir).collect()
     passes = [set(columns) for location, columns in work.scans if location.endswith("txn_feed.parquet")]
     # Beside it, the calendar reads the dates alone, and the sample of hot keys the ids alone.
-    narrow = [columns for columns in passes if columns == {"txn_date"} or columns <= {"account_id", "merchant_id"}]
-    assert len(passes) - len(narrow) == 1 and len(narrow) <= 2
+    passes.remove(max(reversed(passes), key=len))
+    assert passes.count({"txn_date"}) <= 1
+    samples = [columns for columns in passes if columns != {"txn_date"}]
+    assert len(samples) <= 1 and all(columns <= {"account_id", "merchant_id"} for columns in samples)
     plans = "\n".join(work.plans)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|Pandas", plans)
     assert not re.search(r"Window .*\n.*Sort .*\n(.*Shuffle.*\n)*.*Exchange SinglePartition", plans)
@@ -73,7 +75,7 @@ def test_the_monthly_view_reads_three_columns_and_no_list(spark, small_dir):
 
 def test_large_lists_are_salted_and_only_the_calendar_and_hot_keys_are_broadcast(spark, small_dir, at_scale):
     plan = final_plan(QUERIES["vw_daily_spend"](spark, small_dir))
-    assert sorted(re.findall(r"BroadcastHashJoin \[([a-z_]+)#", plan)) == ["_key_hash", "_key_hash", "date_ref"]
+    assert sorted(re.findall(r"BroadcastHashJoin \[([a-z_]+)#", plan)) == ["_key_hash"] * 4 + ["date_ref"]
     assert len(re.findall(r"Join \[\w+#\d+L?, _salt", plan)) == 2
 
 

@@ -54,7 +54,8 @@ def test_a_refund_flag_inside_a_compound_filter_is_refused_rather_than_miscounte
     with pytest.raises(ValueError, match="is_refund as a condition of its own"):
         evaluate(star, ["refund_count"], where="NOT is_refund AND month = 2")
     assert bag(evaluate(star, ["total_transactions"], where="NOT is_refund AND month = 2")) == bag([(1,)])
-    assert bag(evaluate(star, ["total_transactions", "refund_count"], where="month = 2", is_refund=False)) == bag([(1, 1)])
+    purchases = evaluate(star, ["total_transactions", "refund_count"], where="month = 2", is_refund=False)
+    assert bag(purchases) == bag([(1, 1)])
     assert bag(evaluate(star, ["refund_count"], where="category IN ('Fuel', 'is_refund')")) == bag([(1,)])
 
 

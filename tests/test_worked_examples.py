@@ -104,7 +104,8 @@ def test_values_that_do_not_fit_their_types_are_counted(run):
     merchants = [(2**31 - 1, "N" * 81, None), (2**31, None, None)]
     found = run("check_types", accounts=accounts, merchants=merchants, txn_feed=[txn("T" * 21)] * 2).collect()
     once = dict.fromkeys(["account_id", "region", "opened_on", "merchant_id", "merchant_name"], 1)
-    assert {row.column_name: row.violations for row in found} == {**once, "transaction_id": 2, "segment": 0, "category": 0}
+    expected = {**once, "transaction_id": 2, "segment": 0, "category": 0}
+    assert {row.column_name: row.violations for row in found} == expected
 
 
 def test_a_profile_counts_nulls_blanks_and_the_commonest_value(run):
