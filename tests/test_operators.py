@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import accumulate, groupby
 
@@ -80,7 +81,7 @@ def test_the_size_check_chooses_between_broadcast_and_salt(spark, one_file_of_ke
     size = sizing.estimated_bytes(labels)
     assert "BroadcastHashJoin" in plan_with_limit(size) and "_salt" not in plan_with_limit(size)
     assert "_salt" in plan_with_limit(size - 1)
-    assert "Broadcast" not in plan_with_limit(size // 100)
+    assert set(re.findall(r"Broadcast\w+Join \[(\w+)", plan_with_limit(size // 100))) == {"_key_hash"}
 
 
 @pytest.mark.parametrize(
