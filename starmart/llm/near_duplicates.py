@@ -55,7 +55,7 @@ def near_duplicate_groups(
 
     members = stored(_in_shared_buckets(distinct))
     sets = stored(_full_sets(docs, stored(members.select("node").distinct()), shingle_words))
-    roots = component_roots(_confirmed_stars(members, sets, threshold))
+    roots = component_roots(_confirmed_stars(members, sets, threshold).union(_links_by_id(linkable, distinct)))
     open_tips = _open_tips(members, sets, roots, threshold)
     if not open_tips.isEmpty():
         roots = component_roots(roots.union(_links_between_tips(open_tips, sets, threshold, tile_shingles)))
@@ -126,6 +126,12 @@ def _confirmed_stars(members: DataFrame, sets: DataFrame, threshold: Fraction) -
     return pairs.filter(is_link).select("node", "centre")
 
 
+def _links_by_id(linkable: DataFrame, distinct: DataFrame) -> DataFrame:
+    """An id that has several sets is linked with the node of each."""
+    several = linkable.groupBy("doc_id").agg((F.min("set_sum") < F.max("set_sum")).alias("differ")).filter("differ")
+    return linkable.join(several, "doc_id", "left_semi").join(distinct, _SET).select("doc_id", "node")
+
+
 def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     joined = nodes.join(broadcast_if_short(roots), "node", "left")
     return joined.withColumn("component", F.coalesce("root", "node")).drop("root")
@@ -142,7 +148,7 @@ def _open_tips(members: DataFrame, sets: DataFrame, roots: DataFrame, threshold:
     tips = _with_component(members.filter("node <> centre").drop("centre"), roots)
     tips = stored(_across_components(tips, "bucket"))
     unsettled = sets.join(tips.select("node", "component").distinct().hint("merge"), "node")
-    shingles = unsettled.select("node", "component", _size("shingles").alias("size"), F.explode("shingles").alias("hash"))
+    shingles = unsettled.withColumn("size", _size("shingles")).withColumn("hash", F.explode("shingles"))
     # No set of another component has more in common with a set than all of them together have.
     shared = _across_components(shingles, "hash").groupBy("node", "size").agg(F.count("*").alias("shared"))
     size, common = F.col("size"), F.col("shared")
