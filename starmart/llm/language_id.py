@@ -90,8 +90,8 @@ def codewords(languages: int) -> np.ndarray:
 def fit_language_model(labelled: DataFrame, docs_per_language: int = 5_000) -> LanguageModel:
     """Learn from `text` and `lang`, leaving out rows in which either is null.
 
-    Of a language with more than `docs_per_language` rows, a seeded sample of about that many is used. Without any
-    rows the model knows no language, and every text is undetermined.
+    Copies count once. Of a language with more than `docs_per_language` rows, about that many are chosen by a hash
+    of their text. Without any rows the model knows no language, and every text is undetermined.
     """
     labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna(subset="lang")
     sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
@@ -103,7 +103,8 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 5_000) -> L
         return model
     language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([docs_per_language / size for size in sizes.values()]), language)
-    sample = stored(labelled.filter(F.rand(0) < share).select(language.alias("language"), "text").dropna())
+    drawn = labelled.filter(F.pmod(F.xxhash64("text"), 2**52) < share * 2**52).dropna()
+    sample = stored(drawn.select(language.alias("language"), "text").distinct())
     model = replace(model, weights=_bit_weights(_ngram_counts(sample, len(languages)), code))
     return replace(model, reliability=_reliability(sample, model))
 
@@ -115,7 +116,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str, m
     A text that is null or has no letter is "und", with score 0, and not ambiguous.
     """
     shared = spark.sparkContext.broadcast(model)
-    return text_function(spark, lambda texts: shared.value.predict(texts, min_lead), _PREDICTION, CACHE_SIZED_BYTES)(text)
+    predict = text_function(spark, lambda texts: shared.value.predict(texts, min_lead), _PREDICTION, CACHE_SIZED_BYTES)
+    return predict(text)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.2) -> DataFrame:
