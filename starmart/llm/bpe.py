@@ -140,7 +140,8 @@ class Vocabulary:
             return []
         longest_first = sorted((content.decode() for content in self._special), key=len, reverse=True)
         pattern = re.compile("|".join(map(re.escape, longest_first)))
-        return [(at + hit.start(), at + hit.end()) for text, at in zip(texts, offsets) for hit in pattern.finditer(text)]
+        hits = ((at, hit) for text, at in zip(texts, offsets) for hit in pattern.finditer(text))
+        return [(at + hit.start(), at + hit.end()) for at, hit in hits]
 
 
 class BytePairCodec:

@@ -142,7 +142,7 @@ def find_leaks(
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, with all their columns, that hold no item. Rows that share an id, or lack one, go together."""
+    """The rows of `docs`, with all their columns, that hold no item. Rows with the same id, or none, go together."""
     return without_ids(docs, find_leaks(docs, items, **options))
 
 

@@ -103,6 +103,6 @@ def _matches(docs: DataFrame) -> DataFrame:
     placed = found.withColumns({"end": end, "encoding": F.when(kind == RANDOM, infer_encoding(token))})
     assigns_enough = F.length(F.regexp_extract(token, PATTERNS["assign"], 2)) >= MIN_ASSIGNED_CHARS
     counts = F.when(kind == "assign", assigns_enough).when(kind == RANDOM, F.isnotnull("encoding")).otherwise(True)
-    start = F.col("end") - F.length(token)
-    candidate = F.when(kind == RANDOM, token)
-    return placed.filter(counts).select("row", "kind", start.alias("start"), "end", candidate.alias("token"), "encoding")
+    start = (F.col("end") - F.length(token)).alias("start")
+    candidate = F.when(kind == RANDOM, token).alias("token")
+    return placed.filter(counts).select("row", "kind", start, "end", candidate, "encoding")

@@ -182,8 +182,8 @@ class _LengthRanges:
 
 def _repeats_across_boundaries(suffixes: DataFrame, shape: _Shape) -> DataFrame:
     """Each bucket passes on only a few copies of a window, so no group here is large."""
-    length = F.col("length")
-    windows = suffixes.withColumn("length", F.explode(F.sequence(shape.other_part(F.length("behind")), F.length("ahead"))))
+    length, lengths = F.col("length"), F.sequence(shape.other_part(F.length("behind")), F.length("ahead"))
+    windows = suffixes.withColumn("length", F.explode(lengths))
     same_bytes = Window.partitionBy(F.substring("ahead", 1, length), F.substring("behind", 1, shape.other_part(length)))
     repeated = windows.withColumn("copies", F.count("*").over(same_bytes)).filter("copies > 1")
     start = shape.window_start(F.col("place"), length)

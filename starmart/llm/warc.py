@@ -34,6 +34,7 @@ from starmart.llm.warc_format import GZIP_MEMBER, RECORD_END, WarcError
 from starmart.operators.sizing import shuffle_partitions
 from starmart.sources.files import Folder
 
+MANIFEST = pa.schema(dict.fromkeys(["source", "archive", "sidecar"], pa.string()) | {"n_records": pa.int64()})
 # One line of a sidecar: where a member lies, how large it is once inflated, and what it holds.
 INDEX_ENTRY = pa.schema(
     dict.fromkeys(["offset", "length", "inflated_length"], pa.int64())
@@ -101,14 +102,15 @@ def normalise(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
             archive = f"{target}/{uuid4().hex}.warc.gz"
             sidecar = f"{archive}.index.jsonl"
             with open_file(source) as packed, create_file(archive) as members, create_file(sidecar) as index:
+                records = io.BufferedReader(gzip.GzipFile(fileobj=packed), 2**20)
                 try:
-                    count = _copy_as_members(io.BufferedReader(gzip.GzipFile(fileobj=packed), 2**20), members, index, level)
+                    count = _copy_as_members(records, members, index, level)
                 except (WarcError, gzip.BadGzipFile, EOFError, zlib.error) as error:
                     raise WarcError(f"{source}: {error}") from error
-            yield pa.record_batch({"source": [source], "archive": [archive], "sidecar": [sidecar], "n_records": [count]})
+            yield pa.record_batch([[source], [archive], [sidecar], [count]], schema=MANIFEST)
 
     sources = one_per_task(stored(archives.select("archive").dropna().distinct()))
-    rewritten = map_batches(sources, rewrite, "source string, archive string, sidecar string, n_records long")
+    rewritten = map_batches(sources, rewrite, from_arrow_schema(MANIFEST))
     return stored(rewritten, f"{folder}/manifest")
 
 

@@ -47,8 +47,8 @@ def assert_same(found, expected):
 
 @pytest.mark.parametrize("order", [2, 3])
 def test_many_chunks_and_shards_match_brute_force(spark, rng, order):
-    words = made_up_words(rng, 200)
-    rows = [(number, zipf_prose(rng, words, rng.randint(1, 60)), rng.choice([True, False, None])) for number in range(150)]
+    words, marks = made_up_words(rng, 200), [True, False, None]
+    rows = [(number, zipf_prose(rng, words, rng.randint(1, 60)), rng.choice(marks)) for number in range(150)]
     rows += [(200, None, True), (201, "", False), (None, "no id", True), rows[0], (202, "hot " * 5_000, False)]
     options = {"vocabulary_size": 60, "prior_weight": 5.0, "chunk_bytes": 4_000, "shard_tokens": 1_500}
     found = cross_entropy_difference(frame(spark, rows, MARKED), F.col("good"), order, **options)

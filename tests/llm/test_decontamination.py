@@ -77,4 +77,5 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, medium_
     texts = {doc.doc_id: " ".join(plain_words(doc.text)) for doc in docs}
     expected = {doc_id: any(passage in text for passage in passages) for doc_id, text in texts.items()}
     assert any(expected.values())
-    assert dict(queries.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated").collect()) == expected
+    found = queries.benchmark_contamination(spark, medium_dir)
+    assert dict(found.select("doc_id", "contaminated").collect()) == expected

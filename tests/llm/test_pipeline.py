@@ -36,7 +36,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, r
 
 @pytest.mark.parametrize("name", ["near_dedup", "decontamination", "secret_scan"])
 def test_the_middle_stages_leave_odd_but_clean_rows_alone(spark, small_dir, name):
-    rows = [(None,) * 5, (1, "", None, None, 0), (None, "no id", "en", "web", 5), *[(2, "twice", "en", "web", None)] * 2]
+    rows = [(None,) * 5, (1, "", None, None, 0), (None, "no id", "en", "web", 5)]
+    rows += [(2, "twice", "en", "web", None)] * 2
     docs = frame(spark, rows, DOCUMENTS)
     assert in_order(dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir).collect()) == in_order(docs.collect())
 

@@ -54,7 +54,7 @@ def test_random_tokens_are_added_and_orderly_ones_are_not(spark):
 
 
 def test_p_values_of_random_tokens_are_about_uniform(spark, rng):
-    tokens = ["".join(rng.choices(alphabet, k=rng.randint(20, 90))) for alphabet in ENCODINGS.values() for _ in range(300)]
+    tokens = ["".join(rng.choices(alphabet, k=rng.randint(20, 90))) for alphabet in sorted([*ENCODINGS.values()] * 300)]
     p_values = battery(spark, tokens).toPandas()
     assert set(p_values["encoding"]) == set(ENCODINGS)
     for name in ("p_symbols", "p_classes", "p_runs", "p_serial"):

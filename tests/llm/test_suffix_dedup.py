@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -40,7 +41,7 @@ def test_strings_are_sorted_with_their_common_prefixes(values):
     strings = Strings.of_column(pa.array(values))
     ordered = strings[multikey_quicksort(strings)]
     assert ordered.column().to_pylist() == (expected := sorted(values))
-    assert ordered.shared_with_previous()[1:].tolist() == [len(commonprefix(pair)) for pair in zip(expected, expected[1:])]
+    assert ordered.shared_with_previous()[1:].tolist() == [len(commonprefix(pair)) for pair in pairwise(expected)]
 
 
 def test_every_window_has_one_anchor_and_anchors_are_sparse(rng):
@@ -54,7 +55,8 @@ def test_every_window_has_one_anchor_and_anchors_are_sparse(rng):
 def test_a_repeat_needs_the_full_length_within_one_document(spark, rng):
     long_enough, one_short = prose(rng, 60)[:200], prose(rng, 60)[:199]
     across = prose(rng, 90)[:300]
-    texts = [f"A{long_enough}B", f"C{long_enough}D", f"E{one_short}F", f"G{one_short}H", across[:150], across[150:], across]
+    texts = [f"A{long_enough}B", f"C{long_enough}D", f"E{one_short}F", f"G{one_short}H"]
+    texts += [across[:150], across[150:], across]
     result = removed(spark, list(enumerate(texts)), 200)
     assert [row[3] for row in result] == [[(1, 201)], [(1, 201)], [], [], [], [], []]
     assert result[0][4] == b"AB"

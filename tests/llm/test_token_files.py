@@ -43,7 +43,8 @@ def test_each_block_decodes_alone(runs, block_size):
     words, offsets = simple8b.encode(np.array(values, np.int64), block_size)
     assert simple8b.decode(words).tolist() == values
     for block in {0, len(offsets) - 2} if values else ():
-        assert simple8b.decode(words[offsets[block] : offsets[block + 1]]).tolist() == values[block * block_size :][:block_size]
+        decoded = simple8b.decode(words[offsets[block] : offsets[block + 1]])
+        assert decoded.tolist() == values[block * block_size :][:block_size]
 
 
 @pytest.mark.parametrize(
