@@ -8,10 +8,19 @@ from starmart.sources.warehouse import Warehouse
 from tests import samples
 from tests.support import large_table_plans, write_inputs
 
+SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # The suite runs many thousands of tiny queries, whose plans nobody looks at afterwards.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    session = get_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
