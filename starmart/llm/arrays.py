@@ -124,6 +124,12 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return sums(mix(mix(words) + left.astype(np.uint64) * ODD_MULTIPLIER), offsets_of(word_counts))
 
 
+def hash_values(column: pa.Array) -> np.ndarray:
+    """A signed 64-bit hash of each text or binary value."""
+    data, offsets = flat_bytes(column)
+    return hash_slices(data, offsets[:-1], np.diff(offsets)).view(np.int64)
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Compress non-negative integers, byte plane by byte plane, for a shuffle or a stored table."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)

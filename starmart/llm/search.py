@@ -14,12 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import list_offsets, owners, rebatched, run_offsets
+from starmart.llm.arrays import hash_values, list_offsets, owners, rebatched, run_offsets
 from starmart.llm.runtime import Batches, id_and_text, map_batches, open_file, stored
 from starmart.llm.text import words
 from starmart.llm.wand import SHARD_SCHEMA, ShardSearcher, build_shard
@@ -28,8 +27,6 @@ HIT_SCHEMA = "query_id long, doc_id long, score double"
 
 _WAVE_GROWTH = 8
 _QUERIES_PER_READ = 2_048
-# Queries walk a shard in groups with about this many (query, document) scores.
-_SCORES_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -83,7 +80,7 @@ class SearchIndex:
         return best.select("query_id", "rank", "doc_id", "score")
 
     def _weighted(self, queries: DataFrame, documents: int) -> DataFrame:
-        """Each query's `terms` that the corpus knows, with their weights."""
+        """Each query's `terms` that the corpus knows, as their hashes and weights."""
 
         def count_terms(batches: Batches) -> Batches:
             for batch in rebatched(batches, 2**20):
@@ -92,14 +89,15 @@ class SearchIndex:
                 pairs = np.sort(owners(offsets) << 32 | coded.indices.to_numpy())
                 runs = run_offsets(pairs)
                 rows, terms = np.divmod(pairs[runs[:-1]], 2**32)
-                columns = [batch["query_id"].take(rows), coded.dictionary.take(terms), np.diff(runs)]
-                yield pa.record_batch(columns, ["query_id", "term", "count"])
+                term = {"term": coded.dictionary.take(terms), "hash": hash_values(coded.dictionary)[terms]}
+                yield pa.record_batch({"query_id": batch["query_id"].take(rows), **term, "count": np.diff(runs)})
 
         texts = queries.select(F.col("query_id").cast("long"), F.col("text").cast("string")).dropna()
-        counts = map_batches(texts, count_terms, "query_id long, term string, count long")
+        counts = map_batches(texts, count_terms, "query_id long, term string, hash long, count long")
         weight = F.col("count") * F.log1p((documents - F.col("doc_count") + 0.5) / (F.col("doc_count") + 0.5))
-        weights = counts.join(self.terms.hint("merge"), "term").groupBy("query_id", "term").agg(F.max(weight).alias("weight"))
-        return weights.groupBy("query_id").agg(F.collect_list(F.struct("term", "weight")).alias("terms"))
+        known = counts.join(self.terms.hint("merge"), "term")
+        weights = known.groupBy("query_id", "hash").agg(F.max(weight).alias("weight"))
+        return weights.groupBy("query_id").agg(F.collect_list(F.struct("hash", "weight")).alias("terms"))
 
 
 def _waves(parts: int, cores: int) -> list[tuple[int, int]]:
@@ -134,17 +132,8 @@ def _search_shards(open_shard, files: list[str], k: int, batches: Batches) -> Ba
 
 def _search_block(shard: ShardSearcher, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """The shard's documents that beat each query's (score, doc_id), at most k of them."""
-    terms, weights = block["terms"].flatten().flatten()
-    terms = pc.index_in(terms, shard.terms).fill_null(-1).to_numpy()
-    known = np.flatnonzero(terms >= 0)
-    queries, terms, weights = owners(list_offsets(block["terms"]))[known], terms[known], weights.to_numpy()[known]
+    hashes, weights = (field.to_numpy() for field in block["terms"].flatten().flatten())
     floors, last_ids = block["score"].fill_null(0).to_numpy(), block["doc_id"].fill_null(2**63 - 1).to_numpy()
-
-    step, found = max(_SCORES_AT_ONCE // len(shard.doc_ids), 1), []
-    for first in range(0, len(block), step):
-        own = slice(*np.searchsorted(queries, [first, first + step]))
-        rows, doc_ids, scores = shard.top_k(queries[own] - first, terms[own], weights[own], floors[first:][:step], k)
-        found.append((rows + first, doc_ids, scores))
-    rows, doc_ids, scores = map(np.concatenate, zip(*found))
+    rows, doc_ids, scores = shard.top_k(hashes, weights, list_offsets(block["terms"]), floors, k)
     hits = pa.record_batch({"query_id": block["query_id"].take(rows), "doc_id": doc_ids, "score": scores})
     return hits.filter((scores > floors[rows]) | (scores == floors[rows]) & (doc_ids <= last_ids[rows]))

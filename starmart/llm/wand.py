@@ -1,55 +1,60 @@
 """One shard of an inverted index, and block-max WAND (Ding and Suel, SIGIR 2011) over it.
 
-The documents of a shard are numbered and cut into blocks, which all posting lists share. A query walks the
-blocks in order and keeps a threshold, its k-th best score so far. WAND is free to choose which lists to advance.
-Here the short lists always go first, and the long ones, which hold most postings, stay closed: in each block
-they count with their block maximum. A document whose bound reaches the threshold is a pivot. A block without a
-pivot is skipped; in any other the long lists are opened, and what is found raises the threshold.
+The documents of a shard are numbered so that similar ones form *sections*, and each section is cut into blocks
+that all its posting lists share. A query keeps a threshold, its k-th best score so far, and is pruned twice:
 
-Many queries walk in step, so that each of these moves is one array operation.
+- If the maxima of its lists do not add up to the threshold, it skips the section without opening any list.
+- Otherwise it walks the blocks in order. WAND is free to choose which lists to advance; here the short ones
+  always go first, while the long ones, which hold most postings, count with their block maximum. A document
+  whose bound reaches the threshold is a pivot. A block without one is skipped; in any other the long lists are
+  opened, and what is found raises the threshold.
+
+Many queries walk in step, so that each move is one array operation. They walk in single precision with a margin
+for its rounding, and what is left is scored in double precision.
 """
 
-from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from starmart.llm.arrays import list_column, offsets_of, owners, pack, ranges, run_offsets, unpack
+from starmart.llm.arrays import hash_values, list_column, offsets_of, owners, pack, ranges, run_offsets, sums, unpack
 from starmart.llm.text import words
 
 SHARD_SCHEMA = (
-    "doc_ids array<long>, n_words long, lengths binary, terms array<string>, doc_counts array<int>, "
-    "documents binary, frequencies binary"
+    "doc_ids array<long>, n_words long, lengths binary, sections binary, terms array<string>, "
+    "doc_counts array<int>, documents binary, frequencies binary"
 )
 SCORE_DECIMALS = 6
-BLOCK_DOCS = 128
-# A list is long if it holds at least one in this many of the shard's documents.
-LONG_LIST_ONE_IN = 40
+BLOCK_DOCS = 256
+# A list is long if it holds at least one in this many of its section's documents.
+LONG_LIST_ONE_IN = 20
+# Queries walk a section in groups with about this many (query, document) scores.
+SCORES_AT_ONCE = 2**20
 
-_SLACK = 10.0**-SCORE_DECIMALS
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_HITS = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
 
 
 def build_shard(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    """The index of some documents, as one row of `SHARD_SCHEMA`.
-
-    Documents are numbered by their most frequent word and then by length. That puts similar ones in the same
-    block, and so keeps the block maxima low.
-    """
+    """The index of some documents, as one row of `SHARD_SCHEMA`. Within a section, longer documents come first."""
     found, offsets = words(texts)
     coded, size = found.dictionary_encode(), len(texts)
     pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * size + owners(offsets))
     runs = run_offsets(pairs)
     (terms, documents), frequencies = np.divmod(pairs[runs[:-1]], size), np.diff(runs)
 
-    leading = np.zeros(size, np.int64)
-    np.maximum.at(leading, documents, frequencies << 32 | terms)
-    order = np.lexsort([-np.diff(offsets), leading & 2**32 - 1])
-    doc_counts = np.bincount(terms).astype(np.int32)
+    lengths, doc_counts = np.diff(offsets), np.bincount(terms).astype(np.int32)
+    is_prominent = frequencies * 100 >= lengths[documents]
+    sections = _sections(terms[is_prominent], documents[is_prominent], size)
+    order = np.lexsort([-lengths, sections])
     return pa.record_batch(
         {
             "doc_ids": list_column(doc_ids.take(order), [0, size]),
             "n_words": [len(found)],
-            "lengths": [pack(np.diff(offsets)[order])],
+            "lengths": [pack(lengths[order])],
+            "sections": [pack(run_offsets(sections[order]))],
             "terms": list_column(coded.dictionary, [0, len(doc_counts)]),
             "doc_counts": list_column(doc_counts, [0, len(doc_counts)]),
             "documents": [pack(np.argsort(order)[documents])],
@@ -58,93 +63,126 @@ def build_shard(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     )
 
 
-@dataclass(frozen=True)
-class _Block:
-    """What the long lists hold for one range of documents."""
-
-    documents: slice
-    lists: np.ndarray
-    impacts: np.ndarray
+def _sections(terms: np.ndarray, documents: np.ndarray, size: int) -> np.ndarray:
+    """Each document's section. The term that is prominent in most of the rest makes the next, often a language."""
+    sections = np.full(size, size)
+    while len(terms) and (counts := np.bincount(terms)).max() >= BLOCK_DOCS:
+        sections[documents[terms == counts.argmax()]] = np.count_nonzero(sections < size)
+        is_left = sections[documents] == size
+        terms, documents = terms[is_left], documents[is_left]
+    return sections
 
 
 class ShardSearcher:
     """A shard with its postings turned into impacts: a term's BM25 score in a document, but for the term's weight."""
 
     def __init__(self, shards: pa.RecordBatch, row: int, average_length: float, k1: float, b: float):
-        self.terms, self.doc_ids = shards["terms"][row].values, shards["doc_ids"][row].values.to_numpy()
-        self._counts = shards["doc_counts"][row].values.to_numpy().astype(np.int64)
-        self._offsets = offsets_of(self._counts)
-        lengths, self._documents, frequencies = (
-            unpack(shards[name][row].as_py()) for name in ("lengths", "documents", "frequencies")
+        self._doc_ids = shards["doc_ids"][row].values.to_numpy()
+        self._terms = pd.Index(hash_values(shards["terms"][row].values))
+        lengths, bounds, documents, frequencies = (
+            unpack(shards[name][row].as_py()) for name in ("lengths", "sections", "documents", "frequencies")
         )
+        terms = owners(offsets_of(shards["doc_counts"][row].values.to_numpy()))
         saturation = k1 * (1 - b + b * lengths / average_length)
-        self._impacts = frequencies * (k1 + 1) / (frequencies + saturation[self._documents])
-
-        long_terms = np.flatnonzero(self._counts >= max(len(lengths) / LONG_LIST_ONE_IN, 2))
-        self._list_of = np.full(len(self._counts), -1)
-        self._list_of[long_terms] = np.arange(len(long_terms))
-        postings = ranges(self._offsets[long_terms], self._counts[long_terms])
-        lists, documents = np.repeat(np.arange(len(long_terms)), self._counts[long_terms]), self._documents[postings]
-        block_of = (documents // BLOCK_DOCS).astype(np.min_scalar_type(len(lengths)))
-        firsts = range(0, len(lengths), BLOCK_DOCS)
-        per_block = np.split(np.argsort(block_of, kind="stable"), np.bincount(block_of, minlength=len(firsts)).cumsum())
-
-        self._blocks, self._block_maxima = [], np.zeros((len(firsts), len(long_terms)))
-        for maxima, first, chosen in zip(self._block_maxima, firsts, per_block):
-            runs = run_offsets(lists[chosen])
-            impacts = np.zeros((len(runs) - 1, min(BLOCK_DOCS, len(lengths) - first)))
-            impacts[owners(runs), documents[chosen] - first] = self._impacts[postings[chosen]]
-            block = _Block(slice(first, first + BLOCK_DOCS), lists[chosen[runs[:-1]]], impacts)
-            maxima[block.lists] = impacts.max(axis=1)
-            self._blocks.append(block)
-        self.blocks_opened = 0
-
-    def top_k(
-        self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, floors: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, doc_id, score) of each query's k best documents among those that reach its floor.
+        impacts = frequencies * (k1 + 1) / (frequencies + saturation[documents])
+        self.sections = []
+        for first, end in pairwise(bounds):
+            own = np.flatnonzero((first <= documents) & (documents < end))
+            self.sections.append(_Section(first, end, len(self._terms), terms[own], documents[own], impacts[own]))
+
+    def top_k(self, hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, floors: np.ndarray, k: int) -> Hits:
+        """(query number, doc_id, score) of each query's k best documents among those that reach its floor.
 
         Args:
-            queries, terms, weights: per query term, the number of its query, its number in `terms`, its weight.
+            hashes, weights, offsets: the terms of the queries, end to end.
             floors: per query, a score that k documents of other shards are known to reach, or 0.
         """
-        lists = self._list_of[terms]
-        is_long = lists >= 0
-        long_weights = np.zeros((len(floors), self._block_maxima.shape[1]))
-        long_weights[queries[is_long], lists[is_long]] = weights[is_long]
-        from_short = self._short_list_scores(len(floors), queries[~is_long], terms[~is_long], weights[~is_long])
-        best_short = np.maximum.reduceat(from_short, np.arange(0, len(self.doc_ids), BLOCK_DOCS), axis=1)
-        bounds = self._block_maxima @ long_weights.T + best_short.T
-
-        def lowest_useful(scores: np.ndarray) -> np.ndarray:
-            return np.maximum(scores - _SLACK, np.finfo(float).tiny)
-
-        best, thresholds = np.repeat(floors[:, None], k, axis=1), lowest_useful(floors)
-        hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for block, bound in zip(self._blocks, bounds):
+        terms = self._terms.get_indexer(hashes)
+        found = [hits for section in self.sections for hits in section.search(terms, weights, offsets, floors, k)]
+        queries, documents, scores = map(np.concatenate, zip(_NO_HITS, *found))
+        doc_ids, scores = self._doc_ids[documents], scores.round(SCORE_DECIMALS)
+        best = np.lexsort([doc_ids, -scores, queries])
+        best = best[ranges(0, np.diff(run_offsets(queries[best]))) < k]
+        return queries[best], doc_ids[best], scores[best]
+
+
+class _Section:
+    """The posting lists of a range of documents. Tables by term have a last, empty entry for unknown terms, -1."""
+
+    def __init__(
+        self, first: int, end: int, n_terms: int, terms: np.ndarray, documents: np.ndarray, impacts: np.ndarray
+    ):
+        self._first, self._size, self.blocks_opened = first, end - first, 0
+        self._maxima = np.zeros(n_terms + 1)
+        np.maximum.at(self._maxima, terms, impacts)
+        counts = np.bincount(terms, minlength=n_terms + 1)
+        is_long = counts >= max(self._size / LONG_LIST_ONE_IN, 2)
+        in_long = is_long[terms]
+
+        self._short_offsets = offsets_of(counts * ~is_long).astype(np.int32)
+        self._short_documents, self._short_impacts = documents[~in_long] - first, impacts[~in_long]
+        self._long_list_of = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
+        self._long_impacts = np.zeros((self._size, is_long.sum()))
+        self._long_impacts[documents[in_long] - first, self._long_list_of[terms[in_long]]] = impacts[in_long]
+        self._block_starts = np.arange(0, self._size, BLOCK_DOCS)
+        self._blocks = np.split(self._long_impacts.astype(np.float32), self._block_starts[1:])
+        self._block_maxima = np.array([block.max(axis=0) for block in self._blocks])
+        # Twice the most by which a sum of that many positive products can be off in single precision.
+        self._margin = (is_long.sum() + 4) * 2.0**-23
+
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, floors: np.ndarray, k: int
+    ) -> list[Hits]:
+        """(query, document, score) of all documents that can be among a query's k best."""
+        live = np.flatnonzero(sums(self._maxima.take(terms) * weights, offsets) >= self._threshold(floors))
+        found, step = [], max(SCORES_AT_ONCE // self._size, 1)
+        for group in (live[start : start + step] for start in range(0, len(live), step)):
+            sizes = offsets[group + 1] - offsets[group]
+            own = ranges(offsets[group], sizes)
+            known = terms[own] >= 0
+            queries, documents, scores = self._walk(
+                owners(offsets_of(sizes))[known], terms[own[known]], weights[own[known]], floors[group], k
+            )
+            found.append((group[queries], self._first + documents, scores))
+        return found
+
+    def _walk(self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, floors: np.ndarray, k: int) -> Hits:
+        lists = self._long_list_of[terms]
+        long_weights = np.zeros((len(floors), self._long_impacts.shape[1]))
+        long_weights[queries[lists >= 0], lists[lists >= 0]] = weights[lists >= 0]
+        rough_weights = long_weights.astype(np.float32)
+        from_short = self._short_list_scores(len(floors), queries, terms, weights)
+        bounds = self._block_maxima @ rough_weights.T + np.maximum.reduceat(from_short, self._block_starts, axis=1).T
+
+        best, thresholds, hits = np.repeat(floors[:, None], k, axis=1), self._threshold(floors), [_NO_HITS]
+        for start, block, bound in zip(self._block_starts, self._blocks, bounds):
             pivoted = np.flatnonzero(bound >= thresholds)
             self.blocks_opened += len(pivoted)
-            scores = long_weights[pivoted].take(block.lists, axis=1) @ block.impacts
-            scores += from_short[pivoted, block.documents]
+            scores = from_short[pivoted, start : start + BLOCK_DOCS]
+            scores += rough_weights[pivoted] @ block.T
             gains = scores.max(axis=1) >= thresholds[pivoted]
             if gains.any():
                 gaining, scores = pivoted[gains], scores[gains]
                 best[gaining] = np.partition(np.hstack([best[gaining], scores]), -k, axis=1)[:, -k:]
-                thresholds[gaining] = lowest_useful(best[gaining, 0])
+                thresholds[gaining] = self._threshold(best[gaining, 0])
                 rows, columns = np.nonzero(scores >= thresholds[gaining, None])
-                hits.append((gaining[rows], self.doc_ids[block.documents][columns], scores[rows, columns]))
+                hits.append((gaining[rows], start + columns, scores[rows, columns]))
 
-        queries, doc_ids, scores = map(np.concatenate, zip(*hits))
-        final = np.flatnonzero(scores >= thresholds[queries])
-        scores = scores.round(SCORE_DECIMALS)
-        final = final[np.lexsort([doc_ids[final], -scores[final], queries[final]])]
-        final = final[ranges(0, np.diff(run_offsets(queries[final]))) < k]
-        return queries[final], doc_ids[final], scores[final]
+        queries, documents, scores = map(np.concatenate, zip(*hits))
+        queries, documents = (numbers[scores >= thresholds[queries]] for numbers in (queries, documents))
+        (rows, row_of), (columns, column_of) = np.unique_inverse(queries), np.unique_inverse(documents)
+        from_long = long_weights[rows] @ self._long_impacts[columns].T
+        return queries, documents, from_long[row_of, column_of] + from_short[queries, documents]
 
     def _short_list_scores(self, count: int, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        size, lengths = len(self.doc_ids), self._counts[terms]
-        postings = ranges(self._offsets[terms], lengths)
-        cells, scores = self._documents.take(postings), self._impacts.take(postings)
-        cells += np.repeat(queries * size, lengths)
+        starts = self._short_offsets[terms]
+        lengths = self._short_offsets[terms + 1] - starts
+        postings = ranges(starts, lengths)
+        cells, scores = self._short_documents.take(postings), self._short_impacts.take(postings)
+        cells += np.repeat(queries * self._size, lengths)
         scores *= np.repeat(weights, lengths)
-        return np.bincount(cells, scores, count * size).reshape(count, size)
+        return np.bincount(cells, scores, count * self._size).astype(np.float64, copy=False).reshape(count, -1)
+
+    def _threshold(self, scores: np.ndarray) -> np.ndarray:
+        """What a document must reach if it may tie with those scores after rounding; always above zero."""
+        return np.maximum(scores * (1 - self._margin) - 10.0**-SCORE_DECIMALS, np.finfo(float).tiny)

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from starmart.llm import queries, search
+from starmart.llm.arrays import hash_values, unpack
 from starmart.llm.search import SearchIndex
 from starmart.llm.wand import BLOCK_DOCS, ShardSearcher, build_shard
 from tests.llm.support import frame, made_up_words, plain_words, zipf_prose
@@ -66,9 +67,19 @@ def test_blocks_whose_maximum_is_below_the_threshold_stay_closed():
     # Longer documents come first, and only the first few have the word more than once.
     texts = ["filler " * 50 + "word " * (9 if number < 3 else 1) for number in range(10 * BLOCK_DOCS)]
     shard = ShardSearcher(build_shard(pa.array(range(len(texts))), pa.array(texts)), 0, 51.0, 1.2, 0.75)
-    word = np.array([shard.terms.index("word").as_py()])
-    _, doc_ids, _ = shard.top_k(np.array([0]), word, np.array([1.0]), floors=np.zeros(1), k=3)
-    assert doc_ids.tolist() == [0, 1, 2] and shard.blocks_opened == 1
+    query = hash_values(pa.array(["word"])), np.ones(1), np.array([0, 1])
+    (section,) = shard.sections
+    assert shard.top_k(*query, floors=np.array([99.0]), k=3)[1].tolist() == [] and section.blocks_opened == 0
+    assert shard.top_k(*query, floors=np.zeros(1), k=3)[1].tolist() == [0, 1, 2] and section.blocks_opened == 1
+
+
+def test_a_shard_of_several_sections_and_blocks_is_exact(spark, tmp_path, rng):
+    common, topics = made_up_words(rng, 30), [made_up_words(rng, 400) for _ in range(3)]
+    docs = [(n, f"{zipf_prose(rng, topics[n % 3], rng.randint(1, 70))} {rng.choice(common)}") for n in range(2_400)]
+    index = SearchIndex.build(frame(spark, docs, partitions=1), str(tmp_path))
+    assert len(unpack(index.shards.first().sections)) > 4
+    found = index.search(frame(spark, docs[::61], QUERIES))
+    assert sorted(map(tuple, found.collect())) == list(brute_force(docs, docs[::61], 10))
 
 
 def test_waves_cover_all_parts_and_grow():
