@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.runtime import stored
+from starmart.llm.runtime import broadcast_if_short, join_summary, stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -21,15 +21,14 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest neighbour, where that is smaller than itself."""
-    above = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("smallest"))
-    joined = edges.join(above.hint("merge"), F.col("root") == F.col("via"), "left")
-    return joined.select("node", F.coalesce("smallest", "root").alias("root"))
+    above = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
+    return join_summary(edges, above, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    neighbours = edges.join(smallest.hint("merge"), "node").filter("root <> smallest").select("root", "smallest")
+    smallest = stored(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+    neighbours = edges.join(broadcast_if_short(smallest), "node").filter("root <> smallest").select("root", "smallest")
     return smallest.union(neighbours).toDF("node", "root").distinct()
 
 

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import list_column, list_offsets, mix, rebatched, sums
 from starmart.llm.components import component_roots
-from starmart.llm.runtime import Batches, broadcast_if_short, id_and_text, map_batches, stored, without_ids
+from starmart.llm.runtime import (
+    Batches,
+    broadcast_if_short,
+    id_and_text,
+    join_summary,
+    map_batches,
+    stored,
+    without_ids,
+)
 from starmart.llm.shingles import band_keys, shingle_sets, signatures
 
 _BATCH_BYTES = 2**19
@@ -94,7 +102,7 @@ def _in_shared_buckets(distinct: DataFrame) -> DataFrame:
     """(bucket, node, centre) for the buckets with more than one member."""
     entries = distinct.select("node", F.explode("buckets").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    return entries.join(broadcast_if_short(stored(ends.filter("centre < last").drop("last"))), "bucket")
+    return join_summary(entries, ends.filter("centre < last").drop("last"), "bucket")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -140,7 +148,7 @@ def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def _across_components(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` also occurs in another component."""
     mixed = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("mixed")).filter("mixed")
-    return rows.join(mixed.hint("merge"), key, "left_semi")
+    return join_summary(rows, mixed.select(key), key, "left_semi")
 
 
 def _open_tips(members: DataFrame, sets: DataFrame, roots: DataFrame, threshold: Fraction) -> DataFrame:
@@ -152,9 +160,9 @@ def _open_tips(members: DataFrame, sets: DataFrame, roots: DataFrame, threshold:
     # No set of another component has more in common with a set than all of them together have.
     shared = _across_components(shingles, "hash").groupBy("node", "size").agg(F.count("*").alias("shared"))
     size, common = F.col("size"), F.col("shared")
-    tips = tips.join(broadcast_if_short(stored(shared.filter(_is_similar(common, size, common, threshold)))), "node")
+    tips = join_summary(tips, shared.filter(_is_similar(common, size, common, threshold)), "node")
     smallest = tips.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    tips = tips.join(smallest.hint("merge"), "bucket").filter(_is_similar(common, size, F.col("smallest"), threshold))
+    tips = join_summary(tips, smallest, "bucket").filter(_is_similar(common, size, F.col("smallest"), threshold))
     return stored(tips.select("bucket", "node", "component", "size"))
 
 
@@ -171,8 +179,7 @@ def _links_between_tips(tips: DataFrame, sets: DataFrame, threshold: Fraction, t
     )
     # Buckets of different bands often have the same members; one of them is enough.
     layout = F.min(F.struct("bucket", "largest", "rows", "columns")).alias("layout")
-    layouts = stored(layouts.filter("rows > 0").groupBy("membership").agg(layout).select("layout.*"))
-    tips = tips.join(broadcast_if_short(layouts), "bucket")
+    tips = join_summary(tips, layouts.filter("rows > 0").groupBy("membership").agg(layout).select("layout.*"), "bucket")
 
     def own(tiles: str) -> Column:
         return F.pmod(F.xxhash64("node"), tiles)

@@ -45,7 +45,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     archives = warc.write_pages(spread_out(read_table(spark, sf_dir, "pages")), f"{folder}/whole")
     records = warc.read_records(warc.read_index(warc.normalise(archives, f"{folder}/seekable")))
     records = stored(records.withColumn("size", F.octet_length("payload").cast("long")).drop("payload", "url", "date"))
-    sizes = records.dropna(subset="size").groupBy("record_id").max("size").toDF("refers_to", "size")
+    sizes = stored(records.dropna(subset="size").groupBy("record_id").max("size").toDF("refers_to", "size"))
     revisits = records.dropna(subset="refers_to").drop("size").join(sizes.hint("merge"), "refers_to", "left")
     return revisits.unionByName(records.filter("refers_to IS NULL")).select(
         warc.page_id_of("record_id").alias("page_id"),

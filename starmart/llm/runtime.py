@@ -57,6 +57,15 @@ def broadcast_if_short(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows, of which a key may have very many, to an aggregate of a few numbers per key.
+
+    The aggregate is stored first. It is then broadcast if it is short, and otherwise adaptive execution can split
+    the join's hot keys, which it cannot do for a join that directly follows an aggregation.
+    """
+    return rows.join(broadcast_if_short(stored(summary)), on, how)
+
+
 def id_and_text(docs: DataFrame, *others: Column | str) -> DataFrame:
     """Just `doc_id`, `text` and the given columns, so that no further column can clash with a working one."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)

@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm import warc_format
 from starmart.llm.arrays import portions, rebatched
-from starmart.llm.runtime import Batches, broadcast_if_short, create_file, map_batches, one_per_task, open_file, stored
+from starmart.llm.runtime import Batches, create_file, join_summary, map_batches, one_per_task, open_file, stored
 from starmart.llm.warc_format import GZIP_MEMBER, RECORD_END, WarcError
 from starmart.operators.sizing import shuffle_partitions
 from starmart.sources.files import Folder
@@ -62,8 +62,8 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("text"), content)
     pages = pages.toDF("page_id", "url", "text", "content")
     groups = pages.groupBy("content").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-    repeated = stored(groups.filter("copies > 1").drop("copies"))
-    marked = pages.join(broadcast_if_short(repeated), "content", "left").select("page_id", "url", "original", "text")
+    marked = join_summary(pages, groups.filter("copies > 1").drop("copies"), "content", "left")
+    marked = marked.select("page_id", "url", "original", "text")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     target = Folder(pages.sparkSession, folder).uri
 
