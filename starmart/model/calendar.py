@@ -66,12 +66,15 @@ class Calendar:
 
 
 def year_histogram(feed: DataFrame) -> DataFrame:
-    """Rows per year, with a null year for invalid dates: at most 10,000 rows for any feed.
+    """Rows per year, with a null year for invalid dates: at most 10,000 rows for any feed."""
+    return year_extents(feed).drop("latest_day")
 
-    Counting by the date's text first means that each distinct text is parsed only once.
-    """
-    by_text = feed.groupBy("txn_date").count()
-    return by_text.groupBy(F.year(parse_day(F.col("txn_date"))).alias("year")).agg(F.sum("count").alias("txn_count"))
+
+def year_extents(feed: DataFrame) -> DataFrame:
+    """`year_histogram` with each year's `latest_day`. Counting by text first parses each distinct date only once."""
+    by_text = feed.groupBy("txn_date").count().withColumn("day", parse_day(F.col("txn_date")))
+    by_year = by_text.groupBy(F.year("day").alias("year"))
+    return by_year.agg(F.sum("count").alias("txn_count"), F.max("day").alias("latest_day"))
 
 
 def year_profile(feed: DataFrame, min_share: float = MIN_YEAR_SHARE) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, day_of_key
 from starmart.functions.expressions import Expression, as_column, names_in
-from starmart.model.calendar import DATE_COLUMNS, Calendar
+from starmart.model.calendar import DATE_COLUMNS, Calendar, year_extents
 from starmart.model.dimensions import typed_accounts
 from starmart.model.fact import with_row_values
 from starmart.model.layout import fact_months
@@ -89,6 +89,10 @@ class Star(ABC):
         """The star before any `during`."""
         return self._all_days
 
+    def latest_day(self) -> date | None:
+        """The last calendar day that has a row."""
+        return self.rows("date", matched=("date",)).agg(F.max("date")).first()[0]
+
     def rows(self, *uses: Expression, matched: Collection[str] = (), where: Expression | None = None) -> DataFrame:
         """Fact rows with every attribute that the names or expressions in `uses` mention.
 
@@ -175,7 +179,19 @@ class FeedStar(Star):
     def calendar(self) -> Calendar:
         if self._all_days is not self:
             return self._all_days.calendar
-        return Calendar.of_feed(self.tables["txn_feed"]) if self._calendar is None else self._calendar
+        if self._calendar is not None:
+            return self._calendar
+        return Calendar.of_counts({year: rows for year, rows, _ in self._years})
+
+    def latest_day(self) -> date | None:
+        """Where the calendar comes from these very rows, the scan for it has seen this day too."""
+        if self._calendar is not None or not self._is_whole:
+            return super().latest_day()
+        return next((day for year, _, day in self._years if year == self.calendar.last_year), None)
+
+    @cached_property
+    def _years(self) -> list[tuple[int, int, date]]:
+        return year_extents(self.tables["txn_feed"]).dropna().collect()
 
     def dimension(self, name: str) -> DataFrame:
         if name == "date":

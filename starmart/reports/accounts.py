@@ -82,7 +82,7 @@ def year_on_year_bridge(star: Star) -> DataFrame:
     year only up to the same day: the latest with a row, which `compared_through` shows.
     """
     dated = star.rows("date", "year", "quarter", matched=("date",))
-    latest_day = F.lit(dated.agg(F.max("date")).first()[0]).cast("date")
+    latest_day = F.lit(star.latest_day()).cast("date")
     # Each row counts in its own year, and as last year's figure in the next.
     amount, years_on = F.zeroifnull("signed_amount"), F.col("years_on")
     rows = dated.withColumn("years_on", F.explode(F.lit([0, 1])))
