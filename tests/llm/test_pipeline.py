@@ -2,7 +2,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starmart.llm import queries
+from starmart.llm import queries, runtime, secret_scan
 from tests.llm.support import frame, in_order, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,6 +42,14 @@ def test_the_middle_stages_leave_odd_but_clean_rows_alone(spark, small_dir, name
     assert in_order(dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir).collect()) == in_order(docs.collect())
 
 
+def test_the_result_is_the_same_when_nothing_is_short_enough_to_broadcast(spark, small_dir, monkeypatch):
+    expected = in_order(corpus_pipeline.run(spark, small_dir).collect())
+    for module in (runtime, secret_scan):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", -1)
+    assert in_order(corpus_pipeline.run(spark, small_dir).collect()) == expected
+    assert 0.8 < len(expected) / queries.read_table(spark, small_dir, "documents").count() < 1
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
