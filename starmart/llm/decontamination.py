@@ -35,6 +35,7 @@ _PIECES_PER_GROUP = 4
 # The first step tells only this many characters apart. Confusing others can let a hit through, but never lose one.
 _SYMBOLS = 64
 _HITS_AT_ONCE = 2**13
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 class ItemMatcher:
@@ -146,6 +147,23 @@ def decontaminate(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     return without_ids(docs, find_leaks(docs, items, **options))
 
 
+def with_passages(items: DataFrame, passage_chars: int = 150) -> DataFrame:
+    """(item_id, text) of the items, and under the same ids the passages of those that are longer than one.
+
+    Looking for these also finds texts that quote only part of an item, such as a question without its answers.
+    Passages are measured without punctuation and layout. They overlap by half, so every quote of one and a half
+    times their length holds one. Short, null and repeated items pass through as they are.
+    """
+    if passage_chars < 2:
+        raise ValueError("passage_chars must be at least 2")
+    text, plain = F.col("text").cast("string"), F.col("plain")
+    items = items.select("item_id", text, F.trim(F.regexp_replace(text, _BETWEEN_WORDS, " ")).alias("plain"))
+    overlapping = F.regexp_extract_all(plain, F.lit(f"(?=(.{{{passage_chars}}})).{{{passage_chars // 2}}}"), 1)
+    passages = F.array_union(overlapping, F.array(F.right(plain, F.lit(passage_chars))))
+    passages = F.when(F.length(plain) > passage_chars, passages).otherwise(F.array())
+    return items.select("item_id", F.explode(F.array_prepend(passages, text)).alias("text"))
+
+
 def _scan(docs: DataFrame, items: pa.Table, error_rate: float, min_chars: int) -> DataFrame:
     matcher = ItemMatcher(items["text"].combine_chunks(), error_rate, min_chars)
     shared = docs.sparkSession.sparkContext.broadcast((matcher, items["item_id"].combine_chunks()))

@@ -12,7 +12,7 @@ from starmart.llm import warc
 from starmart.llm.arrays import list_offsets
 from starmart.llm.bpe import BytePairCodec
 from starmart.llm.cross_entropy import cross_entropy_difference
-from starmart.llm.decontamination import find_leaks
+from starmart.llm.decontamination import find_leaks, with_passages
 from starmart.llm.language_id import fit_language_model, language_of
 from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.runtime import broadcast_if_short, spread_out, stored
@@ -66,10 +66,11 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document is `contaminated`, by how many benchmark items, and the closest of them."""
-    leaks = find_leaks(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    """Whether each document quotes benchmark items, whole or in long part, how many, and the one it has most of."""
+    leaks = find_leaks(_documents(spark, sf_dir), with_passages(read_table(spark, sf_dir, "benchmark")))
+    most_in_common = F.struct(F.col("distance") - F.col("item_chars"), "item_id", "distance", "item_chars")
     per_document = leaks.groupBy(F.col("doc_id").alias("leaked_id")).agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"), F.min(F.struct("distance", "item_id")).alias("closest")
+        F.count_distinct(F.struct("item_id")).alias("n_items"), F.min(most_in_common).alias("closest")
     )
     ids = read_table(spark, sf_dir, "documents").select("doc_id")
     return ids.join(per_document, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left").select(
@@ -78,6 +79,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.zeroifnull("n_items").alias("n_items"),
         F.col("closest.item_id").alias("closest_item"),
         F.col("closest.distance").alias("edit_distance"),
+        F.col("closest.item_chars").alias("matched_chars"),
     )
 
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm import queries
-from starmart.llm.decontamination import ItemMatcher, decontaminate, find_leaks
+from starmart.llm.decontamination import ItemMatcher, decontaminate, find_leaks, with_passages
 from starmart.llm.edit_distance import best_distance
 from tests.llm.support import frame, in_order, plain_words, prose
 
@@ -66,6 +66,27 @@ def test_odd_rows_over_several_blocks_of_items(spark, rng):
     assert kept.columns == docs.columns and in_order(kept.select("doc_id", "text").collect()) == in_order(clean)
 
 
+def test_passages_overlap_by_half_and_reach_the_end(spark):
+    short = [(2, None), (3, ""), (4, "a, b!!"), (None, "abcd"), (5, "yes"), (5, "yes")]
+    passages = with_passages(frame(spark, [(1, "ab,\n𝐜d字fgh?"), *short], ITEMS), passage_chars=4)
+    expected = [(1, text) for text in ("ab,\n𝐜d字fgh?", "ab 𝐜", " 𝐜d字", "d字fg", "字fgh")]
+    assert in_order(passages.collect()) == in_order(expected + short)
+    assert with_passages(frame(spark, [], ITEMS)).collect() == []
+
+
+def test_the_query_finds_long_parts_of_an_item_wherever_they_start(spark, tmp_path, rng):
+    item = prose(rng, 120)
+    parts = [edited(rng, item[start : start + 225], 8) for start in range(0, len(item) - 225, 17)]
+    quotes = [item, *parts, item[-225:], item[:60], item[300:400], ""]
+    docs = [(doc_id, f"{prose(rng, 40)} {quote} {prose(rng, 40)}") for doc_id, quote in enumerate(quotes)]
+    frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [(7, item)], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = sorted(queries.benchmark_contamination(spark, str(tmp_path)).collect())
+    assert [row.n_items for row in found] == [1] * (len(parts) + 2) + [0] * 3
+    assert tuple(found[0]) == (0, True, 1, 7, 0, len(item))
+    assert all(row.matched_chars <= 150 for row in found[1:-3])
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(frame(spark, []), frame(spark, [(1, "some item")], ITEMS)).collect() == []
     assert find_leaks(frame(spark, [(1, "some text")]), frame(spark, [], ITEMS)).collect() == []
