@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.bpe import tokenize
-from starmart.llm.decontamination import decontaminate
+from starmart.llm.decontamination import decontaminate, with_passages
 from starmart.llm.language_id import fit_language_model, keep_identified
 from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.queries import BYTE_TOKENIZER, read_table, tokenizer_path
@@ -34,8 +34,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`. Null and empty texts stay."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a `benchmark` item, or a long part of one. Null and empty texts stay."""
+    return decontaminate(docs, with_passages(read_table(spark, sf_dir, "benchmark")))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
