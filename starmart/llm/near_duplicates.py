@@ -106,7 +106,7 @@ def _in_shared_buckets(distinct: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """(node, shingles) for the given nodes only, so that the rest of the corpus is never expanded."""
+    """The non-empty (node, shingles) of the given nodes only, so that the rest of the corpus is never expanded."""
 
     def expand(batches: Batches) -> Batches:
         for batch in rebatched(batches, _BATCH_BYTES):
@@ -114,7 +114,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
             yield pa.record_batch({"node": batch["node"], "shingles": list_column(hashes.view(np.int64), offsets)})
 
     texts = id_and_text(docs).toDF("node", "text").join(broadcast_if_short(nodes), "node", "left_semi").distinct()
-    return map_batches(texts, expand, "node long, shingles array<long>")
+    return map_batches(texts, expand, "node long, shingles array<long>").filter(F.size("shingles") > 0)
 
 
 def _is_similar(common, size, other_size, threshold: Fraction):

@@ -67,6 +67,13 @@ def test_odd_rows_and_the_exact_threshold(spark, rng):
     assert {(21, 80, 20, False), (22, 79, 22, True)} <= set(found)
 
 
+def test_blank_texts_do_not_link_the_ids_that_they_share_with_others(spark):
+    words = [f"w{number}" for number in range(104)]
+    rows = [(1, " ".join(words)), (1, None), (2, " ".join(words[:82])), (2, " ")]
+    found = in_order(near_duplicate_groups(frame(spark, rows)).collect())
+    assert found == brute_force(rows, 5) and all(kept for *_, kept in found)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
 
