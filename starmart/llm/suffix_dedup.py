@@ -30,6 +30,7 @@ from starmart.llm.arrays import binary_column, flat_bytes, list_column, list_off
 from starmart.llm.runtime import Batches, map_batches, row_key, stored
 from starmart.llm.string_sort import Strings, multikey_quicksort
 from starmart.operators.sizing import shuffle_partitions
+from starmart.session import overridden
 
 LEAD_BYTES = 32
 RESULT_SCHEMA = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
@@ -38,6 +39,8 @@ _ROW = "row struct<doc_id: long, text_hash: long>"
 # What each step finds: suffixes that are still to be compared, or else repeated spans.
 _FINDINGS = f"{_ROW}, place long, ahead binary, behind binary, start long, end long"
 _BATCH_BYTES = 2**21
+# Spark draws three times this many suffixes per bucket, with which bucket sizes vary by about a fifth.
+_SPLITTER_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "10"}
 
 
 @dataclass(frozen=True)
@@ -76,9 +79,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_suffixes: int =
         suffixes = findings[-1].dropna(subset="place").select("row", "place", "ahead", "behind")
         if mirrored:
             suffixes = suffixes.toDF("row", "place", "behind", "ahead")
-        buckets = max(shuffle_partitions(docs), math.ceil(suffixes.count() / bucket_suffixes))
-        in_buckets = suffixes.repartitionByRange(buckets, "ahead", "behind", "row", "place")
-        findings.append(stored(map_batches(in_buckets, partial(_compare_bucket, shape), _FINDINGS)))
+        findings.append(_compare_in_buckets(suffixes, shape, bucket_suffixes))
 
     spans = [found.dropna(subset="start").select("row", "start", "end") for found in findings]
     spans.append(_repeats_across_boundaries(findings[-1].dropna(subset="place"), shape))
@@ -127,6 +128,14 @@ def _cut_suffixes(rows: pa.Array, data: np.ndarray, offsets: np.ndarray, found:
     yield _suffix_findings(rows.take(found.text), found.place - origins, ahead, behind).filter(is_first)
 
 
+def _compare_in_buckets(suffixes: DataFrame, shape: _Shape, bucket_suffixes: int) -> DataFrame:
+    """The stored findings of one pass. Spark gathers the splitters' sample in one place, so its keys are kept short."""
+    buckets = max(shuffle_partitions(suffixes), math.ceil(suffixes.count() / bucket_suffixes))
+    in_buckets = suffixes.repartitionByRange(buckets, "ahead", F.xxhash64("behind"), F.xxhash64("row", "place"))
+    with overridden(suffixes.sparkSession, _SPLITTER_SAMPLE):
+        return stored(map_batches(in_buckets, partial(_compare_bucket, shape), _FINDINGS))
+
+
 def _compare_bucket(shape: _Shape, batches: Batches) -> Batches:
     """The repeats within a bucket, and the suffixes, cut down, of its distinct windows that touch a boundary."""
     if not (batches := list(batches)):
