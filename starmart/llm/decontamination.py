@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import offsets_of, portions, ranges, rebatched
 from starmart.llm.edit_distance import best_distance, distances
-from starmart.llm.runtime import Batches, id_and_text, map_batches, stored, without_ids
+from starmart.llm.runtime import Batches, broadcast_if_short, id_and_text, map_batches, row_key, stored
 from starmart.llm.text import fold
 
 LEAK_SCHEMA = "doc_id long, item_id long, distance int, item_chars int"
@@ -143,8 +143,11 @@ def find_leaks(
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, with all their columns, that hold no item. Rows with the same id, or none, go together."""
-    return without_ids(docs, find_leaks(docs, items, **options))
+    """The rows of `docs`, with all their columns, that hold no item. Each is judged alone, whatever its id."""
+    key = F.xxhash64(row_key(docs))
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), items, **options)
+    leaking = broadcast_if_short(leaks.select("doc_id"))
+    return docs.join(leaking, key == leaking["doc_id"], "left_anti")
 
 
 def with_passages(items: DataFrame, passage_chars: int = 150) -> DataFrame:

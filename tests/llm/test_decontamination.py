@@ -66,6 +66,13 @@ def test_odd_rows_over_several_blocks_of_items(spark, rng):
     assert kept.columns == docs.columns and in_order(kept.select("doc_id", "text").collect()) == in_order(clean)
 
 
+def test_clean_rows_stay_although_a_leaking_one_has_the_same_id_or_none(spark, rng):
+    item = prose(rng, 30)
+    clean = [(1, prose(rng, 30)), (1, None), (None, prose(rng, 30)), (None, None)]
+    kept = decontaminate(frame(spark, [(1, item), (None, item), *clean]), frame(spark, [(1, item)], ITEMS))
+    assert in_order(kept.select("doc_id", "text").collect()) == in_order(clean)
+
+
 def test_passages_overlap_by_half_and_reach_the_end(spark):
     short = [(2, None), (3, ""), (4, "a, b!!"), (None, "abcd"), (5, "yes"), (5, "yes")]
     passages = with_passages(frame(spark, [(1, "ab,\n𝐜d字fgh?"), *short], ITEMS), passage_chars=4)
