@@ -93,7 +93,7 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 5_000) -> L
     Copies count once. Of a language with more than `docs_per_language` rows, about that many are chosen by a hash
     of their text. Without any rows the model knows no language, and every text is undetermined.
     """
-    labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna(subset="lang")
+    labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -103,7 +103,7 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 5_000) -> L
         return model
     language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([docs_per_language / size for size in sizes.values()]), language)
-    drawn = labelled.filter(F.pmod(F.xxhash64("text"), 2**52) < share * 2**52).dropna()
+    drawn = labelled.filter(F.pmod(F.xxhash64("text"), 2**52) < share * 2**52)
     sample = stored(drawn.select(language.alias("language"), "text").distinct())
     model = replace(model, weights=_bit_weights(_ngram_counts(sample, len(languages)), code))
     return replace(model, reliability=_reliability(sample, model))

@@ -82,3 +82,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path, rng):
     rows = [(n, prose(rng, 9), "hidden" if zlib.crc32(str(n).encode()) % 3 == 1 else "seen") for n in range(30)]
     frame(spark, rows, LABELLED).write.parquet(str(tmp_path / "documents.parquet"))
     assert {row.lang_pred for row in queries.document_languages(spark, str(tmp_path)).collect()} == {"seen"}
+
+
+def test_a_label_that_has_only_null_texts_is_not_learned(spark):
+    rows = [("some words", "known"), (None, "absent"), ("other words", None)]
+    assert fit_language_model(frame(spark, rows, "text string, lang string")).languages == ["known"]
