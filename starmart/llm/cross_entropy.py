@@ -4,10 +4,10 @@ Two n-gram models are matched in order, smoothing and vocabulary. One is learned
 other from all documents. A document's score is its mean loss per token under the first less that under the
 second, so the lower it is, the more the document resembles the target rather than the corpus at large.
 
-The models count every n-gram of the corpus and are never gathered in one place. Documents are encoded in
-chunks. Each chunk sends its distinct n-grams, already counted, to the shards that own them; a shard adds up what
-it gets and answers each chunk with the totals. So however frequent an n-gram is, it costs one entry per chunk.
-Only the vocabulary is broadcast.
+The vocabulary and the models grow with the corpus and are never gathered in one place. The text is read once,
+in chunks. A join gives each chunk its lexicon: the ids and corpus-wide counts of just its own words. Each chunk
+then sends its distinct n-grams, already counted, to the shards that own them; a shard adds up what it gets and
+answers each chunk with the totals. So however frequent a word or n-gram is, it costs one entry per chunk.
 """
 
 import math
@@ -18,50 +18,61 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import list_column, mix, offsets_of, pack, rebatched, run_offsets, sums, unpack
 from starmart.llm.runtime import Batches, id_and_text, map_batches, stored
 from starmart.llm.text import words
+from starmart.operators.ordering import number_rows
 from starmart.operators.sizing import shuffle_partitions
 
 SCORE_SCHEMA = (
     "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double, score double"
 )
 
-# An n-gram is one integer of up to three ids. Id 0 is unused, so that n-grams of different orders differ.
-_ID_BITS, _MAX_ORDER = 20, 3
-_START, _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
+# The words of the vocabulary follow these ids. Id 0 is unused, so that n-grams of different orders differ.
+_START, _UNKNOWN = 1, 2
+_END_MARK = ""
+_NGRAM_MASK = 2**62 - 1
+_MODELS = ("target", "background")
 _TARGET, _BACKGROUND = 0, 1
 
 
 @dataclass(frozen=True)
-class _Unigrams:
-    """The vocabulary, and models by ids, how often each id occurs. A start is counted, but never predicted."""
+class _Totals:
+    """The size of the vocabulary with the end mark, and each model's number of tokens, unknown words and documents."""
 
-    words: pa.Array
-    counts: np.ndarray
-
-    @property
-    def totals(self) -> np.ndarray:
-        return self.counts[:, _END:].sum(axis=1)
+    vocabulary: int
+    tokens: list[int]
+    unknown: list[int]
+    documents: list[int]
 
 
 @dataclass(frozen=True)
 class _Chunk:
-    """Some documents as ids, end to end."""
+    """Some documents end to end, as the `numbers` of their words.
+
+    By those numbers go the words' `ids`, all below `base`, and for each model their `counts` in the corpus.
+    """
 
     doc_ids: pa.Array
     in_target: np.ndarray
     offsets: np.ndarray
+    numbers: np.ndarray
     ids: np.ndarray
+    counts: np.ndarray
+    base: int
 
     @classmethod
-    def of_row(cls, rows: pa.Table | pa.RecordBatch, row: int) -> "_Chunk":
-        lengths, in_target, ids = (unpack(rows[name][row].as_py()) for name in ("lengths", "in_target", "ids"))
-        return cls(rows["doc_ids"][row].values, in_target.astype(bool), offsets_of(lengths), ids)
+    def of_row(cls, rows: pa.Table | pa.RecordBatch, row: int, corpus: _Totals) -> "_Chunk":
+        packed = ("lengths", "in_target", "numbers", "lexicon")
+        lengths, in_target, numbers, known = (unpack(rows[name][row].as_py()) for name in packed)
+        gaps, ranks, *counts = known.reshape(4, -1)
+        lexicon = np.array([_UNKNOWN, *corpus.unknown])[:, None].repeat(numbers.max() + 1, axis=1)
+        lexicon[:, np.cumsum(gaps)] = _UNKNOWN + ranks, *counts
+        documents = rows["doc_ids"][row].values, in_target.astype(bool), offsets_of(lengths)
+        return cls(*documents, numbers, lexicon[0], lexicon[1:], (_UNKNOWN + corpus.vocabulary + 1) | 1)
 
     @property
     def target_tokens(self) -> np.ndarray:
@@ -74,11 +85,11 @@ class _Chunk:
         return shifted
 
     def ngrams(self, order: int) -> Iterator[np.ndarray]:
-        """For each order from 2, the n-gram that ends at each token."""
-        ngrams = earlier = self.ids
-        for length in range(1, order):
+        """For each order from 2, the n-gram that ends at each token, as one number with the ids for digits."""
+        ngrams = earlier = self.ids.take(self.numbers)
+        for _ in range(1, order):
             earlier = self.before(earlier, _START)
-            ngrams = ngrams | earlier << length * _ID_BITS
+            ngrams = (ngrams * self.base + earlier) & _NGRAM_MASK
             yield ngrams
 
 
@@ -86,7 +97,6 @@ def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
     order: int = 2,
-    vocabulary_size: int = 250_000,
     min_count: int = 2,
     prior_weight: float = 1_000.0,
     chunk_bytes: int = 8 * 2**20,
@@ -97,71 +107,93 @@ def cross_entropy_difference(
     Tokens are a text's lower-case words and an end mark, so a null or empty text has one. Each is scored without
     its own occurrence, so that a model does not favour what it was learned from. Every row counts and is scored,
     repeats and null ids included. Without a target row the vocabulary is empty and the target model uniform.
+    An empty table gives no rows.
 
     Args:
         is_target: true for the rows that the target model learns from; null is false.
-        order: 2 or 3.
-        vocabulary_size: the models know this many of the target's most frequent words, ties going to the first
-            in order, if it has them `min_count` times. They count and score all others as one unknown word.
+        order: 2 or more. An n-gram is a 62-bit number, which is exact for bigrams of two billion different words
+            and for trigrams of 1.6 million. Beyond that it wraps around and serves as a hash.
+        min_count: the vocabulary is every word that the target has this many times. Both models count and score
+            all others as one unknown word.
         prior_weight: the Dirichlet smoothing; the next lower order weighs as much as this many occurrences.
         chunk_bytes, shard_tokens: how much a task holds at once. Results do not depend on them.
     """
-    if not 2 <= order <= _MAX_ORDER or not 0 < vocabulary_size <= 2**_ID_BITS - _FIRST_WORD:
-        raise ValueError(f"order must be 2 or 3, and vocabulary_size from 1 to {2**_ID_BITS - _FIRST_WORD}")
+    if order < 2:
+        raise ValueError("order must be at least 2")
     docs = id_and_text(docs, is_target.eqNullSafe(True).alias("in_target"))
-    unigrams = _fit_unigrams(docs, vocabulary_size, min_count, chunk_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(unigrams)
-    chunks = stored(_encode(docs, shared, chunk_bytes).withColumn("chunk", F.monotonically_increasing_id()))
+    chunks = stored(_encode(docs, chunk_bytes).withColumn("chunk", F.monotonically_increasing_id()))
+    lexicons, corpus = _lexicons(_word_counts(chunks), min_count)
+    chunks = chunks.drop("words", "counts").join(lexicons.hint("merge"), "chunk")
 
-    shards = max(shuffle_partitions(docs), math.ceil(unigrams.totals[_BACKGROUND] * (order - 1) / shard_tokens))
-    requests = _requests(chunks, order, shards).repartitionById(shards, "shard")
+    shards = max(shuffle_partitions(docs), math.ceil(corpus.tokens[_BACKGROUND] * (order - 1) / shard_tokens))
+    requests = _requests(chunks, corpus, order, shards).repartitionById(shards, "shard")
     answers = requests.groupBy("shard").applyInArrow(_answer, "chunk long, shard int, totals binary")
 
     def score(chunk: pa.Table, its_answers: pa.Table) -> pa.Table:
-        return _score(_Chunk.of_row(chunk, 0), its_answers, shared.value, order, shards, prior_weight)
+        return _score(_Chunk.of_row(chunk, 0, corpus), its_answers, corpus, order, shards, prior_weight)
 
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, SCORE_SCHEMA)
 
 
-def _fit_unigrams(docs: DataFrame, size: int, min_count: int, chunk_bytes: int) -> _Unigrams:
-    def count(batches: Batches) -> Batches:
-        for batch in rebatched(batches, 2 * chunk_bytes):
-            found, offsets = words(batch["text"])
-            coded, in_target = found.dictionary_encode(), batch["in_target"].to_numpy(zero_copy_only=False)
-            numbers, distinct = coded.indices.to_numpy(), len(coded.dictionary)
-            target = np.bincount(numbers[np.repeat(in_target, np.diff(offsets))], minlength=distinct)
-            yield pa.record_batch({"word": coded.dictionary, "target": target, "background": np.bincount(numbers)})
-            # The empty word stands for the end mark.
-            yield pa.record_batch({"word": [""], "target": [in_target.sum()], "background": [len(in_target)]})
-
-    both = F.sum("target").alias("target"), F.sum("background").alias("background")
-    counts = stored(map_batches(docs, count, "word string, target long, background long").groupBy("word").agg(*both))
-    frequent = counts.filter((F.col("target") >= min_count) & (F.col("word") != ""))
-    known = frequent.orderBy(F.desc("target"), "word").limit(size).toArrow()
-    totals = {is_word: sizes for is_word, *sizes in counts.groupBy(F.col("word") != "").agg(*both).collect()}
-
-    table = np.zeros((2, _FIRST_WORD + known.num_rows), np.int64)
-    table[:, _FIRST_WORD:] = known["target"].to_numpy(), known["background"].to_numpy()
-    table[:, _UNKNOWN] = totals.get(True, 0) - table.sum(axis=1)
-    table[:, _START] = table[:, _END] = totals.get(False, 0)
-    return _Unigrams(known["word"].combine_chunks(), table)
-
-
-def _encode(docs: DataFrame, unigrams: Broadcast, chunk_bytes: int) -> DataFrame:
+def _encode(docs: DataFrame, chunk_bytes: int) -> DataFrame:
+    """One row per chunk: its documents as numbers into its own distinct `words`, and those words' `counts` in it."""
+
     def encode(batches: Batches) -> Batches:
         for batch in rebatched(batches, chunk_bytes):
             found, offsets = words(batch["text"])
-            ids = pc.index_in(found, unigrams.value.words).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
+            coded, in_target = found.dictionary_encode(), batch["in_target"].to_numpy(zero_copy_only=False)
+            distinct = pa.concat_arrays([pa.array([_END_MARK]), coded.dictionary])
+            numbers, lengths = np.insert(coded.indices.to_numpy() + 1, offsets[1:], 0), np.diff(offsets) + 1
+            counts = np.bincount(numbers[in_target.repeat(lengths)], minlength=len(distinct)), np.bincount(numbers)
             yield pa.record_batch(
                 {
                     "doc_ids": list_column(batch["doc_id"], [0, batch.num_rows]),
-                    "in_target": [pack(batch["in_target"].to_numpy(zero_copy_only=False))],
-                    "lengths": [pack(np.diff(offsets) + 1)],
-                    "ids": [pack(np.insert(ids, offsets[1:], _END))],
+                    "in_target": [pack(in_target)],
+                    "lengths": [pack(lengths)],
+                    "numbers": [pack(numbers)],
+                    "words": pc.binary_join(list_column(distinct, [0, len(distinct)]), " "),
+                    "counts": [pack(np.stack(counts))],
                 }
             )
 
-    return map_batches(docs, encode, "doc_ids array<long>, in_target binary, lengths binary, ids binary")
+    schema = "doc_ids array<long>, in_target binary, lengths binary, numbers binary, words string, counts binary"
+    return map_batches(docs, encode, schema)
+
+
+def _word_counts(chunks: DataFrame) -> DataFrame:
+    """One row per chunk and distinct word."""
+
+    def unfold(batches: Batches) -> Batches:
+        for batch in batches:
+            for chunk, joined, counts in zip(*batch.columns):
+                distinct = pc.split_pattern(joined, " ").values
+                place = {"chunk": pa.repeat(chunk, len(distinct)), "number": np.arange(len(distinct)), "word": distinct}
+                yield pa.record_batch(place | dict(zip(_MODELS, unpack(counts.as_py()).reshape(2, -1))))
+
+    schema = "chunk long, number long, word string, target long, background long"
+    return map_batches(chunks.select("chunk", "words", "counts"), unfold, schema)
+
+
+def _lexicons(in_chunks: DataFrame, min_count: int) -> tuple[DataFrame, _Totals]:
+    """Each chunk's stored `lexicon` of the words that it shares with the vocabulary, and the corpus's totals."""
+    counts = stored(in_chunks.groupBy("word").agg(*(F.sum(model).alias(model) for model in _MODELS)))
+    is_end = F.col("word") == _END_MARK
+    is_known = (F.col("target") >= min_count) | is_end
+
+    def total(where: Column) -> Column:
+        return F.array(*(F.zeroifnull(F.sum(F.when(where, F.col(model)))) for model in _MODELS))
+
+    corpus = _Totals(*counts.agg(F.count_if(is_known), total(F.lit(True)), total(~is_known), total(is_end)).first())
+    # With the smallest ids for the most frequent words, n-grams lie close together and pack well.
+    vocabulary = number_rows(counts.filter(is_known), [F.desc("background"), "word"], "rank")
+    known = in_chunks.select("chunk", "number", "word").join(vocabulary.hint("merge"), "word")
+    return stored(known.drop("word").groupBy("chunk").applyInArrow(_lexicon, "chunk long, lexicon binary")), corpus
+
+
+def _lexicon(known: pa.Table) -> pa.Table:
+    known = known.sort_by("number")
+    numbers, *entries = (known[name].to_numpy() for name in ("number", "rank", *_MODELS))
+    return pa.table({"chunk": known["chunk"][:1], "lexicon": [pack(np.stack([np.diff(numbers, prepend=0), *entries]))]})
 
 
 def _by_shard(ngrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,13 +203,13 @@ def _by_shard(ngrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, owners[order]
 
 
-def _requests(chunks: DataFrame, order: int, shards: int) -> DataFrame:
+def _requests(chunks: DataFrame, corpus: _Totals, order: int, shards: int) -> DataFrame:
     """Per chunk and shard: the gaps between its sorted, distinct n-grams, and their counts in both models."""
 
     def request(batches: Batches) -> Batches:
         for batch in batches:
             for row, number in enumerate(batch["chunk"]):
-                chunk = _Chunk.of_row(batch, row)
+                chunk = _Chunk.of_row(batch, row, corpus)
                 flagged = np.sort(np.concatenate([ngrams << 1 | chunk.target_tokens for ngrams in chunk.ngrams(order)]))
                 runs = run_offsets(flagged >> 1)
                 ngrams, counts = flagged[runs[:-1]] >> 1, np.stack([sums(flagged & 1, runs), np.diff(runs)])
@@ -208,7 +240,7 @@ def _answer(requests: pa.Table) -> pa.Table:
     return requests.select(["chunk", "shard"]).append_column("totals", totals)
 
 
-def _score(chunk: _Chunk, answers: pa.Table, unigrams: _Unigrams, order: int, shards: int, prior: float) -> pa.Table:
+def _score(chunk: _Chunk, answers: pa.Table, corpus: _Totals, order: int, shards: int, prior: float) -> pa.Table:
     distinct, numbers = np.unique(np.concatenate(list(chunk.ngrams(order))), return_inverse=True)
     parcels = [unpack(totals).reshape(2, -1) for totals in answers.sort_by("shard")["totals"].to_pylist()]
     places = np.empty(len(distinct), np.int64)
@@ -217,11 +249,10 @@ def _score(chunk: _Chunk, answers: pa.Table, unigrams: _Unigrams, order: int, sh
 
     lengths, losses = np.diff(chunk.offsets), []
     for model, own in ((_TARGET, chunk.target_tokens), (_BACKGROUND, 1)):
-        id_counts = unigrams.counts[model]
-        counts = id_counts.take(chunk.ids)
-        chances = (counts - own + 1) / (unigrams.totals[model] - own + len(id_counts) - _END)
+        counts = chunk.counts[model].take(chunk.numbers)
+        chances = (counts - own + 1) / (corpus.tokens[model] - own + corpus.vocabulary + 1)
         for ngram_places in places:
-            contexts, counts = chunk.before(counts, id_counts[_START]), totals[model].take(ngram_places)
+            contexts, counts = chunk.before(counts, corpus.documents[model]), totals[model].take(ngram_places)
             chances = (counts - own + prior * chances) / (contexts - own + prior)
         losses.append(-sums(np.log2(chances), chunk.offsets) / lengths)
     return pa.table(

@@ -11,9 +11,9 @@ from tests.llm.support import frame, made_up_words, plain_words, zipf_prose
 MARKED = "doc_id long, text string, good boolean"
 
 
-def brute_force(rows, order=2, size=250_000, prior=1_000.0):
+def brute_force(rows, order=2, min_count=2, prior=1_000.0):
     target = Counter(word for _, text, good in rows if good for word in plain_words(text))
-    known = set(sorted((word for word in target if target[word] >= 2), key=lambda word: (-target[word], word))[:size])
+    known = {word for word, count in target.items() if count >= min_count}
 
     def ngrams(text):
         tokens = ["<s>"] * (order - 1) + [word if word in known else "<?>" for word in plain_words(text)] + ["</s>"]
@@ -45,14 +45,23 @@ def assert_same(found, expected):
     assert [tuple(row) for row in found] == [(*row[:3], *map(pytest.approx, row[3:])) for row in expected]
 
 
-@pytest.mark.parametrize("order", [2, 3])
+@pytest.mark.parametrize("order", [2, 3, 4])
 def test_many_chunks_and_shards_match_brute_force(spark, rng, order):
     words, marks = made_up_words(rng, 200), [True, False, None]
     rows = [(number, zipf_prose(rng, words, rng.randint(1, 60)), rng.choice(marks)) for number in range(150)]
     rows += [(200, None, True), (201, "", False), (None, "no id", True), rows[0], (202, "hot " * 5_000, False)]
-    options = {"vocabulary_size": 60, "prior_weight": 5.0, "chunk_bytes": 4_000, "shard_tokens": 1_500}
+    options = {"min_count": 4, "prior_weight": 5.0, "chunk_bytes": 4_000, "shard_tokens": 1_500}
     found = cross_entropy_difference(frame(spark, rows, MARKED), F.col("good"), order, **options)
-    assert_same(found, brute_force(rows, order, 60, 5.0))
+    assert_same(found, brute_force(rows, order, 4, 5.0))
+
+
+def test_the_vocabulary_has_no_size_limit(spark):
+    texts = [" ".join(f"w{number}" for number in range(start, start + 10_000)) for start in range(0, 270_000, 10_000)]
+    rows = [(number, text, True) for number, text in enumerate(texts)]
+    rows += [(100, "w10 w11", False), (101, "w99997 w99998", False), (102, "never seen", False)]
+    scored = cross_entropy_difference(frame(spark, rows, MARKED), F.col("good"), min_count=1)
+    losses = dict(scored.select("doc_id", "target_loss").collect())
+    assert losses[101] == pytest.approx(losses[100]) and losses[100] < losses[102]
 
 
 def test_unlabelled_documents_of_the_target_kind_score_lowest(spark, rng):
