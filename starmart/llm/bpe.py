@@ -84,7 +84,7 @@ class Vocabulary:
         data, offsets = flat_bytes(texts)
         characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         cuts = characters[self._piece_offsets([text or "" for text in texts.to_pylist()])]
-        ids, id_offsets = self._cache.encode(data, cuts[:-1], np.diff(cuts))
+        ids, id_offsets = self._cache.encode(self._merge_all, data, cuts[:-1], np.diff(cuts))
         return list_column(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -100,11 +100,11 @@ class Vocabulary:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        def merge_all(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            merged = [self.merge(piece) for piece in pieces]
-            return np.fromiter(chain.from_iterable(merged), np.int32), np.fromiter(map(len, merged), np.int64)
+        return PieceCache()
 
-        return PieceCache(merge_all)
+    def _merge_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        merged = [self.merge(piece) for piece in pieces]
+        return np.fromiter(chain.from_iterable(merged), np.int32), np.fromiter(map(len, merged), np.int64)
 
     def _piece_offsets(self, texts: list[str]) -> np.ndarray:
         """The character offsets of the pieces in the joined texts.

@@ -17,21 +17,23 @@ _SLOTS_PER_ENTRY, _IDS_PER_ENTRY = 4, 6
 class PieceCache:
     """A hash table that is looked up for whole arrays of pieces. Keys are compared in full, so it is exact.
 
-    It starts afresh when it holds `capacity` pieces, a power of two; each takes about 70 bytes.
+    It starts afresh when it holds `capacity` pieces, a power of two; each takes about 70 bytes. The encoder is
+    passed with each call: were it kept, the cache and its owner would form a cycle and outlast their job in a worker.
     """
 
-    def __init__(self, encode: PieceEncoder, capacity: int = 2**21):
-        self._encode = encode
+    def __init__(self, capacity: int = 2**21):
         self._capacity = capacity
         self._slot_shift = np.uint64(65 - (capacity * _SLOTS_PER_ENTRY).bit_length())
         self._clear()
 
-    def encode(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, encoder: PieceEncoder, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-empty slices of bytes, end to end, and each slice's offsets among them."""
         words, step = words_at_every_byte(data), self._capacity // 32
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for first in range(0, len(starts), step):
-            entries = self._entries(data, words, starts[first : first + step], lengths[first : first + step])
+            entries = self._entries(encoder, data, words, starts[first : first + step], lengths[first : first + step])
             begins = self._offsets.take(entries)
             counts.append(self._offsets.take(entries + 1) - begins)
             ids.append(self._ids.take(ranges(begins, counts[-1])))
@@ -45,7 +47,9 @@ class PieceCache:
         self._ids = np.zeros(self._capacity * _IDS_PER_ENTRY, np.int32)
         self._size = 1
 
-    def _entries(self, data: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _entries(
+        self, encoder: PieceEncoder, data: np.ndarray, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         if self._size + len(starts) > self._capacity or self._offsets[self._size] > self._capacity * _IDS_PER_ENTRY:
             self._clear()
         keys = [
@@ -61,19 +65,19 @@ class PieceCache:
             missed |= wanted != held
         missed = np.flatnonzero(missed)
         if len(missed):
-            entries[missed] = self._add(data, starts[missed], lengths[missed])
+            entries[missed] = self._add(encoder, data, starts[missed], lengths[missed])
             missed = missed[lengths[missed] <= _KEY_BYTES]
             self._keys[entries[missed]] = np.column_stack([key[missed] for key in keys])
             self._slots[slots[missed]] = entries[missed]
         return entries
 
-    def _add(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[int]:
+    def _add(self, encoder: PieceEncoder, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[int]:
         view, numbers = data.data, {}
         entries = [
             numbers.setdefault(view[start:end].tobytes(), self._size + len(numbers))
             for start, end in zip(starts.tolist(), (starts + lengths).tolist())
         ]
-        ids, counts = self._encode(list(numbers))
+        ids, counts = encoder(list(numbers))
         used = self._offsets[self._size]
         if used + len(ids) > len(self._ids):
             self._ids = np.concatenate([self._ids[:used], ids])

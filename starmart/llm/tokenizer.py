@@ -39,7 +39,7 @@ class BatchTokenizer:
         if self._by_word:
             data, text_offsets = flat_bytes(texts)
             starts, lengths = split_at_white_space(data, text_offsets)
-            ids, word_offsets = self._cache.encode(data, starts, lengths)
+            ids, word_offsets = self._cache.encode(self._encode_words, data, starts, lengths)
             offsets = word_offsets[np.searchsorted(starts, text_offsets)]
         else:
             ids, counts = self._encode_texts([text or "" for text in texts.to_pylist()])
@@ -57,7 +57,7 @@ class BatchTokenizer:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_words)
+        return PieceCache()
 
     def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._model.encode(text, add_special_tokens=False).ids for text in texts]

@@ -63,10 +63,10 @@ def test_the_piece_cache_stays_exact_when_it_overflows(rng):
         asked.extend(pieces)
         return np.frombuffer(b"".join(pieces), np.uint8).astype(np.int32), np.array(list(map(len, pieces)))
 
-    cache = PieceCache(spell_out, capacity=256)
+    cache = PieceCache(capacity=256)
     alike = ["a", "a\0", "x" * 22 + "1", "x" * 22 + "2", "x" * 23 + "1", "x" * 23 + "2", "y" * 5_000]
     pieces = rng.choices(["the", "of"], k=3_000) + rng.choices(made_up_words(rng, 600) + alike * 5, k=3_000)
     data, offsets = flat_bytes(pa.array(pieces))
-    ids, id_offsets = cache.encode(data, offsets[:-1], np.diff(offsets))
+    ids, id_offsets = cache.encode(spell_out, data, offsets[:-1], np.diff(offsets))
     assert np.array_equal(ids, data) and np.array_equal(id_offsets, offsets)
     assert asked.count(b"the") == 1
