@@ -19,11 +19,23 @@ Batches = Iterator[pa.RecordBatch]
 MAX_BROADCAST_ROWS = 1_000_000
 
 _SPREAD_BYTES_PER_CORE = 16 * 2**20
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply this package to the Python workers, and keep Arrow batches small unless the session sets their size.
+
+    Spark's own limit lets a batch of documents reach tens of megabytes. Both the executor and its worker hold
+    several copies of it outside the heap, and keep that memory for later tasks.
+    """
+    supply_package(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema) -> DataFrame:
     """`mapInArrow` for a task that uses this package."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -31,7 +43,7 @@ def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str, batch_bytes: int = 2**20
 ) -> Callable[[Column | str], Column]:
     """A column function of text that hands `compute` at most `batch_bytes` at once, or else one longer text."""
-    supply_package(spark)
+    prepare_workers(spark)
 
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in portions(byte_lengths(texts), batch_bytes)])
