@@ -4,6 +4,7 @@ Spark goes by the size of a table's files, but a list of similar ids can unpack
 that. Wherever a table might be held in memory, its unpacked size is therefore measured first.
 """
 
+import math
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_HASHED_PARTITION_BYTES = 64 * 2**20
+# A task that keeps all its rows in memory gets about this much of their files, which unpack to ten times that or more.
+HELD_FILE_BYTES = 16 * 2**20
 
 _BYTES_PER_ROW, _BYTES_PER_VALUE = 40, 8
 
@@ -59,6 +62,15 @@ def unpacked_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """Over how many tasks to spread rows that are all kept in memory, going by the size of their sources."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
+    if size >= rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes():
+        return shuffle_partitions(rows)
+    return max(math.ceil(size / HELD_FILE_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

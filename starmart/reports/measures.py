@@ -10,6 +10,7 @@ from starmart.functions.money import IS_REFUND, ratio, total
 from starmart.model.star import Star
 from starmart.operators.joins import join_groups
 from starmart.operators.reshape import record
+from starmart.operators.sizing import tasks_to_hold
 from starmart.quality.rules import STANDARD_RULES, Rule, exceptions_per_row, find_exceptions, tests_of
 from starmart.quality.validation import stored_exceptions
 
@@ -106,6 +107,7 @@ def year_region_category_cube(star: Star) -> DataFrame:
     The fact is first reduced to one row per account, year and category. An account has one region,
     so distinct counts add up across regions and only four groupings need the account-level rows.
     Those four are spelled out after the shuffle by account, where `cube` would shuffle every copy.
+    Adaptive execution cannot foresee those copies, so the number of tasks follows the size of the fact.
     """
     additive = [F.sum("txn_count").alias("txn_count"), total("net_revenue").alias("net_revenue")]
     per_account = (
@@ -117,7 +119,7 @@ def year_region_category_cube(star: Star) -> DataFrame:
     either = (False, True)
     levels = [record(all_years=years, all_categories=categories) for years in either for categories in either]
     subtotals = (
-        per_account.repartition("account")
+        per_account.repartition(tasks_to_hold(star.fact), "account")
         .select("*", F.inline(F.array(*levels)))
         .withColumn("year", F.when(~F.col("all_years"), F.col("year")))
         .withColumn("category", F.when(~F.col("all_categories"), F.col("category")))

@@ -5,15 +5,17 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.model.star import FeedStar
 from starmart.model.tables import FACT
-from starmart.operators import gathered
+from starmart.operators import gathered, sizing
 from starmart.operators.joins import Lookup, lookup_all
 from starmart.plans.publishing import publish_to_catalog
 from starmart.plans.refresh import build, refresh
+from starmart.reports.measures import year_region_category_cube
 from starmart.sources.scratch import materialize
 from tests.event_log import measured
 from tests.generated import generated_inputs
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 ROWS = 20_000
 
@@ -50,3 +52,12 @@ def test_a_catalog_view_does_not_shuffle_the_fact_to_join_the_calendar(spark, in
     with measured(spark, tmp_path) as work:
         months = spark.table(f"{database}.vw_monthly_kpi").collect()
     assert sum(month.txn_count for month in months) == ROWS and work.rows_shuffled < 100
+
+
+def test_the_cube_spreads_a_larger_feed_over_more_tasks(inputs, monkeypatch):
+    feed = inputs["txn_feed"]
+    tasks = feed.sparkSession.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(sizing, "HELD_FILE_BYTES", sizing.estimated_bytes(feed) / (tasks - 0.25))
+    for copies, rows in ((1, feed), (2, feed.union(feed))):
+        plan = final_plan(year_region_category_cube(FeedStar(inputs | {"txn_feed": rows})))
+        assert f", {copies * tasks}), REPARTITION_BY_NUM" in plan
