@@ -11,6 +11,9 @@ from starmart.sources.scratch import scratch_folder
 BYTES_PER_BATCH = 64 * 2**30
 # One state partition is planned for this much input.
 BYTES_PER_STATE_PARTITION = 2**30
+# An aggregate with a group for nearly every row keeps a partition's share of each batch in memory, where it takes
+# some fifty times the room of its files. So its batches have at most this much per state partition.
+BATCH_BYTES_PER_PARTITION = 12 * 2**20
 
 
 def arriving(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -26,14 +29,14 @@ def arriving(spark: SparkSession, folder: str, table: str, bytes_per_batch: int
 def replay(inputs: Inputs, table: str, bytes_per_batch: int = BYTES_PER_BATCH, min_batches: int = 1) -> DataFrame:
     """A stored input table as a stream, for a backfill or a rehearsal.
 
-    Its files are streamed where they lie. Only if it is a single file, or `min_batches` asks for more batches than
+    Its files are streamed where they lie. Only if it is a single file, or the two limits ask for more batches than
     it has files, are its rows first copied, unchanged, into smaller ones.
     """
     rows, folder = inputs[table], inputs.path(table)
-    files = rows.inputFiles()
-    if len(files) < min_batches or files[0].endswith(f"/{table}.parquet"):
+    files, batches = rows.inputFiles(), max(min_batches, math.ceil(estimated_bytes(rows) / bytes_per_batch))
+    if len(files) < batches or files[0].endswith(f"/{table}.parquet"):
         folder = f"{scratch_folder(inputs.spark, 'replay')}/{table}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (4 * min_batches))).parquet(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (4 * batches))).parquet(folder)
         rows = inputs.spark.read.schema(rows.schema).parquet(folder)
     # Batches of whole files fall short of their limit, so it is set halfway to that of one batch fewer.
     share = math.ceil(estimated_bytes(rows) / (min_batches - 0.5))

@@ -40,7 +40,10 @@ def ingest_messages(
 def drop_redeliveries(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Append each distinct transaction once, whenever and however often it is delivered."""
+    """Append each distinct transaction once, whenever and however often it is delivered.
+
+    A task keeps its share of a batch in memory; size the feed's batches by `arrivals.BATCH_BYTES_PER_PARTITION`.
+    """
 
     def append(draft: Release, new_rows: DataFrame) -> None:
         draft.append(DISTINCT_FEED, new_rows)

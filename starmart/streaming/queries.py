@@ -13,7 +13,7 @@ from starmart.plans.corrections import MONTHLY_FIGURES
 from starmart.sources.inputs import Inputs
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import jobs
-from starmart.streaming.arrivals import replay, state_partitions_for
+from starmart.streaming.arrivals import BATCH_BYTES_PER_PARTITION, replay, state_partitions_for
 
 # A replay takes at least this many batches, so that even a small table shows the job carrying its state along.
 MIN_BATCHES = 3
@@ -31,7 +31,8 @@ def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed without its redeliveries."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.temporary(spark)
     partitions = state_partitions_for(inputs["txn_feed"])
-    jobs.drop_redeliveries(_replay(inputs, "txn_feed"), warehouse, state_partitions=partitions).awaitTermination()
+    feed = replay(inputs, "txn_feed", partitions * BATCH_BYTES_PER_PARTITION, MIN_BATCHES)
+    jobs.drop_redeliveries(feed, warehouse, state_partitions=partitions).awaitTermination()
     return warehouse.read(jobs.DISTINCT_FEED)
 
 

@@ -12,7 +12,9 @@ from starmart.operators.joins import Lookup, lookup_all
 from starmart.plans.publishing import publish_to_catalog
 from starmart.plans.refresh import build, refresh
 from starmart.reports.measures import year_region_category_cube
+from starmart.sources.inputs import Inputs
 from starmart.sources.scratch import materialize
+from starmart.streaming import queries as streaming
 from tests.event_log import measured
 from tests.generated import generated_inputs
 from tests.support import bag, final_plan, frame
@@ -61,3 +63,19 @@ def test_the_cube_spreads_a_larger_feed_over_more_tasks(inputs, monkeypatch):
     for copies, rows in ((1, feed), (2, feed.union(feed))):
         plan = final_plan(year_region_category_cube(FeedStar(inputs | {"txn_feed": rows})))
         assert f", {copies * tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_a_larger_feed_loses_its_redeliveries_in_more_batches(spark, inputs, tmp_path, monkeypatch):
+    feed, stored, started = inputs["txn_feed"], Inputs(spark, str(tmp_path)), []
+    feed.union(feed).repartition(3).write.parquet(stored.path("txn_feed"))
+    start = streaming.jobs.drop_redeliveries
+
+    def watched(*args, **options):
+        started.append(start(*args, **options))
+        return started[0]
+
+    monkeypatch.setattr(streaming.jobs, "drop_redeliveries", watched)
+    monkeypatch.setattr(streaming, "state_partitions_for", lambda history: 2)
+    monkeypatch.setattr(streaming, "BATCH_BYTES_PER_PARTITION", sizing.estimated_bytes(stored["txn_feed"]) // 10)
+    assert bag(streaming.stream_dedup(spark, stored.folder)) == bag(feed.drop("received_at"))
+    assert max(progress.numInputRows for progress in started[0].recentProgress) < 2 * ROWS / 4
