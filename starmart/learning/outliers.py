@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.money import IS_PURCHASE
 from starmart.model.star import Star
 from starmart.operators.concurrency import concurrently
-from starmart.operators.joins import Lookup, lookup, lookup_all
+from starmart.operators.gathered import lookup_gathered
+from starmart.operators.joins import Lookup, lookup
 from starmart.quality.rules import NEGATIVE_NON_REFUND
 from starmart.sources.scratch import materialize
 
@@ -94,7 +95,7 @@ def anomaly_scores(star: Star, threshold: float = 3.0) -> DataFrame:
 
     members = ("merchant", "account")
     lookups = concurrently(history.sparkSession, *(partial(baselines, name) for name in members))
-    scored = lookup_all(history, [star.lookup("date", "date", how="inner"), *lookups]).withColumns(
+    scored = lookup_gathered(history, [star.lookup("date", "date", how="inner"), *lookups]).withColumns(
         {f"{name}_z": _z_among_others(offset, F.col(name), variance) for name in members}
     )
     score = F.sqrt(F.abs(F.col("account_z") * F.col("merchant_z")))

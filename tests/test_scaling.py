@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.learning.outliers import anomaly_scores
 from starmart.model.star import FeedStar
 from starmart.model.tables import FACT
 from starmart.operators import gathered, sizing
@@ -79,3 +80,9 @@ def test_a_larger_feed_loses_its_redeliveries_in_more_batches(spark, inputs, tmp
     monkeypatch.setattr(streaming, "BATCH_BYTES_PER_PARTITION", sizing.estimated_bytes(stored["txn_feed"]) // 10)
     assert bag(streaming.stream_dedup(spark, stored.folder)) == bag(feed.drop("received_at"))
     assert max(progress.numInputRows for progress in started[0].recentProgress) < 2 * ROWS / 4
+
+
+def test_anomaly_scores_shuffle_the_feed_once(spark, inputs, tmp_path, at_scale):
+    with measured(spark, tmp_path) as work:
+        scores = anomaly_scores(FeedStar(inputs)).toArrow()
+    assert scores.drop_null().num_rows == ROWS and work.rows_shuffled < 1.3 * ROWS
