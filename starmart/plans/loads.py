@@ -10,7 +10,7 @@ from starmart.functions.money import total
 from starmart.model.build import dimension_tables
 from starmart.model.calendar import Calendar
 from starmart.model.fact import FEED_SOURCE, source_of, stored_fact_rows
-from starmart.model.layout import append_fact, drop_fact
+from starmart.model.layout import append_fact, append_feed, drop_fact
 from starmart.model.schedule import Schedule
 from starmart.model.tables import DIM_DATE, FACT, KEYED_DIMENSIONS, LOADED_RUNS, STAGING
 from starmart.operators.concurrency import concurrently
@@ -142,7 +142,7 @@ def load_with_constraints(warehouse: Warehouse, inputs: Tables) -> None:
     with warehouse.update() as draft:
         drop_fact(draft)
         store_rest = partial(draft.replace_all, {**dimensions, STAGING: feed, QUARANTINE: rejected})
-        concurrently(draft.spark, store_rest, lambda: append_fact(draft, stored_fact_rows(accepted, dimensions)))
+        concurrently(draft.spark, store_rest, partial(append_feed, draft, accepted, dimensions))
 
 
 def _with_status(feed: DataFrame, calendar: Calendar) -> DataFrame:

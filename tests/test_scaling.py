@@ -10,6 +10,7 @@ from starmart.model.star import FeedStar
 from starmart.model.tables import FACT
 from starmart.operators import gathered, sizing
 from starmart.operators.joins import Lookup, lookup_all
+from starmart.plans.loads import load_with_constraints
 from starmart.plans.publishing import publish_to_catalog
 from starmart.plans.refresh import build, refresh
 from starmart.reports.measures import year_region_category_cube
@@ -86,3 +87,10 @@ def test_anomaly_scores_shuffle_the_feed_once(spark, inputs, tmp_path, at_scale)
     with measured(spark, tmp_path) as work:
         scores = anomaly_scores(FeedStar(inputs)).toArrow()
     assert scores.drop_null().num_rows == ROWS and work.rows_shuffled < 1.3 * ROWS
+
+
+def test_a_constrained_load_shuffles_once_to_judge_and_once_to_store(spark, inputs, warehouse, tmp_path, at_scale):
+    with measured(spark, tmp_path) as work:
+        load_with_constraints(warehouse, inputs)
+    # Here every row is sampled for hot transaction ids, which counts as a third shuffle.
+    assert warehouse.read(FACT).count() == ROWS and work.rows_shuffled < 3.3 * ROWS
