@@ -32,6 +32,7 @@ from starmart.model.dimensions import typed_accounts
 from starmart.model.fact import with_row_values
 from starmart.model.layout import fact_months
 from starmart.model.tables import DIM_DATE, FACT
+from starmart.operators.gathered import lookup_gathered
 from starmart.operators.joins import Lookup, lookup_all
 from starmart.operators.skew import HotKeys
 from starmart.sources.inputs import Inputs, Tables, columns_of
@@ -101,8 +102,13 @@ class Star(ABC):
         """
         return self.attach(self.fact if where is None else self.fact.filter(as_column(where)), *uses, matched=matched)
 
-    def attach(self, rows: DataFrame, *uses: Expression, matched: Collection[str] = ()) -> DataFrame:
-        """Like `rows`, for any table derived from the fact that still has its `_ref` columns."""
+    def attach(
+        self, rows: DataFrame, *uses: Expression, matched: Collection[str] = (), gathered_by: Column | None = None
+    ) -> DataFrame:
+        """Like `rows`, for any table derived from the fact that still has its `_ref` columns.
+
+        `gathered_by` is a part whose rows are brought together on the way; see `lookup_gathered`.
+        """
         missing = names_in(*uses) - set(rows.columns)
         lookups, flags = [], {}
         for name in DIMENSIONS:
@@ -112,7 +118,10 @@ class Star(ABC):
                 lookups.append(self.lookup(name, *wanted, how="inner" if name in matched else "left"))
             if f"{name}_listed" in wanted:
                 flags[f"{name}_listed"] = F.col(f"{name}_listed").isNotNull()
-        described = lookup_all(rows, lookups, self._hot_keys)
+        if gathered_by is None:
+            described = lookup_all(rows, lookups, self._hot_keys)
+        else:
+            described = lookup_gathered(rows, lookups, gathered_by, cut_dominant=True)
         return described.withColumns(flags) if flags else described
 
     def lookup(self, name: str, *attributes: str, how: str = "left") -> Lookup:

@@ -1,7 +1,8 @@
 """A flat export of the model, for dashboard imports and ad-hoc analysis."""
 
+from pyspark.sql import functions as F
+
 from starmart.model.star import DIMENSIONS, Star
-from starmart.operators.skew import gather
 from starmart.sources.warehouse import Warehouse
 
 EXTRACT = "transaction_extract"
@@ -27,8 +28,9 @@ _FOLDERS = ("year", "month")
 
 def export_transactions(warehouse: Warehouse, star: Star) -> str:
     """Replace the export of fully resolved transactions; returns the root of its year and month folders."""
-    resolved = star.rows(*EXTRACT_COLUMNS, matched=DIMENSIONS).select(*EXTRACT_COLUMNS)
-    by_month = gather(resolved, _FOLDERS, keys_like=star.rows(*_FOLDERS))
+    on_calendar = F.expr("date_key DIV 10000").between(star.calendar.first_year, star.calendar.last_year)
+    month = F.when(on_calendar, F.expr("date_key DIV 100"))
+    by_month = star.attach(star.fact, *EXTRACT_COLUMNS, matched=DIMENSIONS, gathered_by=month).select(*EXTRACT_COLUMNS)
     with warehouse.update() as draft:
         draft.export(EXTRACT, by_month, _FOLDERS)
     return draft.folders(EXTRACT)[0]

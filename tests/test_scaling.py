@@ -10,6 +10,7 @@ from starmart.model.star import FeedStar
 from starmart.model.tables import FACT
 from starmart.operators import gathered, sizing
 from starmart.operators.joins import Lookup, lookup_all
+from starmart.plans.extract import EXTRACT, export_transactions
 from starmart.plans.loads import load_with_constraints
 from starmart.plans.publishing import publish_to_catalog
 from starmart.plans.refresh import build, refresh
@@ -94,3 +95,9 @@ def test_a_constrained_load_shuffles_once_to_judge_and_once_to_store(spark, inpu
         load_with_constraints(warehouse, inputs)
     # Here every row is sampled for hot transaction ids, which counts as a third shuffle.
     assert warehouse.read(FACT).count() == ROWS and work.rows_shuffled < 3.3 * ROWS
+
+
+def test_an_export_shuffles_the_feed_once(spark, inputs, warehouse, tmp_path, at_scale):
+    with measured(spark, tmp_path) as work:
+        export_transactions(warehouse, FeedStar(inputs))
+    assert warehouse.read(EXTRACT).dropna().count() == ROWS and work.rows_shuffled < 1.3 * ROWS
