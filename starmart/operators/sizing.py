@@ -5,11 +5,14 @@ that. Wherever a table might be held in memory, its unpacked size is therefore m
 """
 
 import math
+from contextlib import AbstractContextManager
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import overridden
+
 MAX_BROADCAST_BYTES = 128 * 2**20
 MAX_HASHED_PARTITION_BYTES = 64 * 2**20
 # A task that keeps all its rows in memory gets about this much of their files, which unpack to ten times that or more.
@@ -71,6 +74,12 @@ def tasks_to_hold(rows: DataFrame) -> int:
     return max(math.ceil(size / HELD_FILE_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, give each task of a file scan only as much as it can keep in memory."""
+    size = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), HELD_FILE_BYTES)
+    return overridden(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many partitions the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from copy import deepcopy
 from functools import partial
 from uuid import uuid4
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from starmart.operators.concurrency import concurrently
 from starmart.operators.joins import join_groups
 from starmart.operators.reshape import literal_rows, stack
+from starmart.operators.sizing import small_splits
 from starmart.operators.skew import gather
 from starmart.sources.files import Folder
 from starmart.sources.inputs import Tables
@@ -189,12 +190,14 @@ class Release(Tables):
         """Make `rows` the new content of some parts; a part left without rows disappears.
 
         `in_place` are further rows that still lie as `read_parts` gave them, and so need no shuffle.
+        A task sorts all that it reads of them, so they are read in small splits.
         """
         if parts:
             for part in parts:
                 self.tables[name]["parts"].pop(part, None)
             placed = [] if in_place is None else [self._placed(name, in_place, gathered=False)]
-            self._add(name, stack([*placed, self._placed(name, rows, gathered=True)], fill=True))
+            with small_splits(self.spark) if placed else nullcontext():
+                self._add(name, stack([*placed, self._placed(name, rows, gathered=True)], fill=True))
 
     def compact(self, name: str) -> None:
         """Merge folders of similar size where a part has many. A row is thus rewritten only a few times in all."""

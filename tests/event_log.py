@@ -11,6 +11,8 @@ from uuid import uuid4
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    # The most rows that any one task wrote to files.
+    largest_write: int = 0
     # The location and the columns of every file scan that ran.
     scans: list[tuple[str, list[str]]] = field(default_factory=list)
     plans: list[str] = field(default_factory=list)
@@ -39,6 +41,7 @@ def measured(spark, folder):
         if metrics := event.get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.largest_write = max(work.largest_write, metrics["Output Metrics"]["Records Written"])
             used_counters.update(metric["ID"] for metric in event["Task Info"]["Accumulables"])
         if "sparkPlanInfo" in event:
             final_plans[event["executionId"]] = list(_nodes(event["sparkPlanInfo"]))

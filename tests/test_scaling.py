@@ -10,17 +10,18 @@ from starmart.model.star import FeedStar
 from starmart.model.tables import FACT
 from starmart.operators import gathered, sizing
 from starmart.operators.joins import Lookup, lookup_all
+from starmart.plans.corrections import merge_into_fact
 from starmart.plans.extract import EXTRACT, export_transactions
 from starmart.plans.loads import load_with_constraints
 from starmart.plans.publishing import publish_to_catalog
 from starmart.plans.refresh import build, refresh
 from starmart.reports.measures import year_region_category_cube
-from starmart.sources.inputs import Inputs
+from starmart.sources.inputs import SCHEMAS, Inputs
 from starmart.sources.scratch import materialize
 from starmart.streaming import queries as streaming
 from tests.event_log import measured
 from tests.generated import generated_inputs
-from tests.support import bag, final_plan, frame
+from tests.support import bag, correction, final_plan, frame
 
 ROWS = 20_000
 
@@ -101,3 +102,23 @@ def test_an_export_shuffles_the_feed_once(spark, inputs, warehouse, tmp_path, at
     with measured(spark, tmp_path) as work:
         export_transactions(warehouse, FeedStar(inputs))
     assert warehouse.read(EXTRACT).dropna().count() == ROWS and work.rows_shuffled < 1.3 * ROWS
+
+
+@pytest.fixture
+def year_in_one_split(spark, warehouse, monkeypatch):
+    """A stored year of made-up rows, one of whose accounts is unlisted, that Spark would read in a single task."""
+    year = generated_inputs(spark, ROWS, accounts=50)
+    build(warehouse, year | {"accounts": year["accounts"].filter("account_id <> 'A000000'")})
+    monkeypatch.setattr(sizing, "HELD_FILE_BYTES", sizing.estimated_bytes(warehouse.read(FACT)) // 6)
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    yield warehouse
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_a_merge_sorts_only_a_small_split_in_each_task(spark, year_in_one_split, tmp_path):
+    voids = [correction(number, f"T{number:09d}", void=True) for number in range(100)]
+    settings = spark.conf.getAll
+    with measured(spark, tmp_path) as work:
+        merge_into_fact(year_in_one_split, frame(spark, voids, SCHEMAS["txn_corrections"]))
+    assert year_in_one_split.read(FACT).count() == ROWS - 100 and work.largest_write < ROWS / 4
+    assert spark.conf.getAll == settings
