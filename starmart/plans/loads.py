@@ -66,7 +66,7 @@ def load_arrivals(warehouse: Warehouse, inputs: Tables) -> None:
         arrived, _ = concurrently(
             draft.spark, partial(draft.append, STAGING, arrived), partial(ensure_dimensions, draft, inputs)
         )
-        _extend_model(draft, stored_fact_rows(arrived, draft))
+        concurrently(draft.spark, partial(append_feed, draft, arrived, draft), partial(_fit_calendar, draft))
 
 
 def load_new_runs(warehouse: Warehouse, inputs: Tables, runs: DataFrame) -> None:

@@ -12,7 +12,7 @@ from starmart.operators import gathered, sizing
 from starmart.operators.joins import Lookup, lookup_all
 from starmart.plans.corrections import merge_into_fact
 from starmart.plans.extract import EXTRACT, export_transactions
-from starmart.plans.loads import load_with_constraints
+from starmart.plans.loads import load_arrivals, load_with_constraints
 from starmart.plans.publishing import publish_to_catalog
 from starmart.plans.refresh import build, refresh
 from starmart.reports.measures import year_region_category_cube
@@ -122,3 +122,11 @@ def test_a_merge_sorts_only_a_small_split_in_each_task(spark, year_in_one_split,
         merge_into_fact(year_in_one_split, frame(spark, voids, SCHEMAS["txn_corrections"]))
     assert year_in_one_split.read(FACT).count() == ROWS - 100 and work.largest_write < ROWS / 4
     assert spark.conf.getAll == settings
+
+
+def test_an_incremental_load_shuffles_its_arrivals_once(spark, inputs, warehouse, tmp_path, at_scale):
+    build(warehouse, inputs | {"txn_feed": inputs["txn_feed"].filter("txn_date = '2024-01-01'")})
+    with measured(spark, tmp_path) as work:
+        load_arrivals(warehouse, inputs)
+    assert warehouse.read(FACT).dropna(subset=["account_key", "merchant_key"]).count() == ROWS
+    assert work.rows_shuffled < 1.3 * ROWS
