@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.expressions import Expression, as_column
 from starmart.model.star import Star
-from starmart.operators.joins import lookup
+from starmart.operators.joins import KeySet, lookup
 from starmart.operators.reshape import record, stack
 from starmart.operators.versions import latest
 from starmart.sources.scratch import materialize
@@ -58,7 +58,7 @@ STANDARD_RULES = (ORPHAN_MERCHANT, ORPHAN_ACCOUNT, BAD_DATE, NEGATIVE_NON_REFUND
 
 def _rows_with_repeated_id(star: Star) -> DataFrame:
     repeated = materialize(star.fact.groupBy("transaction_id").count().filter("count > 1").drop("count"))
-    return lookup(star.fact, repeated, ["transaction_id"], "left_semi")
+    return KeySet(repeated).matching(star.fact)
 
 
 # Further rules that a team may add to the standard ones.

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.learning.outliers import anomaly_scores
-from starmart.model.star import FeedStar
+from starmart.model.star import FeedStar, TableStar
 from starmart.model.tables import FACT
 from starmart.operators import gathered, sizing
 from starmart.operators.joins import Lookup, lookup_all
@@ -15,6 +15,7 @@ from starmart.plans.extract import EXTRACT, export_transactions
 from starmart.plans.loads import load_arrivals, load_with_constraints
 from starmart.plans.publishing import publish_to_catalog
 from starmart.plans.refresh import build, refresh
+from starmart.quality.rules import REPEATED_TRANSACTION_ID
 from starmart.reports.measures import year_region_category_cube
 from starmart.sources.inputs import SCHEMAS, Inputs
 from starmart.sources.scratch import materialize
@@ -130,3 +131,13 @@ def test_an_incremental_load_shuffles_its_arrivals_once(spark, inputs, warehouse
         load_arrivals(warehouse, inputs)
     assert warehouse.read(FACT).dropna(subset=["account_key", "merchant_key"]).count() == ROWS
     assert work.rows_shuffled < 1.3 * ROWS
+
+
+def test_only_rows_with_a_repeated_id_are_shuffled_whole(spark, inputs, warehouse, tmp_path, at_scale):
+    feed = inputs["txn_feed"]
+    build(warehouse, inputs | {"txn_feed": feed.union(feed.filter("transaction_id < 'T000000005'"))})
+    with measured(spark, tmp_path) as work:
+        found = REPEATED_TRANSACTION_ID.test(TableStar(warehouse.latest())).collect()
+    assert sorted(row.transaction_id for row in found) == sorted([f"T{number:09d}" for number in range(5)] * 2)
+    # The ids alone are shuffled once, to be counted.
+    assert work.rows_shuffled < 1.1 * ROWS
