@@ -10,6 +10,7 @@ from starmart.model.star import FeedStar, TableStar
 from starmart.model.tables import FACT
 from starmart.operators import gathered, sizing
 from starmart.operators.joins import Lookup, lookup_all
+from starmart.plans.account_changes import repair_late_accounts
 from starmart.plans.corrections import merge_into_fact
 from starmart.plans.extract import EXTRACT, export_transactions
 from starmart.plans.loads import load_arrivals, load_with_constraints
@@ -22,7 +23,7 @@ from starmart.sources.scratch import materialize
 from starmart.streaming import queries as streaming
 from tests.event_log import measured
 from tests.generated import generated_inputs
-from tests.support import bag, correction, final_plan, frame
+from tests.support import at, bag, correction, final_plan, frame
 
 ROWS = 20_000
 
@@ -141,3 +142,11 @@ def test_only_rows_with_a_repeated_id_are_shuffled_whole(spark, inputs, warehous
     assert sorted(row.transaction_id for row in found) == sorted([f"T{number:09d}" for number in range(5)] * 2)
     # The ids alone are shuffled once, to be counted.
     assert work.rows_shuffled < 1.1 * ROWS
+
+
+def test_a_repair_sorts_only_a_small_split_in_each_task(spark, year_in_one_split, tmp_path):
+    late = frame(spark, [(1, "A000000", None, None, None, at("2025-01-01"))], SCHEMAS["account_updates"])
+    with measured(spark, tmp_path) as work:
+        repair_late_accounts(year_in_one_split, late)
+    assert year_in_one_split.read(FACT).dropna(subset="account_key").count() == ROWS
+    assert work.largest_write < ROWS / 4
