@@ -7,6 +7,7 @@
 4. A star can miss a link between two of its tips. Where tips still lie in different components, those that
    share too few shingles with other components are ruled out, and the rest are compared exactly in tiles of
    bounded size. So no link within a bucket is lost, and only links that join components are emitted.
+   Near copies meet in most bands, so such buckets are pooled first, and their sets compared once for all.
 
 Large buckets, hubs and common shingles are only aggregated and joined, so Spark can combine and split them.
 """
@@ -66,7 +67,7 @@ def near_duplicate_groups(
     roots = component_roots(_confirmed_stars(members, sets, threshold).union(_links_by_id(linkable, distinct)))
     open_tips = _open_tips(members, sets, roots, threshold)
     if not open_tips.isEmpty():
-        roots = component_roots(roots.union(_links_between_tips(open_tips, sets, threshold, tile_shingles)))
+        roots = component_roots(roots.union(_links_between_tips(_pooled(open_tips), sets, threshold, tile_shingles)))
 
     components = _with_component(distinct.drop("buckets"), roots)
     joined = sketches.drop("buckets").join(components.hint("merge"), _SET, "left")
@@ -154,18 +155,52 @@ def _across_components(rows: DataFrame, key: str) -> DataFrame:
 def _open_tips(members: DataFrame, sets: DataFrame, roots: DataFrame, threshold: Fraction) -> DataFrame:
     """(bucket, node, component, size) for the tips that may still be linked to a tip of another component."""
     tips = _with_component(members.filter("node <> centre").drop("centre"), roots)
-    tips = stored(_across_components(tips, "bucket"))
-    unsettled = sets.join(tips.select("node", "component").distinct().hint("merge"), "node")
+    buckets = F.collect_set("bucket").alias("buckets")
+    tips = stored(_across_components(tips, "bucket").groupBy("node", "component").agg(buckets))
+    unsettled = sets.join(tips.drop("buckets").hint("merge"), "node")
     shingles = unsettled.withColumn("size", _size("shingles")).withColumn("hash", F.explode("shingles"))
     # No set of another component has more in common with a set than all of them together have.
     shared = _across_components(shingles, "hash").groupBy("node", "size").agg(F.count("*").alias("shared"))
     size, common = F.col("size"), F.col("shared")
-    tips = join_summary(tips, shared.filter(_is_similar(common, size, common, threshold)), "node")
+    tips = stored(join_summary(tips, shared.filter(_is_similar(common, size, common, threshold)), "node"))
+    tips = tips.withColumn("bucket", F.explode("buckets"))
     smallest = tips.groupBy("bucket").agg(F.min("size").alias("smallest"))
     tips = join_summary(tips, smallest, "bucket").filter(_is_similar(common, size, F.col("smallest"), threshold))
     return stored(tips.select("bucket", "node", "component", "size"))
 
 
+def _pooled(tips: DataFrame) -> DataFrame:
+    """Make one bucket of all whose overall largest component is the same, wherever that leaves less to compare."""
+    size = F.col("size").cast("double")
+    per_component = tips.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
+    overall = tips.groupBy("component").agg(F.sum("size").alias("overall"))
+    per_component = join_summary(per_component, overall, "component")
+    buckets = stored(
+        per_component.groupBy("bucket").agg(
+            F.max(F.struct("overall", "component"))["component"].alias("largest"),
+            ((F.sum(size) - F.max(size)) * F.sum(size)).alias("work"),
+        )
+    )
+    tips = tips.join(broadcast_if_short(buckets), "bucket").filter("work > 0")
+    apart = buckets.groupBy("largest").agg(F.min("bucket").alias("pool"), F.sum("work").alias("apart"))
+    work = F.sum(F.when(F.col("component") != F.col("largest"), size)) * F.sum(size)
+    together = tips.drop("bucket", "work").distinct().groupBy("largest").agg(work.alias("together"))
+    pools = apart.join(together, "largest").filter("together < apart").select("largest", "pool")
+    pooled = join_summary(tips, pools, "largest", "left").withColumn("bucket", F.coalesce("pool", "bucket"))
+    return _uncovered(stored(pooled.select("bucket", "node", "component", "size").distinct()))
+
+
+def _uncovered(tips: DataFrame) -> DataFrame:
+    """Leave out a bucket if all its tips have the same fuller one as their fullest, where they are compared anyway."""
+    counted = join_summary(tips, tips.groupBy("bucket").count(), "bucket")
+    homes = counted.groupBy("node", "size").agg(
+        F.max(F.struct("count", "bucket"))["bucket"].alias("home"), F.collect_set("bucket").alias("buckets")
+    )
+    ends = homes.select("home", F.explode("buckets").alias("bucket")).groupBy("bucket")
+    ends = ends.agg(F.min("home").alias("low"), F.max("home").alias("high"))
+    return stored(join_summary(tips, ends.filter("low < high OR low = bucket").select("bucket"), "bucket", "left_semi"))
+
+
 def _links_between_tips(tips: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """Compare each bucket's strays, the tips outside its largest component, with all of its tips, tile by tile."""
     per_component = tips.groupBy("bucket", "component").agg(

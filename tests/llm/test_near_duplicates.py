@@ -95,6 +95,17 @@ def test_links_between_the_tips_of_stars_are_not_lost(spark, monkeypatch):
     assert not tiled[0].isEmpty()
 
 
+def test_a_family_of_near_copies_is_compared_once_and_not_once_per_band(spark, monkeypatch):
+    rng, compared = random.Random(5), []
+    original, compare = made_up_words(rng, 120), near_duplicates._links_between_tips
+    monkeypatch.setattr(near_duplicates, "_links_between_tips", lambda *args: compared.append(args) or compare(*args))
+    edits = [rng.sample(range(45, 115, 8), 3) if n % 5 == 4 else [rng.randrange(5, 40)] for n in range(150)]
+    rows = [(n, " ".join(f"edit{n}" if at in edits[n] else original[at] for at in range(120))) for n in range(150)]
+    assert in_order(near_duplicate_groups(frame(spark, rows), shingle_words=4).collect()) == brute_force(rows, 4)
+    ((tips, *_),) = compared
+    assert 0 < tips.count() < 2 * len(rows)
+
+
 def test_a_tile_of_near_copies_emits_one_link_per_component():
     sets = [[*range(100), 1_000 + number] for number in range(50)]
     tile = pa.table({"shingles": sets * 2, "is_stray": [True] * 50 + [False] * 50, "component": [*range(50)] * 2})
