@@ -1,13 +1,14 @@
 """Exact top-k search by BM25 over a sharded inverted index.
 
 Each partition of the corpus is indexed where it lies, so no text is shuffled. All shards score with the same
-corpus-wide statistics, which makes their results comparable, and merging them exact. Queries are stored in the
-shared folder, and each shard streams them in blocks through `starmart.llm.wand`.
+corpus-wide statistics, which makes their results comparable, and merging them exact. Queries are packed into blocks
+in the shared folder, and each shard, in a task of its own, streams them through `starmart.llm.wand`.
 
 Shards are searched in waves, each several times the last. A wave starts from the k-th best result of those
 before it, so it skips more blocks and returns a few documents per query in all, rather than k per shard.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,15 +19,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import hash_values, list_offsets, owners, rebatched, run_offsets
-from starmart.llm.runtime import Batches, id_and_text, map_batches, open_file, stored
+from starmart.llm.arrays import hash_values, list_column, list_offsets, owners, pack, rebatched, run_offsets, unpack
+from starmart.llm.runtime import Batches, broadcast_if_short, id_and_text, map_batches, open_file, stored
 from starmart.llm.text import words
 from starmart.llm.wand import SHARD_SCHEMA, ShardSearcher, build_shard
+from starmart.operators.ordering import number_rows
 
 HIT_SCHEMA = "query_id long, doc_id long, score double"
 
 _WAVE_GROWTH = 8
 _QUERIES_PER_READ = 2_048
+_BLOCK_SCHEMA = (
+    "query_ids array<long>, floors array<double>, last_ids array<long>, hashes array<long>, weights array<double>, "
+    "codes binary, offsets binary"
+)
 
 
 @dataclass(frozen=True)
@@ -65,20 +71,31 @@ class SearchIndex:
         that share a word with a query are returned, so a null or empty one has none. Rows with the same `query_id`
         are one query, with the highest count that any has for each word; those without one are left out.
         """
-        documents, all_words, parts = self.shards.agg(F.sum(F.size("doc_ids")), F.sum("n_words"), F.max("part")).first()
+        documents, all_words = self.shards.agg(F.sum(F.size("doc_ids")), F.sum("n_words")).first()
         best = queries.sparkSession.createDataFrame([], HIT_SCHEMA).withColumn("rank", F.lit(0))
         if all_words:
             weighted = stored(self._weighted(queries, documents))
+            blocks = max(math.ceil(weighted.count() / _QUERIES_PER_READ), 1)
             open_shard = partial(ShardSearcher, average_length=all_words / documents, k1=k1, b=b)
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-            for first, end in _waves(parts + 1, queries.sparkSession.sparkContext.defaultParallelism):
+            for wave in self._shards_by_wave():
                 to_beat = best.filter(F.col("rank") == k).select("query_id", "doc_id", "score")
-                files = stored(weighted.join(to_beat, "query_id", "left")).inputFiles()
-                wave = self.shards.filter(F.col("part").between(first, end - 1))
+                asked = weighted.join(to_beat, "query_id", "left").repartition(blocks, "query_id")
+                files = stored(map_batches(asked, _pack_queries, _BLOCK_SCHEMA)).inputFiles()
                 hits = map_batches(wave, partial(_search_shards, open_shard, files, k), HIT_SCHEMA)
                 best = stored(hits.unionByName(best.drop("rank")).withColumn("rank", rank).filter(F.col("rank") <= k))
         return best.select("query_id", "rank", "doc_id", "score")
 
+    def _shards_by_wave(self) -> Iterator[DataFrame]:
+        """Each wave's shards, one to a task, however large the partitions were from which they were built."""
+        shards, key = self.shards.withColumn("ids_hash", F.xxhash64("doc_ids")), ["part", "ids_hash"]
+        numbers = stored(number_rows(shards.select(key).distinct(), key, "number", 0))
+        for first, end in _waves(numbers.count(), shards.sparkSession.sparkContext.defaultParallelism):
+            chosen = numbers.filter(F.col("number").between(first, end - 1))
+            in_parts = F.col("part").between(*chosen.agg(F.min("part"), F.max("part")).first())
+            wave = shards.filter(in_parts).join(broadcast_if_short(chosen), key)
+            yield wave.repartitionById(end - first, (F.col("number") - first).cast("int"))
+
     def _weighted(self, queries: DataFrame, documents: int) -> DataFrame:
         """Each query's `terms` that the corpus knows, as their hashes and weights."""
 
@@ -101,25 +118,40 @@ class SearchIndex:
 
 
 def _waves(parts: int, cores: int) -> list[tuple[int, int]]:
-    """Ranges of the index's parts, the first of them just large enough to occupy much of the cluster."""
+    """Ranges of that many shards, the first of them just large enough to occupy much of the cluster."""
     bounds = [parts]
     while bounds[0] // _WAVE_GROWTH >= max(cores // 2, 1):
         bounds.insert(0, bounds[0] // _WAVE_GROWTH)
     return list(zip([0, *bounds], bounds))
 
 
+def _pack_queries(batches: Batches) -> Batches:
+    """A partition's queries as one row of `_BLOCK_SCHEMA`.
+
+    Every shard reads it, so a weighted term is listed once, and the queries that share it have only its code.
+    """
+    if batches := [batch for batch in batches if batch.num_rows]:
+        queries = pa.concat_batches(batches)
+        hashes, weights = (field.to_numpy() for field in queries["terms"].flatten().flatten())
+        order = np.lexsort([hashes, weights])
+        runs, codes = run_offsets(hashes[order], weights[order]), np.empty_like(order)
+        codes[order], distinct = owners(runs), order[runs[:-1]]
+        lists = {
+            "query_ids": queries["query_id"],
+            "floors": queries["score"].fill_null(0),
+            "last_ids": queries["doc_id"].fill_null(2**63 - 1),
+            "hashes": hashes[distinct],
+            "weights": weights[distinct],
+        }
+        columns = {name: list_column(values, [0, len(values)]) for name, values in lists.items()}
+        yield pa.record_batch(columns | {"codes": [pack(codes)], "offsets": [pack(list_offsets(queries["terms"]))]})
+
+
 def _query_blocks(files: list[str]) -> Iterator[pa.RecordBatch]:
-    """The stored queries, in blocks of about the same size however they are spread over files."""
-    pending = []
+    """The stored blocks of queries, one at a time."""
     for uri in files:
         with open_file(uri) as file:
-            for batch in pq.ParquetFile(file).iter_batches(_QUERIES_PER_READ // 4, use_threads=False):
-                pending.append(batch)
-                if sum(map(len, pending)) >= _QUERIES_PER_READ:
-                    yield pa.concat_batches(pending)
-                    pending = []
-    if pending:
-        yield pa.concat_batches(pending)
+            yield from pq.ParquetFile(file).iter_batches(1, use_threads=False)
 
 
 def _search_shards(open_shard, files: list[str], k: int, batches: Batches) -> Batches:
@@ -132,8 +164,10 @@ def _search_shards(open_shard, files: list[str], k: int, batches: Batches) -> Ba
 
 def _search_block(shard: ShardSearcher, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """The shard's documents that beat each query's (score, doc_id), at most k of them."""
-    hashes, weights = (field.to_numpy() for field in block["terms"].flatten().flatten())
-    floors, last_ids = block["score"].fill_null(0).to_numpy(), block["doc_id"].fill_null(2**63 - 1).to_numpy()
-    rows, doc_ids, scores = shard.top_k(hashes, weights, list_offsets(block["terms"]), floors, k)
-    hits = pa.record_batch({"query_id": block["query_id"].take(rows), "doc_id": doc_ids, "score": scores})
+    query_ids, floors, last_ids, hashes, weights = (
+        block[name].flatten().to_numpy() for name in ("query_ids", "floors", "last_ids", "hashes", "weights")
+    )
+    codes, offsets = (unpack(block[name][0].as_py()) for name in ("codes", "offsets"))
+    rows, doc_ids, scores = shard.top_k(hashes, weights, offsets, floors, k, codes)
+    hits = pa.record_batch({"query_id": query_ids[rows], "doc_id": doc_ids, "score": scores})
     return hits.filter((scores > floors[rows]) | (scores == floors[rows]) & (doc_ids <= last_ids[rows]))

@@ -19,7 +19,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from starmart.llm.arrays import hash_values, list_column, offsets_of, owners, pack, ranges, run_offsets, sums, unpack
+from starmart.llm.arrays import (
+    hash_values,
+    list_column,
+    offsets_of,
+    owners,
+    pack,
+    portions,
+    ranges,
+    run_offsets,
+    sums,
+    unpack,
+)
 from starmart.llm.text import words
 
 SHARD_SCHEMA = (
@@ -32,6 +43,8 @@ BLOCK_DOCS = 256
 LONG_LIST_ONE_IN = 20
 # Queries walk a section in groups with about this many (query, document) scores.
 SCORES_AT_ONCE = 2**20
+# Short lists are added up about this many postings and scores at a time, which stay in the processor's cache.
+POSTINGS_AT_ONCE = 2**15
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 _NO_HITS = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
@@ -90,14 +103,23 @@ class ShardSearcher:
             own = np.flatnonzero((first <= documents) & (documents < end))
             self.sections.append(_Section(first, end, len(self._terms), terms[own], documents[own], impacts[own]))
 
-    def top_k(self, hashes: np.ndarray, weights: np.ndarray, offsets: np.ndarray, floors: np.ndarray, k: int) -> Hits:
+    def top_k(
+        self,
+        hashes: np.ndarray,
+        weights: np.ndarray,
+        offsets: np.ndarray,
+        floors: np.ndarray,
+        k: int,
+        codes: np.ndarray | slice = slice(None),
+    ) -> Hits:
         """(query number, doc_id, score) of each query's k best documents among those that reach its floor.
 
         Args:
             hashes, weights, offsets: the terms of the queries, end to end.
             floors: per query, a score that k documents of other shards are known to reach, or 0.
+            codes: if queries share entries of `hashes` and `weights`, which entries they have, end to end.
         """
-        terms = self._terms.get_indexer(hashes)
+        terms, weights = self._terms.get_indexer(hashes)[codes], weights[codes]
         found = [hits for section in self.sections for hits in section.search(terms, weights, offsets, floors, k)]
         queries, documents, scores = map(np.concatenate, zip(_NO_HITS, *found))
         doc_ids, scores = self._doc_ids[documents], scores.round(SCORE_DECIMALS)
@@ -119,11 +141,14 @@ class _Section:
         is_long = counts >= max(self._size / LONG_LIST_ONE_IN, 2)
         in_long = is_long[terms]
 
-        self._short_offsets = offsets_of(counts * ~is_long).astype(np.int32)
-        self._short_documents, self._short_impacts = documents[~in_long] - first, impacts[~in_long]
-        self._long_list_of = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
+        is_short = ~is_long & (counts > 0)
+        # Long lists are numbered from 0 upwards, short ones from -1 downwards.
+        self._list_of = np.where(is_long, np.cumsum(is_long) - 1, -np.cumsum(is_short)).astype(np.int32)
+        self._short_offsets = offsets_of(counts[is_short]).astype(np.int32)
+        self._short_documents = (documents[~in_long] - first).astype(np.min_scalar_type(-self._size))
+        self._short_impacts = impacts[~in_long]
         self._long_impacts = np.zeros((self._size, is_long.sum()))
-        self._long_impacts[documents[in_long] - first, self._long_list_of[terms[in_long]]] = impacts[in_long]
+        self._long_impacts[documents[in_long] - first, self._list_of[terms[in_long]]] = impacts[in_long]
         self._block_starts = np.arange(0, self._size, BLOCK_DOCS)
         self._blocks = np.split(self._long_impacts.astype(np.float32), self._block_starts[1:])
         self._block_maxima = np.array([block.max(axis=0) for block in self._blocks])
@@ -134,32 +159,38 @@ class _Section:
         self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, floors: np.ndarray, k: int
     ) -> list[Hits]:
         """(query, document, score) of all documents that can be among a query's k best."""
-        live = np.flatnonzero(sums(self._maxima.take(terms) * weights, offsets) >= self._threshold(floors))
-        found, step = [], max(SCORES_AT_ONCE // self._size, 1)
-        for group in (live[start : start + step] for start in range(0, len(live), step)):
-            sizes = offsets[group + 1] - offsets[group]
-            own = ranges(offsets[group], sizes)
-            known = terms[own] >= 0
-            queries, documents, scores = self._walk(
-                owners(offsets_of(sizes))[known], terms[own[known]], weights[own[known]], floors[group], k
-            )
+        maxima = self._maxima.take(terms)
+        is_present = maxima > 0
+        is_live = sums(np.multiply(maxima, weights, out=maxima), offsets) >= self._threshold(floors)
+        live, wanted = np.flatnonzero(is_live), np.flatnonzero(is_present & np.repeat(is_live, np.diff(offsets)))
+        offsets = np.append(np.searchsorted(wanted, offsets[live]), len(wanted))
+        found, step = [], max(SCORES_AT_ONCE // max(self._long_impacts.shape), 1)
+        for start in range(0, len(live), step):
+            group, ends = live[start : start + step], offsets[start : start + step + 1]
+            own = wanted[ends[0] : ends[-1]]
+            lists = self._list_of.take(terms.take(own))
+            queries, documents, scores = self._walk(lists, weights.take(own), ends - ends[0], floors[group], k)
             found.append((group[queries], self._first + documents, scores))
         return found
 
-    def _walk(self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, floors: np.ndarray, k: int) -> Hits:
-        lists = self._long_list_of[terms]
+    def _walk(self, lists: np.ndarray, weights: np.ndarray, offsets: np.ndarray, floors: np.ndarray, k: int) -> Hits:
+        long, short = np.flatnonzero(lists >= 0), np.flatnonzero(lists < 0)
         long_weights = np.zeros((len(floors), self._long_impacts.shape[1]))
-        long_weights[queries[lists >= 0], lists[lists >= 0]] = weights[lists >= 0]
+        long_weights[owners(np.searchsorted(long, offsets)), lists.take(long)] = weights.take(long)
         rough_weights = long_weights.astype(np.float32)
-        from_short = self._short_list_scores(len(floors), queries, terms, weights)
-        bounds = self._block_maxima @ rough_weights.T + np.maximum.reduceat(from_short, self._block_starts, axis=1).T
+        from_short, short_maxima = self._short_list_scores(
+            ~lists.take(short), weights.take(short), np.searchsorted(short, offsets)
+        )
+        bounds = self._block_maxima @ rough_weights.T + short_maxima
 
         best, thresholds, hits = np.repeat(floors[:, None], k, axis=1), self._threshold(floors), [_NO_HITS]
-        for start, block, bound in zip(self._block_starts, self._blocks, bounds):
+        for start, block, bound, short_maximum in zip(self._block_starts, self._blocks, bounds, short_maxima):
             pivoted = np.flatnonzero(bound >= thresholds)
             self.blocks_opened += len(pivoted)
-            scores = from_short[pivoted, start : start + BLOCK_DOCS]
-            scores += rough_weights[pivoted] @ block.T
+            from_long = block @ rough_weights.take(pivoted, axis=0).T
+            close = np.flatnonzero(from_long.max(axis=0) + short_maximum[pivoted] >= thresholds[pivoted])
+            pivoted = pivoted[close]
+            scores = from_short[pivoted, start : start + BLOCK_DOCS] + from_long[:, close].T
             gains = scores.max(axis=1) >= thresholds[pivoted]
             if gains.any():
                 gaining, scores = pivoted[gains], scores[gains]
@@ -174,14 +205,24 @@ class _Section:
         from_long = long_weights[rows] @ self._long_impacts[columns].T
         return queries, documents, from_long[row_of, column_of] + from_short[queries, documents]
 
-    def _short_list_scores(self, count: int, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        starts = self._short_offsets[terms]
-        lengths = self._short_offsets[terms + 1] - starts
-        postings = ranges(starts, lengths)
-        cells, scores = self._short_documents.take(postings), self._short_impacts.take(postings)
-        cells += np.repeat(queries * self._size, lengths)
-        scores *= np.repeat(weights, lengths)
-        return np.bincount(cells, scores, count * self._size).astype(np.float64, copy=False).reshape(count, -1)
+    def _short_list_scores(
+        self, lists: np.ndarray, weights: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What the short lists give each (query, document), and its maximum for each (block, query)."""
+        count, starts = len(offsets) - 1, self._short_offsets.take(lists)
+        lengths = self._short_offsets[1:].take(lists).astype(np.int64) - starts
+        scores, maxima = np.empty((count, self._size)), np.empty((count, len(self._blocks)))
+        per_query = sums(lengths, offsets)
+        for part in portions(per_query + self._size, POSTINGS_AT_ONCE):
+            own, rows = slice(offsets[part.start], offsets[part.stop]), scores[part]
+            postings = ranges(starts[own], lengths[own])
+            cells = np.repeat(np.arange(0, rows.size, self._size), per_query[part])
+            cells += self._short_documents.take(postings)
+            gains = np.repeat(weights[own], lengths[own])
+            gains *= self._short_impacts.take(postings)
+            rows[:] = np.bincount(cells, gains, rows.size).reshape(rows.shape)
+            np.maximum.reduceat(rows, self._block_starts, axis=1, out=maxima[part])
+        return scores, maxima.T
 
     def _threshold(self, scores: np.ndarray) -> np.ndarray:
         """What a document must reach if it may tie with those scores after rounding; always above zero."""

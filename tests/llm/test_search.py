@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,39 @@ def test_a_shard_of_several_sections_and_blocks_is_exact(spark, tmp_path, rng):
     assert sorted(map(tuple, found.collect())) == list(brute_force(docs, docs[::61], 10))
 
 
+def test_the_shards_of_one_partition_are_searched_in_a_task_each(spark, tmp_path, rng, monkeypatch):
+    vocabulary, shards_per_task, map_batches = made_up_words(rng, 300), [], search.map_batches
+
+    def watched(rows, task, schema):
+        if schema == search.HIT_SCHEMA:
+            shards_per_task.extend(Counter(rows.selectExpr("spark_partition_id()").collect()).values())
+        return map_batches(rows, task, schema)
+
+    monkeypatch.setattr(search, "map_batches", watched)
+    monkeypatch.setattr(search, "_QUERIES_PER_READ", 4)
+    docs = [(number, zipf_prose(rng, vocabulary, rng.randint(1, 60))) for number in range(400)]
+    index = SearchIndex.build(frame(spark, docs, partitions=1), str(tmp_path), shard_bytes=20_000)
+    found = index.search(frame(spark, docs[::20], QUERIES))
+    assert sorted(map(tuple, found.collect())) == list(brute_force(docs, docs[::20], 10))
+    assert len(shards_per_task) > 4 and shards_per_task == [1] * index.shards.count()
+
+
+def test_long_queries_read_the_short_lists_a_little_at_a_time(rng):
+    vocabulary, count = [f"w{number}" for number in range(5_000)], 100
+    texts = pa.array([" ".join(rng.sample(vocabulary, 101)) for _ in range(500)])
+    shard = ShardSearcher(build_shard(pa.array(range(500)), texts), 0, 101.0, 1.2, 0.75)
+    hashes = np.tile(hash_values(pa.array(vocabulary[:2_000])), count)
+    tracemalloc.start()
+    try:
+        found = shard.top_k(hashes, np.ones(len(hashes)), np.arange(count + 1) * 2_000, np.zeros(count), k=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    most_shared = max(len(set(text.split()) & set(vocabulary[:2_000])) for text in texts.to_pylist())
+    # The queries meet four million postings, and one number for each would take 32 MB.
+    assert found[2].tolist() == [most_shared] * count and peak < 32e6
+
+
 def test_waves_cover_all_parts_and_grow():
     assert search._waves(parts=5_000, cores=100) == [(0, 78), (78, 625), (625, 5_000)]
     assert search._waves(parts=1, cores=1) == [(0, 1)]
