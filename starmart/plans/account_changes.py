@@ -53,7 +53,7 @@ def repair_late_accounts(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     has_orphan_id = F.isnotnull(ORPHAN_ACCOUNT_ID)
     with warehouse.update() as draft:
         added = draft.append(DIM_ACCOUNT, _new_members(draft[DIM_ACCOUNT], updates))
-        _updates_in_force(draft, latest(updates, ["account_id"], UPDATE_ORDER).join(added, "account_id", "left_semi"))
+        _updates_in_force(draft, _join_ids(latest(updates, ["account_id"], UPDATE_ORDER), added, "left_semi"))
         members = draft[DIM_ACCOUNT].select("account_id", "account_key").toDF(ORPHAN_ACCOUNT_ID, "found_key")
         keys = Lookup(members, [ORPHAN_ACCOUNT_ID])
 
@@ -86,4 +86,12 @@ def _updates_in_force(draft: Release, updates: DataFrame) -> DataFrame:
 
 def _new_members(dimension: DataFrame, updates: DataFrame) -> DataFrame:
     highest_key = dimension.agg(F.max("account_key")).first()[0] or 0
-    return account_dimension(current_values(updates).join(dimension, "account_id", "left_anti"), highest_key + 1)
+    return account_dimension(_join_ids(current_values(updates), dimension, "left_anti"), highest_key + 1)
+
+
+def _join_ids(per_account: DataFrame, members: DataFrame, how: str) -> DataFrame:
+    """Keep or drop the rows of stored members by a merge, which can spill.
+
+    Sorted ids make such small files that Spark would otherwise broadcast millions of them to every task.
+    """
+    return per_account.join(members.select("account_id").hint("merge"), "account_id", how)

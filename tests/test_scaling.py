@@ -150,3 +150,14 @@ def test_a_repair_sorts_only_a_small_split_in_each_task(spark, year_in_one_split
         repair_late_accounts(year_in_one_split, late)
     assert year_in_one_split.read(FACT).dropna(subset="account_key").count() == ROWS
     assert work.largest_write < ROWS / 4
+
+
+def test_a_repair_broadcasts_no_account_list_that_unpacks_too_large(spark, inputs, warehouse, tmp_path, monkeypatch):
+    build(warehouse, inputs | {"accounts": inputs["accounts"].filter("account_id <> 'A000000'")})
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    updates = [(number, f"A{number:06d}", None, None, None, at("2025-01-01")) for number in range(2)]
+    with measured(spark, tmp_path) as work:
+        repaired = repair_late_accounts(warehouse, frame(spark, updates, SCHEMAS["account_updates"]))
+    expected = inputs["txn_feed"].filter("account_id = 'A000000'").select("transaction_id", F.lit(50))
+    assert bag(repaired.select("transaction_id", "account_key")) == bag(expected)
+    assert not any("BroadcastHashJoin [account_id" in plan for plan in work.plans)
